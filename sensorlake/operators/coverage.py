@@ -256,3 +256,48 @@ def describe_series(obs: DataFrame) -> DataFrame:
     med = exact_quantiles(rows, ["name"], "x", {"median": 0.5}).drop("n")
     return basic.join(med, "name", "left").select(
         "name", "rows", "first_ts", "last_ts", "nodes", "n", "min", "max", "mean", "median")
+
+
+SUBSYSTEMS = [("wxt", "wxt", None), ("pm", "aqt", PM_CHANNELS), ("gas", "aqt", GAS_CHANNELS)]
+
+
+def coverage_vs_plan(resolved: DataFrame, sites: DataFrame) -> DataFrame:
+    """Site x subsystem x month grid over the archive's months: 'not_deployed'
+    when no deployment of the instrument overlaps the month, 'covered' when
+    the subsystem has a bin with samples in it, else 'gap'; plus one
+    'unplanned' row per archived node and subsystem no registry entry
+    plans. Particle and gas subsystems share the air-quality deployments."""
+    group = F.lit(None).cast("string")
+    for name, inst, chans in reversed(SUBSYSTEMS):
+        cond = F.col("instrument") == inst
+        if chans is not None:
+            cond = cond & F.col("channel").isin(list(chans))
+        group = F.when(cond, F.lit(name)).otherwise(group)
+    present = (resolved.where(F.col("n") > 0).withColumn("subsystem", group)
+               .where(F.col("subsystem").isNotNull())
+               .groupBy("node", "subsystem", F.trunc(utc_date("bin_ts"), "month").alias("month"))
+               .agg(F.count("*").alias("bins")))
+    span = present.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
+    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    inst_of = F.create_map(*[v for n, i, _ in SUBSYSTEMS for v in (F.lit(n), F.lit(i))])
+    plan = sites.select("node", "site", "deployments",
+                        F.explode(F.array(*[F.lit(n) for n, _, _ in SUBSYSTEMS])).alias("subsystem"))
+    # The month list is one row per archive month (tens to hundreds of rows),
+    # so it is attached to every planned series by a broadcast on a constant key.
+    grid = plan.withColumn("__k", F.lit(1)).join(
+        F.broadcast(months.withColumn("__k", F.lit(1))), "__k").drop("__k")
+    m_end = F.date_sub(F.add_months("month", 1), 1)
+    inst = F.element_at(inst_of, F.col("subsystem"))
+    overlap = F.exists(F.coalesce("deployments", F.array()), lambda d: (d["instrument"] == inst) & (
+        d["start_date"].isNull() | (d["start_date"] <= m_end))
+        & (d["end_date"].isNull() | (d["end_date"] >= F.col("month"))))
+    cells = grid.join(present, ["node", "subsystem", "month"], "left").select(
+        "node", "site", "subsystem", "month",
+        F.when(~overlap, F.lit("not_deployed")).when(F.col("bins") > 0, F.lit("covered"))
+        .otherwise(F.lit("gap")).alias("status"))
+    planned = plan.select("node", "subsystem")
+    unplanned = (present.select("node", "subsystem").distinct()
+                 .join(planned, ["node", "subsystem"], "left_anti")
+                 .select("node", F.lit(None).cast("string").alias("site"), "subsystem",
+                         F.lit(None).cast("date").alias("month"), F.lit("unplanned").alias("status")))
+    return cells.unionByName(unplanned)

@@ -87,3 +87,7 @@ def subsystem_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampling_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     return CV.sampling_regime(_resolved(spark, data_dir))
+
+
+def coverage_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CV.coverage_vs_plan(_resolved(spark, data_dir), table(spark, data_dir, "sites"))
