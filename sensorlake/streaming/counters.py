@@ -1,0 +1,90 @@
+"""Reset-safe counter increments across micro-batches, with the last valid
+value of each series kept as versioned state."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sensorlake.functions.timebins import floor_bin
+from sensorlake.operators.binning import COUNTER_NAMES, FIVE_MINUTES, counter_steps, readings, samples
+from sensorlake.streaming.sources import exists
+
+STATE_SCHEMA = "node string, name string, last_ts timestamp, last_x double"
+
+
+def _latest(spark: SparkSession, path: str, before: int | None = None):
+    """Newest committed version (batch id) of a versioned table."""
+    if not exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col("version") < before)
+    v = df.agg(F.max("version")).first()[0]
+    return None if v is None else df.where(F.col("version") == v).drop("version")
+
+
+def finalize(rows: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Steps of final samples given each series' last valid value; returns
+    (per-sample steps, new state)."""
+    smp = samples(rows, ["node", "name"])
+    if state is not None:
+        seed = state.select("node", "name", F.col("last_ts").alias("ts"), F.col("last_x").alias("x"),
+                            F.lit(True).alias("__seed"))
+        smp = smp.withColumn("__seed", F.lit(False)).unionByName(seed)
+    else:
+        smp = smp.withColumn("__seed", F.lit(False))
+    stepped = counter_steps(smp, ["node", "name"])
+    out = stepped.where(~F.col("__seed")).select("node", "name", "ts", "x", "step")
+    new_state = (stepped.where(F.col("x").isNotNull())
+                 .groupBy("node", "name").agg(F.max_by("x", "ts").alias("last_x"),
+                                              F.max("ts").alias("last_ts")))
+    return out, new_state.select("node", "name", "last_ts", "last_x")
+
+
+def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
+                              lateness_s: int = 3 * 86400, seconds: int = FIVE_MINUTES) -> DataFrame:
+    """Run the stream to completion and return increments per bin.
+
+    State: the last valid value per series (``out/state``) and the rows not
+    yet behind the event-time bound (``out/buffer``), both versioned by
+    batch id so a replayed batch starts from the previous version. Rows
+    older than ``max event time - lateness`` are final: they are ordered by
+    time, stepped from the state value and appended to ``out/steps``.
+    When the input is exhausted the buffer is flushed.
+    """
+    def process(batch: DataFrame, batch_id: int, flush: bool = False) -> None:
+        new = readings(batch, COUNTER_NAMES).select("node", "name", "ts", "x")
+        buf = _latest(spark, f"{out}/buffer", batch_id)
+        state = _latest(spark, f"{out}/state", batch_id)
+        pending = new if buf is None else buf.unionByName(new)
+        hi = pending.agg(F.max("ts")).first()[0]
+        if hi is None:
+            return
+        bound = F.lit(hi).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
+                                                                  F.lit(lateness_s))
+        ready = pending if flush else pending.where(F.col("ts") <= bound)
+        keep = pending.limit(0) if flush else pending.where(F.col("ts") > bound)
+        steps, new_state = finalize(ready, state)
+        steps.write.mode("overwrite").parquet(f"{out}/steps/batch={batch_id}")
+        if state is not None:
+            new_state = (state.join(new_state.select("node", "name"), ["node", "name"], "left_anti")
+                         .unionByName(new_state))
+        new_state.write.mode("overwrite").parquet(f"{out}/state/version={batch_id}")
+        keep.write.mode("overwrite").parquet(f"{out}/buffer/version={batch_id}")
+
+    q = (stream.writeStream.foreachBatch(process)
+         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    last = _latest(spark, f"{out}/state")
+    v = spark.read.parquet(f"{out}/state").agg(F.max("version")).first()[0] if last is not None else -1
+    empty = spark.createDataFrame([], "ts timestamp, node string, name string, value string, "
+                                      "sensor string, serial string, host string, plugin string, "
+                                      "meta map<string,string>")
+    process(empty, int(v) + 1, flush=True)
+    steps = spark.read.parquet(f"{out}/steps")
+    return (steps.groupBy("node", "name", floor_bin("ts", seconds).alias("bin_ts"))
+            .agg(F.sum("step").alias("rain_mm"), F.count("x").alias("samples"))
+            .where(F.col("samples") > 0)
+            .select("node", "name", "bin_ts", F.coalesce("rain_mm", F.lit(0.0)).alias("rain_mm"),
+                    "samples"))
