@@ -264,3 +264,91 @@ def two_stage_mean(smp: DataFrame, keys: Sequence[str], inner: float = 1,
              .agg(F.avg("x").alias("__m")))
     return (first.groupBy(*keys, floor_bin("__inner", outer).alias("bin_ts"))
             .agg(F.avg("__m").alias("value"), F.count("__m").alias("seconds")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names): independent statements of what the jobs above return.
+
+_CHANNEL_VALUES = ", ".join(f"('{raw}', '{inst}', '{ch}', '{u}')" for inst, raw, ch, u in archive_channels())
+_PARSED = ("CASE WHEN isnan(TRY_CAST(trim(value) AS DOUBLE)) OR TRY_CAST(trim(value) AS DOUBLE) = -9999.9 "
+           "THEN NULL ELSE TRY_CAST(trim(value) AS DOUBLE) END")
+_BIN5 = "to_timestamp((epoch_us(ts) // 300000000) * 300)"
+
+CLEAN_OBSERVATIONS_SQL = f"""
+WITH m(name, instrument, channel, units) AS (VALUES {_CHANNEL_VALUES})
+SELECT o.node, m.instrument, m.channel, o.ts, {_PARSED} AS value, m.units
+FROM observations o JOIN m ON o.name = m.name
+"""
+
+WIDE_OBSERVATIONS_SQL = f"""
+WITH r AS (SELECT node, ts, name, {_PARSED} AS x FROM observations
+           WHERE name IN ('wxt.env.temp', 'wxt.env.humidity', 'wxt.env.pressure',
+                          'wxt.rain.accumulation', 'wxt.wind.speed', 'wxt.wind.direction'))
+SELECT node, ts,
+  avg(CASE WHEN name = 'wxt.env.temp' THEN x END) AS temp,
+  avg(CASE WHEN name = 'wxt.env.humidity' THEN x END) AS humidity,
+  avg(CASE WHEN name = 'wxt.env.pressure' THEN x END) AS pressure,
+  avg(CASE WHEN name = 'wxt.rain.accumulation' THEN x END) AS rain,
+  avg(CASE WHEN name = 'wxt.wind.speed' THEN x END) AS wind_speed,
+  avg(CASE WHEN name = 'wxt.wind.direction' THEN x END) AS wind_dir
+FROM r GROUP BY node, ts
+"""
+
+BIN_STATISTICS_SQL = f"""
+WITH m(name, instrument, channel, units) AS (VALUES {_CHANNEL_VALUES}),
+r AS (SELECT o.node, m.instrument, m.channel, o.ts, {_PARSED} AS x
+      FROM observations o JOIN m ON o.name = m.name),
+s AS (SELECT node, instrument, channel, ts, avg(x) AS x FROM r GROUP BY node, instrument, channel, ts),
+w AS (SELECT node, ts, max(CASE WHEN channel = 'wind_speed' THEN x END) AS sp,
+             max(CASE WHEN channel = 'wind_dir' THEN x END) AS d
+      FROM s WHERE instrument = 'wxt' AND channel IN ('wind_speed', 'wind_dir') GROUP BY node, ts),
+p AS (SELECT * FROM w WHERE sp IS NOT NULL AND d IS NOT NULL),
+rain AS (SELECT node, instrument, channel, ts, x,
+           last_value(x IGNORE NULLS) OVER (PARTITION BY node ORDER BY ts
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+         FROM s WHERE channel = 'rain'),
+u AS (
+  SELECT node, instrument, channel, ts, x, CAST(NULL AS DOUBLE) AS step FROM s
+  WHERE channel NOT IN ('rain', 'wind_dir')
+  UNION ALL SELECT node, 'wxt', 'u', ts, -sp * sin(radians(d)), NULL FROM p
+  UNION ALL SELECT node, 'wxt', 'v', ts, -sp * cos(radians(d)), NULL FROM p
+  UNION ALL SELECT node, instrument, channel, ts, x,
+    CASE WHEN x IS NULL THEN NULL WHEN prev IS NULL THEN 0.0
+         WHEN x - prev > 0 THEN x - prev ELSE 0.0 END FROM rain)
+SELECT node, instrument, channel, {_BIN5} AS bin_ts,
+  CASE WHEN channel = 'rain' THEN coalesce(sum(step), 0.0) ELSE avg(x) END AS mean,
+  count(x) AS n,
+  CASE WHEN channel = 'rain' THEN NULL ELSE stddev_samp(x) END AS std
+FROM u GROUP BY node, instrument, channel, bin_ts
+"""
+
+COUNTER_INCREMENTS_SQL = f"""
+WITH s AS (SELECT node, name, ts, avg({_PARSED}) AS x FROM observations
+           WHERE name IN ('wxt.rain.accumulation', 'env.raingauge.total_acc') GROUP BY node, name, ts),
+q AS (SELECT *, last_value(x IGNORE NULLS) OVER (PARTITION BY node, name ORDER BY ts
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM s)
+SELECT node, name, {_BIN5} AS bin_ts,
+  coalesce(sum(CASE WHEN x IS NOT NULL AND prev IS NOT NULL AND x - prev > 0 THEN x - prev END), 0.0)
+    AS rain_mm,
+  count(x) AS samples
+FROM q GROUP BY node, name, bin_ts HAVING count(x) > 0
+"""
+
+VECTOR_WIND_BINS_SQL = f"""
+WITH s AS (SELECT node, name, ts, avg({_PARSED}) AS x FROM observations
+           WHERE name IN ('wxt.wind.speed', 'wxt.wind.direction') GROUP BY node, name, ts),
+w AS (SELECT node, ts, max(CASE WHEN name = 'wxt.wind.speed' THEN x END) AS sp,
+             max(CASE WHEN name = 'wxt.wind.direction' THEN x END) AS d FROM s GROUP BY node, ts),
+b AS (SELECT node, {_BIN5} AS bin_ts,
+        avg(CASE WHEN sp IS NOT NULL AND d IS NOT NULL THEN -sp * sin(radians(d)) END) AS u_mean,
+        avg(CASE WHEN sp IS NOT NULL AND d IS NOT NULL THEN -sp * cos(radians(d)) END) AS v_mean,
+        count(CASE WHEN sp IS NOT NULL AND d IS NOT NULL THEN 1 END) AS pairs,
+        avg(sp) AS scalar_speed
+      FROM w GROUP BY node, bin_ts)
+SELECT node, bin_ts, u_mean, v_mean, pairs, sqrt(u_mean * u_mean + v_mean * v_mean) AS vector_speed,
+  CASE WHEN u_mean = 0 AND v_mean = 0 THEN NULL
+       ELSE fmod(fmod(degrees(atan2(-u_mean, -v_mean)), 360) + 360, 360) END AS direction,
+  scalar_speed
+FROM b WHERE pairs > 0
+"""

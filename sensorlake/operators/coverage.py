@@ -301,3 +301,22 @@ def coverage_vs_plan(resolved: DataFrame, sites: DataFrame) -> DataFrame:
                  .select("node", F.lit(None).cast("string").alias("site"), "subsystem",
                          F.lit(None).cast("date").alias("month"), F.lit("unplanned").alias("status")))
     return cells.unionByName(unplanned)
+
+
+# Reference SQL (DuckDB dialect) for the raw-stream profiles above.
+TAG_PRESENCE_SQL = """
+SELECT node, DATE '1970-01-01' + CAST(epoch_us(ts) // 86400000000 AS INTEGER) AS day,
+  count(*) AS rows,
+  coalesce(bool_or(list_contains(map_keys(meta), 'avg_frequency')), false) AS has_avg_frequency
+FROM observations GROUP BY ALL
+"""
+
+NODE_STREAM_PROFILE_SQL = """
+WITH r AS (SELECT node, name, TRY_CAST(trim(value) AS DOUBLE) AS x FROM observations)
+SELECT node, count(*) AS rows, count(DISTINCT name) AS names,
+  count(*) FILTER (WHERE x <= -9999) AS sentinels,
+  count(*) FILTER (WHERE NOT isnan(x) AND x > -9999) AS valid,
+  min(x) FILTER (WHERE NOT isnan(x) AND x > -9999) AS min_value,
+  max(x) FILTER (WHERE NOT isnan(x) AND x > -9999) AS max_value
+FROM r GROUP BY node
+"""

@@ -218,3 +218,13 @@ def probe_diagnostics(obs: DataFrame) -> DataFrame:
         "battery_min", "battery_max", (F.col("n") == 0).alias("all_null"),
         ((F.col("n") > 0) & (F.col("__neg") * 2 > F.col("n"))).alias("mostly_negative"),
         ((F.col("n") > 0) & (F.col("__amax") < 1)).alias("tiny"))
+
+
+# Reference SQL (DuckDB dialect).
+FLATTEN_MANIFESTS_SQL = """
+SELECT vsn, site_id, source, fetched_at, c.name AS role, c.serial_no AS serial_no,
+  coalesce(c.is_active, true) AS is_active, c.hw_model AS hw_model
+FROM (SELECT vsn, site_id, source, fetched_at, unnest(computes) AS c FROM manifests
+      WHERE vsn IS NOT NULL)
+WHERE c.serial_no IS NOT NULL AND trim(c.serial_no) <> ''
+"""

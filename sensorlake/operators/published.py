@@ -345,3 +345,17 @@ def lag_scan(published: DataFrame, obs: DataFrame, sites: DataFrame, max_lag: in
             .groupBy("site", "lag").agg(F.count("*").alias("n"), F.avg(err).alias("mean_abs_err"),
                                         F.max(err).alias("max_abs_err"))
             .select("site", F.col("lag").cast("int"), "n", "mean_abs_err", "max_abs_err"))
+
+
+# Reference SQL (DuckDB dialect).
+WIND_ROSE_SQL = """
+WITH q AS (
+  SELECT site, CAST(floor(fmod(fmod(wind_dir_10s, 360) + 360, 360) / 22.5) AS INTEGER) AS sector,
+    CASE WHEN wind_mean_10s >= 12 THEN 12.0 WHEN wind_mean_10s >= 8 THEN 8.0
+         WHEN wind_mean_10s >= 5 THEN 5.0 WHEN wind_mean_10s >= 3 THEN 3.0
+         WHEN wind_mean_10s >= 2 THEN 2.0 WHEN wind_mean_10s >= 1 THEN 1.0 ELSE 0.0 END AS speed_class
+  FROM published_weather
+  WHERE wind_dir_10s IS NOT NULL AND wind_mean_10s IS NOT NULL AND wind_mean_10s > 0),
+c AS (SELECT site, sector, speed_class, count(*) AS rows FROM q GROUP BY ALL)
+SELECT site, sector, speed_class, rows, 100.0 * rows / sum(rows) OVER (PARTITION BY site) AS pct FROM c
+"""

@@ -183,3 +183,41 @@ def quality_inventory(episodes: DataFrame, resolved: DataFrame) -> DataFrame:
     return (episodes.join(diag, ["node", "channel", "class", "start_ts", "end_ts"], "left")
             .select("node", "channel", "class", "start_ts", "end_ts", "n_bins", "std_min",
                     "std_max", "std_median", "behaviour", tags.alias("tags")))
+
+
+# Reference SQL (DuckDB dialect): repeats resolved by earliest chunk, then
+# the bounds applied to each kept bin.
+_BOUND_VALUES = ", ".join(f"('{c}', {b[0]}, {b[1]}, {b[2]}, {b[3]}, {b[5]})" for c, b in BOUNDS.items())
+RESOLVED_BINS_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node, instrument, channel, bin_ts
+  ORDER BY chunk_start NULLS LAST, built_at NULLS LAST, n NULLS LAST, mean NULLS LAST,
+  std NULLS LAST) AS rn FROM bins) WHERE rn = 1
+"""
+
+QUALITY_FLAGS_SQL = f"""
+WITH b AS ({RESOLVED_BINS_SQL}),
+k(channel, soft_lo, hard_lo, typ_hi, hard_hi, f) AS (VALUES {_BOUND_VALUES}),
+v AS (SELECT b.node, b.channel, b.bin_ts, b.mean * k.f AS value, k.* EXCLUDE (channel, f)
+      FROM b JOIN k ON b.channel = k.channel)
+SELECT node, channel, bin_ts, value,
+  coalesce(value < hard_lo OR value > hard_hi, false) AS impossible,
+  coalesce(value < soft_lo OR value > hard_hi, false) AS hard_fault,
+  coalesce(value >= soft_lo AND value < hard_lo, false) AS baseline_suspect,
+  coalesce(value >= typ_hi AND value <= hard_hi, false) AS extreme
+FROM v
+"""
+
+MASK_FAULTS_SQL = f"""
+WITH b AS ({RESOLVED_BINS_SQL}),
+k(channel, soft_lo, hard_lo, typ_hi, hard_hi, f) AS (VALUES {_BOUND_VALUES}),
+v AS (SELECT b.node, b.instrument, b.channel, b.bin_ts, b.mean,
+        coalesce(b.mean * k.f < k.soft_lo OR b.mean * k.f > k.hard_hi, false) AS bad
+      FROM b LEFT JOIN k ON b.channel = k.channel)
+SELECT node, instrument, channel, bin_ts, mean AS raw_mean, bad,
+  CASE WHEN bad THEN NULL ELSE mean END AS clean_mean
+FROM v
+"""
+
+MERGE_ARCHIVE_CHUNKS_SQL = f"""
+SELECT node, instrument, channel, bin_ts, mean, n, std, units, chunk_start FROM ({RESOLVED_BINS_SQL})
+"""
