@@ -352,3 +352,20 @@ SELECT node, bin_ts, u_mean, v_mean, pairs, sqrt(u_mean * u_mean + v_mean * v_me
   scalar_speed
 FROM b WHERE pairs > 0
 """
+
+RIGHT_CLOSED_RESAMPLE_SQL = f"""
+WITH s AS (SELECT node, name, ts, avg({_PARSED}) AS x FROM observations
+           WHERE name IN ('wxt.env.temp', 'wxt.wind.speed') GROUP BY node, name, ts)
+SELECT node, name, to_timestamp(((epoch_us(ts) + 9999999) // 10000000) * 10) AS bin_ts,
+  avg(x) AS mean, max(x) AS max, count(x) AS count, arg_min(x, ts) AS first
+FROM s WHERE x IS NOT NULL GROUP BY node, name, bin_ts
+"""
+
+TWO_STAGE_MEAN_SQL = f"""
+WITH s AS (SELECT node, name, ts, avg({_PARSED}) AS x FROM observations
+           WHERE name IN ('wxt.env.temp', 'wxt.wind.speed') GROUP BY node, name, ts),
+one AS (SELECT node, name, epoch_us(ts) // 1000000 AS sec, avg(x) AS m FROM s
+        WHERE x IS NOT NULL GROUP BY node, name, sec)
+SELECT node, name, to_timestamp((sec // 10) * 10) AS bin_ts, avg(m) AS value, count(m) AS seconds
+FROM one GROUP BY node, name, bin_ts
+"""

@@ -320,3 +320,38 @@ SELECT node, count(*) AS rows, count(DISTINCT name) AS names,
   max(x) FILTER (WHERE NOT isnan(x) AND x > -9999) AS max_value
 FROM r GROUP BY node
 """
+
+INFER_CADENCE_SQL = """
+WITH d AS (SELECT DISTINCT node, name, ts FROM observations),
+s AS (SELECT node, name,
+        (epoch_us(ts) - epoch_us(lag(ts) OVER (PARTITION BY node, name ORDER BY ts))) / 1e6 AS step
+      FROM d)
+SELECT node, name, count(step) AS steps, quantile_cont(step, 0.5) AS median_step_s,
+  min(step) AS min_step_s, max(step) AS max_step_s
+FROM s WHERE step IS NOT NULL GROUP BY node, name
+"""
+
+MISSING_CHANNELS_SQL = f"""
+WITH r AS (
+  SELECT node, name, CASE WHEN name LIKE 'wxt.%' THEN 'wxt' WHEN name LIKE 'aqt.%' THEN 'aqt' END AS instrument,
+    to_timestamp(epoch(TIMESTAMPTZ '2025-06-01 00:00:00+00')
+      + ((epoch_us(ts) - epoch_us(TIMESTAMPTZ '2025-06-01 00:00:00+00')) // 259200000000) * 259200)
+      AS chunk_start
+  FROM observations),
+g AS (SELECT node, instrument, chunk_start, list(DISTINCT name) AS names FROM r
+      WHERE instrument IS NOT NULL GROUP BY ALL)
+SELECT node, instrument, chunk_start,
+  list_sort(list_filter(CASE WHEN instrument = 'wxt' THEN {EXPECTED["wxt"]} ELSE {EXPECTED["aqt"]} END,
+                        lambda e: NOT list_contains(names, e))) AS missing
+FROM g
+"""
+
+SAMPLING_REGIME_SQL = """
+WITH b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node, instrument, channel, bin_ts
+  ORDER BY chunk_start NULLS LAST, built_at NULLS LAST, n NULLS LAST, mean NULLS LAST,
+  std NULLS LAST) AS rn FROM bins) WHERE rn = 1 AND channel = 'temp')
+SELECT node, instrument, count(*) AS bins, quantile_cont(n, 0.5) AS median_n,
+  quantile_cont(n, 0.5) FILTER (WHERE n > 100) AS dense_median_n,
+  count(*) FILTER (WHERE n = 0) AS empty_bins, max(bin_ts) FILTER (WHERE n > 100) AS last_dense_bin
+FROM b GROUP BY node, instrument
+"""

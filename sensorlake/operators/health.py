@@ -228,3 +228,22 @@ FROM (SELECT vsn, site_id, source, fetched_at, unnest(computes) AS c FROM manife
       WHERE vsn IS NOT NULL)
 WHERE c.serial_no IS NOT NULL AND trim(c.serial_no) <> ''
 """
+
+PROBE_DIAGNOSTICS_SQL = """
+WITH r AS (SELECT node, serial, name,
+    CASE WHEN isnan(TRY_CAST(trim(value) AS DOUBLE)) OR TRY_CAST(trim(value) AS DOUBLE) = -9999.9
+         THEN NULL ELSE TRY_CAST(trim(value) AS DOUBLE) END AS x
+  FROM observations WHERE name IN ('uncorrected_inner', 'battery_voltage') AND serial IS NOT NULL),
+g AS (SELECT node, serial,
+    count(*) FILTER (WHERE name = 'uncorrected_inner') AS rows,
+    count(x) FILTER (WHERE name = 'uncorrected_inner') AS n,
+    quantile_cont(x, 0.5) FILTER (WHERE name = 'uncorrected_inner') AS median,
+    min(x) FILTER (WHERE name = 'battery_voltage') AS battery_min,
+    max(x) FILTER (WHERE name = 'battery_voltage') AS battery_max,
+    count(*) FILTER (WHERE name = 'uncorrected_inner' AND x < 0) AS neg,
+    max(abs(x)) FILTER (WHERE name = 'uncorrected_inner') AS amax
+  FROM r GROUP BY node, serial)
+SELECT node, serial, rows, n, rows - n AS nulls, median, battery_min, battery_max, n = 0 AS all_null,
+  n > 0 AND neg * 2 > n AS mostly_negative, coalesce(n > 0 AND amax < 1, false) AS tiny
+FROM g WHERE rows > 0
+"""

@@ -359,3 +359,15 @@ WITH q AS (
 c AS (SELECT site, sector, speed_class, count(*) AS rows FROM q GROUP BY ALL)
 SELECT site, sector, speed_class, rows, 100.0 * rows / sum(rows) OVER (PARTITION BY site) AS pct FROM c
 """
+
+FLATTEN_CATALOG_SQL = """
+WITH f AS (SELECT idx, doi, name AS package, unnest(distribution) AS d FROM catalog),
+u AS (SELECT idx, doi, package, d.name AS file,
+    CASE WHEN d.contentUrl IS NOT NULL AND trim(d.contentUrl) <> '' THEN d.contentUrl
+         WHEN d.identifier IS NOT NULL AND trim(d.identifier) <> ''
+           THEN 'https://archive.invalid/files/by-id/' || d.identifier END AS url,
+    d.contentSize AS size_kb, d.encodingFormat AS format,
+    coalesce(lower(d.name) LIKE '%.nc', false) AS is_nc
+  FROM f)
+SELECT * FROM u WHERE url IS NOT NULL
+"""

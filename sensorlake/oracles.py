@@ -8,12 +8,20 @@ from sensorlake.operators.binning import (
     BIN_STATISTICS_SQL,
     CLEAN_OBSERVATIONS_SQL,
     COUNTER_INCREMENTS_SQL,
+    RIGHT_CLOSED_RESAMPLE_SQL,
+    TWO_STAGE_MEAN_SQL,
     VECTOR_WIND_BINS_SQL,
     WIDE_OBSERVATIONS_SQL,
 )
-from sensorlake.operators.coverage import NODE_STREAM_PROFILE_SQL, TAG_PRESENCE_SQL
-from sensorlake.operators.health import FLATTEN_MANIFESTS_SQL
-from sensorlake.operators.published import WIND_ROSE_SQL
+from sensorlake.operators.coverage import (
+    INFER_CADENCE_SQL,
+    MISSING_CHANNELS_SQL,
+    NODE_STREAM_PROFILE_SQL,
+    SAMPLING_REGIME_SQL,
+    TAG_PRESENCE_SQL,
+)
+from sensorlake.operators.health import FLATTEN_MANIFESTS_SQL, PROBE_DIAGNOSTICS_SQL
+from sensorlake.operators.published import FLATTEN_CATALOG_SQL, WIND_ROSE_SQL
 from sensorlake.operators.quality import MASK_FAULTS_SQL, MERGE_ARCHIVE_CHUNKS_SQL, QUALITY_FLAGS_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -29,4 +37,11 @@ ORACLE_SQL: dict[str, str] = {
     "merge_archive_chunks": MERGE_ARCHIVE_CHUNKS_SQL,
     "flatten_manifests": FLATTEN_MANIFESTS_SQL,
     "wind_rose": WIND_ROSE_SQL,
+    "right_closed_resample": RIGHT_CLOSED_RESAMPLE_SQL,
+    "two_stage_mean": TWO_STAGE_MEAN_SQL,
+    "infer_cadence": INFER_CADENCE_SQL,
+    "missing_channels": MISSING_CHANNELS_SQL,
+    "sampling_regime": SAMPLING_REGIME_SQL,
+    "probe_diagnostics": PROBE_DIAGNOSTICS_SQL,
+    "flatten_catalog": FLATTEN_CATALOG_SQL,
 }
