@@ -355,3 +355,17 @@ SELECT node, instrument, count(*) AS bins, quantile_cont(n, 0.5) AS median_n,
   count(*) FILTER (WHERE n = 0) AS empty_bins, max(bin_ts) FILTER (WHERE n > 100) AS last_dense_bin
 FROM b GROUP BY node, instrument
 """
+
+PLUGIN_ACTIVITY_SQL = """
+WITH r AS (SELECT node, split_part(split_part(plugin, '/', -1), ':', 1) AS plugin, ts
+           FROM observations WHERE plugin IS NOT NULL),
+pairs AS (SELECT DISTINCT node, plugin FROM r),
+hours AS (SELECT unnest(generate_series(TIMESTAMPTZ '2025-06-01 00:00:00+00',
+                                        TIMESTAMPTZ '2025-06-14 23:00:00+00', INTERVAL 1 HOUR)) AS hour),
+c AS (SELECT node, plugin, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour, count(*) AS rows
+      FROM r WHERE ts >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-06-15 00:00:00+00'
+      GROUP BY ALL),
+g AS (SELECT p.node, p.plugin, h.hour, coalesce(c.rows, 0) AS rows
+      FROM pairs p CROSS JOIN hours h LEFT JOIN c ON p.node = c.node AND p.plugin = c.plugin AND h.hour = c.hour)
+SELECT node, plugin, hour, rows, rows / (max(rows) OVER (PARTITION BY node, plugin) + 1e-9) AS share FROM g
+"""

@@ -371,3 +371,19 @@ u AS (SELECT idx, doi, package, d.name AS file,
   FROM f)
 SELECT * FROM u WHERE url IS NOT NULL
 """
+
+CATALOG_SUMMARY_SQL = """
+WITH f AS (SELECT idx, doi, unnest(CASE WHEN len(distribution) = 0 THEN [NULL] ELSE distribution END) AS d
+           FROM catalog),
+e AS (SELECT idx, doi, d,
+        d IS NOT NULL AND ((d.contentUrl IS NOT NULL AND trim(d.contentUrl) <> '')
+          OR (d.identifier IS NOT NULL AND trim(d.identifier) <> '')) AS down FROM f),
+per AS (SELECT idx, doi, 1 AS datasets, count(d) AS entries, count(*) FILTER (WHERE down) AS files,
+          count(*) FILTER (WHERE down AND coalesce(lower(d.name) LIKE '%.nc', false)) AS nc_files,
+          coalesce(sum(CASE WHEN down THEN coalesce(d.contentSize, 0.0) ELSE 0.0 END), 0.0) AS size_kb
+        FROM e GROUP BY idx, doi),
+allr AS (SELECT * FROM per UNION ALL
+         SELECT NULL, NULL, count(*), sum(entries), sum(files), sum(nc_files), coalesce(sum(size_kb), 0.0) FROM per)
+SELECT idx, doi, datasets, entries, files, nc_files, size_kb, size_kb / 1e3 AS size_mb,
+  size_kb / 1e6 AS size_gb FROM allr
+"""

@@ -221,3 +221,18 @@ FROM v
 MERGE_ARCHIVE_CHUNKS_SQL = f"""
 SELECT node, instrument, channel, bin_ts, mean, n, std, units, chunk_start FROM ({RESOLVED_BINS_SQL})
 """
+
+QUALITY_SUMMARY_SQL = f"""
+WITH b AS ({RESOLVED_BINS_SQL}),
+k(channel, soft_lo, hard_lo, typ_hi, hard_hi, f) AS (VALUES {_BOUND_VALUES}),
+span AS (SELECT node, (epoch_us(max(bin_ts)) - epoch_us(min(bin_ts))) // 300000000 + 1 AS total_bins
+         FROM b WHERE instrument = 'aqt' GROUP BY node),
+v AS (SELECT b.node, b.channel, b.mean * k.f AS x, k.* EXCLUDE (channel, f)
+      FROM b JOIN k ON b.channel = k.channel WHERE b.instrument = 'aqt')
+SELECT v.node, v.channel, any_value(span.total_bins) AS total_bins,
+  count(*) FILTER (WHERE x < hard_lo OR x > hard_hi) AS impossible,
+  count(*) FILTER (WHERE x < soft_lo OR x > hard_hi) AS hard_fault,
+  count(*) FILTER (WHERE x >= soft_lo AND x < hard_lo) AS baseline_suspect,
+  count(*) FILTER (WHERE x >= typ_hi AND x <= hard_hi) AS extreme
+FROM v JOIN span ON v.node = span.node GROUP BY v.node, v.channel
+"""

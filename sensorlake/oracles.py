@@ -17,12 +17,18 @@ from sensorlake.operators.coverage import (
     INFER_CADENCE_SQL,
     MISSING_CHANNELS_SQL,
     NODE_STREAM_PROFILE_SQL,
+    PLUGIN_ACTIVITY_SQL,
     SAMPLING_REGIME_SQL,
     TAG_PRESENCE_SQL,
 )
 from sensorlake.operators.health import FLATTEN_MANIFESTS_SQL, PROBE_DIAGNOSTICS_SQL
-from sensorlake.operators.published import FLATTEN_CATALOG_SQL, WIND_ROSE_SQL
-from sensorlake.operators.quality import MASK_FAULTS_SQL, MERGE_ARCHIVE_CHUNKS_SQL, QUALITY_FLAGS_SQL
+from sensorlake.operators.published import CATALOG_SUMMARY_SQL, FLATTEN_CATALOG_SQL, WIND_ROSE_SQL
+from sensorlake.operators.quality import (
+    MASK_FAULTS_SQL,
+    MERGE_ARCHIVE_CHUNKS_SQL,
+    QUALITY_FLAGS_SQL,
+    QUALITY_SUMMARY_SQL,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "clean_observations": CLEAN_OBSERVATIONS_SQL,
@@ -44,4 +50,7 @@ ORACLE_SQL: dict[str, str] = {
     "sampling_regime": SAMPLING_REGIME_SQL,
     "probe_diagnostics": PROBE_DIAGNOSTICS_SQL,
     "flatten_catalog": FLATTEN_CATALOG_SQL,
+    "quality_summary": QUALITY_SUMMARY_SQL,
+    "plugin_activity": PLUGIN_ACTIVITY_SQL,
+    "catalog_summary": CATALOG_SUMMARY_SQL,
 }
