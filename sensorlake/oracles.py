@@ -29,6 +29,7 @@ from sensorlake.operators.quality import (
     QUALITY_FLAGS_SQL,
     QUALITY_SUMMARY_SQL,
 )
+from sensorlake.sources.registry import REGISTER_SITES_SQL
 
 ORACLE_SQL: dict[str, str] = {
     "clean_observations": CLEAN_OBSERVATIONS_SQL,
@@ -53,4 +54,5 @@ ORACLE_SQL: dict[str, str] = {
     "quality_summary": QUALITY_SUMMARY_SQL,
     "plugin_activity": PLUGIN_ACTIVITY_SQL,
     "catalog_summary": CATALOG_SUMMARY_SQL,
+    "register_sites": REGISTER_SITES_SQL,
 }

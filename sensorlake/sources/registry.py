@@ -29,3 +29,20 @@ def register_sites(sites: DataFrame) -> DataFrame:
         "node", "site", F.lit("invalid").alias("kind"), "instrument", null_s.alias("serial"),
         F.lit("no device map").alias("label"), null_d.alias("start_date"), null_d.alias("end_date"))
     return dev.unionByName(dep).unionByName(bad)
+
+
+# Reference SQL (DuckDB dialect).
+REGISTER_SITES_SQL = """
+SELECT node, site, 'device' AS kind, d.instrument AS instrument, d.serial AS serial, d.label AS label,
+  CAST(NULL AS DATE) AS start_date, CAST(NULL AS DATE) AS end_date
+FROM (SELECT node, site, unnest(devices) AS d FROM sites)
+UNION ALL
+SELECT node, site, 'deployment', d.instrument, NULL, NULL, d.start_date, d.end_date
+FROM (SELECT node, site, unnest(deployments) AS d FROM sites)
+UNION ALL
+SELECT node, site, 'invalid', 'sapflow', NULL, 'no device map', NULL, NULL FROM sites
+WHERE has_sapflow AND NOT list_contains(list_transform(coalesce(devices, []), lambda d: d.instrument), 'sapflow')
+UNION ALL
+SELECT node, site, 'invalid', 'mfr', NULL, 'no device map', NULL, NULL FROM sites
+WHERE has_mfr AND NOT list_contains(list_transform(coalesce(devices, []), lambda d: d.instrument), 'mfr')
+"""
