@@ -114,8 +114,8 @@ def rain_gauge_view(obs: DataFrame, sites: DataFrame, start: str | None,
 
 def _device_view(obs: DataFrame, sites: DataFrame, instrument: str,
                  table: list[tuple[str, str, str]]) -> DataFrame:
-    dev = registered_devices(sites, instrument).select("node", "serial", "label").dropDuplicates(
-        ["node", "serial"])
+    dev = (registered_devices(sites, instrument).groupBy("node", "serial")
+           .agg(F.min("label").alias("label")))
     rd = (readings(obs, C.names(table)).where(F.col("serial").isNotNull())
           .join(dev.select("node", "serial"), ["node", "serial"], "left_semi"))
     wide = pivot_samples(rd, ["node", "serial"], {raw: col for raw, col, _ in table})
@@ -171,3 +171,111 @@ def first_data(obs: DataFrame, sites: DataFrame) -> DataFrame:
     return (joined.groupBy(dep.node, "pos", dep.instrument, dep.start_date)
             .agg(F.min(daily.first_ts).alias("first_ts"))
             .select("node", "instrument", "start_date", "first_ts"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+_PARSED = ("CASE WHEN isnan(TRY_CAST(trim(value) AS DOUBLE)) OR TRY_CAST(trim(value) AS DOUBLE) = -9999.9 "
+           "THEN NULL ELSE TRY_CAST(trim(value) AS DOUBLE) END")
+_BIN5 = "to_timestamp((epoch_us(ts) // 300000000) * 300)"
+_RANGE = ("ts >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND ts < TIMESTAMPTZ '2025-06-15 00:00:00+00'")
+
+
+def _names(table) -> str:
+    return ", ".join(f"'{raw}'" for raw, _, _ in table)
+
+
+def _means(table) -> str:
+    return ",\n  ".join(f"avg(CASE WHEN name = '{raw}' THEN x END) AS {col}" for raw, col, _ in table)
+
+
+def _view_sql(table, flag: str, sensor: str | None, with_sensor: bool, wind: bool) -> str:
+    sensor_cond = f" AND sensor = '{sensor}'" if sensor else ""
+    scalar = [t for t in table if t[1] != "wind_dir"]
+    cols = ", ".join(c for _, c, _ in scalar)
+    wind_cte = ""
+    wind_col, wind_join = "", ""
+    if wind:
+        wind_cte = f""",
+w AS (SELECT node, ts, max(CASE WHEN name = 'wxt.wind.speed' THEN x END) AS sp,
+             max(CASE WHEN name = 'wxt.wind.direction' THEN x END) AS d FROM s GROUP BY node, ts),
+uv AS (SELECT node, {_BIN5} AS bin_ts, avg(-sp * sin(radians(d))) AS u, avg(-sp * cos(radians(d))) AS v
+       FROM w WHERE sp IS NOT NULL AND d IS NOT NULL GROUP BY ALL)"""
+        wind_col = (", CASE WHEN uv.u IS NULL OR uv.v IS NULL OR (uv.u = 0 AND uv.v = 0) THEN NULL "
+                    "ELSE fmod(fmod(degrees(atan2(-uv.u, -uv.v)), 360) + 360, 360) END AS wind_dir")
+        wind_join = " LEFT JOIN uv ON b.node = uv.node AND b.bin_ts = uv.bin_ts"
+    sens_cte, sens_col, sens_join = "", "", ""
+    if with_sensor:
+        sens_cte = """,
+f AS (SELECT node, min(ts) AS t0 FROM r GROUP BY node),
+sens AS (SELECT r.node, min(r.sensor) AS sensor FROM r JOIN f ON r.node = f.node AND r.ts = f.t0
+         GROUP BY r.node)"""
+        sens_col = ", sens.sensor"
+        sens_join = " LEFT JOIN sens ON b.node = sens.node"
+    return f"""
+WITH r AS (SELECT node, ts, name, sensor, {_PARSED} AS x FROM observations
+           WHERE name IN ({_names(table)}){sensor_cond} AND {_RANGE}
+             AND node IN (SELECT node FROM sites WHERE {flag})),
+s AS (SELECT node, name, ts, avg(x) AS x FROM r GROUP BY node, name, ts),
+b AS (SELECT node, {_BIN5} AS bin_ts,
+  {_means(scalar)}
+  FROM s GROUP BY ALL){wind_cte}{sens_cte}
+SELECT b.node, b.bin_ts{sens_col}, {", ".join("b." + c for c in cols.split(", "))}{wind_col}
+FROM b{wind_join}{sens_join}
+"""
+
+
+WEATHER_VIEW_SQL = _view_sql(C.WXT, "has_wxt", None, True, True)
+AIR_QUALITY_VIEW_SQL = _view_sql(C.AQT, "has_aqt", None, True, False)
+AMBIENT_VIEW_SQL = _view_sql(C.AMBIENT, "has_bme680", C.AMBIENT_SENSOR, False, False)
+
+RAIN_GAUGE_VIEW_SQL = f"""
+WITH r AS (SELECT node, ts, name, {_PARSED} AS x FROM observations
+           WHERE name IN ({_names(C.RAIN_GAUGE)}) AND {_RANGE}
+             AND node IN (SELECT node FROM sites WHERE has_raingauge))
+SELECT node, ts,
+  {_means(C.RAIN_GAUGE)}
+FROM r GROUP BY node, ts
+"""
+
+
+def _device_sql(table, instrument: str, label: bool) -> str:
+    cols = ", ".join(c for _, c, _ in table)
+    lab = "d.label, " if label else ""
+    return f"""
+WITH dev AS (SELECT node, e.serial AS serial, min(e.label) AS label
+             FROM (SELECT node, unnest(devices) AS e FROM sites) WHERE e.instrument = '{instrument}'
+             GROUP BY node, e.serial),
+r AS (SELECT o.node, o.serial, o.ts, o.name, {_PARSED} AS x FROM observations o
+      WHERE o.name IN ({_names(table)}) AND o.serial IS NOT NULL),
+p AS (SELECT node, serial, ts,
+  {_means(table)}
+  FROM r GROUP BY node, serial, ts)
+SELECT p.node, p.serial, {lab}p.ts, {", ".join("p." + c for c in cols.split(", "))}
+FROM p JOIN dev d ON p.node = d.node AND p.serial = d.serial
+"""
+
+
+SAP_PROBE_VIEW_SQL = _device_sql(C.SAP_FLOW, "sapflow", True)
+SOIL_LOGGER_VIEW_SQL = _device_sql(C.SOIL_LOGGER, "mfr", False)
+
+LATEST_READINGS_SQL = """
+SELECT node, name, sensor, ts, CAST(rk AS INTEGER) AS rank, value FROM (
+  SELECT node, name, sensor, ts, value,
+    dense_rank() OVER (PARTITION BY node, name, sensor ORDER BY ts DESC) AS rk FROM observations)
+WHERE rk <= 5
+"""
+
+FIRST_DATA_SQL = f"""
+WITH dep AS (SELECT node, e.instrument AS instrument, e.start_date AS start_date, row_number() OVER () AS k
+             FROM (SELECT node, unnest(deployments) AS e FROM sites)),
+v AS (SELECT node, ts, CASE sensor WHEN 'vaisala-wxt536' THEN 'wxt' WHEN 'vaisala-aqt530' THEN 'aqt'
+        WHEN 'bme680' THEN 'bme680' WHEN 'rg-15' THEN 'raingauge' WHEN 'sfm1x' THEN 'sapflow'
+        WHEN 'mfr-logger' THEN 'mfr' END AS instrument
+      FROM observations WHERE {_PARSED} IS NOT NULL)
+SELECT dep.node, dep.instrument, dep.start_date, min(v.ts) AS first_ts
+FROM dep LEFT JOIN v ON dep.node = v.node AND dep.instrument = v.instrument
+  AND (dep.start_date IS NULL OR v.ts >= CAST(dep.start_date AS TIMESTAMPTZ))
+GROUP BY dep.k, dep.node, dep.instrument, dep.start_date
+"""

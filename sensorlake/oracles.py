@@ -29,6 +29,16 @@ from sensorlake.operators.quality import (
     QUALITY_FLAGS_SQL,
     QUALITY_SUMMARY_SQL,
 )
+from sensorlake.operators.instruments import (
+    AIR_QUALITY_VIEW_SQL,
+    AMBIENT_VIEW_SQL,
+    FIRST_DATA_SQL,
+    LATEST_READINGS_SQL,
+    RAIN_GAUGE_VIEW_SQL,
+    SAP_PROBE_VIEW_SQL,
+    SOIL_LOGGER_VIEW_SQL,
+    WEATHER_VIEW_SQL,
+)
 from sensorlake.sources.registry import REGISTER_SITES_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -55,4 +65,12 @@ ORACLE_SQL: dict[str, str] = {
     "plugin_activity": PLUGIN_ACTIVITY_SQL,
     "catalog_summary": CATALOG_SUMMARY_SQL,
     "register_sites": REGISTER_SITES_SQL,
+    "weather_view": WEATHER_VIEW_SQL,
+    "air_quality_view": AIR_QUALITY_VIEW_SQL,
+    "ambient_view": AMBIENT_VIEW_SQL,
+    "rain_gauge_view": RAIN_GAUGE_VIEW_SQL,
+    "sap_probe_view": SAP_PROBE_VIEW_SQL,
+    "soil_logger_view": SOIL_LOGGER_VIEW_SQL,
+    "latest_readings": LATEST_READINGS_SQL,
+    "first_data": FIRST_DATA_SQL,
 }
