@@ -236,3 +236,67 @@ SELECT v.node, v.channel, any_value(span.total_bins) AS total_bins,
   count(*) FILTER (WHERE x >= typ_hi AND x <= hard_hi) AS extreme
 FROM v JOIN span ON v.node = span.node GROUP BY v.node, v.channel
 """
+
+MASK_SPARSE_BINS_SQL = f"""
+WITH b AS ({RESOLVED_BINS_SQL}),
+t AS (SELECT node, instrument, bin_ts, n AS tn FROM b WHERE channel = 'temp')
+SELECT b.node, b.instrument, b.channel, b.bin_ts,
+  CASE WHEN b.n >= 2 THEN b.mean END AS own_mean,
+  CASE WHEN t.tn >= 100 THEN b.mean END AS shared_mean
+FROM b LEFT JOIN t ON b.node = t.node AND b.instrument = t.instrument AND b.bin_ts = t.bin_ts
+"""
+
+_FLAGGED_SQL = f"""
+WITH b AS ({RESOLVED_BINS_SQL}),
+k(channel, soft_lo, hard_lo, typ_hi, hard_hi, f) AS (VALUES {_BOUND_VALUES}),
+v AS (SELECT b.node, b.channel, b.bin_ts, b.mean * k.f AS x, k.soft_lo, k.hard_lo, k.typ_hi, k.hard_hi
+      FROM b JOIN k ON b.channel = k.channel),
+fl AS (SELECT node, channel, bin_ts, 'hard_fault' AS class FROM v WHERE x < soft_lo OR x > hard_hi
+       UNION ALL SELECT node, channel, bin_ts, 'baseline_suspect' FROM v WHERE x >= soft_lo AND x < hard_lo
+       UNION ALL SELECT node, channel, bin_ts, 'extreme' FROM v WHERE x >= typ_hi AND x <= hard_hi),
+g AS (SELECT *, CASE WHEN epoch_us(bin_ts) - epoch_us(lag(bin_ts) OVER (
+        PARTITION BY node, channel, class ORDER BY bin_ts)) <= 3600000000 THEN 0 ELSE 1 END AS new FROM fl),
+e AS (SELECT *, sum(new) OVER (PARTITION BY node, channel, class ORDER BY bin_ts
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ep FROM g)
+"""
+
+FAULT_EPISODES_SQL = _FLAGGED_SQL + """
+SELECT node, channel, class, min(bin_ts) AS start_ts, max(bin_ts) AS end_ts, count(*) AS n_bins
+FROM e GROUP BY node, channel, class, ep
+"""
+
+_EPISODES_CTE = f"""
+eps AS (SELECT node, channel, class, min(bin_ts) AS start_ts, max(bin_ts) AS end_ts, count(*) AS n_bins
+        FROM e GROUP BY node, channel, class, ep),
+diag AS (SELECT eps.node, eps.channel, eps.class, eps.start_ts, eps.end_ts, min(b.std) AS std_min,
+           max(b.std) AS std_max, quantile_cont(b.std, 0.5) AS std_median
+         FROM eps JOIN b ON eps.node = b.node AND eps.channel = b.channel
+           AND b.bin_ts BETWEEN eps.start_ts AND eps.end_ts
+         GROUP BY eps.node, eps.channel, eps.class, eps.start_ts, eps.end_ts),
+tagged AS (SELECT *, list_sort(list_distinct(list_filter([
+    CASE WHEN CAST(DATE '2025-05-16' AS TIMESTAMPTZ) BETWEEN start_ts - INTERVAL 1 DAY
+              AND end_ts + INTERVAL 1 DAY THEN 'dust_storm' END,
+    CASE WHEN len(list_filter(range(year(start_ts), year(end_ts) + 1),
+              lambda y: CAST(make_date(y, 7, 4) AS TIMESTAMPTZ) BETWEEN start_ts - INTERVAL 1 DAY
+                        AND end_ts + INTERVAL 1 DAY)) > 0 THEN 'july4_fireworks' END],
+    lambda t: t IS NOT NULL))) AS tags FROM eps)
+"""
+
+EPISODE_DIAGNOSTICS_SQL = _FLAGGED_SQL + "," + _EPISODES_CTE + """
+SELECT node, channel, class, start_ts, end_ts, std_min, std_max, std_median,
+  CASE WHEN std_median < 0.001 THEN 'stuck' WHEN std_median > 1 THEN 'noisy' ELSE 'mixed' END AS behaviour
+FROM diag
+"""
+
+ANNOTATE_EXTREME_EPISODES_SQL = _FLAGGED_SQL + "," + _EPISODES_CTE + """
+SELECT node, channel, start_ts, end_ts, n_bins, tags FROM tagged WHERE class = 'extreme'
+"""
+
+QUALITY_INVENTORY_REPORT_SQL = _FLAGGED_SQL + "," + _EPISODES_CTE + """
+SELECT t.node, t.channel, t.class, t.start_ts, t.end_ts, t.n_bins, d.std_min, d.std_max, d.std_median,
+  CASE WHEN d.std_median < 0.001 THEN 'stuck' WHEN d.std_median > 1 THEN 'noisy' ELSE 'mixed' END
+    AS behaviour,
+  CASE WHEN t.class = 'extreme' THEN t.tags ELSE CAST([] AS VARCHAR[]) END AS tags
+FROM tagged t JOIN diag d ON t.node = d.node AND t.channel = d.channel AND t.class = d.class
+  AND t.start_ts = d.start_ts
+"""

@@ -24,7 +24,12 @@ from sensorlake.operators.coverage import (
 from sensorlake.operators.health import FLATTEN_MANIFESTS_SQL, PROBE_DIAGNOSTICS_SQL
 from sensorlake.operators.published import CATALOG_SUMMARY_SQL, FLATTEN_CATALOG_SQL, WIND_ROSE_SQL
 from sensorlake.operators.quality import (
+    ANNOTATE_EXTREME_EPISODES_SQL,
+    EPISODE_DIAGNOSTICS_SQL,
+    FAULT_EPISODES_SQL,
     MASK_FAULTS_SQL,
+    MASK_SPARSE_BINS_SQL,
+    QUALITY_INVENTORY_REPORT_SQL,
     MERGE_ARCHIVE_CHUNKS_SQL,
     QUALITY_FLAGS_SQL,
     QUALITY_SUMMARY_SQL,
@@ -73,4 +78,9 @@ ORACLE_SQL: dict[str, str] = {
     "soil_logger_view": SOIL_LOGGER_VIEW_SQL,
     "latest_readings": LATEST_READINGS_SQL,
     "first_data": FIRST_DATA_SQL,
+    "mask_sparse_bins": MASK_SPARSE_BINS_SQL,
+    "fault_episodes": FAULT_EPISODES_SQL,
+    "episode_diagnostics": EPISODE_DIAGNOSTICS_SQL,
+    "annotate_extreme_episodes": ANNOTATE_EXTREME_EPISODES_SQL,
+    "quality_inventory_report": QUALITY_INVENTORY_REPORT_SQL,
 }
