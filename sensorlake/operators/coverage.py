@@ -53,8 +53,10 @@ def missing_devices(sites: DataFrame, obs: DataFrame) -> DataFrame:
     Observations are reduced to distinct (node, serial) of registered
     devices before the anti join, so only a small table is shuffled."""
     dev = (registered_devices(sites).where(F.col("serial").isNotNull())
-           .select("node", "instrument", "serial", "label")
-           .dropDuplicates(["node", "serial"]))
+           .groupBy("node", "serial")
+           .agg(F.min(F.struct("instrument", "label")).alias("__d"))
+           .select("node", F.col("__d.instrument").alias("instrument"), "serial",
+                   F.col("__d.label").alias("label")))
     seen = (obs.where(F.col("serial").isNotNull()).select("node", "serial")
             .join(dev.select("node", "serial"), ["node", "serial"], "left_semi").distinct())
     return dev.join(seen, ["node", "serial"], "left_anti")
@@ -369,3 +371,89 @@ g AS (SELECT p.node, p.plugin, h.hour, coalesce(c.rows, 0) AS rows
       FROM pairs p CROSS JOIN hours h LEFT JOIN c ON p.node = c.node AND p.plugin = c.plugin AND h.hour = c.hour)
 SELECT node, plugin, hour, rows, rows / (max(rows) OVER (PARTITION BY node, plugin) + 1e-9) AS share FROM g
 """
+
+_RESOLVED = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node, instrument, channel, bin_ts
+  ORDER BY chunk_start NULLS LAST, built_at NULLS LAST, n NULLS LAST, mean NULLS LAST,
+  std NULLS LAST) AS rn FROM bins) WHERE rn = 1"""
+
+COVERAGE_FRACTION_SQL = """
+WITH p AS (SELECT DISTINCT node, instrument, bin_ts FROM bins WHERE n > 0),
+s AS (SELECT *, (epoch_us(bin_ts) - epoch_us(lag(bin_ts) OVER (PARTITION BY node, instrument
+        ORDER BY bin_ts))) / 1e6 AS step FROM p),
+ser AS (SELECT node, instrument, count(*) AS times, quantile_cont(step, 0.5) AS step_s,
+          min(bin_ts) AS first, max(bin_ts) AS last FROM s GROUP BY node, instrument),
+ok AS (SELECT * FROM ser WHERE times >= 3 AND step_s > 0),
+m AS (SELECT node, instrument, step_s, unnest(generate_series(
+        date_trunc('month', CAST(first AS DATE)), date_trunc('month', CAST(last AS DATE)),
+        INTERVAL 1 MONTH)) AS month FROM ok),
+c AS (SELECT node, instrument, date_trunc('month', CAST(bin_ts AS DATE)) AS month, count(*) AS present
+      FROM p GROUP BY ALL)
+SELECT m.node, m.instrument, CAST(m.month AS DATE) AS month, coalesce(c.present, 0) AS present, m.step_s,
+  coalesce(c.present, 0) / ((epoch(m.month + INTERVAL 1 MONTH) - epoch(m.month)) / m.step_s) AS coverage
+FROM m LEFT JOIN c ON m.node = c.node AND m.instrument = c.instrument AND CAST(m.month AS DATE) = CAST(c.month AS DATE)
+"""
+
+SUBSYSTEM_COVERAGE_SQL = f"""
+WITH b AS ({_RESOLVED}),
+a AS (SELECT * FROM b WHERE instrument = 'aqt'),
+pb AS (SELECT node, bin_ts,
+    bool_or(channel IN ('pm1', 'pm25', 'pm10') AND n > 0) AS pm,
+    bool_or(channel IN ('co', 'no', 'no2', 'o3', 'temp', 'humidity', 'pressure') AND n > 0) AS gas,
+    count(*) FILTER (WHERE channel IN ('pm1', 'pm25', 'pm10') AND mean = 0) AS pm_zero
+  FROM a GROUP BY node, bin_ts),
+g AS (SELECT node, 'pm' AS "group", count(*) FILTER (WHERE pm) AS present_bins,
+        count(*) FILTER (WHERE pm AND pm_zero >= 3) AS dropped_bins FROM pb GROUP BY node
+      UNION ALL
+      SELECT node, 'gas', count(*) FILTER (WHERE gas), 0 FROM pb GROUP BY node)
+SELECT node, "group", present_bins, dropped_bins, dropped_bins / present_bins AS dropped_share,
+  present_bins - dropped_bins AS kept_bins
+FROM g WHERE present_bins > 0
+"""
+
+DEPLOYMENT_STATUS_SQL = """
+WITH g AS (SELECT node, deployments, unnest(['wxt', 'aqt', 'bme680', 'raingauge', 'mfr', 'sapflow']) AS instrument
+           FROM sites),
+d AS (SELECT *, CAST(unnest(generate_series(DATE '2025-06-01', DATE '2025-06-14', INTERVAL 1 DAY)) AS DATE)
+        AS day FROM g),
+e AS (SELECT *, list_filter(coalesce(deployments, []), lambda x: x.instrument = instrument) AS ent FROM d)
+SELECT node, instrument, day,
+  CASE WHEN len(coalesce(deployments, [])) = 0 THEN NULL
+       WHEN len(ent) = 0 THEN false
+       WHEN len(list_filter(ent, lambda x: x.start_date IS NOT NULL AND x.start_date <= day
+                AND (x.end_date IS NULL OR day <= x.end_date))) > 0 THEN true
+       WHEN len(list_filter(ent, lambda x: x.start_date IS NULL)) > 0 THEN NULL
+       ELSE false END AS deployed,
+  list_min(list_transform(list_filter(ent, lambda x: x.start_date IS NOT NULL), lambda x: x.start_date))
+    AS start_date
+FROM e
+"""
+
+TAG_TOP_VALUES_SQL = """
+WITH total AS (SELECT count(*) AS n FROM observations),
+kv AS (SELECT unnest(map_entries(meta)) AS e FROM observations WHERE meta IS NOT NULL),
+c AS (SELECT e.key AS tag, e.value AS value, count(*) AS rows FROM kv GROUP BY ALL),
+nn AS (SELECT tag, value, rows FROM c WHERE value IS NOT NULL),
+nulls AS (SELECT tag, CAST(NULL AS VARCHAR) AS value, (SELECT n FROM total) - sum(rows) AS rows
+          FROM nn GROUP BY tag),
+a AS (SELECT * FROM nn UNION ALL SELECT * FROM nulls WHERE rows > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY rows DESC, value ASC NULLS LAST) AS rk FROM a)
+SELECT tag, value, CAST(rk AS INTEGER) AS rank, CAST(rows AS BIGINT) AS rows FROM r WHERE rk <= 10
+"""
+
+DESCRIBE_SERIES_SQL = """
+WITH r AS (SELECT name, node, ts, CASE WHEN isnan(TRY_CAST(trim(value) AS DOUBLE))
+             OR TRY_CAST(trim(value) AS DOUBLE) = -9999.9 THEN NULL ELSE TRY_CAST(trim(value) AS DOUBLE) END AS x
+           FROM observations
+           WHERE (name LIKE 'wxt.%' OR name LIKE 'aqt.%') AND name <> 'aqt.house.datetime')
+SELECT name, count(*) AS rows, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT node) AS nodes,
+  count(x) AS n, min(x) AS min, max(x) AS max, avg(x) AS mean, quantile_cont(x, 0.5) AS median
+FROM r GROUP BY name
+"""
+
+MISSING_DEVICES_SQL = """
+WITH dev AS (SELECT node, e.instrument AS instrument, e.serial AS serial, e.label AS label,
+               row_number() OVER (PARTITION BY node, e.serial ORDER BY e.instrument, e.label) AS k
+             FROM (SELECT node, unnest(devices) AS e FROM sites) WHERE e.serial IS NOT NULL)
+SELECT node, instrument, serial, label FROM dev
+WHERE k = 1 AND NOT EXISTS (SELECT 1 FROM observations o WHERE o.node = dev.node AND o.serial = dev.serial)
+"""

@@ -14,7 +14,13 @@ from sensorlake.operators.binning import (
     WIDE_OBSERVATIONS_SQL,
 )
 from sensorlake.operators.coverage import (
+    COVERAGE_FRACTION_SQL,
+    DEPLOYMENT_STATUS_SQL,
+    DESCRIBE_SERIES_SQL,
     INFER_CADENCE_SQL,
+    MISSING_DEVICES_SQL,
+    SUBSYSTEM_COVERAGE_SQL,
+    TAG_TOP_VALUES_SQL,
     MISSING_CHANNELS_SQL,
     NODE_STREAM_PROFILE_SQL,
     PLUGIN_ACTIVITY_SQL,
@@ -83,4 +89,10 @@ ORACLE_SQL: dict[str, str] = {
     "episode_diagnostics": EPISODE_DIAGNOSTICS_SQL,
     "annotate_extreme_episodes": ANNOTATE_EXTREME_EPISODES_SQL,
     "quality_inventory_report": QUALITY_INVENTORY_REPORT_SQL,
+    "coverage_fraction": COVERAGE_FRACTION_SQL,
+    "subsystem_coverage": SUBSYSTEM_COVERAGE_SQL,
+    "deployment_status": DEPLOYMENT_STATUS_SQL,
+    "tag_top_values": TAG_TOP_VALUES_SQL,
+    "describe_series": DESCRIBE_SERIES_SQL,
+    "missing_devices": MISSING_DEVICES_SQL,
 }

@@ -22,6 +22,19 @@ def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _text(v) -> str:
+    """Text form of a cell, with every kind of missing value spelt 'None'."""
+    if v is None or v is pd.NA:
+        return "None"
+    if isinstance(v, float) and v != v:
+        return "None"
+    if hasattr(v, "tolist"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return "[" + ", ".join(_text(x) for x in v) + "]"
+    return str(v)
+
+
 def normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
     out = df[columns].copy()
     for c in columns:
@@ -35,8 +48,8 @@ def normalise(df: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
             out[c] = s.astype("datetime64[us]").astype("int64")
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.astype("float64")
-        elif pd.api.types.is_bool_dtype(s) or s.dtype == object:
-            out[c] = s.astype(str)
+        elif pd.api.types.is_bool_dtype(s) or s.dtype == object or str(s.dtype) == "boolean":
+            out[c] = [_text(v) for v in s]
         else:
             out[c] = s.astype("float64")
     floats = [c for c in columns if pd.api.types.is_float_dtype(out[c])]
