@@ -247,3 +247,95 @@ SELECT node, serial, rows, n, rows - n AS nulls, median, battery_min, battery_ma
   n > 0 AND neg * 2 > n AS mostly_negative, coalesce(n > 0 AND amax < 1, false) AS tiny
 FROM g WHERE rows > 0
 """
+
+_PARSED_SQL = ("CASE WHEN isnan(TRY_CAST(trim(value) AS DOUBLE)) OR TRY_CAST(trim(value) AS DOUBLE) = -9999.9 "
+               "THEN NULL ELSE TRY_CAST(trim(value) AS DOUBLE) END")
+_AS_OF_SQL = "TIMESTAMPTZ '2025-06-15 00:00:00+00'"
+
+_ROSTER_CTE = """
+roster AS (
+  SELECT vsn, c.name AS role, c.serial_no AS serial_no, coalesce(c.is_active, true) AS is_active, source,
+    fetched_at, source = 'cache' AS from_cache
+  FROM (SELECT *, unnest(computes) AS c FROM (
+          SELECT *, row_number() OVER (PARTITION BY vsn ORDER BY
+            CASE source WHEN 'bulk' THEN 1 WHEN 'single' THEN 2 WHEN 'cache' THEN 3 ELSE 999 END,
+            fetched_at DESC NULLS LAST) AS rk
+          FROM manifests WHERE vsn IS NOT NULL AND len(computes) > 0) WHERE rk = 1)
+  WHERE c.serial_no IS NOT NULL AND trim(c.serial_no) <> '')"""
+
+RESOLVE_ROSTER_SQL = "WITH" + _ROSTER_CTE + "\nSELECT * FROM roster\n"
+
+HOST_LIVENESS_SQL = "WITH" + _ROSTER_CTE + f""",
+seen AS (SELECT node, upper(substr(split_part(host, '.', 1), 5)) AS serial, max(ts) AS last_seen
+         FROM observations WHERE name = 'sys.uptime' AND host IS NOT NULL
+           AND ts >= {_AS_OF_SQL} - INTERVAL 30 DAY AND ts <= {_AS_OF_SQL} GROUP BY ALL),
+j AS (SELECT s.site, r.vsn, r.role, r.serial_no, r.is_active, r.from_cache, seen.last_seen,
+        (epoch_us({_AS_OF_SQL}) - epoch_us(seen.last_seen)) / 60e6 AS age_min
+      FROM roster r LEFT JOIN seen ON r.vsn = seen.node AND r.serial_no = seen.serial
+      LEFT JOIN sites s ON r.vsn = s.node)
+SELECT site, vsn, role, serial_no, is_active, from_cache, last_seen, age_min,
+  CAST(CASE WHEN NOT is_active THEN 0 WHEN age_min IS NULL THEN 1 WHEN age_min <= 3 THEN 3
+            WHEN age_min <= 6 THEN 2 ELSE 1 END AS INTEGER) AS code,
+  CASE WHEN age_min IS NULL THEN NULL
+       WHEN age_min < 90 THEN CAST(CAST(round_even(age_min, 0) AS BIGINT) AS VARCHAR) || 'm'
+       WHEN age_min < 2880 THEN CAST(CAST(round_even(age_min / 60, 0) AS BIGINT) AS VARCHAR) || 'h'
+       ELSE CAST(CAST(round_even(age_min / 1440, 0) AS BIGINT) AS VARCHAR) || 'd' END AS age_text
+FROM j
+"""
+
+HOST_COUNTS_SQL = f"""
+WITH u AS (SELECT node, host, ts FROM observations WHERE name = 'sys.uptime'
+           AND ts >= {_AS_OF_SQL} - INTERVAL 6 HOUR AND ts <= {_AS_OF_SQL}),
+a AS (SELECT node, max(ts) FILTER (WHERE host LIKE '%ws-nxcore') AS core,
+        max(ts) FILTER (WHERE host LIKE '%ws-rpi') AS aux,
+        count(DISTINCT host) FILTER (WHERE host LIKE '%ws-rpi') AS rpi_live FROM u GROUP BY node)
+SELECT s.node, s.site, (epoch_us({_AS_OF_SQL}) - epoch_us(a.core)) / 60e6 AS nxcore_age_min,
+  (epoch_us({_AS_OF_SQL}) - epoch_us(a.aux)) / 60e6 AS rpi_age_min, coalesce(a.rpi_live, 0) AS rpi_live,
+  CAST(CASE WHEN s.has_lorawan THEN 2 ELSE 1 END AS INTEGER) AS rpi_expected
+FROM sites s LEFT JOIN a ON s.node = a.node
+"""
+
+_CANARY_VALUES = ", ".join(f"('{k}', '{n}', '{f}', {repr(t) if t else 'NULL'}, {m}, {str(z).lower()})"
+                           for k, n, f, t, m, z in CANARIES)
+_GRID_SQL = " UNION ALL ".join(f"SELECT node, site, '{k}' AS sensor, {f} AS configured FROM sites"
+                               for k, _, f, _, _, _ in CANARIES)
+
+NETWORK_STATUS_SQL = f"""
+WITH c(sensor, name, flag, tag, lookback, zero_ok) AS (VALUES {_CANARY_VALUES}),
+r AS (SELECT o.node, c.sensor, o.ts, {_PARSED_SQL} AS x, c.zero_ok FROM observations o
+      JOIN c ON o.name = c.name AND (c.tag IS NULL OR o.sensor = c.tag)
+      WHERE o.ts >= {_AS_OF_SQL} - to_minutes(c.lookback) AND o.ts <= {_AS_OF_SQL}),
+k AS (SELECT *, rank() OVER (PARTITION BY node, sensor ORDER BY ts) AS rk FROM r),
+up AS (SELECT node, sensor, bool_or(x IS NOT NULL AND (x <> 0 OR zero_ok)) AS ok FROM k WHERE rk <= 5
+       GROUP BY ALL),
+g AS ({_GRID_SQL})
+SELECT g.node, g.site, g.sensor, CAST(CASE WHEN NOT coalesce(g.configured, false) THEN -1
+  WHEN coalesce(up.ok, false) THEN 1 ELSE 0 END AS INTEGER) AS status
+FROM g LEFT JOIN up ON g.node = up.node AND g.sensor = up.sensor
+"""
+
+DAILY_UPTIME_SQL = f"""
+WITH c(sensor, name, flag, tag, lookback, zero_ok) AS (VALUES {_CANARY_VALUES}),
+r AS (SELECT o.node, c.sensor, o.ts, CAST(o.ts AS DATE) AS day, {_PARSED_SQL} AS x FROM observations o
+      JOIN c ON o.name = c.name AND (c.tag IS NULL OR o.sensor = c.tag)
+      WHERE CAST(o.ts AS DATE) BETWEEN DATE '2025-06-01' AND DATE '2025-06-14'),
+k AS (SELECT *, rank() OVER (PARTITION BY node, sensor, day ORDER BY ts) AS rk FROM r),
+up AS (SELECT node, sensor, day, bool_or(x IS NOT NULL AND x <> 0) AS ok FROM k WHERE rk <= 3 GROUP BY ALL),
+g AS (SELECT node, sensor, CAST(unnest(generate_series(DATE '2025-06-01', DATE '2025-06-14',
+        INTERVAL 1 DAY)) AS DATE) AS day FROM ({_GRID_SQL}) WHERE configured),
+j AS (SELECT g.node, g.sensor, g.day, CAST(CASE WHEN coalesce(up.ok, false) THEN 1 ELSE 0 END AS INTEGER) AS up
+      FROM g LEFT JOIN up ON g.node = up.node AND g.sensor = up.sensor AND g.day = up.day)
+SELECT node, sensor, day, up, 14 AS days_total, sum(up) OVER (PARTITION BY node, sensor) AS days_up FROM j
+"""
+
+SENSOR_AGREEMENT_SQL = f"""
+WITH r AS (SELECT node, ts, CAST(ts AS DATE) AS day,
+             CASE WHEN name = 'wxt.env.temp' THEN 'a' WHEN name = 'env.temperature' AND sensor = 'bme680'
+                  THEN 'b' END AS src, {_PARSED_SQL} AS x
+           FROM observations WHERE name IN ('wxt.env.temp', 'env.temperature')),
+v AS (SELECT * FROM r WHERE src IS NOT NULL AND x IS NOT NULL),
+k AS (SELECT *, rank() OVER (PARTITION BY node, day, src ORDER BY ts) AS rk FROM v),
+m AS (SELECT node, day, avg(x) FILTER (WHERE src = 'a') AS a_mean, avg(x) FILTER (WHERE src = 'b') AS b_mean
+      FROM k WHERE rk <= 20 GROUP BY node, day)
+SELECT node, day, a_mean, b_mean, a_mean - b_mean AS diff, abs(a_mean - b_mean) > 5 AS disagree FROM m
+"""

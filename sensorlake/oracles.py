@@ -27,7 +27,16 @@ from sensorlake.operators.coverage import (
     SAMPLING_REGIME_SQL,
     TAG_PRESENCE_SQL,
 )
-from sensorlake.operators.health import FLATTEN_MANIFESTS_SQL, PROBE_DIAGNOSTICS_SQL
+from sensorlake.operators.health import (
+    DAILY_UPTIME_SQL,
+    FLATTEN_MANIFESTS_SQL,
+    HOST_COUNTS_SQL,
+    HOST_LIVENESS_SQL,
+    NETWORK_STATUS_SQL,
+    PROBE_DIAGNOSTICS_SQL,
+    RESOLVE_ROSTER_SQL,
+    SENSOR_AGREEMENT_SQL,
+)
 from sensorlake.operators.published import CATALOG_SUMMARY_SQL, FLATTEN_CATALOG_SQL, WIND_ROSE_SQL
 from sensorlake.operators.quality import (
     ANNOTATE_EXTREME_EPISODES_SQL,
@@ -95,4 +104,10 @@ ORACLE_SQL: dict[str, str] = {
     "tag_top_values": TAG_TOP_VALUES_SQL,
     "describe_series": DESCRIBE_SERIES_SQL,
     "missing_devices": MISSING_DEVICES_SQL,
+    "resolve_roster": RESOLVE_ROSTER_SQL,
+    "host_liveness": HOST_LIVENESS_SQL,
+    "host_counts": HOST_COUNTS_SQL,
+    "network_status": NETWORK_STATUS_SQL,
+    "daily_uptime": DAILY_UPTIME_SQL,
+    "sensor_agreement": SENSOR_AGREEMENT_SQL,
 }
