@@ -37,6 +37,16 @@ from sensorlake.operators.health import (
     RESOLVE_ROSTER_SQL,
     SENSOR_AGREEMENT_SQL,
 )
+from sensorlake.operators.precip import (
+    COUNTER_RATE_SQL,
+    INGEST_AIRPORT_REPORTS_SQL,
+    INGEST_DAILY_GAUGES_SQL,
+    K_NEAREST_GAUGES_SQL,
+    LIGHT_RAIN_HOUR_HISTOGRAM_SQL,
+    NEAREST_REPORTING_STATION_SQL,
+    PERIOD_ACCUMULATION_SQL,
+    RAIN_DOMINANT_PERIODS_SQL,
+)
 from sensorlake.operators.published import CATALOG_SUMMARY_SQL, FLATTEN_CATALOG_SQL, WIND_ROSE_SQL
 from sensorlake.operators.quality import (
     ANNOTATE_EXTREME_EPISODES_SQL,
@@ -110,4 +120,12 @@ ORACLE_SQL: dict[str, str] = {
     "network_status": NETWORK_STATUS_SQL,
     "daily_uptime": DAILY_UPTIME_SQL,
     "sensor_agreement": SENSOR_AGREEMENT_SQL,
+    "counter_rate": COUNTER_RATE_SQL,
+    "period_accumulation": PERIOD_ACCUMULATION_SQL,
+    "light_rain_hour_histogram": LIGHT_RAIN_HOUR_HISTOGRAM_SQL,
+    "rain_dominant_periods": RAIN_DOMINANT_PERIODS_SQL,
+    "ingest_airport_reports": INGEST_AIRPORT_REPORTS_SQL,
+    "nearest_reporting_station": NEAREST_REPORTING_STATION_SQL,
+    "k_nearest_gauges": K_NEAREST_GAUGES_SQL,
+    "ingest_daily_gauges": INGEST_DAILY_GAUGES_SQL,
 }
