@@ -167,3 +167,107 @@ def pollutant_rose(pairs: DataFrame) -> DataFrame:
                   class_lower_edge(F.col("value"), POLLUTANT_CLASSES_PPB).alias("class_lo"))
     return _pct_rose(df, ["node", "pollutant"], "class_lo").select(
         "node", "pollutant", "sector", "class_lo", "rows", "pct")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+_RESOLVED_SQL = """SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY node, instrument, channel, bin_ts
+  ORDER BY chunk_start NULLS LAST, built_at NULLS LAST, n NULLS LAST, mean NULLS LAST,
+  std NULLS LAST) AS rn FROM bins) WHERE rn = 1"""
+
+_SIDES_CTE = f"""
+rb AS ({_RESOLVED_SQL}),
+m AS (SELECT node, instrument, channel, bin_ts, CASE WHEN n >= 2 THEN mean END AS v FROM rb),
+air AS (SELECT node, bin_ts, max(v) FILTER (WHERE channel = 'o3') AS o3m, max(v) FILTER (WHERE channel = 'no2') AS no2m,
+          max(v) FILTER (WHERE channel = 'temp') AS temp_aqt FROM m WHERE instrument = 'aqt' GROUP BY ALL),
+wnd AS (SELECT node, bin_ts, max(v) FILTER (WHERE channel = 'wind_speed') AS ws, max(v) FILTER (WHERE channel = 'u') AS u,
+          max(v) FILTER (WHERE channel = 'v') AS vv, max(v) FILTER (WHERE channel = 'temp') AS temp_wxt
+        FROM m WHERE instrument = 'wxt' GROUP BY ALL),
+joined AS (SELECT a.node, a.bin_ts, timezone('America/Chicago', a.bin_ts) AS local_ts,
+    CASE WHEN a.o3m * 1000 < 0 THEN 0.0 ELSE a.o3m * 1000 END AS o3,
+    CASE WHEN a.no2m * 1000 < 0 THEN 0.0 ELSE a.no2m * 1000 END AS no2, a.temp_aqt, w.ws * 1.943844 AS wspd_kn,
+    CASE WHEN w.u IS NULL OR w.vv IS NULL OR (w.u = 0 AND w.vv = 0) THEN NULL
+         ELSE fmod(fmod(degrees(atan2(-w.u, -w.vv)), 360) + 360, 360) END AS wdir, w.temp_wxt
+  FROM air a JOIN wnd w ON a.node = w.node AND a.bin_ts = w.bin_ts),
+pairs AS (SELECT * FROM joined WHERE wdir IS NOT NULL AND year(local_ts) = 2024),
+season AS (SELECT * FROM pairs WHERE month(local_ts) BETWEEN 4 AND 9)"""
+
+PAIR_AQT_WXT_SQL = "WITH" + _SIDES_CTE + """
+SELECT node, bin_ts, local_ts, o3, no2, temp_aqt, wspd_kn, wdir, temp_wxt FROM pairs
+"""
+
+PAIRING_COUNTS_SQL = "WITH" + _SIDES_CTE + """,
+y AS (SELECT * FROM joined WHERE year(local_ts) = 2024),
+g AS (SELECT node, unnest(range(1, 13)) AS month FROM (SELECT DISTINCT node FROM y)),
+c AS (SELECT node, month(local_ts) AS month, count(*) AS joined, count(wdir) AS paired FROM y GROUP BY ALL)
+SELECT g.node, CAST(g.month AS INTEGER) AS month, coalesce(c.joined, 0) AS joined, coalesce(c.paired, 0) AS paired
+FROM g LEFT JOIN c ON g.node = c.node AND g.month = c.month
+"""
+
+ROLLING_OZONE_MEANS_SQL = f"""
+WITH rb AS ({_RESOLVED_SQL}),
+v AS (SELECT node, channel, to_timestamp((epoch_us(bin_ts) // 3600000000) * 3600) AS hour,
+        CASE WHEN n >= 2 THEN CASE WHEN mean * 1000 < 0 THEN 0.0 ELSE mean * 1000 END END AS x
+      FROM rb WHERE instrument = 'aqt' AND channel IN ('o3', 'no2')),
+h AS (SELECT node, hour, avg(x) FILTER (WHERE channel = 'o3') AS o3_hourly,
+        avg(x) FILTER (WHERE channel = 'no2') AS no2 FROM v GROUP BY ALL),
+k AS (SELECT * FROM h WHERE year(timezone('America/Chicago', hour)) = 2024
+      AND (o3_hourly IS NOT NULL OR no2 IS NOT NULL))
+SELECT node, hour, o3_hourly,
+  CASE WHEN count(o3_hourly) OVER c >= 6 THEN avg(o3_hourly) OVER c END AS centred,
+  CASE WHEN count(o3_hourly) OVER t >= 3 THEN avg(o3_hourly) OVER t END AS trailing
+FROM k
+WINDOW c AS (PARTITION BY node ORDER BY hour ROWS BETWEEN 144 PRECEDING AND 143 FOLLOWING),
+       t AS (PARTITION BY node ORDER BY hour ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+"""
+
+_TOP_CTE = """,
+hourly AS (SELECT node, to_timestamp((epoch_us(bin_ts) // 3600000000) * 3600) AS hour, avg(o3) AS o3_h
+           FROM season GROUP BY ALL),
+daily AS (SELECT node, CAST(timezone('America/Chicago', hour) AS DATE) AS day,
+            quantile_cont(o3_h, 0.99) AS q99, max(o3_h) AS peak FROM hourly WHERE o3_h IS NOT NULL GROUP BY ALL),
+top AS (SELECT node, CAST(rk AS INTEGER) AS rank, day, q99, peak FROM (
+          SELECT *, row_number() OVER (PARTITION BY node ORDER BY q99 DESC, day) AS rk FROM daily) WHERE rk <= 3)"""
+
+TOP_OZONE_DAYS_SQL = "WITH" + _SIDES_CTE + _TOP_CTE + "\nSELECT * FROM top\n"
+
+EVENT_CONTEXT_SQL = "WITH" + _SIDES_CTE + _TOP_CTE + """
+SELECT t.node, t.rank, t.day, p.bin_ts, p.local_ts, p.o3, p.no2, p.wspd_kn, p.wdir, p.temp_wxt
+FROM top t JOIN pairs p ON t.node = p.node
+  AND p.local_ts >= CAST(t.day - INTERVAL 1 DAY AS TIMESTAMP) AND p.local_ts < CAST(t.day + INTERVAL 2 DAY AS TIMESTAMP)
+"""
+
+_POLLUTANTS = """
+pl AS (SELECT node, local_ts, wdir, wspd_kn, 'o3' AS pollutant, o3 AS value FROM season
+       UNION ALL SELECT node, local_ts, wdir, wspd_kn, 'no2', no2 FROM season)"""
+
+SECTOR_MEAN_SQL = "WITH" + _SIDES_CTE + "," + _POLLUTANTS + """,
+s AS (SELECT node, pollutant, CAST(floor(fmod(fmod(wdir, 360) + 360, 360) / 22.5) AS INTEGER) AS sector, value
+      FROM pl WHERE value IS NOT NULL),
+st AS (SELECT node, pollutant, sector, count(*) AS rows, avg(value) AS m FROM s GROUP BY ALL),
+g AS (SELECT node, pollutant, CAST(unnest(range(0, 16)) AS INTEGER) AS sector
+      FROM (SELECT DISTINCT node FROM season) CROSS JOIN (VALUES ('o3'), ('no2')) p(pollutant))
+SELECT g.node, g.pollutant, g.sector, coalesce(st.rows, 0) AS rows, CASE WHEN st.rows >= 5 THEN st.m END AS mean
+FROM g LEFT JOIN st ON g.node = st.node AND g.pollutant = st.pollutant AND g.sector = st.sector
+"""
+
+DAYPART_WIND_ROSE_SQL = "WITH" + _SIDES_CTE + """,
+s AS (SELECT node, CASE WHEN hour(local_ts) < 6 THEN 'overnight' WHEN hour(local_ts) < 12 THEN 'morning'
+        WHEN hour(local_ts) < 18 THEN 'afternoon' ELSE 'evening' END AS daypart,
+        CAST(floor(fmod(fmod(wdir + 11.25, 360) + 360, 360) / 22.5) AS INTEGER) AS sector,
+        CASE WHEN wspd_kn >= 16 THEN 16.0 WHEN wspd_kn >= 12 THEN 12.0 WHEN wspd_kn >= 8 THEN 8.0
+             WHEN wspd_kn >= 4 THEN 4.0 ELSE 2.0 END AS speed_class
+      FROM season WHERE wspd_kn IS NOT NULL AND wspd_kn >= 2),
+c AS (SELECT node, daypart, sector, speed_class, count(*) AS rows FROM s GROUP BY ALL)
+SELECT *, 100.0 * rows / sum(rows) OVER (PARTITION BY node, daypart) AS pct FROM c
+"""
+
+POLLUTANT_ROSE_SQL = "WITH" + _SIDES_CTE + "," + _POLLUTANTS + """,
+s AS (SELECT node, pollutant, CAST(floor(fmod(fmod(wdir + 11.25, 360) + 360, 360) / 22.5) AS INTEGER) AS sector,
+        CASE WHEN value >= 45 THEN 45.0 WHEN value >= 30 THEN 30.0 WHEN value >= 20 THEN 20.0
+             WHEN value >= 10 THEN 10.0 ELSE 0.0 END AS class_lo
+      FROM pl WHERE value IS NOT NULL),
+c AS (SELECT node, pollutant, sector, class_lo, count(*) AS rows FROM s GROUP BY ALL)
+SELECT *, 100.0 * rows / sum(rows) OVER (PARTITION BY node, pollutant) AS pct FROM c
+"""

@@ -37,6 +37,16 @@ from sensorlake.operators.health import (
     RESOLVE_ROSTER_SQL,
     SENSOR_AGREEMENT_SQL,
 )
+from sensorlake.operators.ozone import (
+    DAYPART_WIND_ROSE_SQL,
+    EVENT_CONTEXT_SQL,
+    PAIR_AQT_WXT_SQL,
+    PAIRING_COUNTS_SQL,
+    POLLUTANT_ROSE_SQL,
+    ROLLING_OZONE_MEANS_SQL,
+    SECTOR_MEAN_SQL,
+    TOP_OZONE_DAYS_SQL,
+)
 from sensorlake.operators.precip import (
     COUNTER_RATE_SQL,
     INGEST_AIRPORT_REPORTS_SQL,
@@ -128,4 +138,12 @@ ORACLE_SQL: dict[str, str] = {
     "nearest_reporting_station": NEAREST_REPORTING_STATION_SQL,
     "k_nearest_gauges": K_NEAREST_GAUGES_SQL,
     "ingest_daily_gauges": INGEST_DAILY_GAUGES_SQL,
+    "pair_aqt_wxt": PAIR_AQT_WXT_SQL,
+    "pairing_counts": PAIRING_COUNTS_SQL,
+    "rolling_ozone_means": ROLLING_OZONE_MEANS_SQL,
+    "top_ozone_days": TOP_OZONE_DAYS_SQL,
+    "event_context": EVENT_CONTEXT_SQL,
+    "sector_mean": SECTOR_MEAN_SQL,
+    "daypart_wind_rose": DAYPART_WIND_ROSE_SQL,
+    "pollutant_rose": POLLUTANT_ROSE_SQL,
 }
