@@ -13,6 +13,18 @@ from sensorlake.operators.binning import (
     VECTOR_WIND_BINS_SQL,
     WIDE_OBSERVATIONS_SQL,
 )
+from sensorlake.operators.climatology import (
+    ANNUAL_DRIFT_SQL,
+    CLASSIFY_LABELS_SQL,
+    COMMON_WINDOW_MEANS_SQL,
+    DIRECTION_FREQUENCY_SQL,
+    MONTHLY_SEM_SQL,
+    READ_ARCHIVE_SLICE_SQL,
+    ROBUST_RANGE_SQL,
+    RUNNING_RAIN_TOTAL_SQL,
+    STANDARDIZE_UNITS_SQL,
+    YEAR_OVERLAY_SQL,
+)
 from sensorlake.operators.coverage import (
     COVERAGE_FRACTION_SQL,
     DEPLOYMENT_STATUS_SQL,
@@ -146,4 +158,14 @@ ORACLE_SQL: dict[str, str] = {
     "sector_mean": SECTOR_MEAN_SQL,
     "daypart_wind_rose": DAYPART_WIND_ROSE_SQL,
     "pollutant_rose": POLLUTANT_ROSE_SQL,
+    "year_overlay": YEAR_OVERLAY_SQL,
+    "annual_drift": ANNUAL_DRIFT_SQL,
+    "common_window_means": COMMON_WINDOW_MEANS_SQL,
+    "monthly_sem": MONTHLY_SEM_SQL,
+    "direction_frequency": DIRECTION_FREQUENCY_SQL,
+    "standardize_units": STANDARDIZE_UNITS_SQL,
+    "robust_range": ROBUST_RANGE_SQL,
+    "running_rain_total": RUNNING_RAIN_TOTAL_SQL,
+    "classify_labels": CLASSIFY_LABELS_SQL,
+    "read_archive_slice": READ_ARCHIVE_SLICE_SQL,
 }
