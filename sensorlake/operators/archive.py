@@ -273,3 +273,23 @@ def read_archive(spark: SparkSession, archive: str, start: str | None = None,
         df = df.where(F.col("day") <= F.to_date(F.lit(end).cast("timestamp"))).where(
             F.col("bin_ts") < F.lit(end).cast("timestamp"))
     return df.select("node", "instrument", "channel", "bin_ts", "mean", "n", "std", "units")
+
+
+# Reference SQL (DuckDB dialect): the archive a full backfill of the
+# observation period writes, i.e. the bin statistics of capable nodes.
+def _build_archive_sql() -> str:
+    from sensorlake.operators.binning import BIN_STATISTICS_SQL
+    units = ", ".join(f"('{i}', '{c}', '{u}')" for (i, c), u in UNITS.items())
+    return f"""
+WITH bs AS ({BIN_STATISTICS_SQL}),
+u(instrument, channel, units) AS (VALUES {units}),
+cap AS (SELECT node, 'wxt' AS instrument FROM sites WHERE has_wxt
+        UNION ALL SELECT node, 'aqt' FROM sites WHERE has_aqt)
+SELECT bs.node, bs.instrument, bs.channel, bs.bin_ts, bs.mean, bs.n, bs.std, u.units
+FROM bs JOIN cap ON bs.node = cap.node AND bs.instrument = cap.instrument
+LEFT JOIN u ON bs.instrument = u.instrument AND bs.channel = u.channel
+WHERE bs.bin_ts >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND bs.bin_ts < TIMESTAMPTZ '2025-06-15 00:00:00+00'
+"""
+
+
+BUILD_BINNED_ARCHIVE_SQL = _build_archive_sql()

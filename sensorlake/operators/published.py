@@ -387,3 +387,9 @@ allr AS (SELECT * FROM per UNION ALL
 SELECT idx, doi, datasets, entries, files, nc_files, size_kb, size_kb / 1e3 AS size_mb,
   size_kb / 1e6 AS size_gb FROM allr
 """
+
+FIND_DATASET_SQL = """
+SELECT idx, doi, name, viewUrl FROM catalog
+WHERE contains(lower(name), 'surface weather') AND contains(lower(name), 'hqcn')
+ORDER BY idx LIMIT 1
+"""

@@ -4,6 +4,7 @@ gathers them for tests and tooling."""
 
 from __future__ import annotations
 
+from sensorlake.operators.archive import BUILD_BINNED_ARCHIVE_SQL
 from sensorlake.operators.binning import (
     BIN_STATISTICS_SQL,
     CLEAN_OBSERVATIONS_SQL,
@@ -69,7 +70,12 @@ from sensorlake.operators.precip import (
     PERIOD_ACCUMULATION_SQL,
     RAIN_DOMINANT_PERIODS_SQL,
 )
-from sensorlake.operators.published import CATALOG_SUMMARY_SQL, FLATTEN_CATALOG_SQL, WIND_ROSE_SQL
+from sensorlake.operators.published import (
+    CATALOG_SUMMARY_SQL,
+    FIND_DATASET_SQL,
+    FLATTEN_CATALOG_SQL,
+    WIND_ROSE_SQL,
+)
 from sensorlake.operators.quality import (
     ANNOTATE_EXTREME_EPISODES_SQL,
     EPISODE_DIAGNOSTICS_SQL,
@@ -168,4 +174,11 @@ ORACLE_SQL: dict[str, str] = {
     "running_rain_total": RUNNING_RAIN_TOTAL_SQL,
     "classify_labels": CLASSIFY_LABELS_SQL,
     "read_archive_slice": READ_ARCHIVE_SLICE_SQL,
+    "find_dataset": FIND_DATASET_SQL,
+    "build_binned_archive": BUILD_BINNED_ARCHIVE_SQL,
+    # Each stream, once its input is consumed, equals its batch job.
+    "stream_bin_stats": BIN_STATISTICS_SQL,
+    "stream_counter_increments": COUNTER_INCREMENTS_SQL,
+    "stream_fault_episodes": FAULT_EPISODES_SQL,
+    "stream_liveness": HOST_LIVENESS_SQL,
 }
