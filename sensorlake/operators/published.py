@@ -393,3 +393,151 @@ SELECT idx, doi, name, viewUrl FROM catalog
 WHERE contains(lower(name), 'surface weather') AND contains(lower(name), 'hqcn')
 ORDER BY idx LIMIT 1
 """
+
+PUBLISHED_RAIN_INCREMENTS_SQL = """
+WITH one AS (SELECT site, ts, any_value(rainfall) AS rainfall, any_value(temperature) AS temperature
+             FROM published_weather GROUP BY site, ts),
+l AS (SELECT *, (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 1e6 AS step_s, lag(rainfall) OVER w AS prain
+      FROM one WINDOW w AS (PARTITION BY site ORDER BY ts))
+SELECT site, ts, step_s,
+  CASE WHEN step_s IS NULL OR step_s > 60 OR rainfall IS NULL OR prain IS NULL THEN NULL
+       WHEN rainfall - prain < 0 THEN 0.0 ELSE rainfall - prain END AS increment,
+  CASE WHEN step_s > 60 THEN NULL ELSE temperature END AS temp_masked
+FROM l
+"""
+
+_RULE_VALUES = ", ".join(
+    f"('{s}', {[u for u in units]}, {'NULL' if lo is None else lo}, {'NULL' if hi is None else hi})"
+    for s, units, lo, hi in METADATA_RULES)
+_VARS = ", ".join(PUBLISHED_VARIABLES)
+
+_AUDIT_CTE = f"""
+a AS (SELECT DISTINCT ON (file, variable) * FROM variable_attrs),
+u AS (UNPIVOT published_weather ON {_VARS} INTO NAME variable VALUE val),
+r AS (SELECT file, variable, min(val) AS vmin, max(val) AS vmax FROM u WHERE NOT isnan(val) GROUP BY ALL),
+rules(standard_name, allowed, lo, hi) AS (VALUES {_RULE_VALUES}),
+x AS (SELECT a.dataset, a.file, a.variable, a.units, a.standard_name, a.long_name, r.vmin, r.vmax,
+        rules.allowed, rules.lo, rules.hi
+      FROM a LEFT JOIN r ON a.file = r.file AND a.variable = r.variable
+      LEFT JOIN rules ON a.standard_name = rules.standard_name),
+audit AS (
+  SELECT dataset, file, variable, 'no_units' AS defect FROM x WHERE units IS NULL
+  UNION SELECT dataset, file, variable, 'no_name' FROM x WHERE standard_name IS NULL AND long_name IS NULL
+  UNION SELECT dataset, file, variable, 'bad_units' FROM x
+    WHERE allowed IS NOT NULL AND units IS NOT NULL AND NOT list_contains(allowed, lower(trim(units)))
+  UNION SELECT dataset, file, variable, 'out_of_range' FROM x WHERE lo IS NOT NULL AND (vmin < lo OR vmax > hi)
+  UNION SELECT dataset, file, variable, 'precip_no_long_name' FROM x
+    WHERE standard_name = 'precipitation_amount' AND long_name IS NULL)"""
+
+AUDIT_METADATA_SQL = "WITH" + _AUDIT_CTE + "\nSELECT * FROM audit\n"
+
+DEFECT_ROLLUP_SQL = "WITH" + _AUDIT_CTE + """,
+aff AS (SELECT dataset, variable, defect, count(DISTINCT file) AS files_affected FROM audit GROUP BY ALL),
+hv AS (SELECT dataset, variable, count(DISTINCT file) AS files_with_variable FROM variable_attrs GROUP BY ALL)
+SELECT aff.dataset, aff.variable, aff.defect, aff.files_affected, hv.files_with_variable,
+  aff.files_affected / hv.files_with_variable AS share
+FROM aff LEFT JOIN hv ON aff.dataset = hv.dataset AND aff.variable = hv.variable
+"""
+
+SCHEMA_DRIFT_SQL = """
+WITH v AS (SELECT dataset, 'variable' AS kind, variable AS name,
+             count(DISTINCT (units, standard_name, long_name IS NOT NULL)) AS detail, count(DISTINCT file) AS files
+           FROM variable_attrs GROUP BY dataset, variable),
+d AS (SELECT dataset, file, unnest(map_entries(dims)) AS e FROM variable_attrs),
+dd AS (SELECT dataset, 'dimension' AS kind, e.key AS name, count(DISTINCT e.value) AS detail,
+         count(DISTINCT file) AS files FROM d GROUP BY dataset, e.key)
+SELECT * FROM v WHERE detail > 1 UNION ALL SELECT * FROM dd WHERE detail > 1
+"""
+
+ASSEMBLE_PUBLISHED_SQL = """
+WITH df AS (SELECT DISTINCT dataset, file FROM variable_attrs
+            WHERE file IN (SELECT file FROM published_weather)),
+per AS (SELECT df.dataset, count(DISTINCT df.file) AS files, count(*) AS rows, min(p.ts) AS first_ts,
+          max(p.ts) AS last_ts, min(df.file) AS attrs_file
+        FROM df JOIN published_weather p ON p.file = df.file GROUP BY df.dataset),
+nu AS (SELECT per.dataset, list_sort(list(DISTINCT a.variable) FILTER (
+           WHERE a.units IS NULL OR trim(a.units) = '')) AS no_units
+       FROM per LEFT JOIN variable_attrs a ON a.dataset = per.dataset AND a.file = per.attrs_file
+       GROUP BY per.dataset)
+SELECT per.dataset, per.files, per.rows, per.first_ts, per.last_ts, per.attrs_file,
+  coalesce(nu.no_units, CAST([] AS VARCHAR[])) AS no_units
+FROM per LEFT JOIN nu ON per.dataset = nu.dataset
+"""
+
+_PARSED_SQL = ("CASE WHEN isnan(TRY_CAST(trim(value) AS DOUBLE)) OR TRY_CAST(trim(value) AS DOUBLE) = -9999.9 "
+               "THEN NULL ELSE TRY_CAST(trim(value) AS DOUBLE) END")
+_BIN10 = "to_timestamp((epoch_us(ts) // 10000000) * 10)"
+
+_SITE_SAMPLES_CTE = f"""
+s AS (SELECT n.site, o.name, o.ts, avg({_PARSED_SQL}) AS x FROM observations o JOIN sites n ON o.node = n.node
+      WHERE o.name IN ('wxt.env.temp', 'wxt.wind.speed', 'wxt.wind.direction') GROUP BY ALL),
+v AS (SELECT * FROM s WHERE x IS NOT NULL),
+w AS (SELECT site, ts, max(x) FILTER (WHERE name = 'wxt.wind.speed') AS sp,
+        max(x) FILTER (WHERE name = 'wxt.wind.direction') AS d FROM s GROUP BY site, ts),
+wp AS (SELECT site, ts, -sp * sin(radians(d)) AS u, -sp * cos(radians(d)) AS vv FROM w
+       WHERE sp IS NOT NULL AND d IS NOT NULL),
+pub AS (SELECT site, ts, any_value(temperature) AS temperature, any_value(wind_mean_10s) AS wm,
+          any_value(wind_max_10s) AS wx, any_value(wind_dir_10s) AS wd FROM published_weather GROUP BY site, ts)"""
+
+RECONCILE_PUBLISHED_SQL = "WITH" + _SITE_SAMPLES_CTE + f""",
+blk AS (SELECT site, name, {_BIN10} AS bin_ts, avg(x) AS mean, arg_min(x, ts) AS first, max(x) AS mx
+        FROM v GROUP BY ALL),
+one AS (SELECT site, name, epoch_us(ts) // 1000000 AS sec, avg(x) AS m FROM v GROUP BY ALL),
+two AS (SELECT site, name, to_timestamp((sec // 10) * 10) AS bin_ts, avg(m) AS c FROM one GROUP BY ALL),
+vec AS (SELECT site, {_BIN10} AS bin_ts, sqrt(avg(u) ** 2 + avg(vv) ** 2) AS c FROM wp GROUP BY ALL),
+cand AS (SELECT site, name, bin_ts, 'mean' AS recipe, mean AS c FROM blk
+         UNION ALL SELECT site, name, bin_ts, 'first', first FROM blk
+         UNION ALL SELECT site, name, bin_ts, 'max', mx FROM blk
+         UNION ALL SELECT site, name, bin_ts, 'two_stage', c FROM two
+         UNION ALL SELECT site, 'wxt.wind.speed', bin_ts, 'vector', c FROM vec),
+pl AS (SELECT site, ts AS bin_ts, 'temperature' AS series, 'wxt.env.temp' AS name, temperature AS p FROM pub
+       UNION ALL SELECT site, ts, 'wind_mean_10s', 'wxt.wind.speed', wm FROM pub
+       UNION ALL SELECT site, ts, 'wind_max_10s', 'wxt.wind.speed', wx FROM pub),
+ok(series, recipe) AS (VALUES ('temperature', 'mean'), ('temperature', 'first'), ('temperature', 'two_stage'),
+  ('wind_mean_10s', 'mean'), ('wind_mean_10s', 'first'), ('wind_mean_10s', 'two_stage'),
+  ('wind_mean_10s', 'vector'), ('wind_max_10s', 'max')),
+j AS (SELECT pl.site, pl.series, cand.recipe, pl.p, cand.c FROM pl
+      JOIN cand ON pl.site = cand.site AND pl.name = cand.name AND pl.bin_ts = cand.bin_ts
+      JOIN ok ON ok.series = pl.series AND ok.recipe = cand.recipe
+      WHERE pl.p IS NOT NULL AND cand.c IS NOT NULL)
+SELECT site, series, recipe, count(*) AS n, max(abs(p - c)) AS max_abs_err,
+  bool_and(abs(p - c) <= 0.02 + 1e-5 * abs(c)) AS all_close
+FROM j GROUP BY ALL
+"""
+
+CIRCULAR_ERROR_SQL = "WITH" + _SITE_SAMPLES_CTE + f""",
+vec AS (SELECT site, {_BIN10} AS ts, avg(u) AS mu, avg(vv) AS mv FROM wp GROUP BY ALL),
+b AS (SELECT site, ts, CASE WHEN mu = 0 AND mv = 0 THEN NULL
+        ELSE fmod(fmod(degrees(atan2(-mu, -mv)), 360) + 360, 360) END AS b FROM vec),
+j AS (SELECT pub.site, fmod(fmod(pub.wd - b.b + 180, 360) + 360, 360) - 180 AS diff
+      FROM pub JOIN b ON pub.site = b.site AND pub.ts = b.ts WHERE pub.wd IS NOT NULL AND b.b IS NOT NULL)
+SELECT site, count(*) AS n, max(abs(diff)) AS max_abs_diff, avg(abs(diff)) AS mean_abs_diff FROM j GROUP BY site
+"""
+
+ALIGNMENT_SWEEP_SQL = "WITH" + _SITE_SAMPLES_CTE + """,
+t AS (SELECT site, ts, x FROM v WHERE name = 'wxt.env.temp'),
+conv AS (SELECT c.closed, l.label, o.offset_s FROM (VALUES ('left'), ('right')) c(closed),
+           (VALUES ('left'), ('right')) l(label), (SELECT unnest(range(0, 10)) AS offset_s) o),
+e AS (SELECT t.site, t.x, conv.*, epoch_us(t.ts) - conv.offset_s * 1000000 AS us FROM t CROSS JOIN conv),
+k AS (SELECT *, CASE WHEN closed = 'left' THEN us - ((us % 10000000) + 10000000) % 10000000
+                     ELSE us + ((-us % 10000000) + 10000000) % 10000000 - 10000000 END AS edge FROM e),
+blk AS (SELECT site, closed, label, offset_s,
+          make_timestamp(CASE WHEN label = 'left' THEN edge ELSE edge + 10000000 END + offset_s * 1000000) AS ts,
+          avg(x) AS c FROM k GROUP BY ALL),
+j AS (SELECT blk.*, pub.temperature AS p FROM blk
+      JOIN pub ON blk.site = pub.site AND CAST(blk.ts AS TIMESTAMPTZ) = pub.ts WHERE pub.temperature IS NOT NULL)
+SELECT site, closed, label, CAST(offset_s AS INTEGER) AS offset_s, count(*) AS n, max(abs(p - c)) AS max_abs_err
+FROM j GROUP BY ALL
+"""
+
+LAG_SCAN_SQL = "WITH" + _SITE_SAMPLES_CTE + f""",
+c AS (SELECT site, {_BIN10} AS ts, avg(x) AS c FROM v WHERE name = 'wxt.env.temp' GROUP BY ALL),
+pr AS (SELECT pub.site, pub.ts, pub.temperature AS p, c.c,
+         row_number() OVER (PARTITION BY pub.site ORDER BY pub.ts) AS i
+       FROM pub JOIN c ON pub.site = c.site AND pub.ts = c.ts WHERE pub.temperature IS NOT NULL),
+lags AS (SELECT unnest(range(-3, 4)) AS k),
+j AS (SELECT a.site, lags.k, abs(a.p - b.c) AS e FROM pr a CROSS JOIN lags
+      JOIN pr b ON b.site = a.site AND b.i = a.i + lags.k)
+SELECT site, CAST(k AS INTEGER) AS lag, count(*) AS n, avg(e) AS mean_abs_err, max(e) AS max_abs_err
+FROM j GROUP BY site, k
+"""

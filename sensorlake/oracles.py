@@ -71,7 +71,16 @@ from sensorlake.operators.precip import (
     RAIN_DOMINANT_PERIODS_SQL,
 )
 from sensorlake.operators.published import (
+    ALIGNMENT_SWEEP_SQL,
+    ASSEMBLE_PUBLISHED_SQL,
+    AUDIT_METADATA_SQL,
     CATALOG_SUMMARY_SQL,
+    CIRCULAR_ERROR_SQL,
+    DEFECT_ROLLUP_SQL,
+    LAG_SCAN_SQL,
+    PUBLISHED_RAIN_INCREMENTS_SQL,
+    RECONCILE_PUBLISHED_SQL,
+    SCHEMA_DRIFT_SQL,
     FIND_DATASET_SQL,
     FLATTEN_CATALOG_SQL,
     WIND_ROSE_SQL,
@@ -176,6 +185,15 @@ ORACLE_SQL: dict[str, str] = {
     "read_archive_slice": READ_ARCHIVE_SLICE_SQL,
     "find_dataset": FIND_DATASET_SQL,
     "build_binned_archive": BUILD_BINNED_ARCHIVE_SQL,
+    "published_rain_increments": PUBLISHED_RAIN_INCREMENTS_SQL,
+    "audit_metadata": AUDIT_METADATA_SQL,
+    "defect_rollup": DEFECT_ROLLUP_SQL,
+    "schema_drift": SCHEMA_DRIFT_SQL,
+    "assemble_published": ASSEMBLE_PUBLISHED_SQL,
+    "reconcile_published": RECONCILE_PUBLISHED_SQL,
+    "circular_error": CIRCULAR_ERROR_SQL,
+    "alignment_sweep": ALIGNMENT_SWEEP_SQL,
+    "lag_scan": LAG_SCAN_SQL,
     # Each stream, once its input is consumed, equals its batch job.
     "stream_bin_stats": BIN_STATISTICS_SQL,
     "stream_counter_increments": COUNTER_INCREMENTS_SQL,
