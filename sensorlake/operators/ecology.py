@@ -141,3 +141,69 @@ def solar_artifact_grid(candidates: DataFrame, sites: DataFrame, az_deg: float =
             .join(totals, "node")
             .select("node", "az_lo", "el_lo", "candidates", "mean_mm", "is_peak", "compass",
                     "day_total", "night_total"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect), built on the instrument views' statements.
+
+def _ecology_sql():
+    from sensorlake.operators.instruments import (
+        AIR_QUALITY_VIEW_SQL, AMBIENT_VIEW_SQL, SAP_PROBE_VIEW_SQL, SOIL_LOGGER_VIEW_SQL, WEATHER_VIEW_SQL)
+    vpd = """CASE WHEN temp IS NULL OR humidity IS NULL THEN NULL
+      WHEN temp > 0 THEN 6.1121 * exp((18.678 - temp / 234.5) * temp / (257.14 + temp)) * (1 - humidity / 100.0)
+      ELSE 6.1115 * exp((23.036 - temp / 333.7) * temp / (279.82 + temp)) * (1 - humidity / 100.0) END"""
+    out = {}
+    out["vpd_from_weather"] = f"""
+SELECT node, bin_ts, temp, humidity, {vpd} AS vpd_hpa FROM ({WEATHER_VIEW_SQL})
+"""
+    out["sap_flux"] = f"""
+WITH s AS ({SAP_PROBE_VIEW_SQL}),
+f AS (SELECT node, serial, ts, "inner", 1.7304 * "inner" - 0.0013 * "inner" * "inner"
+              + 0.0002 * "inner" * "inner" * "inner" AS vc
+      FROM s)
+SELECT node, serial, ts, "inner", vc, vc * 0.55 * ((1200 + 4182 * 1.0) / 4182.0) AS vs,
+  vc * 0.55 * ((1200 + 4182 * 1.0) / 4182.0) * 100.0 / 1000.0 AS kg_h FROM f
+"""
+    out["net_radiation"] = f"""
+SELECT node, serial, ts, (in_shortwave - out_shortwave) + (in_longwave - out_longwave) AS net_w_m2
+FROM ({SOIL_LOGGER_VIEW_SQL})
+"""
+    bin30 = "to_timestamp((epoch_us(ts) // 1800000000) * 1800)"
+    out["diel_grid"] = f"""
+WITH b AS (SELECT node, serial, {bin30} AS bin_ts, avg("inner") AS m FROM ({SAP_PROBE_VIEW_SQL}) GROUP BY ALL),
+l AS (SELECT node, serial, timezone('America/Chicago', bin_ts) AS lt, m FROM b WHERE m IS NOT NULL)
+SELECT node, serial, CAST(dayofyear(lt) AS INTEGER) AS doy, hour(lt) + minute(lt) / 60.0 AS hod, avg(m) AS mean
+FROM l GROUP BY ALL
+"""
+    out["sap_vpd_alignment"] = f"""
+WITH f AS (SELECT node, serial, label, {bin30} AS bin_ts, avg("inner") AS inner_30
+           FROM ({SAP_PROBE_VIEW_SQL}) GROUP BY ALL),
+v AS (SELECT node, to_timestamp((epoch_us(bin_ts) // 1800000000) * 1800) AS bin_ts, avg({vpd}) AS vpd_30
+      FROM ({WEATHER_VIEW_SQL}) GROUP BY ALL)
+SELECT f.node, f.serial, f.label, f.bin_ts, f.inner_30, v.vpd_30 FROM f
+LEFT JOIN v ON f.node = v.node AND f.bin_ts = v.bin_ts WHERE f.inner_30 IS NOT NULL
+"""
+    out["rolling_instrument_comparison"] = f"""
+WITH t AS (SELECT node, 'wxt' AS instrument, bin_ts, temp FROM ({WEATHER_VIEW_SQL})
+           UNION ALL SELECT node, 'aqt', bin_ts, temp FROM ({AIR_QUALITY_VIEW_SQL})
+           UNION ALL SELECT node, 'bme680', bin_ts, temp FROM ({AMBIENT_VIEW_SQL})),
+n AS (SELECT * FROM t WHERE temp IS NOT NULL)
+SELECT node, instrument, bin_ts, temp, avg(temp) OVER (PARTITION BY node, instrument ORDER BY epoch_us(bin_ts)
+  RANGE BETWEEN 1799999999 PRECEDING AND 1800000000 FOLLOWING) AS rolling FROM n
+"""
+    parsed = ("CASE WHEN isnan(TRY_CAST(trim(value) AS DOUBLE)) OR TRY_CAST(trim(value) AS DOUBLE) = -9999.9 "
+              "THEN NULL ELSE TRY_CAST(trim(value) AS DOUBLE) END")
+    out["harmonize_pressure"] = f"""
+WITH r AS (SELECT node, name, sensor, ts, {parsed} AS x FROM observations
+           WHERE name IN ('wxt.env.pressure', 'aqt.env.pressure', 'env.pressure', 'barometric_pressure')
+             AND (name <> 'env.pressure' OR sensor = 'bme680')),
+v AS (SELECT * FROM r WHERE x IS NOT NULL),
+m AS (SELECT node, name, sensor, CASE WHEN quantile_cont(x, 0.5) > 10000 THEN 0.01 ELSE 1.0 END AS factor
+      FROM v GROUP BY ALL)
+SELECT v.node, v.name, v.sensor, v.ts, v.x * m.factor AS value_hpa, m.factor FROM v
+JOIN m ON v.node = m.node AND v.name = m.name AND v.sensor IS NOT DISTINCT FROM m.sensor
+"""
+    return out
+
+
+ECOLOGY_SQL = _ecology_sql()

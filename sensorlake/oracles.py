@@ -96,6 +96,7 @@ from sensorlake.operators.quality import (
     QUALITY_FLAGS_SQL,
     QUALITY_SUMMARY_SQL,
 )
+from sensorlake.operators.ecology import ECOLOGY_SQL
 from sensorlake.operators.instruments import (
     AIR_QUALITY_VIEW_SQL,
     AMBIENT_VIEW_SQL,
@@ -194,6 +195,7 @@ ORACLE_SQL: dict[str, str] = {
     "circular_error": CIRCULAR_ERROR_SQL,
     "alignment_sweep": ALIGNMENT_SWEEP_SQL,
     "lag_scan": LAG_SCAN_SQL,
+    **ECOLOGY_SQL,
     # Each stream, once its input is consumed, equals its batch job.
     "stream_bin_stats": BIN_STATISTICS_SQL,
     "stream_counter_increments": COUNTER_INCREMENTS_SQL,
