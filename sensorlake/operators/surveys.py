@@ -32,7 +32,7 @@ def extract_survey_blocks(sheet_rows: DataFrame) -> DataFrame:
     for j, d in enumerate(DIRECTIONS, start=1):
         hdr = hdr & (F.upper(F.trim(_cell(j))) == d.upper())
     label = F.trim(_cell(0))
-    stop = (label == "") | (F.lower(label) == "nan") | F.lower(label).contains("control")
+    stop = ~hdr & ((label == "") | (F.lower(label) == "nan") | F.lower(label).contains("control"))
     w = Window.partitionBy("workbook", "sheet").orderBy("row_no")
     r = rows.select("workbook", "sheet", "row_no", label.alias("subsite"),
                     *[F.trim(_cell(j)).try_cast("double").alias(f"r_{d}")
@@ -234,3 +234,116 @@ def center_survey_series(table: DataFrame) -> DataFrame:
     w = Window.partitionBy("site", "subsite")
     return t.select("site", "subsite", "date", "workbook", "sheet", "mean_vwc",
                     (F.col("mean_vwc") - F.avg("mean_vwc").over(w)).alias("centered"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect).
+
+def _cell_sql(j: int) -> str:
+    return f"trim(coalesce(cells[{j + 1}], ''))"
+
+
+_HDR = " AND ".join(f"upper({_cell_sql(j)}) = '{d.upper()}'" for j, d in enumerate(DIRECTIONS, start=1))
+_SHEET_CTE = rf"""
+rws AS (SELECT DISTINCT ON (workbook, sheet, row_no) workbook, sheet, row_no, cells FROM sheet_rows),
+c AS (SELECT workbook, sheet, row_no, {_cell_sql(0)} AS label,
+        {", ".join(f"TRY_CAST({_cell_sql(j)} AS DOUBLE) AS r_{d}" for j, d in enumerate(DIRECTIONS, start=1))},
+        {_HDR} AS is_header FROM rws),
+c2 AS (SELECT *, NOT is_header AND (label = '' OR lower(label) = 'nan' OR contains(lower(label), 'control'))
+         AS is_stop,
+         sum(CAST(is_header AS INTEGER)) OVER (PARTITION BY workbook, sheet ORDER BY row_no
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS block FROM c),
+c3 AS (SELECT *, max(CAST(is_stop AS INTEGER)) OVER (PARTITION BY workbook, sheet, block ORDER BY row_no
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS stopped FROM c2),
+plots AS (SELECT *, row_number() OVER (PARTITION BY workbook, sheet, block, label ORDER BY row_no) AS k
+          FROM c3 WHERE block IN (1, 2) AND NOT is_header AND stopped = 0),
+b1 AS (SELECT workbook, sheet, label AS subsite, {", ".join(f"r_{d} AS vwc_{d}" for d in DIRECTIONS)}
+       FROM plots WHERE block = 1),
+b2 AS (SELECT workbook, sheet, label AS subsite, {", ".join(f"r_{d} AS period_{d}" for d in DIRECTIONS)}
+       FROM plots WHERE block = 2 AND k = 1),
+blocks AS (SELECT b1.workbook, b1.sheet, b1.subsite, {", ".join(f"b1.vwc_{d}" for d in DIRECTIONS)},
+             {", ".join(f"b2.period_{d}" for d in DIRECTIONS)}
+           FROM b1 LEFT JOIN b2 ON b1.workbook = b2.workbook AND b1.sheet = b2.sheet AND b1.subsite = b2.subsite),
+ser AS (SELECT workbook, sheet, row_no, cells,
+          list_position(list_transform(coalesce(cells, []), lambda x: coalesce(contains(lower(x), 'serial'), false)),
+                        true) AS pos
+        FROM rws WHERE row_no BETWEEN 0 AND 3),
+ser2 AS (SELECT workbook, sheet, row_no, CASE WHEN pos > 0 THEN list_filter(list_transform(cells[pos + 1:],
+           lambda x: trim(x)), lambda x: x IS NOT NULL AND x <> '')[1] END AS txt FROM ser),
+serial AS (SELECT workbook, sheet, arg_min(txt, row_no) AS serial_raw FROM ser2 WHERE txt IS NOT NULL GROUP BY ALL),
+sn AS (SELECT workbook, sheet, {_cell_sql(0)} AS site_name FROM rws WHERE row_no = 1),
+prov AS (SELECT s.workbook, s.sheet,
+  CASE WHEN regexp_matches(trim(s.sheet), '^\d{{7,8}}\s+\S') THEN CAST(try_strptime(lpad(regexp_extract(
+    trim(s.sheet), '^(\d{{7,8}})\s+', 1), 8, '0'), '%m%d%Y') AS DATE) END AS date,
+  CASE WHEN regexp_matches(trim(s.sheet), '^\d{{7,8}}\s+\S')
+    THEN trim(regexp_replace(trim(s.sheet), '^\d{{7,8}}\s+', '')) END AS site,
+  sn.site_name, coalesce(serial.serial_raw, '') AS serial_raw,
+  TRY_CAST(nullif(regexp_extract(coalesce(serial.serial_raw, ''), '(\d{{3,}})', 1), '') AS BIGINT) AS serial,
+  coalesce(serial.serial_raw, '') = '' AS serial_missing,
+  coalesce(serial.serial_raw, '') <> '' AND NOT regexp_matches(coalesce(serial.serial_raw, ''), '^\d{{3,}}$')
+    AS serial_ambiguous
+  FROM (SELECT DISTINCT workbook, sheet FROM rws) s
+  LEFT JOIN sn ON s.workbook = sn.workbook AND s.sheet = sn.sheet
+  LEFT JOIN serial ON s.workbook = serial.workbook AND s.sheet = serial.sheet),
+rep AS (SELECT workbook, sheet, subsite,
+  list_avg(list_filter([vwc_n, vwc_s, vwc_e, vwc_w], lambda x: x IS NOT NULL)) AS mean_vwc,
+  CASE WHEN len(list_filter([vwc_n, vwc_s, vwc_e, vwc_w], lambda x: x IS NOT NULL)) >= 2 THEN
+    list_aggregate(list_filter([vwc_n, vwc_s, vwc_e, vwc_w], lambda x: x IS NOT NULL), 'stddev_samp') END AS sd_vwc,
+  CAST(len(list_filter([vwc_n, vwc_s, vwc_e, vwc_w], lambda x: x IS NOT NULL)) AS INTEGER) AS n_vwc,
+  list_avg(list_filter([period_n, period_s, period_e, period_w], lambda x: x IS NOT NULL)) AS mean_period,
+  CASE WHEN len(list_filter([period_n, period_s, period_e, period_w], lambda x: x IS NOT NULL)) >= 2 THEN
+    list_aggregate(list_filter([period_n, period_s, period_e, period_w], lambda x: x IS NOT NULL), 'stddev_samp')
+    END AS sd_period,
+  CAST(len(list_filter([period_n, period_s, period_e, period_w], lambda x: x IS NOT NULL)) AS INTEGER) AS n_period
+  FROM blocks),
+export AS (SELECT p.date, p.site, b.subsite, b.vwc_n, b.vwc_s, b.vwc_e, b.vwc_w, r.mean_vwc, r.sd_vwc, r.n_vwc,
+    b.period_n, b.period_s, b.period_e, b.period_w, r.mean_period, r.sd_period, r.n_period, p.site_name,
+    p.serial_raw, p.serial, p.serial_missing, p.serial_ambiguous, b.workbook, b.sheet
+  FROM blocks b JOIN rep r ON b.workbook = r.workbook AND b.sheet = r.sheet AND b.subsite = r.subsite
+  LEFT JOIN prov p ON b.workbook = p.workbook AND b.sheet = p.sheet),
+lu AS (SELECT *, CASE WHEN contains(lower(subsite), 'turf') THEN 'turf'
+         WHEN contains(lower(subsite), 'prairie') THEN 'prairie'
+         WHEN contains(lower(subsite), 'lawn') THEN 'lawn_alt' END AS land_use FROM export)"""
+
+SURVEY_SQL = {
+    "extract_survey_blocks": "WITH" + _SHEET_CTE + "\nSELECT * FROM blocks\n",
+    "survey_provenance": "WITH" + _SHEET_CTE + "\nSELECT * FROM prov\n",
+    "replicate_stats": "WITH" + _SHEET_CTE + "\nSELECT * FROM rep\n",
+    "soil_survey_export": "WITH" + _SHEET_CTE + "\nSELECT * FROM export\n",
+    "serial_audit": "WITH" + _SHEET_CTE + """,
+v AS (SELECT site, date, arg_min(serial, (workbook, sheet)) FILTER (WHERE serial IS NOT NULL) AS serial,
+        bool_or(serial_missing OR serial_ambiguous) AS flagged
+      FROM prov WHERE site IS NOT NULL AND date IS NOT NULL GROUP BY site, date),
+ps AS (SELECT site, list_sort(list(DISTINCT serial) FILTER (WHERE serial IS NOT NULL)) AS serials,
+         count(*) FILTER (WHERE serial IS NULL) AS missing_visits FROM v GROUP BY site)
+SELECT v.site, v.date, v.serial, v.flagged, coalesce(ps.serials, CAST([] AS BIGINT[])) AS serials, ps.missing_visits
+FROM v JOIN ps ON v.site = ps.site
+""",
+    "plot_heterogeneity": "WITH" + _SHEET_CTE + """,
+h AS (SELECT r.*, CASE WHEN contains(lower(subsite), 'turf') THEN 'turf'
+         WHEN contains(lower(subsite), 'prairie') THEN 'prairie'
+         WHEN contains(lower(subsite), 'lawn') THEN 'lawn_alt' END AS land_use,
+         CASE WHEN mean_vwc > 0 THEN sd_vwc / mean_vwc END AS cv FROM rep r)
+SELECT land_use, count(*) AS plots, quantile_cont(sd_vwc, 0.5) AS median_sd, quantile_cont(sd_vwc, 0.25) AS q25_sd,
+  quantile_cont(sd_vwc, 0.75) AS q75_sd, quantile_cont(cv, 0.5) AS median_cv, quantile_cont(cv, 0.25) AS q25_cv,
+  quantile_cont(cv, 0.75) AS q75_cv
+FROM h WHERE land_use IS NOT NULL AND n_vwc = 4 GROUP BY land_use
+""",
+    "baseline_anomaly": "WITH" + _SHEET_CTE + """,
+t AS (SELECT * FROM lu WHERE site IS NOT NULL AND date IS NOT NULL),
+base AS (SELECT site, date, avg(mean_vwc) AS baseline FROM t WHERE land_use = 'turf' GROUP BY ALL),
+a AS (SELECT t.site, t.land_use, t.mean_vwc - base.baseline AS anomaly FROM t
+      JOIN base ON t.site = base.site AND t.date = base.date
+      WHERE t.land_use IN ('prairie', 'lawn_alt') AND t.mean_vwc IS NOT NULL AND base.baseline IS NOT NULL)
+SELECT CAST(NULL AS VARCHAR) AS site, land_use, count(anomaly) AS n, avg(anomaly) AS mean,
+  stddev_samp(anomaly) AS sd, quantile_cont(anomaly, 0.5) AS median FROM a GROUP BY land_use
+UNION ALL
+SELECT site, land_use, count(anomaly), avg(anomaly), stddev_samp(anomaly), quantile_cont(anomaly, 0.5)
+FROM a GROUP BY site, land_use
+""",
+    "center_survey_series": "WITH" + _SHEET_CTE + """,
+t AS (SELECT * FROM export WHERE site IS NOT NULL AND date IS NOT NULL AND mean_vwc IS NOT NULL)
+SELECT site, subsite, date, workbook, sheet, mean_vwc,
+  mean_vwc - avg(mean_vwc) OVER (PARTITION BY site, subsite) AS centered FROM t
+""",
+}

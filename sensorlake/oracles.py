@@ -107,6 +107,7 @@ from sensorlake.operators.instruments import (
     SOIL_LOGGER_VIEW_SQL,
     WEATHER_VIEW_SQL,
 )
+from sensorlake.operators.surveys import SURVEY_SQL
 from sensorlake.sources.registry import REGISTER_SITES_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -196,6 +197,7 @@ ORACLE_SQL: dict[str, str] = {
     "alignment_sweep": ALIGNMENT_SWEEP_SQL,
     "lag_scan": LAG_SCAN_SQL,
     **ECOLOGY_SQL,
+    **SURVEY_SQL,
     # Each stream, once its input is consumed, equals its batch job.
     "stream_bin_stats": BIN_STATISTICS_SQL,
     "stream_counter_increments": COUNTER_INCREMENTS_SQL,
