@@ -78,35 +78,52 @@ def pivot_samples(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
     return df.groupBy(*keys, ts).agg(*aggs, *extra)
 
 
+def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: str = "prev",
+                  distinct: bool = False) -> DataFrame:
+    """Add ``out``: the previous non-null ``col`` in ``ts`` order per series
+    ``keys`` (null before the first). With ``distinct``, identical rows are
+    reduced to one first (pass only the keys, ``ts`` and ``col``).
+
+    Plan: one exchange on (series, UTC day). The de-duplication, the ordered
+    scan within each day, the per-day last value and the patch join all reuse
+    it; only the small table of day-last values is shuffled again, to carry
+    each day's last value into the next non-empty day. So one long, hot series
+    never lands in a single task, and raw rows cross the network once. The
+    series key is carried as non-null copies (null keys group with the empty
+    string) so the patch join is a plain equi-join on the existing
+    partitioning and adds no inferred filter below it.
+    """
+    day = "__pday"
+    ks = [f"__pk{i}" for i in range(len(keys))]
+    d = df.select("*", *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(kk) for k, kk in zip(keys, ks)],
+                  day_index(ts).alias(day)).repartition(*ks, day)
+    if distinct:
+        # Every column is a grouping key here (callers pass only the series
+        # keys, ts and col), so the reduction stays a hash aggregate.
+        d = d.dropDuplicates()
+    w = Window.partitionBy(*ks, day).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("__pin", F.last(col, ignorenulls=True).over(w))
+    # The ordering is null for rows without a value, so max_by skips them; a
+    # filter here would be pushed into the scan and split the shared input.
+    last = d.groupBy(*ks, day).agg(
+        F.max_by(col, F.when(F.col(col).isNotNull(), F.col(ts))).alias("__plast"))
+    carry = last.select(*ks, day, F.lag("__plast").over(Window.partitionBy(*ks).orderBy(day)).alias("__pc"))
+    j = d.join(carry, [*ks, day], "left")
+    return j.withColumn(out, F.coalesce("__pin", "__pc")).drop(day, "__pin", "__pc", *ks)
+
+
 def counter_steps(df: DataFrame, keys: Sequence[str], ts: str = "ts", x: str = "x") -> DataFrame:
     """Add ``step``: the rise of a running counter since the previous valid
     sample of its series, 0 on a reset and on the first sample, null where
-    ``x`` is null. Expects one row per series and timestamp.
-
-    The ordered scan runs per ``(series, UTC day)``; each day's first rows are
-    patched from a small table holding the previous non-empty day's last
-    value, so no task ever holds a whole long series. The patch join is
-    null-safe so that no inferred filter splits the shared input plan.
-    """
-    day = "__day"
-    with_day = df.withColumn(day, day_index(ts))
-    in_day = Window.partitionBy(*keys, day).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    stepped = with_day.withColumn("__prev", F.last(x, ignorenulls=True).over(in_day))
-    day_last = (with_day.where(F.col(x).isNotNull()).groupBy(*keys, day)
-                .agg(F.max_by(x, ts).alias("__last")))
-    carry = day_last.select(
-        *[F.col(k).alias(f"__c_{k}") for k in keys], F.col(day).alias("__c_day"),
-        F.lag("__last").over(Window.partitionBy(*keys).orderBy(day)).alias("__carry"))
-    cond = [stepped[k].eqNullSafe(carry[f"__c_{k}"]) for k in keys]
-    cond.append(stepped[day].eqNullSafe(carry["__c_day"]))
-    joined = stepped.join(carry, cond, "left")
-    prev = F.coalesce(F.col("__prev"), F.col("__carry"))
+    ``x`` is null. Expects one row per series and timestamp; ordering is
+    split by day as in :func:`with_previous`."""
+    stepped = with_previous(df, keys, ts, x, "__prev")
+    prev = F.col("__prev")
     d = F.col(x) - prev
     step = (F.when(F.col(x).isNull(), null_double())
             .when(prev.isNull(), F.lit(0.0))
             .when(d > 0, d).otherwise(F.lit(0.0)))
-    return (joined.withColumn("step", step)
-            .drop(day, "__prev", "__carry", "__c_day", *[f"__c_{k}" for k in keys]))
+    return stepped.withColumn("step", step).drop("__prev")
 
 
 def clean_observations(obs: DataFrame) -> DataFrame:

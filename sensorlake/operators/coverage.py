@@ -13,6 +13,7 @@ from sensorlake.functions.timebins import floor_bin, seconds_between, utc_date
 from sensorlake.functions.values import reading, to_number
 from sensorlake.operators import channels as C
 from sensorlake.operators.archive import bin_grid
+from sensorlake.operators.binning import with_previous
 from sensorlake.operators.instruments import registered_devices
 from sensorlake.operators.stats import exact_quantiles
 
@@ -88,39 +89,16 @@ def deployment_status(sites: DataFrame, first_day: str, last_day: str,
                        start.alias("start_date"))
 
 
-def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str,
-                  out: str = "prev") -> DataFrame:
-    """Add ``out``: the previous non-null ``col`` in ``ts`` order per key.
-
-    Ordered per (key, UTC day); each day's first rows take the previous
-    non-empty day's last value from a small carry table, so one long, hot
-    series never lands in a single task."""
-    day = "__pday"
-    d = df.withColumn(day, F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)))
-    w = Window.partitionBy(*keys, day).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("__pin", F.last(col, ignorenulls=True).over(w))
-    last = (d.where(F.col(col).isNotNull()).groupBy(*keys, day)
-            .agg(F.max_by(col, ts).alias("__plast")))
-    carry = last.select(*[F.col(k).alias(f"__pk_{k}") for k in keys], F.col(day).alias("__pk_day"),
-                        F.lag("__plast").over(Window.partitionBy(*keys).orderBy(day)).alias("__pc"))
-    cond = [d[k].eqNullSafe(carry[f"__pk_{k}"]) for k in keys] + [d[day].eqNullSafe(carry["__pk_day"])]
-    j = d.join(carry, cond, "left")
-    return (j.withColumn(out, F.coalesce("__pin", "__pc"))
-            .drop(day, "__pin", "__pc", "__pk_day", *[f"__pk_{k}" for k in keys]))
-
-
 def infer_cadence(obs: DataFrame) -> DataFrame:
     """Median, min and max step between consecutive distinct timestamps of
     every raw (node, name) series with at least two distinct times."""
-    distinct_ts = obs.select("node", "name", "ts").distinct()
-    steps = (with_previous(distinct_ts, ["node", "name"], "ts", "ts", "prev_ts")
+    steps = (with_previous(obs.select("node", "name", "ts"), ["node", "name"], "ts", "ts", "prev_ts",
+                           distinct=True)
              .where(F.col("prev_ts").isNotNull())
              .select("node", "name", seconds_between("ts", "prev_ts").alias("step")))
-    med = exact_quantiles(steps, ["node", "name"], "step", {"median_step_s": 0.5})
-    ext = steps.groupBy("node", "name").agg(F.min("step").alias("min_step_s"),
-                                             F.max("step").alias("max_step_s"))
-    return med.join(ext, ["node", "name"]).select(
-        "node", "name", F.col("n").alias("steps"), "median_step_s", "min_step_s", "max_step_s")
+    med = exact_quantiles(steps, ["node", "name"], "step", {"median_step_s": 0.5}, with_range=True)
+    return med.select("node", "name", F.col("n").alias("steps"), "median_step_s",
+                      F.col("min").alias("min_step_s"), F.col("max").alias("max_step_s"))
 
 
 def coverage_fraction(bins: DataFrame) -> DataFrame:

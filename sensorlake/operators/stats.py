@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: dict[str, float]) -> DataFrame:
+                    probs: dict[str, float], with_range: bool = False) -> DataFrame:
     """One row per key with ``n`` (non-null values) and one column per name
-    in ``probs``; keys without values are absent."""
+    in ``probs`` (plus ``min`` and ``max`` with ``with_range``); keys without
+    values are absent."""
     hist = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
             .agg(F.count("*").alias("__c")))
     ordered = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
@@ -33,7 +34,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
         aggs += [F.min(F.when(F.col("__cum") > lo, F.col(value))).alias(f"__lo_{name}"),
                  F.min(F.when(F.col("__cum") > hi, F.col(value))).alias(f"__hi_{name}"),
                  F.max(pos - lo).alias(f"__f_{name}")]
+    if with_range:
+        aggs += [F.min(value).alias("min"), F.max(value).alias("max")]
     out = hist.groupBy(*keys).agg(F.max("__n").alias("n"), *aggs)
     cols = [F.col(f"__lo_{k}") + F.col(f"__f_{k}") * (F.col(f"__hi_{k}") - F.col(f"__lo_{k}"))
             for k in probs]
-    return out.select(*keys, "n", *[c.alias(k) for c, k in zip(cols, probs)])
+    extra = ["min", "max"] if with_range else []
+    return out.select(*keys, "n", *[c.alias(k) for c, k in zip(cols, probs)], *extra)
