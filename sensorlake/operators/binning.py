@@ -21,7 +21,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.timebins import ceil_bin, day_index, floor_bin
+from sensorlake.functions.timebins import ceil_bin, floor_bin
 from sensorlake.functions.values import reading
 from sensorlake.functions.wind import from_direction, u_component, v_component, vector_speed
 from sensorlake.operators.channels import WXT, archive_channels, lookup
@@ -79,7 +79,7 @@ def pivot_samples(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: str = "prev",
-                  distinct: bool = False) -> DataFrame:
+                  distinct: bool = False, bucket_s: int = 86_400) -> DataFrame:
     """Add ``out``: the previous non-null ``col`` in ``ts`` order per series
     ``keys`` (null before the first). With ``distinct``, identical rows are
     reduced to one first (pass only the keys, ``ts`` and ``col``).
@@ -91,12 +91,15 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: st
     never lands in a single task, and raw rows cross the network once. The
     series key is carried as non-null copies (null keys group with the empty
     string) so the patch join is a plain equi-join on the existing
-    partitioning and adds no inferred filter below it.
+    partitioning and adds no inferred filter below it. ``bucket_s`` sets the
+    time bucket (a UTC day by default); a narrower bucket splits an extremely
+    dense series into more tasks at the cost of a larger carry table.
     """
     day = "__pday"
     ks = [f"__pk{i}" for i in range(len(keys))]
     d = df.select("*", *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(kk) for k, kk in zip(keys, ks)],
-                  day_index(ts).alias(day)).repartition(*ks, day)
+                  F.floor(F.unix_micros(ts) / F.lit(bucket_s * 1_000_000)).cast("long").alias(day)
+                  ).repartition(*ks, day)
     if distinct:
         # Every column is a grouping key here (callers pass only the series
         # keys, ts and col), so the reduction stays a hash aggregate.
@@ -112,12 +115,13 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: st
     return j.withColumn(out, F.coalesce("__pin", "__pc")).drop(day, "__pin", "__pc", *ks)
 
 
-def counter_steps(df: DataFrame, keys: Sequence[str], ts: str = "ts", x: str = "x") -> DataFrame:
+def counter_steps(df: DataFrame, keys: Sequence[str], ts: str = "ts", x: str = "x",
+                  bucket_s: int = 86_400) -> DataFrame:
     """Add ``step``: the rise of a running counter since the previous valid
     sample of its series, 0 on a reset and on the first sample, null where
     ``x`` is null. Expects one row per series and timestamp; ordering is
     split by day as in :func:`with_previous`."""
-    stepped = with_previous(df, keys, ts, x, "__prev")
+    stepped = with_previous(df, keys, ts, x, "__prev", bucket_s=bucket_s)
     prev = F.col("__prev")
     d = F.col(x) - prev
     step = (F.when(F.col(x).isNull(), null_double())

@@ -176,3 +176,13 @@ def test_wind_rose_sums_to_hundred(spark, sf001):
     rose = published.wind_rose(read_table(spark, sf001, "published_weather"))
     for r in rose.groupBy("site").agg(F.sum("pct").alias("s")).collect():
         assert r["s"] == pytest.approx(100.0)
+
+
+def test_step_bucket_width_does_not_change_results(spark):
+    rows = [(m, "N1", "wxt.rain.accumulation", str(v)) for m, v in
+            [(0, 1.0), (50, 1.5), (61, 1.25), (130, 2.0), (24 * 60 + 5, 2.5), (3 * 24 * 60, 3.0)]]
+    smp = binning.samples(binning.readings(obs(spark, rows), ["wxt.rain.accumulation"]), ["node", "name"])
+    by_day = {r["ts"]: r["step"] for r in binning.counter_steps(smp, ["node", "name"]).collect()}
+    by_hour = {r["ts"]: r["step"] for r in binning.counter_steps(smp, ["node", "name"], bucket_s=3600).collect()}
+    assert by_day == by_hour
+    assert sorted(by_day.values()) == pytest.approx(sorted([0.0, 0.5, 0.0, 0.75, 0.5, 0.5]))
