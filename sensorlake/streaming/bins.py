@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timebins import utc_date
-from sensorlake.operators.binning import bin_statistics
+from sensorlake.operators.binning import bin_statistics, readings, samples
 from sensorlake.operators.channels import archive_channels
 from sensorlake.streaming.sources import exists
 
@@ -18,27 +18,42 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
     """Run the stream to completion (available data) and return the bins.
 
     Every micro-batch lands its archived-channel rows in ``out/raw`` under
-    its batch id, then re-aggregates the UTC days it touched, from the
-    earliest touched day onwards (a late rain reading changes the next
-    sample's step), and replaces those day partitions of ``out/bins``. The
-    watermark bounds how far back a batch can reach; rows behind it are
-    still landed and reach their bins through the re-aggregation.
+    its batch id, partitioned by UTC day, then re-aggregates the days it
+    touched from the earliest of them onwards (a late rain reading changes the
+    next sample's step) and replaces those day partitions of ``out/bins``.
+    Only landed days from that day on are read: the rain counter's previous
+    sample comes from ``out/rain_last``, one row per node and day holding the
+    day's last valid rain sample, which each batch refreshes for the days it
+    rebuilt. Batch-id keyed landing and partition overwrites make a replayed
+    batch idempotent; the checkpoint records progress. Rows behind the
+    watermark are still landed and reach their bins through the rebuild.
     """
     names = [raw for _, raw, _, _ in archive_channels()]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(F.col("name").isin(names)).select("ts", "node", "name", "value")
+        rows = (batch.where(F.col("name").isin(names)).select("ts", "node", "name", "value")
+                .withColumn("day", utc_date("ts")))
         if rows.limit(1).count() == 0:
             return
-        rows.write.mode("overwrite").parquet(f"{out}/raw/batch_id={batch_id}")
-        lo = rows.agg(F.min(utc_date("ts"))).first()[0]
-        raw = spark.read.parquet(f"{out}/raw")
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/raw/batch_id={batch_id}")
+        lo = rows.agg(F.min("day")).first()[0]
+        raw = spark.read.parquet(f"{out}/raw").where(F.col("day") >= F.lit(lo))
+        window = raw.select("ts", "node", "name", "value")
+        if exists(spark, f"{out}/rain_last"):
+            before = spark.read.parquet(f"{out}/rain_last").where(F.col("day") < F.lit(lo))
+            carry = (before.groupBy("node").agg(F.max_by("last_x", "last_ts").alias("x"),
+                                                 F.max("last_ts").alias("ts"))
+                     .select("ts", "node", F.lit(RAIN).alias("name"), F.col("x").cast("string").alias("value")))
+            window = window.unionByName(carry)
         lo_ts = F.lit(lo).cast("timestamp")
-        window = raw.where((F.col("ts") >= lo_ts) | (F.col("name") == RAIN))
         binned = (bin_statistics(window).where(F.col("bin_ts") >= lo_ts)
                   .withColumn("day", utc_date("bin_ts")))
         binned.write.mode("overwrite").partitionBy("day").parquet(f"{out}/bins")
+        last = (samples(readings(raw, [RAIN]), ["node", "name"]).where(F.col("x").isNotNull())
+                .groupBy("node", utc_date("ts").alias("day"))
+                .agg(F.max_by("x", "ts").alias("last_x"), F.max("ts").alias("last_ts")))
+        last.write.mode("overwrite").partitionBy("day").parquet(f"{out}/rain_last")
 
     q = (stream.withWatermark("ts", lateness).writeStream.foreachBatch(land)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())

@@ -22,8 +22,8 @@ def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str,
     """Run the bin stream to completion and return the episodes.
 
     The stream is joined to the static bounds table (only bounded channels
-    flow on), landed under its batch id, and the episodes of every
-    (node, channel) touched by the batch are rebuilt from all landed rows:
+    flow on), landed under its batch id, and the episodes of every node
+    touched by the batch are rebuilt from all of its landed rows:
     repeats resolve by earliest chunk, not by arrival, so a late copy from
     a later chunk cannot change a flag, and an episode closes only once a
     60-minute silence follows it in event time.
@@ -35,8 +35,10 @@ def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str,
         if batch.limit(1).count() == 0:
             return
         batch.write.mode("overwrite").parquet(f"{out}/landed/batch_id={batch_id}")
-        touched = batch.select("node", "channel").distinct()
-        landed = spark.read.parquet(f"{out}/landed").join(touched, ["node", "channel"], "left_semi")
+        # Episodes are stored by node, so every series of a touched node is
+        # rebuilt before its partition is replaced.
+        touched = batch.select("node").distinct()
+        landed = spark.read.parquet(f"{out}/landed").join(touched, ["node"], "left_semi")
         eps = fault_episodes(resolve_repeats(landed))
         eps.write.mode("overwrite").partitionBy("node").parquet(f"{out}/episodes")
 
