@@ -323,24 +323,35 @@ def circular_error(published: DataFrame, obs: DataFrame, sites: DataFrame, secon
                                  F.avg(F.abs(diff)).alias("mean_abs_diff"))
 
 
+def global_row_numbers(df: DataFrame, keys: Sequence[str], ts: str, out: str = "i") -> DataFrame:
+    """Number rows 1..N per key in ``ts`` order without putting a whole key
+    in one task: rows are numbered within (key, UTC day) and shifted by the
+    row count of the key's earlier days, taken from a small per-day table."""
+    day = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("long")
+    d = df.withColumn("__d", day)
+    counts = d.groupBy(*keys, "__d").agg(F.count("*").alias("__c"))
+    before = Window.partitionBy(*keys).orderBy("__d").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*keys, "__d", F.coalesce(F.sum("__c").over(before), F.lit(0)).alias("__off"))
+    within = Window.partitionBy(*keys, "__d").orderBy(ts)
+    return (d.withColumn("__rn", F.row_number().over(within)).join(offsets, [*keys, "__d"])
+            .withColumn(out, F.col("__off") + F.col("__rn")).drop("__d", "__rn", "__off"))
+
+
 def lag_scan(published: DataFrame, obs: DataFrame, sites: DataFrame, max_lag: int = 3,
              seconds: int = 10) -> DataFrame:
     """Published temperature against raw block means shifted by whole rows
-    of the paired, null-free table. A site's paired series is bounded by
-    its published span; it is ordered once and compared at every lag."""
+    of the paired, null-free table. Rows get global numbers per site (see
+    :func:`global_row_numbers`) and each lag is an equi-join on
+    (site, row number), so no task holds a site's whole series."""
     smp = site_samples(obs, sites, ["wxt.env.temp"]).where(F.col("x").isNotNull())
     c = smp.groupBy("site", floor_bin("ts", seconds).alias("ts")).agg(F.avg("x").alias("c"))
     p = published_once(published).select("site", "ts", F.col("temperature").alias("p"))
-    pairs = p.join(c, ["site", "ts"]).where(F.col("p").isNotNull())
-    w = Window.partitionBy("site").orderBy("ts")
-    lags = list(range(-max_lag, max_lag + 1))
-    wide = pairs.select("site", "p", *[
-        (F.lead("c", k).over(w) if k >= 0 else F.lag("c", -k).over(w)).alias(f"__c{i}")
-        for i, k in enumerate(lags)])
-    shifted = wide.select("site", "p", F.inline(F.array(*[
-        F.struct(F.lit(k).alias("lag"), F.col(f"__c{i}").alias("cs")) for i, k in enumerate(lags)])))
+    pairs = global_row_numbers(p.join(c, ["site", "ts"]).where(F.col("p").isNotNull()), ["site"], "ts")
+    left = pairs.select("site", "p", F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag"),
+                        "i").withColumn("j", F.col("i") + F.col("lag"))
+    right = pairs.select("site", F.col("i").alias("j"), F.col("c").alias("cs"))
     err = F.abs(F.col("p") - F.col("cs"))
-    return (shifted.where(F.col("cs").isNotNull())
+    return (left.join(right, ["site", "j"])
             .groupBy("site", "lag").agg(F.count("*").alias("n"), F.avg(err).alias("mean_abs_err"),
                                         F.max(err).alias("max_abs_err"))
             .select("site", F.col("lag").cast("int"), "n", "mean_abs_err", "max_abs_err"))
