@@ -186,3 +186,23 @@ def test_step_bucket_width_does_not_change_results(spark):
     by_hour = {r["ts"]: r["step"] for r in binning.counter_steps(smp, ["node", "name"], bucket_s=3600).collect()}
     assert by_day == by_hour
     assert sorted(by_day.values()) == pytest.approx(sorted([0.0, 0.5, 0.0, 0.75, 0.5, 0.5]))
+
+
+def test_archive_slice_of_unknown_instrument_is_an_error(spark):
+    data = [("N1", "aqt", None, "co", t(0), 1.0, 5, 0.1, "ppm", t(0), t(1))]
+    bins = spark.createDataFrame(data, SCHEMAS["bins"])
+    with pytest.raises(ValueError):
+        archive.read_archive_slice(bins, "wxt")
+    (r,) = archive.read_archive_slice(bins, "aqt", "n").collect()
+    assert r["value"] == 5.0
+
+
+def test_find_dataset_fails_without_match(spark):
+    # Made-up catalog rows.
+    cat = spark.createDataFrame(
+        [(2, "doi:x/2", "Surface Weather HQCN 2024", "v2", []), (1, "doi:x/1", "surface weather hqcn", "v1", []),
+         (0, "doi:x/0", "Soil moisture", "v0", [])], SCHEMAS["catalog"])
+    (r,) = published.find_dataset(cat, ["surface weather", "HQCN"]).collect()
+    assert r["idx"] == 1
+    with pytest.raises(LookupError):
+        published.find_dataset(cat, ["radar"])
