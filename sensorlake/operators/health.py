@@ -162,7 +162,12 @@ def daily_uptime(sites: DataFrame, obs: DataFrame, first_day: str, last_day: str
     first readings of the canary is valid and non-zero; with totals."""
     lo = F.lit(first_day).cast("date")
     hi = F.lit(last_day).cast("date")
-    rows = canary_rows(obs.where((utc_date("ts") >= lo) & (utc_date("ts") <= hi))) \
+    # A plain timestamp range reaches the Parquet scan; the day test then
+    # keeps exactly the UTC days asked for.
+    t0 = F.lit(first_day).cast("timestamp")
+    t1 = F.lit(last_day).cast("timestamp") + F.expr("INTERVAL 1 DAY")
+    rows = canary_rows(obs.where((F.col("ts") >= t0) & (F.col("ts") < t1))
+                       .where((utc_date("ts") >= lo) & (utc_date("ts") <= hi))) \
         .withColumn("day", utc_date("ts"))
     w = Window.partitionBy("node", "sensor_key", "day").orderBy("ts")
     first = rows.withColumn("__r", F.rank().over(w)).where(F.col("__r") <= probe_n)
