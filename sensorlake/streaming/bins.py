@@ -2,42 +2,54 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timebins import utc_date
-from sensorlake.operators.binning import bin_statistics, readings, samples
+from sensorlake.operators.binning import FIVE_MINUTES, bin_statistics, readings, samples
 from sensorlake.operators.channels import archive_channels
 from sensorlake.streaming.sources import exists
 
 RAIN = "wxt.rain.accumulation"
+FOREVER = dt.datetime(9999, 1, 1)
+
+
+def _clock(spark: SparkSession, out: str, before: int | None = None):
+    """(newest event time seen, emission bound) of the latest committed batch."""
+    path = f"{out}/clock"
+    if not exists(spark, path):
+        return None, None
+    df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    row = df.orderBy(F.col("batch_id").desc()).limit(1).collect()
+    return (row[0]["max_ts"], row[0]["bound"]) if row else (None, None)
 
 
 def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
-                     lateness: str = "3 days") -> DataFrame:
+                     lateness_s: int = 3 * 86_400, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Run the stream to completion (available data) and return the bins.
 
     Every micro-batch lands its archived-channel rows in ``out/raw`` under
-    its batch id, partitioned by UTC day, then re-aggregates the days it
-    touched from the earliest of them onwards (a late rain reading changes the
-    next sample's step) and replaces those day partitions of ``out/bins``.
-    Only landed days from that day on are read: the rain counter's previous
-    sample comes from ``out/rain_last``, one row per node and day holding the
-    day's last valid rain sample, which each batch refreshes for the days it
-    rebuilt. Batch-id keyed landing and partition overwrites make a replayed
-    batch idempotent; the checkpoint records progress. Rows behind the
-    watermark are still landed and reach their bins through the rebuild.
+    its batch id, partitioned by UTC day. The emission bound is the newest
+    event time seen less ``lateness_s``; ``out/bins`` holds only bins that
+    end at or before it. Each batch rebuilds, from all landed rows, the days
+    from the earliest one it touched (a row behind the bound re-aggregates
+    bins already emitted, and a late rain reading changes the next sample's
+    step) or from the previous bound, whichever is earlier, and replaces
+    those day partitions. Only landed days from that day on are read: the
+    rain counter's previous sample comes from ``out/rain_last``, one row per
+    node and day. When the input is exhausted the remaining bins are
+    flushed. Batch-id keyed landing, the versioned clock and partition
+    overwrites make a replayed batch idempotent.
     """
     names = [raw for _, raw, _, _ in archive_channels()]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(F.col("name").isin(names)).select("ts", "node", "name", "value")
-                .withColumn("day", utc_date("ts")))
-        if rows.limit(1).count() == 0:
-            return
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/raw/batch_id={batch_id}")
-        lo = rows.agg(F.min("day")).first()[0]
+    def rebuild(lo, bound) -> None:
+        lo_ts = F.lit(lo).cast("timestamp")
         raw = spark.read.parquet(f"{out}/raw").where(F.col("day") >= F.lit(lo))
         window = raw.select("ts", "node", "name", "value")
         if exists(spark, f"{out}/rain_last"):
@@ -46,20 +58,37 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
                                                  F.max("last_ts").alias("ts"))
                      .select("ts", "node", F.lit(RAIN).alias("name"), F.col("x").cast("string").alias("value")))
             window = window.unionByName(carry)
-        lo_ts = F.lit(lo).cast("timestamp")
-        binned = (bin_statistics(window).where(F.col("bin_ts") >= lo_ts)
-                  .withColumn("day", utc_date("bin_ts")))
-        binned.write.mode("overwrite").partitionBy("day").parquet(f"{out}/bins")
-        last = (samples(readings(raw, [RAIN]), ["node", "name"]).where(F.col("x").isNotNull())
-                .groupBy("node", utc_date("ts").alias("day"))
-                .agg(F.max_by("x", "ts").alias("last_x"), F.max("ts").alias("last_ts")))
-        last.write.mode("overwrite").partitionBy("day").parquet(f"{out}/rain_last")
+        closed = F.col("bin_ts") + F.expr(f"INTERVAL {seconds} SECONDS") <= F.lit(bound).cast("timestamp")
+        (bin_statistics(window, seconds).where((F.col("bin_ts") >= lo_ts) & closed)
+         .withColumn("day", utc_date("bin_ts"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/bins"))
+        (samples(readings(raw, [RAIN]), ["node", "name"]).where(F.col("x").isNotNull())
+         .groupBy("node", utc_date("ts").alias("day"))
+         .agg(F.max_by("x", "ts").alias("last_x"), F.max("ts").alias("last_ts"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/rain_last"))
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = (batch.where(F.col("name").isin(names)).select("ts", "node", "name", "value")
+                .withColumn("day", utc_date("ts")))
+        stats = rows.agg(F.min("day").alias("lo"), F.max("ts").alias("hi")).first()
+        if stats["lo"] is None:
+            return
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/raw/batch_id={batch_id}")
+        seen, old_bound = _clock(spark, out, batch_id)
+        newest = max(stats["hi"], seen) if seen is not None else stats["hi"]
+        bound = newest - dt.timedelta(seconds=lateness_s)
+        lo = stats["lo"] if old_bound is None else min(stats["lo"], old_bound.date())
+        rebuild(lo, bound)
+        (spark.createDataFrame([(batch_id, newest, bound)], "batch_id bigint, max_ts timestamp, bound timestamp")
+         .write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}"))
 
-    q = (stream.withWatermark("ts", lateness).writeStream.foreachBatch(land)
+    q = (stream.writeStream.foreachBatch(land)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    if not exists(spark, f"{out}/bins"):
+    seen, bound = _clock(spark, out)
+    if seen is None:
         return spark.createDataFrame([], "node string, instrument string, channel string, "
                                          "bin_ts timestamp, mean double, n bigint, std double")
+    rebuild(bound.date(), FOREVER)
     return spark.read.parquet(f"{out}/bins").select(
         "node", "instrument", "channel", "bin_ts", "mean", "n", "std")
