@@ -29,7 +29,8 @@ def _clock(spark: SparkSession, out: str, before: int | None = None):
 
 
 def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
-                     lateness_s: int = 3 * 86_400, seconds: int = FIVE_MINUTES) -> DataFrame:
+                     lateness_s: int = 3 * 86_400, seconds: int = FIVE_MINUTES,
+                     finish: bool = True) -> DataFrame:
     """Run the stream to completion (available data) and return the bins.
 
     Every micro-batch lands its archived-channel rows in ``out/raw`` under
@@ -41,8 +42,9 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
     step) or from the previous bound, whichever is earlier, and replaces
     those day partitions. Only landed days from that day on are read: the
     rain counter's previous sample comes from ``out/rain_last``, one row per
-    node and day. When the input is exhausted the remaining bins are
-    flushed. Batch-id keyed landing, the versioned clock and partition
+    node and day. With ``finish`` (the input is complete) the remaining
+    bins are flushed after the run; without it a later run resumes from the
+    checkpoint. Batch-id keyed landing, the versioned clock and partition
     overwrites make a replayed batch idempotent.
     """
     names = [raw for _, raw, _, _ in archive_channels()]
@@ -89,6 +91,7 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
     if seen is None:
         return spark.createDataFrame([], "node string, instrument string, channel string, "
                                          "bin_ts timestamp, mean double, n bigint, std double")
-    rebuild(bound.date(), FOREVER)
+    if finish:
+        rebuild(bound.date(), FOREVER)
     return spark.read.parquet(f"{out}/bins").select(
         "node", "instrument", "channel", "bin_ts", "mean", "n", "std")

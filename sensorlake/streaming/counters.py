@@ -43,7 +43,8 @@ def finalize(rows: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataF
 
 
 def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
-                              lateness_s: int = 3 * 86400, seconds: int = FIVE_MINUTES) -> DataFrame:
+                              lateness_s: int = 3 * 86400, seconds: int = FIVE_MINUTES,
+                              finish: bool = True) -> DataFrame:
     """Run the stream to completion and return increments per bin.
 
     State: the last valid value per series (``out/state``) and the rows not
@@ -51,7 +52,8 @@ def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
     batch id so a replayed batch starts from the previous version. Rows
     older than ``max event time - lateness`` are final: they are ordered by
     time, stepped from the state value and appended to ``out/steps``.
-    When the input is exhausted the buffer is flushed.
+    With ``finish`` (the input is complete) the buffer is flushed after the
+    run; without it a later run resumes from the checkpoint and the state.
     """
     def process(batch: DataFrame, batch_id: int, flush: bool = False) -> None:
         new = readings(batch, COUNTER_NAMES).select("node", "name", "ts", "x")
@@ -76,12 +78,16 @@ def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
     q = (stream.writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    last = _latest(spark, f"{out}/state")
-    v = spark.read.parquet(f"{out}/state").agg(F.max("version")).first()[0] if last is not None else -1
-    empty = spark.createDataFrame([], "ts timestamp, node string, name string, value string, "
-                                      "sensor string, serial string, host string, plugin string, "
-                                      "meta map<string,string>")
-    process(empty, int(v) + 1, flush=True)
+    if finish:
+        last = _latest(spark, f"{out}/state")
+        v = spark.read.parquet(f"{out}/state").agg(F.max("version")).first()[0] if last is not None else -1
+        empty = spark.createDataFrame([], "ts timestamp, node string, name string, value string, "
+                                          "sensor string, serial string, host string, plugin string, "
+                                          "meta map<string,string>")
+        process(empty, int(v) + 1, flush=True)
+    if not exists(spark, f"{out}/steps"):
+        return spark.createDataFrame([], "node string, name string, bin_ts timestamp, rain_mm double, "
+                                         "samples bigint")
     steps = spark.read.parquet(f"{out}/steps")
     return (steps.groupBy("node", "name", floor_bin("ts", seconds).alias("bin_ts"))
             .agg(F.sum("step").alias("rain_mm"), F.count("x").alias("samples"))

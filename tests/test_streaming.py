@@ -80,3 +80,27 @@ def test_episode_stream_in_batches_equals_batch(spark, sf001):
     got = episodes.stream_fault_episodes(spark, _stream(spark, folder, "bins"), out)
     want = quality.fault_episodes(resolve_repeats(read_table(spark, sf001, "bins")))
     _same(got, want, ["node", "channel", "class", "start_ts"])
+
+
+def _subset(folder: str, keep: int) -> str:
+    """A folder holding links to the first ``keep`` slices of a split table."""
+    sub = tempfile.mkdtemp(prefix="stream-subset-")
+    for k in range(keep):
+        os.symlink(os.path.join(folder, f"part{k}"), os.path.join(sub, f"part{k}"))
+    return sub
+
+
+def test_restart_from_checkpoint_changes_nothing(spark, sf001, split_obs):
+    half = _subset(split_obs, PARTS // 2)
+    out_b = tempfile.mkdtemp(prefix="stream-bins-")
+    out_c = tempfile.mkdtemp(prefix="stream-counters-")
+    bins.stream_bin_stats(spark, _stream(spark, half, "observations"), out_b, finish=False)
+    counters.stream_counter_increments(spark, _stream(spark, half, "observations"), out_c, finish=False)
+    for k in range(PARTS // 2, PARTS):
+        os.symlink(os.path.join(split_obs, f"part{k}"), os.path.join(half, f"part{k}"))
+    got_b = bins.stream_bin_stats(spark, _stream(spark, half, "observations"), out_b)
+    got_c = counters.stream_counter_increments(spark, _stream(spark, half, "observations"), out_c)
+    obs = read_table(spark, sf001, "observations")
+    _same(got_b, binning.bin_statistics(obs), ["node", "instrument", "channel", "bin_ts"])
+    _same(got_c, binning.counter_increments(obs), ["node", "name", "bin_ts"])
+    assert spark.read.parquet(f"{out_b}/raw").select("batch_id").distinct().count() == PARTS
