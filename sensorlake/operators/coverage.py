@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions.timebins import floor_bin, seconds_between, utc_date
 from sensorlake.functions.values import reading, to_number
 from sensorlake.operators import channels as C
-from sensorlake.operators.archive import bin_grid
 from sensorlake.operators.binning import with_previous
 from sensorlake.operators.instruments import registered_devices
 from sensorlake.operators.stats import exact_quantiles

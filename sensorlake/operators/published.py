@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.timebins import floor_bin, seconds_between
 from sensorlake.functions.wind import angle_difference, from_direction, sector, u_component, v_component
-from sensorlake.operators.binning import block_bin, readings, two_stage_mean, with_previous
+from sensorlake.operators.binning import readings, two_stage_mean, with_previous
 from sensorlake.operators.ozone import class_lower_edge
 
 WIND_CLASSES_MS = [0.0, 1.0, 2.0, 3.0, 5.0, 8.0, 12.0]

@@ -6,7 +6,6 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlake.operators import archive as A
 from sensorlake.operators import coverage as CV

@@ -3,8 +3,6 @@ almanac values rather than an SQL statement."""
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 
 import numpy as np
 import pytest
