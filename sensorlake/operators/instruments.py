@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timebins import floor_bin, utc_date
@@ -13,6 +13,7 @@ from sensorlake.functions.values import is_valid
 from sensorlake.functions.wind import from_direction, u_component, v_component
 from sensorlake.operators import channels as C
 from sensorlake.operators.binning import FIVE_MINUTES, in_range, pivot_samples, readings
+from sensorlake.operators.series import head_tail
 
 
 def capable_nodes(sites: DataFrame, flag: str) -> DataFrame:
@@ -141,9 +142,8 @@ def latest_readings(obs: DataFrame, k: int = 5) -> DataFrame:
     """Rows at the ``k`` latest distinct timestamps of every raw series
     (node, name, sensor). The rank filter becomes a per-partition group
     limit before the exchange, so only a few rows per series move."""
-    w = Window.partitionBy("node", "name", "sensor").orderBy(F.col("ts").desc())
-    return (obs.select("node", "name", "sensor", "ts", "value")
-            .withColumn("rank", F.dense_rank().over(w)).where(F.col("rank") <= k)
+    return (head_tail(obs.select("node", "name", "sensor", "ts", "value"), ["node", "name", "sensor"], "ts",
+                      k, newest=True)
             .select("node", "name", "sensor", "ts", F.col("rank").cast("int"), "value"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.timebins import floor_bin, local_wall_time
 from sensorlake.functions.wind import KNOTS_PER_MS, from_direction, sector
+from sensorlake.operators.series import calendar_filter
 
 LOCAL_TZ = "America/Chicago"
 SEASON_MONTHS = (4, 5, 6, 7, 8, 9)
@@ -94,7 +95,8 @@ def rolling_ozone_means(resolved: DataFrame, year: int = 2024, tz: str = LOCAL_T
 
 
 def season(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.month("local_ts").isin(list(SEASON_MONTHS)))
+    """Pairs in the ozone season (local months April to September)."""
+    return calendar_filter(pairs, "local_ts", months=SEASON_MONTHS)
 
 
 def top_ozone_days(pairs: DataFrame, k: int = 3, q: float = 0.99, tz: str = LOCAL_TZ) -> DataFrame:

@@ -3,7 +3,6 @@ almanac values rather than an SQL statement."""
 
 from __future__ import annotations
 
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
