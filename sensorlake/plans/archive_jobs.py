@@ -7,6 +7,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake import __version__
 from sensorlake.operators import archive as A
 from sensorlake.operators import coverage as CV
 from sensorlake.operators import quality as Q
@@ -34,7 +35,9 @@ def densify_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_binned_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run (or resume) the backfill into an archive folder below the shared
     folder, keyed by the input folder, and return the archive's rows."""
-    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    # Keyed by input folder and library version: a rerun resumes the same
+    # archive, while a new version never serves bins built by an old one.
+    key = hashlib.sha1(f"{data_dir}|{__version__}".encode()).hexdigest()[:12]
     archive = f"{shared_dir(spark).rstrip('/')}/sensorlake-archive-{key}"
     obs = table(spark, data_dir, "observations")
     sites = table(spark, data_dir, "sites")
