@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from sensorlake.operators.archive import resolve_repeats
 from sensorlake.operators.quality import BOUNDS, fault_episodes
 from sensorlake.streaming.sources import exists
 
+FOREVER = dt.datetime(9999, 1, 1)
+
 
 def bounds_table(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(
@@ -17,34 +21,67 @@ def bounds_table(spark: SparkSession) -> DataFrame:
         "units string, factor double")
 
 
-def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str,
-                          lateness: str = "1 hour") -> DataFrame:
+def _latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """Rows of the newest committed version (batch id) of a versioned table."""
+    if not exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    if before is not None:
+        df = df.where(F.col("batch_id") < before)
+    v = df.agg(F.max("batch_id")).first()[0]
+    return None if v is None else df.where(F.col("batch_id") == v).drop("batch_id")
+
+
+def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str, max_gap_s: int = 3600,
+                          finish: bool = True) -> DataFrame:
     """Run the bin stream to completion and return the episodes.
 
     The stream is joined to the static bounds table (only bounded channels
-    flow on), landed under its batch id, and the episodes of every node
-    touched by the batch are rebuilt from all of its landed rows:
-    repeats resolve by earliest chunk, not by arrival, so a late copy from
-    a later chunk cannot change a flag, and an episode closes only once a
-    60-minute silence follows it in event time.
+    flow on) and landed under its batch id. An episode is closed once the
+    newest bin seen is more than ``max_gap_s`` after its last flagged bin;
+    only closed episodes are written to ``out/episodes`` (by node). Each
+    batch rebuilds, from all landed rows, the nodes it touched and the nodes
+    that still had open episodes; repeats resolve by earliest chunk, not by
+    arrival, so a late copy from a later chunk cannot change a flag. The
+    newest bin time and the nodes with open episodes are kept as versioned
+    state. With ``finish`` the open episodes are flushed after the run.
     """
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     bounded = stream.join(F.broadcast(bounds_table(spark).select("channel")), "channel")
 
+    def rebuild(nodes: DataFrame, horizon, batch_id: int | None) -> None:
+        landed = spark.read.parquet(f"{out}/landed").join(nodes, ["node"], "left_semi")
+        eps = fault_episodes(resolve_repeats(landed), max_gap_s)
+        closed = F.col("end_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(max_gap_s)) \
+            < F.lit(horizon).cast("timestamp")
+        eps.where(closed).write.mode("overwrite").partitionBy("node").parquet(f"{out}/episodes")
+        if batch_id is not None:
+            (eps.where(~closed).select("node").distinct().withColumn("batch_id", F.lit(batch_id))
+             .write.mode("overwrite").parquet(f"{out}/open/batch_id={batch_id}"))
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
+        newest = batch.agg(F.max("bin_ts")).first()[0]
+        if newest is None:
             return
         batch.write.mode("overwrite").parquet(f"{out}/landed/batch_id={batch_id}")
-        # Episodes are stored by node, so every series of a touched node is
-        # rebuilt before its partition is replaced.
-        touched = batch.select("node").distinct()
-        landed = spark.read.parquet(f"{out}/landed").join(touched, ["node"], "left_semi")
-        eps = fault_episodes(resolve_repeats(landed))
-        eps.write.mode("overwrite").partitionBy("node").parquet(f"{out}/episodes")
-
-    q = (bounded.withWatermark("bin_ts", lateness).writeStream.foreachBatch(land)
+        clock = _latest(spark, f"{out}/clock", batch_id)
+        if clock is not None:
+            newest = max(newest, clock.first()["newest"])
+        nodes = batch.select("node").distinct()
+        still_open = _latest(spark, f"{out}/open", batch_id)
+        if still_open is not None:
+            nodes = nodes.unionByName(still_open.select("node")).distinct()
+        rebuild(nodes, newest, batch_id)
+        (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest timestamp")
+         .write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}"))
+
+    q = (bounded.writeStream.foreachBatch(land)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
+    if finish and exists(spark, f"{out}/landed"):
+        still_open = _latest(spark, f"{out}/open")
+        if still_open is not None and still_open.limit(1).count():
+            rebuild(still_open.select("node").distinct(), FOREVER, None)
     if not exists(spark, f"{out}/episodes"):
         return spark.createDataFrame([], "node string, channel string, class string, "
                                          "start_ts timestamp, end_ts timestamp, n_bins bigint")
