@@ -40,12 +40,15 @@ def long_samples(rd: DataFrame, keys: Sequence[str], ts: str = "ts") -> DataFram
             .groupBy(*keys, ts, "name").agg(F.avg("x").alias("x")))
 
 
-def earliest_value(rows: DataFrame, keys: Sequence[str], column: str, ts: str = "ts") -> DataFrame:
+def earliest_value(rows: DataFrame, keys: Sequence[str], column: str, ts: str = "ts",
+                   first: DataFrame | None = None) -> DataFrame:
     """``column`` of the earliest row per key (smallest value on ties).
 
-    The earliest time per key is a tiny hash aggregate; only rows at that
+    The earliest time per key (``first``: keys and ``__first``, e.g. taken
+    from an aggregate the job computes anyway) is small; only rows at that
     time are joined back, so no large sort is needed for a string result."""
-    first = rows.groupBy(*keys).agg(F.min(ts).alias("__first"))
+    if first is None:
+        first = rows.groupBy(*keys).agg(F.min(ts).alias("__first"))
     at_first = rows.join(first, [*keys], "inner").where(F.col(ts) == F.col("__first"))
     return at_first.groupBy(*keys).agg(F.min(column).alias(column))
 
@@ -61,8 +64,9 @@ def weather_view(obs: DataFrame, sites: DataFrame, start: str | None, end: str |
     rd = in_range(readings(obs, C.names(C.WXT)), start, end).join(
         capable_nodes(sites, "has_wxt"), "node", "left_semi")
     smp = long_samples(rd, ["node"])
-    wind = (smp.where(F.col("name").isin("wxt.wind.speed", "wxt.wind.direction"))
-            .groupBy("node", "ts")
+    # Pairing reads every sample through conditional aggregates: a filter on
+    # the name here would be pushed into a second scan of the raw table.
+    wind = (smp.groupBy("node", "ts")
             .agg(F.max(F.when(F.col("name") == "wxt.wind.speed", F.col("x"))).alias("s"),
                  F.max(F.when(F.col("name") == "wxt.wind.direction", F.col("x"))).alias("d"))
             .where(F.col("s").isNotNull() & F.col("d").isNotNull())
@@ -74,8 +78,9 @@ def weather_view(obs: DataFrame, sites: DataFrame, start: str | None, end: str |
               .groupBy("node", floor_bin("ts", seconds).alias("bin_ts"))
               .agg(*_mean_columns(table),
                    F.avg(F.when(F.col("name") == "__u", F.col("x"))).alias("__u"),
-                   F.avg("__v").alias("__vm")))
-    sensor = earliest_value(rd, ["node"], "sensor")
+                   F.avg("__v").alias("__vm"), F.min("ts").alias("__t0")))
+    first = binned.groupBy("node").agg(F.min("__t0").alias("__first"))
+    sensor = earliest_value(rd, ["node"], "sensor", first=first)
     return (binned.join(sensor, "node", "left")
             .select("node", "bin_ts", "sensor", "temp", "humidity", "pressure", "rain",
                     "wind_speed", from_direction("__u", "__vm").alias("wind_dir")))
@@ -88,8 +93,9 @@ def air_quality_view(obs: DataFrame, sites: DataFrame, start: str | None, end: s
         capable_nodes(sites, "has_aqt"), "node", "left_semi")
     smp = long_samples(rd, ["node"])
     binned = (smp.groupBy("node", floor_bin("ts", seconds).alias("bin_ts"))
-              .agg(*_mean_columns(C.AQT)))
-    sensor = earliest_value(rd, ["node"], "sensor")
+              .agg(*_mean_columns(C.AQT), F.min("ts").alias("__t0")))
+    first = binned.groupBy("node").agg(F.min("__t0").alias("__first"))
+    sensor = earliest_value(rd, ["node"], "sensor", first=first)
     return binned.join(sensor, "node", "left").select(
         "node", "bin_ts", "sensor", *[col for _, col, _ in C.AQT])
 
