@@ -115,8 +115,14 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: st
     return j.withColumn(out, F.coalesce("__pin", "__pc")).drop(day, "__pin", "__pc", *ks)
 
 
+# Counters can report at 12 Hz; hourly buckets keep one bucket of a dense
+# counter to about 43,000 rows, while the carry table stays a small fraction
+# of the input (one row per counter and hour with data).
+COUNTER_BUCKET_S = 3_600
+
+
 def counter_steps(df: DataFrame, keys: Sequence[str], ts: str = "ts", x: str = "x",
-                  bucket_s: int = 86_400) -> DataFrame:
+                  bucket_s: int = COUNTER_BUCKET_S) -> DataFrame:
     """Add ``step``: the rise of a running counter since the previous valid
     sample of its series, 0 on a reset and on the first sample, null where
     ``x`` is null. Expects one row per series and timestamp; ordering is
