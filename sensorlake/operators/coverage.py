@@ -91,8 +91,9 @@ def deployment_status(sites: DataFrame, first_day: str, last_day: str,
 def infer_cadence(obs: DataFrame) -> DataFrame:
     """Median, min and max step between consecutive distinct timestamps of
     every raw (node, name) series with at least two distinct times."""
+    # Raw series can run at 12 Hz: hourly buckets bound each ordered task.
     steps = (with_previous(obs.select("node", "name", "ts"), ["node", "name"], "ts", "ts", "prev_ts",
-                           distinct=True)
+                           distinct=True, bucket_s=3_600)
              .where(F.col("prev_ts").isNotNull())
              .select("node", "name", seconds_between("ts", "prev_ts").alias("step")))
     med = exact_quantiles(steps, ["node", "name"], "step", {"median_step_s": 0.5}, with_range=True)
