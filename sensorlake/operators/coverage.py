@@ -257,15 +257,14 @@ def coverage_vs_plan(resolved: DataFrame, sites: DataFrame) -> DataFrame:
                .where(F.col("subsystem").isNotNull())
                .groupBy("node", "subsystem", F.trunc(utc_date("bin_ts"), "month").alias("month"))
                .agg(F.count("*").alias("bins")))
-    span = present.agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # The archive's first and last month enter as scalar subqueries, so every
+    # planned series expands its own month list without any join.
+    lo = present.select(F.min("month")).scalar()
+    hi = present.select(F.max("month")).scalar()
     inst_of = F.create_map(*[v for n, i, _ in SUBSYSTEMS for v in (F.lit(n), F.lit(i))])
     plan = sites.select("node", "site", "deployments",
                         F.explode(F.array(*[F.lit(n) for n, _, _ in SUBSYSTEMS])).alias("subsystem"))
-    # The month list is one row per archive month (tens to hundreds of rows),
-    # so it is attached to every planned series by a broadcast on a constant key.
-    grid = plan.withColumn("__k", F.lit(1)).join(
-        F.broadcast(months.withColumn("__k", F.lit(1))), "__k").drop("__k")
+    grid = plan.select("*", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH"))).alias("month"))
     m_end = F.date_sub(F.add_months("month", 1), 1)
     inst = F.element_at(inst_of, F.col("subsystem"))
     overlap = F.exists(F.coalesce("deployments", F.array()), lambda d: (d["instrument"] == inst) & (

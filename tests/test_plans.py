@@ -26,3 +26,27 @@ def test_flagship_scans_once(spark, sf001):
     assert final.count("FileScan parquet") == 1
     assert "ReusedExchange" in final
     assert "SortAggregate" not in final
+
+
+def _batch_jobs():
+    import inspect
+
+    from sensorlake.plans import (
+        archive_jobs, binning_jobs, climate_jobs, health_jobs, instrument_jobs, product_jobs)
+    for mod in (archive_jobs, binning_jobs, climate_jobs, health_jobs, instrument_jobs, product_jobs):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if fn.__module__ == mod.__name__ and not name.startswith("_"):
+                yield name, fn
+
+
+def test_no_cross_join_or_row_python_in_any_job(spark, data_root):
+    import os
+    small = os.path.join(data_root, "sf0.001")
+    found = {}
+    for name, job in _batch_jobs():
+        plan = _plan(job(spark, small))
+        hits = [k for k in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
+                            "ArrowEvalPython") if k in plan]
+        if hits:
+            found[name] = hits
+    assert found == {}
