@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.physics import SAP_DEFAULTS, net_radiation, sap_flux_columns, vapour_pressure_deficit
-from sensorlake.functions.solar import compass_label, solar_position
+from sensorlake.functions.solar import compass_label, with_solar_position
 from sensorlake.functions.timebins import floor_bin, local_wall_time
 from sensorlake.operators.binning import readings
 from sensorlake.operators.stats import exact_quantiles
@@ -94,8 +94,7 @@ def hourly_sun(sites: DataFrame, start: str, end: str) -> DataFrame:
     hours = F.sequence(F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp"),
                        F.expr("INTERVAL 1 HOUR"))
     s = sites.select("node", "lat", "lon", F.explode(hours).alias("ts"))
-    pos = solar_position("ts", "lat", "lon")
-    return s.select("node", "ts", pos["azimuth"].alias("azimuth"), pos["elevation"].alias("elevation"))
+    return with_solar_position(s, "ts", "lat", "lon").select("node", "ts", "azimuth", "elevation")
 
 
 def daylight_table(sites: DataFrame, first_day: str, last_day: str, tz: str = LOCAL_TZ) -> DataFrame:
@@ -106,8 +105,8 @@ def daylight_table(sites: DataFrame, first_day: str, last_day: str, tz: str = LO
     mins = days.select("*", F.explode(F.sequence(F.lit(0), F.lit(1439))).alias("m"))
     midnight = F.to_utc_timestamp(F.col("day").cast("timestamp"), tz)
     ts = F.timestamp_micros(F.unix_micros(midnight) + F.col("m").cast("long") * F.lit(60_000_000))
-    pos = solar_position(ts, "lat", "lon")
-    e = mins.select("node", "day", (F.col("m") / F.lit(60.0)).alias("h"), pos["elevation"].alias("el"))
+    e = (with_solar_position(mins.withColumn("ts", ts), "ts", "lat", "lon", elevation="el")
+         .select("node", "day", (F.col("m") / F.lit(60.0)).alias("h"), "el"))
     per_day = (e.groupBy("node", "day")
                .agg(F.count_if(F.col("el") > 0).alias("up"),
                     F.min(F.when(F.col("el") > 0, F.col("h"))).alias("sunrise_h"),
@@ -126,9 +125,9 @@ def solar_artifact_grid(candidates: DataFrame, sites: DataFrame, az_deg: float =
     amount, the node's peak-mean cell with its compass label, and day and
     night totals. Optical artifacts cluster at particular sun positions."""
     c = candidates.join(sites.select("node", "lat", "lon"), "node")
-    mid = F.timestamp_micros(F.unix_micros("hour") + F.lit(1_800_000_000))
-    pos = solar_position(mid, "lat", "lon")
-    s = c.select("node", "acc_mm", pos["azimuth"].alias("az"), pos["elevation"].alias("el"))
+    mid = c.withColumn("mid", F.timestamp_micros(F.unix_micros("hour") + F.lit(1_800_000_000)))
+    s = with_solar_position(mid, "mid", "lat", "lon", azimuth="az", elevation="el").select(
+        "node", "acc_mm", "az", "el")
     totals = s.groupBy("node").agg(F.count_if(F.col("el") > 0).alias("day_total"),
                                    F.count_if(F.col("el") <= 0).alias("night_total"))
     cells = (s.where(F.col("el") > 0)
