@@ -50,3 +50,19 @@ def test_precip_cross_check_flags_unechoed_gauge_rain(spark):
     stations = spark.createDataFrame([], SCHEMAS["stations"])
     (r,) = precip.precip_cross_check(obs, empty_reports, empty_daily, stations, _sites(spark)).collect()
     assert r["gauge_mm"] == 1.0 and r["wxt_mm"] == 0.0 and r["gauge_suspect"] is True
+
+
+def test_solar_artifact_grid_day_night_and_peak(spark):
+    from sensorlake.operators import ecology
+    # Made-up light-rain candidate hours at a Chicago-like site: two around
+    # local solar noon (sun in the south), one at local midnight.
+    sites = spark.createDataFrame([("N1", 41.88, -87.63)], "node string, lat double, lon double")
+    cands = spark.createDataFrame(
+        [("N1", "gauge", T(2025, 6, 14, 17, 0), 0.5), ("N1", "gauge", T(2025, 6, 15, 17, 0), 1.5),
+         ("N1", "gauge", T(2025, 6, 14, 5, 0), 0.2)],
+        "node string, source string, hour timestamp, acc_mm double")
+    rows = ecology.solar_artifact_grid(cands, sites).collect()
+    assert rows and all(r["day_total"] == 2 and r["night_total"] == 1 for r in rows)
+    assert sum(r["candidates"] for r in rows) == 2
+    (peak,) = [r for r in rows if r["is_peak"]]
+    assert peak["compass"] == "S" and peak["el_lo"] > 60
