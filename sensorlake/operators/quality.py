@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timebins import utc_date
+from sensorlake.operators.stats import exact_quantiles
 
 # Physical bounds per channel: soft_lo, hard_lo, typ_hi, hard_hi, bound units,
 # and the factor from stored units to bound units (NO, NO2 and O3 are stored
@@ -139,9 +140,10 @@ def episode_diagnostics(episodes: DataFrame, resolved: DataFrame) -> DataFrame:
     b = resolved.select("node", "channel", "bin_ts", "std", utc_date("bin_ts").alias("day"))
     joined = ep_days.join(b, ["node", "channel", "day"], "left").where(
         F.col("bin_ts").isNull() | F.col("bin_ts").between(F.col("start_ts"), F.col("end_ts")))
-    stats = (joined.groupBy("node", "channel", "class", "start_ts", "end_ts")
-             .agg(F.min("std").alias("std_min"), F.max("std").alias("std_max"),
-                  F.median("std").alias("std_median")))
+    key = ["node", "channel", "class", "start_ts", "end_ts"]
+    spread = exact_quantiles(joined, key, "std", {"std_median": 0.5}, with_range=True)
+    stats = (episodes.select(*key).join(spread, key, "left")
+             .select(*key, F.col("min").alias("std_min"), F.col("max").alias("std_max"), "std_median"))
     med = F.col("std_median")
     behaviour = (F.when(med < 0.001, F.lit("stuck")).when(med > 1, F.lit("noisy"))
                  .otherwise(F.lit("mixed")))
