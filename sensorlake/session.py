@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -34,12 +34,14 @@ def build_session(master: str = "local[*]", app: str = "sensorlake",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting names storage every executor can reach. Only
-    when it is unset (local runs and tests) is a fresh private folder created
-    and registered, so later calls in the same session agree on it.
+    On a cluster this setting names storage that every executor can reach, and
+    jobs that write fail without it. A local session, whose executors share the
+    one machine, gets a fresh private folder instead; later calls agree on it.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="sensorlake-")
         spark.conf.set(CHECKPOINT_CONF, path)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -48,11 +50,5 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new folder below the shared folder for one job run."""
-    base = shared_dir(spark)
-    if base.startswith("/") or base.startswith("file:"):
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{label}-", dir=local)
-    import uuid
-    return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new path below the shared folder for one job run; Spark's writers create it."""
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
