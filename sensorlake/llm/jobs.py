@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sensorlake.llm import contamination, exact_duplicates, near_duplicates, url_rules
+from sensorlake.llm import (
+    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, toxicity, url_rules, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +37,36 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page address with the rule that decides on it."""
     return url_rules.judge_urls(_table(spark, data_dir, "pages"), url_rules.rules_table(spark))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the licence statements in it."""
+    found = licences.licence_statements(_table(spark, data_dir, "documents"))
+    return found.withColumn("licence", F.get("licences", F.lit(0))["licence"])
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 4,096 tokens."""
+    return packing.pack_documents(_table(spark, data_dir, "documents"), packing.default_vocabulary())
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a third of the labels stays unused to measure it."""
+    documents, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = lambda doc: F.crc32(doc.cast("string").cast("binary")) % 3 == 1
+    index = toxicity.train(documents, labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.score(documents.select("doc_id", "text"), index).select(
+        "row.doc_id", F.coalesce(held_out(F.col("row.doc_id")), F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= toxicity.REJECT).cast("int").alias("predicted"), "neighbours")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from a web archive written of all pages."""
+    return warc.archived(_table(spark, data_dir, "pages")).select(
+        "page_id", "payload_bytes", F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
+        "record_type", "refers_to")

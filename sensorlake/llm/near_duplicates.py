@@ -10,17 +10,18 @@ needs ``100 * |A and B| >= 75 * |A or B|`` on the full sets.
 Work grows with distinct texts, not with copies. Documents with equal sets
 become one vertex. In every bucket the members are first compared with the
 smallest one, so a bucket of m near copies costs m comparisons. Only buckets
-that still hold several components are compared further, across components,
-and pairs whose distances to the smallest member already differ by more than a
-link allows (Jaccard distance is a metric) are left out.
+that still hold several components are compared further, across components.
+Whole texts are fetched only for pairs that can still be links by a bound that
+never rejects one: a 2048-bit parity map of each set, where the bits in which two
+maps differ count no more than the shingles in which the sets differ.
 
-With 40 bands of 5 coordinates a pair at exactly 0.75 shares no bucket with
-probability 2e-5, and one at 0.8 with 1e-7.
+Of pairs at exactly 0.75, 2 in 100,000 share no bucket; at 0.8 it is 1 in ten million.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ from sensorlake.llm.storage import saved
 
 WORDS, BANDS, ROWS = 5, 40, 5
 LINK = 75
+PARITY_BITS, FOLDED = 2048, 4
 LAST = (1 << 63) - 1
 
 _STEP = 2048
@@ -59,17 +61,35 @@ def band_keys(low: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """Per bit, whether an odd number of shingles falls on it; before it, the map folded to 256 bits."""
+    odd = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    lanes = np.packbits(odd.astype(bool)).view(np.int64)
+    return np.concatenate([np.bitwise_xor.reduce(lanes.reshape(-1, FOLDED), axis=0), lanes])
+
+
+def _may_link() -> Column:
+    """A link needs ``7 * |A xor B| <= |A| + |B|``; sizes, folded maps and maps give lower bounds of the left side."""
+    differ = [F.bit_count(F.col("parity_a")[i].bitwiseXOR(F.col("parity_b")[i]))
+              for i in range(FOLDED + PARITY_BITS // 64)]
+    total = F.col("n_a") + F.col("n_b")
+    return reduce(Column.__and__, (7 * least <= total for least in (
+        F.abs(F.col("n_a") - F.col("n_b")), reduce(Column.__add__, differ[:FOLDED]), reduce(Column.__add__, differ[FOLDED:]))))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes, sets, keys = [], [], []
+        sizes, sets, keys, parities = [], [], [], []
         for shingles in shingle_sets(batch.column("text"), WORDS):
             sizes.append(len(shingles))
             sets.append(_set_key(shingles) if len(shingles) else None)
-            keys.append(band_keys(signature(shingles, BANDS * ROWS), BANDS) if len(shingles) else None)
+            keys.append(band_keys(signature(shingles, BANDS * ROWS), BANDS))
+            parities.append(parity_map(shingles))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("text_key"), pa.array(sizes, pa.int64()),
-             pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-            names=["doc_id", "text_key", "n_shingles", "set_key", "bands"])
+             pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64())),
+             pa.array(parities, pa.list_(pa.int64()))],
+            names=["doc_id", "text_key", "n_shingles", "set_key", "bands", "parity"])
 
 
 def _set_key(shingles: np.ndarray) -> bytes:
@@ -90,37 +110,26 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch.column("a"), batch.column("b"), pa.array(shared, pa.int64())], names=["a", "b", "shared"])
 
 
-def _fits(a: str, b: str) -> Column:
-    """Sets whose sizes alone rule out a link."""
-    small, large = F.least(a, b), F.greatest(a, b)
-    return 100 * small >= LINK * large
-
-
-def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs with their similarity, from the whole texts of both sides."""
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs that are links, judged on the whole texts of both sides."""
     side = lambda x: texts.select(F.col("vertex").alias(x), F.col("text").alias(f"text_{x}"))
     wide = pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b")
     kind = pairs.schema["a"].dataType.simpleString()
     shared = wide.mapInArrow(_shared, f"a {kind}, b {kind}, shared long")
-    return pairs.join(shared, ["a", "b"]).withColumn(
-        "similarity", F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
-    ).withColumn("linked", 100 * F.col("shared") >= LINK * (F.col("n_a") + F.col("n_b") - F.col("shared")))
+    return pairs.join(shared, ["a", "b"]).where(
+        100 * F.col("shared") >= LINK * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
 
-def _across(members: DataFrame, groups: DataFrame, near: DataFrame) -> DataFrame:
+def _across(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs that share a bucket, lie in different components and may still be linked."""
-    placed = members.join(groups.withColumnRenamed("node", "vertex"), "vertex", "left").join(
-        near.select(F.struct(F.col("a").alias("vertex"), F.col("n_a").alias("n")).alias("head"),
-                    F.col("b").alias("vertex"), (1 - F.col("similarity")).alias("far")), ["head", "vertex"], "left"
-    ).select("bucket", "vertex", "n", "far", F.coalesce("root", "vertex").alias("root"),
-             (F.col("vertex") == F.col("head.vertex")).alias("is_head"))
-    still = placed.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s"),
-                                         F.count("*").alias("m")).where("r != s and m > 2").select("bucket")
-    left = placed.where("not is_head").join(still, "bucket")
-    side = lambda x: left.select("bucket", F.col("vertex").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "far", "root")])
-    return side("a").join(side("b"), "bucket").where("a < b and root_a != root_b").where(_fits("n_a", "n_b")).where(
-        F.coalesce(F.abs(F.col("far_a") - F.col("far_b")) <= 1.000001 - LINK / 100, F.lit(True))
-    ).select("a", "b", "n_a", "n_b").distinct()
+    placed = members.where("m > 2").join(groups.withColumnRenamed("node", "vertex"), "vertex", "left").select(
+        "bucket", "vertex", F.coalesce("root", "vertex").alias("root"), (F.col("vertex") == F.col("head")).alias("is_head"))
+    still = placed.groupBy("bucket").agg(F.min("root").alias("r"), F.max("root").alias("s")).where("r != s").select("bucket")
+    left = placed.where("not is_head").join(still, "bucket").join(sets, "vertex")
+    side = lambda x: left.select("bucket", F.col("vertex").alias(x),
+                                 *[F.col(c).alias(f"{c}_{x}") for c in ("n", "root", "parity")])
+    return side("a").join(side("b"), "bucket").where("a < b and root_a != root_b").where(
+        _may_link()).select("a", "b", "n_a", "n_b").distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -135,29 +144,25 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     rows = documents.select("doc_id", key.alias("text_key"), "text")
     signed = saved(rows.mapInArrow(
-        _sign, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>"), "signatures")
+        _sign, "doc_id long, text_key long, n_shingles long, set_key binary, bands array<long>, parity array<long>"), "signatures")
 
     vertex = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "text_key")
     sets = saved(signed.where("set_key is not null").groupBy("set_key").agg(
-        F.min(F.struct(vertex.alias("vertex"), "n_shingles")).alias("x")).select("set_key", "x.*"), "shingle-sets")
+        F.min_by(F.struct(F.col("n_shingles").alias("n"), "bands", "parity"), vertex).alias("x"),
+        F.min(vertex).alias("vertex")).select("set_key", "vertex", "x.*"), "shingle-sets")
 
-    banded = signed.withColumn("vertex", vertex).join(
-        sets.select("vertex"), "vertex", "left_semi").dropDuplicates(["vertex"]).select(
-        "vertex", F.col("n_shingles").alias("n"), F.explode("bands").alias("bucket"))
-    heads = banded.groupBy("bucket").agg(F.min(F.struct("vertex", "n")).alias("head"), F.count("*").alias("m"))
-    members = saved(banded.join(heads.where("m > 1").drop("m"), "bucket"), "buckets")
+    banded = sets.select("vertex", F.explode("bands").alias("bucket"))
+    heads = banded.groupBy("bucket").agg(F.min("vertex").alias("head"), F.count("*").alias("m"))
+    members = saved(banded.join(heads.where("m > 1"), "bucket"), "buckets")
 
+    side = lambda x: sets.select(F.col("vertex").alias(x), F.col("n").alias(f"n_{x}"), F.col("parity").alias(f"parity_{x}"))
+    stars = members.where("vertex > head").select(F.col("head").alias("a"), F.col("vertex").alias("b")).distinct() \
+        .join(side("a"), "a").join(side("b"), "b") \
+        .where(_may_link()).select("a", "b", "n_a", "n_b")
     texts = rows.select(vertex.alias("vertex"), "text")
-    stars = members.where("vertex > head.vertex").select(
-        F.col("head.vertex").alias("a"), F.col("vertex").alias("b"),
-        F.col("head.n").alias("n_a"), F.col("n").alias("n_b")).distinct()
-    near = saved(_measured(stars.where(_fits("n_a", "n_b")), texts), "star-links")
-    groups = components(near.where("linked").select("a", "b"))
-
-    rest = saved(_across(members, groups, near), "open-pairs")
-    more = _measured(rest, texts).where("linked").select("a", "b")
-    links = near.where("linked").select("a", "b").unionByName(more)
-    final = components(saved(links, "links"))
+    groups = components(_linked(saved(stars, "pairs"), texts))
+    more = _linked(saved(_across(members, groups, sets), "pairs"), texts)
+    final = components(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     of_set = sets.join(final.withColumnRenamed("node", "vertex"), "vertex", "left").select(
         "set_key", F.coalesce("root.doc_id", "vertex.doc_id").alias("component"))
