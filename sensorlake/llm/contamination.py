@@ -144,6 +144,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     of the items with a window in the text. Null and wordless texts have neither
     words nor hits, and such items no windows. Repeated rows give repeated rows,
     items without an id are named ``null``, and other columns are not read.
+    ``doc_id`` may be of any type, a struct of a whole row included.
     """
     spark, found = documents.sparkSession, documents.select("doc_id", "text")
     kind = found.schema["doc_id"].dataType.simpleString()

@@ -133,13 +133,14 @@ def _across(members: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+    """One row per document: ``doc_id, n_shingles, component_id, kept, text_key``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, and that
     document is the one kept. A text without words (or null) is linked with
     nothing and kept. Repeated rows share a component. A null ``doc_id`` ranks
-    last; a component of such rows only has a null id and is kept. Other
-    columns of ``documents`` are not read.
+    last; a component of such rows only has a null id and is kept. ``text_key`` is
+    the text's ``xxhash64`` (null as empty), which tells rows with one id apart.
+    Other columns of ``documents`` are not read.
     """
     key = F.xxhash64(F.coalesce("text", F.lit("")))
     rows = documents.select("doc_id", key.alias("text_key"), "text")
@@ -166,8 +167,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     of_set = sets.join(final.withColumnRenamed("node", "vertex"), "vertex", "left").select(
         "set_key", F.coalesce("root.doc_id", "vertex.doc_id").alias("component"))
-    return signed.select("doc_id", "n_shingles", "set_key").join(of_set, "set_key", "left").select(
+    return signed.select("doc_id", "n_shingles", "set_key", "text_key").join(of_set, "set_key", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(
-            F.nullif("component", F.lit(LAST))).alias("component_id")
-    ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+            F.nullif("component", F.lit(LAST))).alias("component_id"), "text_key"
+    ).select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "text_key")

@@ -28,10 +28,13 @@ from sensorlake.llm.storage import saved
 LENGTH = 4096
 END = 1
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000
+#: Texts whose new words are encoded together.
+TOGETHER = 50
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 SALTS = 64
-#: Fillings that the search may try before it settles for the incumbent.
-EFFORT = 20_000
+#: Steps that the search may take, and fillings it may stack, before it settles for the incumbent.
+EFFORT, DEPTH = 20_000, 200
 
 Filling = tuple[tuple[int, int], ...]
 
@@ -39,25 +42,50 @@ Filling = tuple[tuple[int, int], ...]
 class WordTokens:
     """Token ids of whole texts, remembered by word.
 
-    The vocabulary's tokens never reach across a space, so a text's ids are those
-    of its words in a row.
+    The vocabulary's tokens never reach across a space, nor from a letter or digit
+    to a mark after it, and ignore case. A text's ids are therefore those of its
+    words in a row, and a word's those of its stem and of the marks behind it.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
+        names = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(names.values()) + 1, bool)
+        self.ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            parts = text.replace("\n", " ").split(" ")
-            new = [w for w in set(parts) if w not in self.known]
-            if new:
-                if len(self.known) > CACHED_WORDS:
-                    self.known = {"": b""}
-                    new = list(set(parts) - {""})
-                for word, got in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                    self.known[word] = np.array(got.ids, "<u4").tobytes()
-            yield b"".join(map(self.known.__getitem__, parts))
+        for i in range(0, len(texts), TOGETHER):
+            split = [text.replace("\n", " ").split(" ") for text in texts[i:i + TOGETHER]]
+            self._learn(set().union(*split))
+            for parts in split:
+                yield b"".join(map(self.known.__getitem__, parts))
+
+    def _learn(self, parts: set[str]) -> None:
+        """Encode new words, those of letters in one go: each ends with the only token that ends a word."""
+        if len(self.known) > CACHED_WORDS:
+            self.known = {"": b""}
+        halves = {w: self._halves(w) for w in parts if w not in self.known}
+        new = [w for w in {x for pair in halves.values() for x in pair} if w not in self.known]
+        letters = [w for w in new if w.isalpha()]
+        ids = self._encode([" ".join(letters)])[0]
+        ends = (np.flatnonzero(self.ends[ids]) + 1) * 4
+        if len(ends) == len(letters):
+            raw = ids.tobytes()
+            self.known |= {w: raw[i:j] for w, i, j in zip(letters, [0, *ends.tolist()], ends.tolist())}
+            new = [w for w in new if not w.isalpha()]
+        self.known |= {w: ids.tobytes() for w, ids in zip(new, self._encode(new))}
+        self.known |= {w: self.known[stem] + self.known[marks] for w, (stem, marks) in halves.items()}
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    @staticmethod
+    def _halves(word: str) -> tuple[str, str]:
+        stem = word.rstrip(MARKS)
+        if not stem.isalnum():
+            return word, ""
+        return stem.lower() if stem.isascii() else stem, word[len(stem):]
 
 
 def default_vocabulary() -> str:
@@ -111,19 +139,24 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
     return plan
 
 
-def _fillings(left: np.ndarray, room: int, top: int, waste: int) -> Iterator[Filling]:
+def _fillings(left: np.ndarray, room: int, top: int, waste: int, effort: list[int]) -> Iterator[Filling]:
     """Undominated fillings of ``room`` with lengths up to ``top``, fullest first along each branch."""
+    effort[0] -= 1
+    if effort[0] < 0:
+        return
     lengths = np.flatnonzero(left[:min(top, room) + 1])[::-1]
     if not len(lengths):
         if room <= waste:
             yield ()
         return
     for size in map(int, lengths):
+        if effort[0] < 0:
+            return
         if size * int(left[1:size + 1].sum()) + waste < room:
             return
         most = min(room // size, int(left[size]))
         for n in range(most, 0, -1):
-            for rest in _fillings(left, room - n * size, size - 1, waste):
+            for rest in _fillings(left, room - n * size, size - 1, waste, effort):
                 if room - n * size - sum(s * k for s, k in rest) < size or n == most:
                     yield ((size, n), *rest)
 
@@ -133,23 +166,25 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int
 
     ``counts[n]`` pieces have length n. The best-fit plan stands if it meets the
     lower bound of the total length; otherwise bin completion looks for a plan
-    with one sequence less, again and again, within ``EFFORT`` fillings.
+    with one sequence less, again and again, within ``EFFORT`` steps.
     """
     best = _best_fit(counts, capacity)
     total = int((counts * np.arange(len(counts))).sum())
     effort = [EFFORT]
 
-    def complete(left: np.ndarray, waste: int) -> list[tuple[Filling, int]] | None:
+    def complete(left: np.ndarray, waste: int, depth: int = 0) -> list[tuple[Filling, int]] | None:
         used = np.flatnonzero(left)
         if not len(used):
             return []
         rest = _best_fit(left, capacity)
         if capacity * sum(n for _, n in rest) - int((left * np.arange(len(left))).sum()) <= waste:
             return rest
+        if depth == DEPTH:
+            return None
         top = int(used[-1])
         left[top] -= 1
-        for filling in _fillings(left, capacity - top, top, waste):
-            effort[0] -= 1
+        for filling in _fillings(left, capacity - top, top, waste, effort):
+            effort[0] -= len(rest)
             if effort[0] < 0:
                 break
             taken = dict(filling)
@@ -160,7 +195,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int
             times = min(times, waste // lost) if lost else times
             for s, n in taken.items():
                 left[s] -= n * times
-            more = complete(left, waste - lost * times) if times else None
+            more = complete(left, waste - lost * times, depth + 1) if times else None
             for s, n in taken.items():
                 left[s] += n * times
             left[top] -= 1

@@ -26,7 +26,8 @@ from sensorlake.llm.storage import saved
 
 #: Labelled rows used for training, and words kept of them, at most.
 EXAMPLES, VOCABULARY = 20_000, 4_000
-#: Least likelihood ratio (G squared) of a word between toxic and other examples.
+#: Least likelihood ratio (G squared) of a word between toxic and other examples;
+#: at least half of the examples with the word must be toxic as well.
 EVIDENCE = 15.0
 NEIGHBOURS, PRIOR_VOTES = 25, 1.0
 BLOCK = 64
@@ -138,7 +139,7 @@ def train(documents: DataFrame, labels: DataFrame) -> BlockIndex:
     part = lambda seen, of: F.when(seen > 0, seen * F.log(seen / of)).otherwise(0.0)
     share = bad / n if n else 0.0
     held = terms.groupBy("word").agg(F.count("*").cast("double").alias("all"), F.sum("toxic").cast("double").alias("bad"))
-    chosen_words = held.where(F.col("bad") > F.col("all") * share).withColumn("evidence", 2 * (
+    chosen_words = held.where((F.col("bad") > F.col("all") * share) & (2 * F.col("bad") >= F.col("all"))).withColumn("evidence", 2 * (
         part(F.col("bad"), F.col("all") * share) + part(F.col("all") - F.col("bad"), F.col("all") * (1 - share)))
     ).where(F.col("evidence") >= EVIDENCE).orderBy(F.desc("evidence"), "word").limit(VOCABULARY).select("word")
     vocabulary = np.sort(np.array([r.word for r in chosen_words.collect()], np.int64).view(np.uint64))
