@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -139,6 +140,39 @@ def _best_fit(left: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
     return plan
 
 
+def _fullest(left: np.ndarray, capacity: int) -> list[tuple[Filling, int]]:
+    """Best fit by whole fillings: the longest piece, and the fullest completion that the next longest ones allow.
+
+    Bit t of ``sums`` says that some of the pieces seen so far add up to t.
+    """
+    left, plan = left.copy(), []
+    while len(lengths := np.flatnonzero(left)):
+        top = int(lengths[-1])
+        room = capacity - top
+        left[top] -= 1
+        sums, steps, mask = 1, [], (2 << room) - 1
+        for size in lengths[:int(np.searchsorted(lengths, room, "right"))][::-1].tolist():
+            for _ in range(min(room // size, int(left[size]))):
+                more = sums | sums << size & mask
+                if more == sums:
+                    break
+                steps.append((size, sums))
+                sums = more
+            if sums >> room:
+                break
+        total, taken = sums.bit_length() - 1, Counter([top])
+        for size, before in reversed(steps):
+            if not before >> total & 1:
+                taken[size] += 1
+                total -= size
+        left[top] += 1
+        times = min(int(left[size]) // n for size, n in taken.items())
+        for size, n in taken.items():
+            left[size] -= n * times
+        plan.append((tuple(taken.items()), times))
+    return plan
+
+
 def _fillings(left: np.ndarray, room: int, top: int, waste: int, effort: list[int]) -> Iterator[Filling]:
     """Undominated fillings of ``room`` with lengths up to ``top``, fullest first along each branch."""
     effort[0] -= 1
@@ -168,7 +202,7 @@ def plan_sequences(counts: np.ndarray, capacity: int) -> list[tuple[Filling, int
     lower bound of the total length; otherwise bin completion looks for a plan
     with one sequence less, again and again, within ``EFFORT`` steps.
     """
-    best = _best_fit(counts, capacity)
+    best = min(_fullest(counts, capacity), _best_fit(counts, capacity), key=lambda plan: sum(n for _, n in plan))
     total = int((counts * np.arange(len(counts))).sum())
     effort = [EFFORT]
 
