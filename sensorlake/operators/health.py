@@ -60,7 +60,7 @@ def resolve_roster(manifests: DataFrame) -> DataFrame:
 def host_serial(host: str | Column = "host") -> Column:
     """Host text before the first '.', less its first 4 characters, upper-cased."""
     h = F.col(host) if isinstance(host, str) else host
-    return F.upper(F.substring(F.substring_index(h, ".", 1), 5, 1 << 20))
+    return F.upper(F.substring(F.substring_index(h, ".", 1), F.lit(5), F.length(h)))
 
 
 def last_seen_hosts(obs: DataFrame, as_of: str, lookback_days: int = 30) -> DataFrame:

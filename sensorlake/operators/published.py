@@ -42,7 +42,7 @@ def wind_rose(published: DataFrame) -> DataFrame:
 
 
 def _nonempty(c: Column) -> Column:
-    return c.isNotNull() & (F.trim(c) != "")
+    return c.isNotNull() & (c != "")
 
 
 def flatten_catalog(catalog: DataFrame, base_url: str) -> DataFrame:
@@ -373,8 +373,8 @@ SELECT site, sector, speed_class, rows, 100.0 * rows / sum(rows) OVER (PARTITION
 FLATTEN_CATALOG_SQL = """
 WITH f AS (SELECT idx, doi, name AS package, unnest(distribution) AS d FROM catalog),
 u AS (SELECT idx, doi, package, d.name AS file,
-    CASE WHEN d.contentUrl IS NOT NULL AND trim(d.contentUrl) <> '' THEN d.contentUrl
-         WHEN d.identifier IS NOT NULL AND trim(d.identifier) <> ''
+    CASE WHEN d.contentUrl IS NOT NULL AND d.contentUrl <> '' THEN d.contentUrl
+         WHEN d.identifier IS NOT NULL AND d.identifier <> ''
            THEN 'https://archive.invalid/files/by-id/' || d.identifier END AS url,
     d.contentSize AS size_kb, d.encodingFormat AS format,
     coalesce(lower(d.name) LIKE '%.nc', false) AS is_nc
@@ -386,8 +386,8 @@ CATALOG_SUMMARY_SQL = """
 WITH f AS (SELECT idx, doi, unnest(CASE WHEN len(distribution) = 0 THEN [NULL] ELSE distribution END) AS d
            FROM catalog),
 e AS (SELECT idx, doi, d,
-        d IS NOT NULL AND ((d.contentUrl IS NOT NULL AND trim(d.contentUrl) <> '')
-          OR (d.identifier IS NOT NULL AND trim(d.identifier) <> '')) AS down FROM f),
+        d IS NOT NULL AND ((d.contentUrl IS NOT NULL AND d.contentUrl <> '')
+          OR (d.identifier IS NOT NULL AND d.identifier <> '')) AS down FROM f),
 per AS (SELECT idx, doi, 1 AS datasets, count(d) AS entries, count(*) FILTER (WHERE down) AS files,
           count(*) FILTER (WHERE down AND coalesce(lower(d.name) LIKE '%.nc', false)) AS nc_files,
           coalesce(sum(CASE WHEN down THEN coalesce(d.contentSize, 0.0) ELSE 0.0 END), 0.0) AS size_kb

@@ -21,6 +21,13 @@ def sheet_cells(sheet_rows: DataFrame) -> DataFrame:
     return sheet_rows.dropDuplicates(["workbook", "sheet", "row_no"])
 
 
+def _reading(j: int) -> Column:
+    """Cell ``j`` as a number; null where it is none, ``nan`` included."""
+    value = F.trim(_cell(j)).try_cast("double")
+    return F.when(~F.isnan(value), value)
+
+
+
 def extract_survey_blocks(sheet_rows: DataFrame) -> DataFrame:
     """Water-content (block 1) and period (block 2) readings per plot.
 
@@ -35,7 +42,7 @@ def extract_survey_blocks(sheet_rows: DataFrame) -> DataFrame:
     stop = ~hdr & ((label == "") | (F.lower(label) == "nan") | F.lower(label).contains("control"))
     w = Window.partitionBy("workbook", "sheet").orderBy("row_no")
     r = rows.select("workbook", "sheet", "row_no", label.alias("subsite"),
-                    *[F.trim(_cell(j)).try_cast("double").alias(f"r_{d}")
+                    *[_reading(j).alias(f"r_{d}")
                       for j, d in enumerate(DIRECTIONS, start=1)],
                     hdr.alias("is_header"), stop.alias("is_stop"))
     r = r.withColumn("block", F.sum(F.col("is_header").cast("int")).over(
@@ -62,7 +69,7 @@ def survey_provenance(sheet_rows: DataFrame) -> DataFrame:
     pos = F.array_position(F.transform(F.coalesce("cells", F.array()),
                                        lambda c: F.coalesce(F.lower(c).contains("serial"), F.lit(False))),
                            F.lit(True))
-    right = F.filter(F.transform(F.slice("cells", (pos + 1).cast("int"), 1 << 16),
+    right = F.filter(F.transform(F.slice("cells", (pos + 1).cast("int"), F.greatest(F.size("cells"), F.lit(0))),
                                  lambda c: F.trim(c)),
                      lambda c: c.isNotNull() & (c != ""))
     found = F.when(pos > 0, F.try_element_at(right, F.lit(1)))
