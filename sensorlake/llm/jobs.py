@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensorlake.llm import (
-    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, toxicity, url_rules, warc)
+    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, repeated_passages, toxicity, url_rules,
+    warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +22,14 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size, what repeated passages take from it, and a digest of the rest."""
+    found = repeated_passages.remove_repeats(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all with the same text."""
     return exact_duplicates.exact_duplicates(_table(spark, data_dir, "documents"))
