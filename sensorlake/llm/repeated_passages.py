@@ -11,7 +11,7 @@ in it with the smallest hash, its anchor, so equal windows share an anchor and i
    and the transforms are merged by refining their interleave round by round. A border
    between suffixes appears in the round after their common prefix, so the suffixes
    without a border after the last round share a whole window. A symbol is ``WIDTH``
-   bytes read at every offset, which makes five rounds of 200.
+   bytes read at every offset, so a round of refinement compares that many at once.
 4. Anchors with more than ``CROWDED`` different stretches, such as the edge of a passage
    that a third of all texts quote, would overfill a bucket. Their windows are
    counted by hash instead, which spreads them over all tasks.
@@ -33,7 +33,7 @@ from sensorlake.llm.grams import mix
 from sensorlake.llm.storage import saved
 
 SIZE = 200
-WIDTH = 40
+WIDTH = 100
 ROUNDS = SIZE // WIDTH
 #: Anchors of a window: a power of two, for the sliding minimum.
 CHOICES = 128
@@ -56,6 +56,7 @@ def _powers(base: int) -> np.ndarray:
 
 
 _tables: list[np.ndarray] = []
+_places = np.arange(BLOCK + CHOICES, dtype=np.uint64)
 
 
 class Hashes:
@@ -67,15 +68,21 @@ class Hashes:
         if len(raw) >= len(_tables[0]):
             raise ValueError(f"{len(raw)} bytes are more than a block holds")
         self.total = np.zeros(len(raw) + 1, np.uint64)
-        np.cumsum(_LETTER[raw] * _tables[0][:len(raw)], out=self.total[1:])
+        letters = _LETTER[raw]
+        letters *= _tables[0][:len(raw)]
+        np.cumsum(letters, out=self.total[1:])
 
     def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.total[end] - self.total[start]) * _tables[1][start])
 
     def every(self, size: int) -> np.ndarray:
-        """The substrings of ``size`` bytes at every place."""
+        """The substrings of ``size`` bytes at every place; their high bits are the well-mixed ones."""
         n = max(0, len(self.total) - size)
-        return mix((self.total[size:] - self.total[:n]) * _tables[1][:n])
+        out = self.total[size:] - self.total[:n]
+        out *= _tables[1][:n]
+        out ^= out >> np.uint64(32)
+        out *= np.uint64(_BASE)
+        return out
 
 
 def stretches(raw: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
@@ -83,16 +90,16 @@ def stretches(raw: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     for at in range(0, len(raw) - SIZE + 1, BLOCK):
         hashes = Hashes(raw[at:at + BLOCK + SIZE - 1])
         anchors = hashes.every(ANCHOR)
-        least = anchors & ~PLACE | np.arange(len(anchors), dtype=np.uint64)
+        least = anchors & ~PLACE
+        least |= _places[:len(anchors)]
         step = 1
         while step < CHOICES:
             least = np.minimum(least[:-step], least[step:])
             step *= 2
-        place = (least & PLACE).astype(np.int64)
-        first = np.flatnonzero(np.diff(place, prepend=-1))
-        count = np.diff(first, append=len(place))
+        first = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1])
+        count = np.concatenate([first[1:], [len(least)]]) - first
         text = hashes.between(first, first + count + SIZE - 1)
-        yield anchors[place[first]], text ^ mix(count.astype(np.uint64)), first + at, count
+        yield anchors[least[first] & PLACE], text ^ mix(count.astype(np.uint64)), first + at, count
 
 
 def _distribute(symbols: np.ndarray) -> np.ndarray:
