@@ -265,7 +265,8 @@ def _compared(stretch: DataFrame, texts: DataFrame) -> DataFrame:
     """Ranges of repeated windows of stretches that share an anchor with different ones."""
     kinds = saved(stretch.groupBy("anchor", "stretch").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("doc_id", "text_key", "start", "windows"))), "stretches")
-    crowded = kinds.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor", F.lit(True).alias("crowded"))
+    crowded = saved(kinds.groupBy("anchor").count().where(F.col("count") > CROWDED).select(
+        "anchor", F.lit(True).alias("crowded")), "crowded-anchors")
     wanted = kinds.join(crowded, "anchor", "left").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(
         "anchor", "stretch", "start", "windows", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted"))
     pieces = saved(texts.join(wanted, _same(texts, wanted, "doc_id", "text_key")).select("text", "wanted")
@@ -276,8 +277,8 @@ def _compared(stretch: DataFrame, texts: DataFrame) -> DataFrame:
               .applyInArrow(_merge_bucket, _RANGE))
     # Rows repeated under one id cut the same piece twice: a window counts once per stretch and place.
     windows = pieces.where("piece is null").select("anchor", "stretch", "at", "window")
-    several = windows.groupBy("anchor", "window").agg(
-        F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a != b").select("anchor", "window")
+    several = saved(windows.groupBy("anchor", "window").agg(
+        F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("a != b").select("anchor", "window"), "repeated-windows")
     counted = windows.join(several, ["anchor", "window"]).select("anchor", "stretch", "at", F.lit(1).cast("long").alias("n")).distinct()
     whole = kinds.where("copies > 1").select("anchor", "stretch", F.lit(0).cast("long").alias("at"), F.col("windows").alias("n"))
     return whole.unionByName(merged).unionByName(counted)
@@ -289,8 +290,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64(text).alias("text_key"), text.cast("binary").alias("text"))
     found = texts.where(F.octet_length("text") >= SIZE).mapInArrow(
         _find_stretches, _STRETCH.format(id=docs.schema["doc_id"].dataType.simpleString()))
-    shared = found.groupBy("anchor").agg(
-        F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").drop("n")
+    # Saved, as Spark splits a frequent key of a join only where no aggregate shares the join's stage.
+    shared = saved(found.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.min("stretch") != F.max("stretch")).alias("mixed")).where("n > 1").drop("n"), "shared-anchors")
     found = saved(found.join(shared, "anchor"), "shared-stretches")
     mixed = found.where("mixed")
     ranges = mixed.drop("windows").join(_compared(mixed, texts), ["anchor", "stretch"]).select(
