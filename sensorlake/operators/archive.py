@@ -3,8 +3,8 @@ densifying sparse bins, and the incremental chunked backfill that writes it.
 
 Layout written by :func:`backfill` below an archive folder::
 
-    bins/instrument=<i>/day=<yyyy-mm-dd>/   bin rows (dynamic partition overwrite)
-    ledger/                                 one row per finished chunk, written last
+    bins/instrument=<i>/day=<yyyy-mm-dd>/   bin rows, each with the build that wrote it
+    ledger/                                 one row per finished node, instrument and chunk, written last
     provenance/                             one row per node, instrument and run
     warnings/                               expected channels missing from a chunk
 """
@@ -16,12 +16,13 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorlake.functions.timebins import utc_date
 from sensorlake.operators import channels as C
-from sensorlake.operators.binning import FIVE_MINUTES, bin_statistics
+from sensorlake.operators.binning import FIVE_MINUTES, bin_statistics, readings, samples
+from sensorlake.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -118,7 +119,19 @@ def densify_bins(bins: DataFrame) -> DataFrame:
 ARCHIVE_INSTRUMENTS = ("wxt", "aqt")
 UNITS = {("wxt", ch): u for _, ch, u in C.WXT} | {("aqt", ch): u for _, ch, u in C.AQT} | {
     ("wxt", "u"): "m/s", ("wxt", "v"): "m/s"}
-_EXPECTED = {"wxt": C.names(C.WXT), "aqt": C.names(C.AQT)}
+RAIN = "wxt.rain.accumulation"
+RAW_COLUMNS = ["ts", "node", "name", "value"]
+DAY_US = 86_400_000_000
+
+BINS_SCHEMA = ("node string, channel string, bin_ts timestamp, mean double, n bigint, std double, "
+               "units string, build string, instrument string, day date")
+LEDGER_SCHEMA = ("node string, instrument string, chunk_start timestamp, chunk_end timestamp, rows bigint, "
+                 "first_bin timestamp, last_bin timestamp, build string, run_id string, run_start timestamp, "
+                 "run_end timestamp, bin_seconds int, finished_at timestamp")
+
+# Up to this many nodes are named in the scan's own filter; the join with the
+# pending series decides in any case.
+NODES_IN_FILTER = 1_000
 
 
 def plan_chunks(start: dt.datetime, end: dt.datetime, chunk_days: int = 3) -> list[tuple]:
@@ -139,6 +152,11 @@ def _parse(ts: str | dt.datetime) -> dt.datetime:
     return dt.datetime.fromisoformat(ts.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
 
 
+def _at(ts: dt.datetime) -> Column:
+    micros = (ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -146,25 +164,65 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
-def read_ledger(spark: SparkSession, archive: str) -> DataFrame | None:
+def read_ledger(spark: SparkSession, archive: str) -> DataFrame:
+    """One row per finished node, instrument and chunk; empty for a new archive."""
     path = f"{archive}/ledger"
-    return spark.read.parquet(path) if _exists(spark, path) else None
+    if not _exists(spark, path):
+        return spark.createDataFrame([], LEDGER_SCHEMA)
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path)
+
+
+def _capable(sites: DataFrame, instruments: Sequence[str], nodes: Sequence[str] | None) -> DataFrame:
+    has = F.array_compact(F.array(*[F.when(F.col(f"has_{i}"), F.lit(i)) for i in instruments]))
+    found = sites.select("node", F.explode(has).alias("instrument")).distinct()
+    return found if nodes is None else found.where(F.col("node").isin(list(nodes)))
+
+
+def _pending(capable: DataFrame, ledger: DataFrame, chunks: list[tuple]) -> DataFrame:
+    """Each capable series with the chunks (by number) that no ledger row covers whole."""
+    edges = F.array(*[F.struct(F.lit(i).alias("chunk"), _at(c0).alias("c0"), _at(c1).alias("c1"))
+                      for i, (c0, c1) in enumerate(chunks)])
+    planned = capable.select("node", "instrument", F.inline(edges))
+    done = ledger.select(F.col("node").alias("__node"), F.col("instrument").alias("__instrument"),
+                         "chunk_start", "chunk_end")
+    covered = ((F.col("node") == F.col("__node")) & (F.col("instrument") == F.col("__instrument"))
+               & (F.col("chunk_start") <= F.col("c0")) & (F.col("chunk_end") >= F.col("c1")))
+    return planned.join(done, covered, "left_anti").select("node", "instrument", "chunk")
+
+
+def _of_nodes(obs: DataFrame, series: DataFrame) -> DataFrame:
+    """Name the nodes in the scan's filter when they are few."""
+    found = series.select("node").distinct().limit(NODES_IN_FILTER + 1).collect()
+    return obs if len(found) > NODES_IN_FILTER else obs.where(F.col("node").isin([r["node"] for r in found]))
+
+
+def last_rain(rows: DataFrame) -> DataFrame:
+    """Each node's newest valid rain sample, as a raw reading."""
+    valid = samples(readings(rows, [RAIN]), ["node", "name"]).where(F.col("x").isNotNull())
+    return (valid.groupBy("node", "name").agg(F.max("ts").alias("ts"), F.max_by("x", "ts").alias("x"))
+            .select("ts", "node", "name", F.col("x").cast("string").alias("value")))
 
 
 def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str,
              start: str, end: str, chunk_days: int = 3,
              instruments: Sequence[str] = ARCHIVE_INSTRUMENTS,
              nodes: Sequence[str] | None = None, max_chunks: int | None = None,
-             seconds: int = FIVE_MINUTES) -> list[tuple]:
-    """Build the archive for ``[start, end)`` chunk by chunk, skipping chunks
-    the ledger records as finished. Returns the chunks finished by this run.
-
-    Each pending chunk is one Spark job that rebuilds all capable nodes of its
-    days and replaces those ``(instrument, day)`` partitions, so a stopped
-    run restarts without duplicates. A chunk's ledger row is written after
-    its bins; chunks with no rows stay pending and are retried. Rain steps
-    use the previous valid sample even when it lies before the chunk.
-    ``max_chunks`` bounds the work of one run.
+             seconds: int = FIVE_MINUTES, rebuild: bool = False) -> list[tuple]:
+    """Build the archive for ``[start, end)`` chunk by chunk, skipping what the
+    ledger records as finished. Returns the (chunk start, instrument) pairs
+    for which this run wrote rows.
+
+    The ledger is kept per node, instrument and chunk, so a run for some nodes,
+    a longer range or a node that reports late builds exactly what is missing;
+    a series without rows in a chunk stays pending. Bins are only ever appended,
+    under a build name, and count once the ledger names that build: a stopped
+    run leaves nothing that readers see. ``rebuild`` builds finished chunks
+    again, for input that changed; it needs an ``end`` at midnight, since the
+    newest build replaces whole days.
+
+    Rain steps use the previous valid sample even when it lies before the chunk.
+    Earlier rain readings are read once per run; after that each chunk hands its
+    nodes' last samples to the next. ``max_chunks`` bounds the work of one run.
     """
     unknown = sorted(set(instruments) - set(ARCHIVE_INSTRUMENTS))
     if unknown:
@@ -176,103 +234,125 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
         if missing:
             raise ValueError(f"unknown nodes: {missing}")
     t0, t1 = _parse(start), _parse(end)
+    if rebuild and t1.time() != dt.time(0):
+        raise ValueError("a rebuild must end at midnight UTC")
+    shared_dir(spark)
     chunks = plan_chunks(t0, t1, chunk_days)
+    if not chunks:
+        return []
     ledger = read_ledger(spark, archive)
-    done = set()
-    if ledger is not None:
-        done = {(r["instrument"], r["chunk_start"].replace(tzinfo=dt.timezone.utc))
-                for r in ledger.select("instrument", "chunk_start").collect()}
+    pending = _pending(_capable(sites, instruments, nodes), ledger.limit(0) if rebuild else ledger,
+                       chunks).checkpoint()
+    numbers = sorted(r["chunk"] for r in pending.select("chunk").distinct().collect())
+    obs = obs.select(RAW_COLUMNS)
+    of_run = _of_nodes(obs, pending)
     run_id = uuid.uuid4().hex
     finished: list[tuple] = []
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    flags = {"wxt": "has_wxt", "aqt": "has_aqt"}
-    for c0, c1 in chunks:
-        todo = [i for i in instruments if (i, c0) not in done]
-        if not todo:
-            continue
+    carried, carried_to = None, None
+    for number in numbers:
         if max_chunks is not None and len({c for c, _ in finished}) >= max_chunks:
             break
-        capable = None
-        for inst in todo:
-            part = sites.where(F.col(flags[inst])).select("node", F.lit(inst).alias("instrument"))
-            capable = part if capable is None else capable.unionByName(part)
-        if nodes is not None:
-            capable = capable.where(F.col("node").isin(list(nodes)))
-        window = obs.where(F.col("ts") < F.lit(c1)).where(
-            (F.col("ts") >= F.lit(c0)) | (F.col("name") == "wxt.rain.accumulation"))
-        built = (bin_statistics(window, seconds)
-                 .where((F.col("bin_ts") >= F.lit(c0)) & (F.col("bin_ts") < F.lit(c1)))
-                 .join(capable, ["node", "instrument"], "left_semi"))
-        units = F.create_map(*[v for (i, ch), u in UNITS.items()
-                               for v in (F.lit(f"{i}/{ch}"), F.lit(u))])
-        now = dt.datetime.now(dt.timezone.utc)
-        rows = built.select(
-            "node", "channel", "bin_ts", "mean", "n", "std",
-            F.try_element_at(units, F.concat_ws("/", "instrument", "channel")).alias("units"),
-            F.lit(c0).cast("timestamp").alias("chunk_start"),
-            F.lit(now).cast("timestamp").alias("built_at"),
-            "instrument", utc_date("bin_ts").alias("day"))
-        # Materialise the chunk once; the write and its bookkeeping read it.
-        staged = f"{archive}/_staging/{run_id}-{c0:%Y%m%d}"
-        rows.write.mode("overwrite").parquet(staged)
-        chunk = spark.read.parquet(staged)
-        counts = {r["instrument"]: r["rows"] for r in
-                  chunk.groupBy("instrument").agg(F.count("*").alias("rows")).collect()}
-        present = [i for i in todo if counts.get(i, 0) > 0]
+        c0, c1 = chunks[number]
+        series = pending.where(F.col("chunk") == number).select("node", "instrument")
+        if "wxt" in instruments:
+            earlier = of_run.where(F.col("ts") < _at(c0))
+            if carried is not None:
+                earlier = earlier.where(F.col("ts") >= _at(carried_to)).unionByName(carried)
+            carried, carried_to = last_rain(earlier).checkpoint(), c0
+        rows = _of_nodes(obs, series).where((F.col("ts") >= _at(c0)) & (F.col("ts") < _at(c1)))
+        build = f"{run_id}-{c0:%Y%m%d}"
+        _write_bins(rows if carried is None else rows.unionByName(carried), series, archive, build, c0, seconds)
+        done = _finished_series(spark, archive, build, c0, c1).checkpoint()
+        present = sorted(r["instrument"] for r in done.select("instrument").distinct().collect())
         if not present:
             continue
-        (chunk.where(F.col("instrument").isin(present))
-         .write.mode("overwrite").partitionBy("instrument", "day").parquet(f"{archive}/bins"))
-        _write_warnings(obs, capable, archive, run_id, c0, c1, present)
-        _write_provenance(spark, chunk, archive, run_id, t0, t1, c0, c1, seconds)
-        ledger_rows = [(i, c0, c1, int(counts[i]), run_id, now) for i in present]
-        (spark.createDataFrame(
-            ledger_rows,
-            "instrument string, chunk_start timestamp, chunk_end timestamp, rows bigint, "
-            "run_id string, finished_at timestamp")
+        _write_warnings(rows, series, archive, run_id, c0, c1)
+        (done.select("node", "instrument", _at(c0).alias("chunk_start"), _at(c1).alias("chunk_end"),
+                     "rows", "first_bin", "last_bin", F.lit(build).alias("build"),
+                     F.lit(run_id).alias("run_id"), _at(t0).alias("run_start"), _at(t1).alias("run_end"),
+                     F.lit(seconds).alias("bin_seconds"), F.current_timestamp().alias("finished_at"))
          .write.mode("append").parquet(f"{archive}/ledger"))
         finished.extend((c0, i) for i in present)
+    _write_provenance(spark, sites, archive)
     return finished
 
 
-def _write_warnings(obs, capable, archive, run_id, c0, c1, present) -> None:
+def _write_bins(rows, series, archive, build, c0, seconds) -> None:
+    units = F.create_map(*[v for (i, ch), u in UNITS.items()
+                           for v in (F.lit(f"{i}/{ch}"), F.lit(u))])
+    (bin_statistics(rows, seconds).where(F.col("bin_ts") >= _at(c0))
+     .join(series, ["node", "instrument"], "left_semi")
+     .select("node", "channel", "bin_ts", "mean", "n", "std",
+             F.try_element_at(units, F.concat_ws("/", "instrument", "channel")).alias("units"),
+             F.lit(build).alias("build"), "instrument", utc_date("bin_ts").alias("day"))
+     .write.mode("append").partitionBy("instrument", "day").parquet(f"{archive}/bins"))
+
+
+def _finished_series(spark, archive, build, c0, c1) -> DataFrame:
+    """The series that a build wrote, with their row counts and spans."""
+    return (spark.read.schema(BINS_SCHEMA).parquet(f"{archive}/bins")
+            .where(F.col("day").between(F.lit(c0.date()), F.lit(c1.date())) & (F.col("build") == build))
+            .groupBy("node", "instrument")
+            .agg(F.count("*").alias("rows"), F.min("bin_ts").alias("first_bin"),
+                 F.max("bin_ts").alias("last_bin")))
+
+
+def _write_warnings(rows, series, archive, run_id, c0, c1) -> None:
     from sensorlake.operators.coverage import missing_channels_in
-    rows = (obs.where((F.col("ts") >= F.lit(c0)) & (F.col("ts") < F.lit(c1)))
-            .transform(lambda df: missing_channels_in(df, c0, (c1 - c0).total_seconds() / 86400))
-            .where(F.size("missing") > 0)
-            .join(capable, ["node", "instrument"], "left_semi")
-            .where(F.col("instrument").isin(present))
-            .withColumn("run_id", F.lit(run_id)))
-    rows.write.mode("append").parquet(f"{archive}/warnings")
+    (missing_channels_in(rows, c0, (c1 - c0).total_seconds() / 86400)
+     .where(F.size("missing") > 0)
+     .join(series, ["node", "instrument"], "left_semi")
+     .withColumn("run_id", F.lit(run_id))
+     .write.mode("append").parquet(f"{archive}/warnings"))
     log.warning("expected channels missing from chunk %s are listed in %s/warnings", c0, archive)
 
 
-def _write_provenance(spark, chunk, archive, run_id, t0, t1, c0, c1, seconds) -> None:
-    prov = (chunk.groupBy("node", "instrument")
-            .agg(F.count("*").alias("rows"), F.min("bin_ts").alias("first_bin"),
-                 F.max("bin_ts").alias("last_bin"))
-            .select("node", "instrument", F.lit(run_id).alias("run_id"),
-                    F.lit(t0).cast("timestamp").alias("run_start"),
-                    F.lit(t1).cast("timestamp").alias("run_end"),
-                    F.lit(c0).cast("timestamp").alias("chunk_start"),
-                    F.lit(c1).cast("timestamp").alias("chunk_end"),
-                    F.lit(seconds).alias("bin_seconds"), F.lit("left").alias("label"),
-                    F.lit("mean,n,std").alias("statistics"), "rows", "first_bin", "last_bin",
-                    F.current_timestamp().alias("generated_at")))
-    prov.write.mode("append").parquet(f"{archive}/provenance")
+def _write_provenance(spark, sites, archive) -> None:
+    """One row per node, instrument and run, for every run in the ledger that
+    has none yet: this one, and earlier ones that stopped before their end."""
+    runs = read_ledger(spark, archive)
+    path = f"{archive}/provenance"
+    if _exists(spark, path):
+        runs = runs.join(spark.read.parquet(path).select("run_id").distinct(), "run_id", "left_anti")
+    if runs.isEmpty():
+        return
+    places = sites.groupBy("node").agg(F.min(F.struct("site", "lat", "lon")).alias("place"))
+    (runs.groupBy("node", "instrument", "run_id", "run_start", "run_end", "bin_seconds")
+     .agg(F.sum("rows").alias("rows"), F.min("first_bin").alias("first_bin"),
+          F.max("last_bin").alias("last_bin"))
+     .join(places, "node", "left")
+     .select("node", "instrument", "run_id", "place.site", "place.lat", "place.lon", "run_start", "run_end",
+             "bin_seconds", F.lit("left").alias("label"), F.lit("mean,n,std").alias("statistics"),
+             "rows", "first_bin", "last_bin", F.current_timestamp().alias("generated_at"))
+     .write.mode("append").parquet(path))
+
+
+def _current_builds(ledger: DataFrame) -> DataFrame:
+    """The build that holds each series' day: the one that reaches furthest
+    into the day, then the newest."""
+    last = F.timestamp_micros(F.unix_micros("chunk_end") - 1)
+    days = ledger.select("node", "instrument", "build", "chunk_end", "finished_at",
+                         F.explode(F.sequence(utc_date("chunk_start"), utc_date(last))).alias("day"))
+    reach = F.least(F.unix_micros("chunk_end"), (F.unix_date("day").cast("long") + 1) * DAY_US)
+    return days.groupBy("node", "instrument", "day").agg(
+        F.max_by("build", F.struct(reach, F.col("finished_at"))).alias("build"))
 
 
 def read_archive(spark: SparkSession, archive: str, start: str | None = None,
                  end: str | None = None) -> DataFrame:
-    """The archive's bin rows, partition-pruned by day when a range is given."""
-    df = spark.read.parquet(f"{archive}/bins")
+    """The archive's finished bin rows, partition-pruned by day when a range is given."""
+    columns = ["node", "instrument", "channel", "bin_ts", "mean", "n", "std", "units"]
+    if not _exists(spark, f"{archive}/bins"):
+        return spark.createDataFrame([], BINS_SCHEMA).select(columns)
+    df = spark.read.schema(BINS_SCHEMA).parquet(f"{archive}/bins")
     if start is not None:
-        df = df.where(F.col("day") >= F.to_date(F.lit(start).cast("timestamp"))).where(
-            F.col("bin_ts") >= F.lit(start).cast("timestamp"))
+        t0 = _parse(start)
+        df = df.where((F.col("day") >= F.lit(t0.date())) & (F.col("bin_ts") >= _at(t0)))
     if end is not None:
-        df = df.where(F.col("day") <= F.to_date(F.lit(end).cast("timestamp"))).where(
-            F.col("bin_ts") < F.lit(end).cast("timestamp"))
-    return df.select("node", "instrument", "channel", "bin_ts", "mean", "n", "std", "units")
+        t1 = _parse(end)
+        df = df.where((F.col("day") <= F.lit(t1.date())) & (F.col("bin_ts") < _at(t1)))
+    builds = _current_builds(read_ledger(spark, archive))
+    return df.join(builds, ["node", "instrument", "day", "build"], "left_semi").select(columns)
 
 
 # Reference SQL (DuckDB dialect): the archive a full backfill of the

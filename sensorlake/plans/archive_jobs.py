@@ -32,16 +32,17 @@ def densify_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.densify_bins(table(spark, data_dir, "bins"))
 
 
-def build_binned_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_binned_archive(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """Run (or resume) the backfill into an archive folder below the shared
-    folder, keyed by the input folder, and return the archive's rows."""
+    folder, keyed by the input folder, and return the archive's rows. With
+    ``rebuild``, finished chunks are built again from the folder's present rows."""
     # Keyed by input folder and library version: a rerun resumes the same
     # archive, while a new version never serves bins built by an old one.
     key = hashlib.sha1(f"{data_dir}|{__version__}".encode()).hexdigest()[:12]
     archive = f"{shared_dir(spark).rstrip('/')}/sensorlake-archive-{key}"
     obs = table(spark, data_dir, "observations")
     sites = table(spark, data_dir, "sites")
-    A.backfill(spark, obs, sites, archive, PERIOD_START, PERIOD_END)
+    A.backfill(spark, obs, sites, archive, PERIOD_START, PERIOD_END, rebuild=rebuild)
     return A.read_archive(spark, archive, PERIOD_START, PERIOD_END)
 
 

@@ -3,6 +3,7 @@ nodes, resumable after a stop, and unchanged by a second run."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -44,7 +45,6 @@ def same(a, b, tol: float = 1e-9) -> bool:
 
 
 def test_plan_chunks_last_is_partial():
-    import datetime as dt
     t0 = dt.datetime(2025, 6, 1, 7, tzinfo=dt.timezone.utc)
     t1 = dt.datetime(2025, 6, 8, tzinfo=dt.timezone.utc)
     chunks = archive.plan_chunks(t0, t1, 3)
@@ -76,4 +76,58 @@ def test_stopped_run_resumes_and_second_run_changes_nothing(spark, tables):
     assert spark.read.parquet(f"{out}/ledger").count() == ledger_before
     assert same(archive.read_archive(spark, out, START, END), got)
     prov = spark.read.parquet(f"{out}/provenance")
-    assert prov.select("node", "instrument", "run_id", "chunk_start").distinct().count() == prov.count()
+    assert prov.select("node", "instrument", "run_id").distinct().count() == prov.count()
+    assert prov.select("run_id").distinct().count() == 2
+    assert prov.where("site is null or lat is null").isEmpty()
+
+
+def made_up(spark, nodes, days):
+    """Made-up readings: a temperature and a rising rain counter, twice a day."""
+    rows = [(dt.datetime(2025, 6, day, hour, tzinfo=dt.timezone.utc), node, name, value)
+            for node in nodes for day in days for hour in (1, 13)
+            for name, value in (("wxt.env.temp", str(day)), ("wxt.rain.accumulation", str(day * 2 + hour // 12)))]
+    return spark.createDataFrame(rows, "ts timestamp, node string, name string, value string")
+
+
+@pytest.fixture(scope="module")
+def two_nodes(tables):
+    return [r["node"] for r in tables[1].where("has_wxt").select("node").orderBy("node").limit(2).collect()]
+
+
+def bins_of(spark, out):
+    rows = archive.read_archive(spark, out).select("node", "channel", "bin_ts", "mean").collect()
+    assert len(rows) == len({r[:3] for r in rows})
+    return sorted(rows)
+
+
+def test_partial_runs_end_with_the_rows_of_one_full_run(spark, tables, two_nodes):
+    sites = tables[1].where(F.col("node").isin(two_nodes))
+    a, b = two_nodes
+    obs = made_up(spark, two_nodes, range(1, 7))
+    whole, pieces = tempfile.mkdtemp(prefix="archive-"), tempfile.mkdtemp(prefix="archive-")
+    archive.backfill(spark, obs, sites, whole, "2025-06-01", "2025-06-07")
+    late = obs.where(f"node = '{a}' or ts >= '2025-06-04'")
+    archive.backfill(spark, late, sites, pieces, "2025-06-01", "2025-06-05T12:00:00Z", nodes=[a])
+    archive.backfill(spark, late, sites, pieces, "2025-06-01", "2025-06-07")
+    archive.backfill(spark, obs, sites, pieces, "2025-06-01", "2025-06-04")
+    got, want = bins_of(spark, pieces), bins_of(spark, whole)
+    assert len(want) == 2 * 6 * 2 * 2
+    # b's first rain on 4 June was built before its earlier readings arrived.
+    stale = {(b, "rain", dt.date(2025, 6, 4))}
+    key = lambda r: (r["node"], r["channel"], r["bin_ts"].date())
+    assert [r for r in got if key(r) not in stale] == [r for r in want if key(r) not in stale]
+    archive.backfill(spark, obs, sites, pieces, "2025-06-04", "2025-06-07", rebuild=True)
+    assert bins_of(spark, pieces) == want
+
+
+def test_bins_without_a_ledger_row_do_not_count(spark, tables, two_nodes):
+    sites = tables[1].where(F.col("node").isin(two_nodes))
+    out = tempfile.mkdtemp(prefix="archive-")
+    obs = made_up(spark, two_nodes, [1])
+    archive.backfill(spark, obs, sites, out, "2025-06-01", "2025-06-02")
+    before = bins_of(spark, out)
+    (spark.read.parquet(f"{out}/bins").withColumn("build", F.lit("stopped"))
+     .write.mode("append").partitionBy("instrument", "day").parquet(f"{out}/bins"))
+    assert bins_of(spark, out) == before
+    with pytest.raises(ValueError):
+        archive.backfill(spark, obs, sites, out, "2025-06-01", "2025-06-01T12:00:00Z", rebuild=True)
