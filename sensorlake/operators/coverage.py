@@ -180,7 +180,8 @@ def tag_top_values(obs: DataFrame, k: int = 10) -> DataFrame:
     pairs = obs.select(F.explode("meta").alias("tag", "value"))
     counted = pairs.groupBy("tag", "value").agg(F.count("*").alias("rows"))
     with_value = counted.where(F.col("value").isNotNull())
-    nulls = (with_value.groupBy("tag").agg(F.sum("rows").alias("__had"))
+    nulls = (counted.groupBy("tag")
+             .agg(F.sum(F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)).alias("__had"))
              .select("tag", F.lit(None).cast("string").alias("value"),
                      (total - F.col("__had")).alias("rows")))
     allrows = with_value.unionByName(nulls).where(F.col("rows") > 0)
@@ -242,11 +243,12 @@ SUBSYSTEMS = [("wxt", "wxt", None), ("pm", "aqt", PM_CHANNELS), ("gas", "aqt", G
 
 
 def coverage_vs_plan(resolved: DataFrame, sites: DataFrame) -> DataFrame:
-    """Site x subsystem x month grid over the archive's months: 'not_deployed'
-    when no deployment of the instrument overlaps the month, 'covered' when
-    the subsystem has a bin with samples in it, else 'gap'; plus one
-    'unplanned' row per archived node and subsystem no registry entry
-    plans. Particle and gas subsystems share the air-quality deployments."""
+    """Site x subsystem x month grid over the archive's months. Where a
+    deployment of the instrument overlaps the month: 'covered' when the
+    subsystem has a bin with samples in it, else 'gap'. Elsewhere: 'unplanned'
+    when it has such a bin (also for nodes outside the registry), 'unknown' when
+    the site records no deployments at all, else 'not_deployed'. Particle and
+    gas subsystems share the air-quality deployments."""
     group = F.lit(None).cast("string")
     for name, inst, chans in reversed(SUBSYSTEMS):
         cond = F.col("instrument") == inst
@@ -270,16 +272,14 @@ def coverage_vs_plan(resolved: DataFrame, sites: DataFrame) -> DataFrame:
     overlap = F.exists(F.coalesce("deployments", F.array()), lambda d: (d["instrument"] == inst) & (
         d["start_date"].isNull() | (d["start_date"] <= m_end))
         & (d["end_date"].isNull() | (d["end_date"] >= F.col("month"))))
-    cells = grid.join(present, ["node", "subsystem", "month"], "left").select(
+    planned = grid.select("node", "site", "subsystem", "month", overlap.alias("__deployed"),
+                          (F.coalesce(F.size("deployments"), F.lit(0)) < 1).alias("__unrecorded"))
+    has_data = F.col("bins") > 0
+    return planned.join(present, ["node", "subsystem", "month"], "full").select(
         "node", "site", "subsystem", "month",
-        F.when(~overlap, F.lit("not_deployed")).when(F.col("bins") > 0, F.lit("covered"))
-        .otherwise(F.lit("gap")).alias("status"))
-    planned = plan.select("node", "subsystem")
-    unplanned = (present.select("node", "subsystem").distinct()
-                 .join(planned, ["node", "subsystem"], "left_anti")
-                 .select("node", F.lit(None).cast("string").alias("site"), "subsystem",
-                         F.lit(None).cast("date").alias("month"), F.lit("unplanned").alias("status")))
-    return cells.unionByName(unplanned)
+        F.when(F.col("__deployed") & has_data, F.lit("covered")).when(F.col("__deployed"), F.lit("gap"))
+        .when(has_data, F.lit("unplanned")).when(F.col("__unrecorded"), F.lit("unknown"))
+        .otherwise(F.lit("not_deployed")).alias("status"))
 
 
 # Reference SQL (DuckDB dialect) for the raw-stream profiles above.

@@ -11,14 +11,10 @@ from sensorlake import __version__
 from sensorlake.operators import archive as A
 from sensorlake.operators import coverage as CV
 from sensorlake.operators import quality as Q
-from sensorlake.plans.common import PERIOD_END, PERIOD_START, table
+from sensorlake.plans.common import PERIOD_END, PERIOD_START, resolved_bins, table
 from sensorlake.session import shared_dir
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.resolve_repeats(table(spark, data_dir, "bins"))
-
-
 def merge_archive_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.merge_archive_chunks(table(spark, data_dir, "bins"))
 
@@ -47,36 +43,36 @@ def build_binned_archive(spark: SparkSession, data_dir: str, rebuild: bool = Fal
 
 
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quality_flags(_resolved(spark, data_dir))
+    return Q.quality_flags(resolved_bins(spark, data_dir, channels=Q.BOUNDS))
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quality_summary(_resolved(spark, data_dir))
+    return Q.quality_summary(resolved_bins(spark, data_dir, "aqt"))
 
 
 def mask_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.mask_faults(_resolved(spark, data_dir))
+    return Q.mask_faults(resolved_bins(spark, data_dir))
 
 
 def mask_sparse_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.mask_sparse(_resolved(spark, data_dir))
+    return Q.mask_sparse(resolved_bins(spark, data_dir))
 
 
 def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.fault_episodes(_resolved(spark, data_dir))
+    return Q.fault_episodes(resolved_bins(spark, data_dir, channels=Q.BOUNDS))
 
 
 def episode_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
-    resolved = _resolved(spark, data_dir)
+    resolved = resolved_bins(spark, data_dir, channels=Q.BOUNDS)
     return Q.episode_diagnostics(Q.fault_episodes(resolved), resolved)
 
 
 def annotate_extreme_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.annotate_extreme_episodes(Q.fault_episodes(_resolved(spark, data_dir)))
+    return Q.annotate_extreme_episodes(Q.fault_episodes(resolved_bins(spark, data_dir, channels=Q.BOUNDS)))
 
 
 def quality_inventory_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    resolved = _resolved(spark, data_dir)
+    resolved = resolved_bins(spark, data_dir, channels=Q.BOUNDS)
     return Q.quality_inventory(Q.fault_episodes(resolved), resolved)
 
 
@@ -85,12 +81,12 @@ def coverage_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subsystem_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CV.subsystem_coverage(_resolved(spark, data_dir))
+    return CV.subsystem_coverage(resolved_bins(spark, data_dir, "aqt", CV.PM_CHANNELS + CV.GAS_CHANNELS))
 
 
 def sampling_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CV.sampling_regime(_resolved(spark, data_dir))
+    return CV.sampling_regime(resolved_bins(spark, data_dir, channels=["temp"]))
 
 
 def coverage_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    return CV.coverage_vs_plan(_resolved(spark, data_dir), table(spark, data_dir, "sites"))
+    return CV.coverage_vs_plan(resolved_bins(spark, data_dir), table(spark, data_dir, "sites"))

@@ -6,17 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import climatology as K
 from sensorlake.operators import ozone as O
-from sensorlake.operators.archive import resolve_repeats
 from sensorlake.operators.quality import mask_faults
-from sensorlake.plans.common import table
+from sensorlake.plans.common import resolved_bins, table
 
 
-def _resolved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve_repeats(table(spark, data_dir, "bins"))
+# The study year 2024 in local time, with a day to spare on either side.
+STUDY_PERIOD = {"start": "2023-12-31T00:00:00Z", "end": "2025-01-02T00:00:00Z"}
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.pair_aqt_wxt(_resolved(spark, data_dir))
+    return O.pair_aqt_wxt(resolved_bins(spark, data_dir, **STUDY_PERIOD))
 
 
 def pair_aqt_wxt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,11 +23,12 @@ def pair_aqt_wxt(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pairing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.pairing_counts(_resolved(spark, data_dir))
+    return O.pairing_counts(resolved_bins(spark, data_dir, **STUDY_PERIOD))
 
 
 def rolling_ozone_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.rolling_ozone_means(_resolved(spark, data_dir))
+    return O.rolling_ozone_means(
+        resolved_bins(spark, data_dir, "aqt", ["o3", "no2"], **STUDY_PERIOD))
 
 
 def top_ozone_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,44 +52,44 @@ def pollutant_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     return O.pollutant_rose(_pairs(spark, data_dir))
 
 
-def _masked(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mask_faults(_resolved(spark, data_dir))
+def _masked(spark: SparkSession, data_dir: str, instrument: str | None = None, channels=None) -> DataFrame:
+    return mask_faults(resolved_bins(spark, data_dir, instrument, channels))
 
 
 def year_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.year_overlay(_masked(spark, data_dir))
+    return K.year_overlay(_masked(spark, data_dir, "aqt"))
 
 
 def annual_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.annual_drift(_masked(spark, data_dir))
+    return K.annual_drift(_masked(spark, data_dir, "aqt", K.DRIFT_CHANNELS))
 
 
 def common_window_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.common_window_means(_masked(spark, data_dir))
+    return K.common_window_means(_masked(spark, data_dir, channels=["o3"]))
 
 
 def monthly_sem(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.monthly_sem(_masked(spark, data_dir))
+    return K.monthly_sem(_masked(spark, data_dir, channels=["o3"]))
 
 
 def direction_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.direction_frequency(_resolved(spark, data_dir))
+    return K.direction_frequency(resolved_bins(spark, data_dir, "wxt", ["u", "v"]))
 
 
 def running_rain_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.running_rain_total(_resolved(spark, data_dir))
+    return K.running_rain_total(resolved_bins(spark, data_dir, "wxt", ["rain"]))
 
 
 def standardize_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.standardize_units(_resolved(spark, data_dir))
+    return K.standardize_units(resolved_bins(spark, data_dir))
 
 
 def robust_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.robust_range(_resolved(spark, data_dir))
+    return K.robust_range(resolved_bins(spark, data_dir, "aqt"))
 
 
 def approx_robust_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return K.approx_robust_range(_resolved(spark, data_dir))
+    return K.approx_robust_range(resolved_bins(spark, data_dir, "aqt"))
 
 
 def classify_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlake.operators.archive import resolve_repeats
+from sensorlake.operators.binning import in_range
 from sensorlake.sources.tables import read_table
 
 # Observation period of the landed telemetry and the status reference time.
@@ -21,3 +25,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(prepare(spark), data_dir, name)
+
+
+def resolved_bins(spark: SparkSession, data_dir: str, instrument: str | None = None,
+                  channels: Iterable[str] | None = None, start: str | None = None,
+                  end: str | None = None) -> DataFrame:
+    """The archive with repeats resolved, for one instrument, some channels or a
+    period. Repeats share all of these, so the filters apply to the scan and
+    only the wanted bins are shuffled."""
+    bins = in_range(table(spark, data_dir, "bins"), start, end, "bin_ts")
+    if instrument is not None:
+        bins = bins.where(bins.instrument == instrument)
+    if channels is not None:
+        bins = bins.where(bins.channel.isin(list(channels)))
+    return resolve_repeats(bins)

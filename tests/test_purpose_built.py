@@ -23,6 +23,8 @@ def _sites(spark):
 def test_coverage_vs_plan_marks_cells_and_unplanned_series(spark):
     rows = [("N1", "wxt", None, "temp", T(2024, 5, 20), 20.0, 10, 0.1, "c", T(2024, 5, 19), T(2024, 5, 21)),
             ("N1", "wxt", None, "temp", T(2024, 7, 3), 21.0, 10, 0.1, "c", T(2024, 7, 1), T(2024, 7, 4)),
+            ("N1", "aqt", None, "o3", T(2024, 5, 21), 0.1, 10, 0.1, "ppm", T(2024, 5, 19), T(2024, 5, 22)),
+            ("N2", "wxt", None, "temp", T(2024, 7, 3), 21.0, 10, 0.1, "c", T(2024, 7, 1), T(2024, 7, 4)),
             ("N9", "aqt", None, "pm25", T(2024, 6, 3), 4.0, 10, 0.1, "u", T(2024, 6, 1), T(2024, 6, 4))]
     bins = resolve_repeats(spark.createDataFrame(rows, SCHEMAS["bins"]))
     out = {(r["node"], r["subsystem"], r["month"]): r["status"]
@@ -32,8 +34,9 @@ def test_coverage_vs_plan_marks_cells_and_unplanned_series(spark):
     assert out[("N1", "wxt", jun)] == "gap"
     assert out[("N1", "wxt", jul)] == "covered"
     assert out[("N1", "pm", may)] == "not_deployed" and out[("N1", "pm", jul)] == "gap"
-    assert out[("N2", "wxt", jun)] == "not_deployed"
-    assert out[("N9", "pm", None)] == "unplanned"
+    assert out[("N1", "gas", may)] == "unplanned" and out[("N1", "gas", jun)] == "not_deployed"
+    assert out[("N2", "wxt", jun)] == "unknown" and out[("N2", "wxt", jul)] == "unplanned"
+    assert out[("N9", "pm", jun)] == "unplanned"
 
 
 def test_precip_cross_check_flags_unechoed_gauge_rain(spark):
@@ -52,6 +55,25 @@ def test_precip_cross_check_flags_unechoed_gauge_rain(spark):
     assert r["gauge_mm"] == 1.0 and r["wxt_mm"] == 0.0 and r["gauge_suspect"] is True
 
 
+def test_precip_cross_check_lines_sources_up(spark):
+    # Made-up readings: gauge rain at 06:00 and 08:00 local time, either side of the volunteers' day.
+    def ob(hour, value):
+        return (T(2025, 6, 2, hour), "N1", "env.raingauge.total_acc", value, None, None, None, None, None)
+    obs = spark.createDataFrame([ob(10, "1"), ob(11, "2"), ob(13, "5")], SCHEMAS["observations"])
+    names = [f.name for f in spark.createDataFrame([], SCHEMAS["airport_reports"]).schema]
+    report = lambda at, inches: tuple(
+        {"station": "KAAA", "valid": at, "tmpc": "20", "p01i": inches}.get(n, "M") for n in names)
+    reports = spark.createDataFrame(
+        [report("2025-06-02 10:20", "0.10"), report("2025-06-02 10:50", "0.20")], SCHEMAS["airport_reports"])
+    stations = spark.createDataFrame([("KAAA", "ASOS", "A", 41.0, -87.0)], SCHEMAS["stations"])
+    rows = precip.precip_cross_check(obs, reports, spark.createDataFrame([], SCHEMAS["daily_gauges"]), stations,
+                                     _sites(spark).where("node = 'N1'")).collect()
+    days = {r["day"].day: r for r in rows}
+    assert days[2]["gauge_mm"] == 1.0 and abs(days[2]["airport_mm"] - 5.08) < 1e-9
+    assert days[3]["gauge_mm"] == 3.0 and days[3]["airport_mm"] is None
+    assert not days[2]["gauge_suspect"] and not days[3]["gauge_suspect"]
+
+
 def test_solar_artifact_grid_day_night_and_peak(spark):
     from sensorlake.operators import ecology
     # Made-up light-rain candidate hours at a Chicago-like site: two around
