@@ -13,11 +13,15 @@ from sensorlake.operators.channels import archive_channels
 from sensorlake.streaming.sources import exists
 
 RAIN = "wxt.rain.accumulation"
-FOREVER = dt.datetime(9999, 1, 1)
+DAY_US = 86_400_000_000
+BINS_SCHEMA = ("node string, instrument string, channel string, bin_ts timestamp, mean double, n bigint, "
+               "std double, day date")
+RAIN_SCHEMA = "node string, last_x double, last_ts timestamp, day date"
 
 
 def _clock(spark: SparkSession, out: str, before: int | None = None):
-    """(newest event time seen, emission bound) of the latest committed batch."""
+    """(newest event time seen, emission bound) of the latest committed batch, in
+    microseconds since 1970, which no clock zone can shift."""
     path = f"{out}/clock"
     if not exists(spark, path):
         return None, None
@@ -25,7 +29,11 @@ def _clock(spark: SparkSession, out: str, before: int | None = None):
     if before is not None:
         df = df.where(F.col("batch_id") < before)
     row = df.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return (row[0]["max_ts"], row[0]["bound"]) if row else (None, None)
+    return (row[0]["max_us"], row[0]["bound_us"]) if row else (None, None)
+
+
+def _utc_day(micros: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=micros // DAY_US)
 
 
 def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
@@ -50,19 +58,18 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
     names = [raw for _, raw, _, _ in archive_channels()]
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
-    def rebuild(lo, bound) -> None:
-        lo_ts = F.lit(lo).cast("timestamp")
+    def rebuild(lo: dt.date, bound: int | None) -> None:
         raw = spark.read.parquet(f"{out}/raw").where(F.col("day") >= F.lit(lo))
         window = raw.select("ts", "node", "name", "value")
         if exists(spark, f"{out}/rain_last"):
-            before = spark.read.parquet(f"{out}/rain_last").where(F.col("day") < F.lit(lo))
+            before = spark.read.schema(RAIN_SCHEMA).parquet(f"{out}/rain_last").where(F.col("day") < F.lit(lo))
             carry = (before.groupBy("node").agg(F.max_by("last_x", "last_ts").alias("x"),
                                                  F.max("last_ts").alias("ts"))
                      .select("ts", "node", F.lit(RAIN).alias("name"), F.col("x").cast("string").alias("value")))
             window = window.unionByName(carry)
-        closed = F.col("bin_ts") + F.expr(f"INTERVAL {seconds} SECONDS") <= F.lit(bound).cast("timestamp")
-        (bin_statistics(window, seconds).where((F.col("bin_ts") >= lo_ts) & closed)
-         .withColumn("day", utc_date("bin_ts"))
+        closed = F.lit(True) if bound is None else F.unix_micros("bin_ts") + seconds * 1_000_000 <= bound
+        (bin_statistics(window, seconds).withColumn("day", utc_date("bin_ts"))
+         .where((F.col("day") >= F.lit(lo)) & closed)
          .write.mode("overwrite").partitionBy("day").parquet(f"{out}/bins"))
         (samples(readings(raw, [RAIN]), ["node", "name"]).where(F.col("x").isNotNull())
          .groupBy("node", utc_date("ts").alias("day"))
@@ -72,16 +79,16 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.where(F.col("name").isin(names)).select("ts", "node", "name", "value")
                 .withColumn("day", utc_date("ts")))
-        stats = rows.agg(F.min("day").alias("lo"), F.max("ts").alias("hi")).first()
+        stats = rows.agg(F.min("day").alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
         if stats["lo"] is None:
             return
         rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/raw/batch_id={batch_id}")
         seen, old_bound = _clock(spark, out, batch_id)
         newest = max(stats["hi"], seen) if seen is not None else stats["hi"]
-        bound = newest - dt.timedelta(seconds=lateness_s)
-        lo = stats["lo"] if old_bound is None else min(stats["lo"], old_bound.date())
+        bound = newest - lateness_s * 1_000_000
+        lo = stats["lo"] if old_bound is None else min(stats["lo"], _utc_day(old_bound))
         rebuild(lo, bound)
-        (spark.createDataFrame([(batch_id, newest, bound)], "batch_id bigint, max_ts timestamp, bound timestamp")
+        (spark.createDataFrame([(batch_id, newest, bound)], "batch_id bigint, max_us bigint, bound_us bigint")
          .write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}"))
 
     q = (stream.writeStream.foreachBatch(land)
@@ -89,9 +96,7 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
     q.awaitTermination()
     seen, bound = _clock(spark, out)
     if seen is None:
-        return spark.createDataFrame([], "node string, instrument string, channel string, "
-                                         "bin_ts timestamp, mean double, n bigint, std double")
+        return spark.createDataFrame([], BINS_SCHEMA).drop("day")
     if finish:
-        rebuild(bound.date(), FOREVER)
-    return spark.read.parquet(f"{out}/bins").select(
-        "node", "instrument", "channel", "bin_ts", "mean", "n", "std")
+        rebuild(_utc_day(bound), None)
+    return spark.read.schema(BINS_SCHEMA).parquet(f"{out}/bins").drop("day")

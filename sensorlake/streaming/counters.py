@@ -10,7 +10,7 @@ from sensorlake.functions.timebins import floor_bin
 from sensorlake.operators.binning import COUNTER_NAMES, FIVE_MINUTES, counter_steps, readings, samples
 from sensorlake.streaming.sources import exists
 
-STATE_SCHEMA = "node string, name string, last_ts timestamp, last_x double"
+READINGS = "node string, name string, ts timestamp, x double"
 
 
 def _latest(spark: SparkSession, path: str, before: int | None = None):
@@ -52,21 +52,31 @@ def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
     batch id so a replayed batch starts from the previous version. Rows
     older than ``max event time - lateness`` are final: they are ordered by
     time, stepped from the state value and appended to ``out/steps``.
+    A row that arrives behind the bound changes steps already written: its
+    series is listed in ``out/late`` and stepped anew from all its readings,
+    which lie in ``out/landed``.
     With ``finish`` (the input is complete) the buffer is flushed after the
     run; without it a later run resumes from the checkpoint and the state.
     """
     def process(batch: DataFrame, batch_id: int, flush: bool = False) -> None:
         new = readings(batch, COUNTER_NAMES).select("node", "name", "ts", "x")
+        bounds = _latest(spark, f"{out}/bound", batch_id)
+        past = None if bounds is None else bounds.first()["bound_us"]
+        if not flush:
+            new.write.mode("overwrite").parquet(f"{out}/landed/batch={batch_id}")
+            new = spark.read.schema(READINGS).parquet(f"{out}/landed/batch={batch_id}")
+            if past is not None:
+                (new.where(F.unix_micros("ts") <= past).select("node", "name").distinct()
+                 .write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}"))
         buf = _latest(spark, f"{out}/buffer", batch_id)
         state = _latest(spark, f"{out}/state", batch_id)
         pending = new if buf is None else buf.unionByName(new)
-        hi = pending.agg(F.max("ts")).first()[0]
+        hi = pending.agg(F.max(F.unix_micros("ts"))).first()[0]
         if hi is None:
             return
-        bound = F.lit(hi).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0),
-                                                                  F.lit(lateness_s))
-        ready = pending if flush else pending.where(F.col("ts") <= bound)
-        keep = pending.limit(0) if flush else pending.where(F.col("ts") > bound)
+        bound = hi - lateness_s * 1_000_000
+        ready = pending if flush else pending.where(F.unix_micros("ts") <= bound)
+        keep = pending.limit(0) if flush else pending.where(F.unix_micros("ts") > bound)
         steps, new_state = finalize(ready, state)
         steps.write.mode("overwrite").parquet(f"{out}/steps/batch={batch_id}")
         if state is not None:
@@ -74,6 +84,8 @@ def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
                          .unionByName(new_state))
         new_state.write.mode("overwrite").parquet(f"{out}/state/version={batch_id}")
         keep.write.mode("overwrite").parquet(f"{out}/buffer/version={batch_id}")
+        (spark.createDataFrame([(hi if flush else bound,)], "bound_us bigint")
+         .write.mode("overwrite").parquet(f"{out}/bound/version={batch_id}"))
 
     q = (stream.writeStream.foreachBatch(process)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
@@ -88,7 +100,12 @@ def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
     if not exists(spark, f"{out}/steps"):
         return spark.createDataFrame([], "node string, name string, bin_ts timestamp, rain_mm double, "
                                          "samples bigint")
-    steps = spark.read.parquet(f"{out}/steps")
+    steps = spark.read.schema(f"{READINGS}, step double").parquet(f"{out}/steps").drop("batch")
+    if exists(spark, f"{out}/late"):
+        late = spark.read.schema("node string, name string").parquet(f"{out}/late").drop("batch").distinct()
+        landed = spark.read.schema(READINGS).parquet(f"{out}/landed").join(late, ["node", "name"], "left_semi")
+        anew = counter_steps(samples(landed, ["node", "name"]), ["node", "name"])
+        steps = steps.join(late, ["node", "name"], "left_anti").unionByName(anew)
     return (steps.groupBy("node", "name", floor_bin("ts", seconds).alias("bin_ts"))
             .agg(F.sum("step").alias("rain_mm"), F.count("x").alias("samples"))
             .where(F.col("samples") > 0)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from sensorlake.operators.archive import resolve_repeats
 from sensorlake.operators.quality import BOUNDS, fault_episodes
 from sensorlake.streaming.sources import exists
 
-FOREVER = dt.datetime(9999, 1, 1)
+EPISODES = "node string, channel string, class string, start_ts timestamp, end_ts timestamp, n_bins bigint"
 
 
 def bounds_table(spark: SparkSession) -> DataFrame:
@@ -39,28 +37,27 @@ def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str, max_
     The stream is joined to the static bounds table (only bounded channels
     flow on) and landed under its batch id. An episode is closed once the
     newest bin seen is more than ``max_gap_s`` after its last flagged bin;
-    only closed episodes are written to ``out/episodes`` (by node). Each
-    batch rebuilds, from all landed rows, the nodes it touched and the nodes
-    that still had open episodes; repeats resolve by earliest chunk, not by
-    arrival, so a late copy from a later chunk cannot change a flag. The
+    only closed episodes are written to ``out/episodes``. Each batch rebuilds,
+    from all landed rows, the nodes it touched and the nodes that still had open
+    episodes, and lists them in ``out/rebuilt``: of each node, only the episodes
+    of its last rebuild count, so one that a late row withdraws is gone. The
     newest bin time and the nodes with open episodes are kept as versioned
     state. With ``finish`` the open episodes are flushed after the run.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     bounded = stream.join(F.broadcast(bounds_table(spark).select("channel")), "channel")
 
-    def rebuild(nodes: DataFrame, horizon, batch_id: int | None) -> None:
+    def rebuild(nodes: DataFrame, horizon: int | None, batch_id: int) -> None:
         landed = spark.read.parquet(f"{out}/landed").join(nodes, ["node"], "left_semi")
         eps = fault_episodes(resolve_repeats(landed), max_gap_s)
-        closed = F.col("end_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(max_gap_s)) \
-            < F.lit(horizon).cast("timestamp")
-        eps.where(closed).write.mode("overwrite").partitionBy("node").parquet(f"{out}/episodes")
-        if batch_id is not None:
-            (eps.where(~closed).select("node").distinct().withColumn("batch_id", F.lit(batch_id))
+        closed = F.lit(True) if horizon is None else F.unix_micros("end_ts") + max_gap_s * 1_000_000 < horizon
+        eps.where(closed).write.mode("overwrite").parquet(f"{out}/episodes/batch_id={batch_id}")
+        nodes.write.mode("overwrite").parquet(f"{out}/rebuilt/batch_id={batch_id}")
+        if horizon is not None:
+            (eps.where(~closed).select("node").distinct()
              .write.mode("overwrite").parquet(f"{out}/open/batch_id={batch_id}"))
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max("bin_ts")).first()[0]
+        newest = batch.agg(F.max(F.unix_micros("bin_ts"))).first()[0]
         if newest is None:
             return
         batch.write.mode("overwrite").parquet(f"{out}/landed/batch_id={batch_id}")
@@ -72,18 +69,19 @@ def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str, max_
         if still_open is not None:
             nodes = nodes.unionByName(still_open.select("node")).distinct()
         rebuild(nodes, newest, batch_id)
-        (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest timestamp")
+        (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest bigint")
          .write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}"))
 
     q = (bounded.writeStream.foreachBatch(land)
          .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    if finish and exists(spark, f"{out}/landed"):
-        still_open = _latest(spark, f"{out}/open")
-        if still_open is not None and still_open.limit(1).count():
-            rebuild(still_open.select("node").distinct(), FOREVER, None)
-    if not exists(spark, f"{out}/episodes"):
-        return spark.createDataFrame([], "node string, channel string, class string, "
-                                         "start_ts timestamp, end_ts timestamp, n_bins bigint")
-    return spark.read.parquet(f"{out}/episodes").select(
-        "node", "channel", "class", "start_ts", "end_ts", "n_bins")
+    if not exists(spark, f"{out}/clock"):
+        return spark.createDataFrame([], EPISODES)
+    still_open = _latest(spark, f"{out}/open")
+    if finish and still_open is not None:
+        last = spark.read.parquet(f"{out}/clock").agg(F.max("batch_id")).first()[0]
+        rebuild(still_open.select("node"), None, last + 1)
+    rebuilt = spark.read.schema("node string, batch_id bigint").parquet(f"{out}/rebuilt")
+    newest = rebuilt.groupBy("node").agg(F.max("batch_id").alias("batch_id"))
+    return (spark.read.schema(f"{EPISODES}, batch_id bigint").parquet(f"{out}/episodes")
+            .join(newest, ["node", "batch_id"], "left_semi").drop("batch_id"))

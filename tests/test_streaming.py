@@ -4,8 +4,10 @@ that arrive after later-timed rows and counters carried across batches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +106,55 @@ def test_restart_from_checkpoint_changes_nothing(spark, sf001, split_obs):
     _same(got_b, binning.bin_statistics(obs), ["node", "instrument", "channel", "bin_ts"])
     _same(got_c, binning.counter_increments(obs), ["node", "name", "bin_ts"])
     assert spark.read.parquet(f"{out_b}/raw").select("batch_id").distinct().count() == PARTS
+
+
+def _batches(spark, *batches):
+    """Made-up readings (day of June 2025, hour, name, value), one file per batch."""
+    folder = tempfile.mkdtemp(prefix="stream-made-up-")
+    for k, rows in enumerate(batches):
+        full = [(dt.datetime(2025, 6, day, hour, tzinfo=dt.timezone.utc), "N1", name, value, None, None, None, None,
+                 None) for day, hour, name, value in rows]
+        (spark.createDataFrame(full, SCHEMAS["observations"]).coalesce(1)
+         .write.parquet(os.path.join(folder, f"part{k}")))
+    return folder
+
+
+def test_bins_stream_starts_without_rain_and_in_another_zone(spark):
+    temp, rain = "wxt.env.temp", "wxt.rain.accumulation"
+    folder = _batches(spark, [(1, 20, temp, "1"), (2, 3, temp, "2")],
+                      [(5, 1, rain, "1"), (9, 20, rain, "4"), (9, 23, temp, "3")], [(8, 1, rain, "3")])
+    want = binning.bin_statistics(spark.read.parquet(f"{folder}/*"))
+    zone = os.environ.get("TZ")
+    try:
+        os.environ["TZ"] = "Asia/Tokyo"
+        time.tzset()
+        got = bins.stream_bin_stats(spark, _stream(spark, folder, "observations"), tempfile.mkdtemp(prefix="stream-"))
+    finally:
+        os.environ.pop("TZ") if zone is None else os.environ.update(TZ=zone)
+        time.tzset()
+    _same(got, want, ["node", "instrument", "channel", "bin_ts"])
+
+
+def test_counter_stream_places_rain_later_than_the_bound(spark):
+    rain = "wxt.rain.accumulation"
+    folder = _batches(spark, [(1, 0, rain, "1"), (5, 0, rain, "5"), (12, 0, rain, "5")], [(3, 0, rain, "4")],
+                      [(13, 0, rain, "6")])
+    got = counters.stream_counter_increments(spark, _stream(spark, folder, "observations"),
+                                             tempfile.mkdtemp(prefix="stream-"))
+    want = binning.counter_increments(spark.read.parquet(f"{folder}/*"))
+    _same(got, want, ["node", "name", "bin_ts"])
+    assert {r["bin_ts"].day: r["rain_mm"] for r in got.collect()} == {1: 0.0, 3: 3.0, 5: 1.0, 12: 0.0, 13: 1.0}
+
+
+def test_episode_stream_withdraws_an_episode(spark):
+    # Made-up bins: an earlier chunk's copy arrives late and clears the only flag.
+    def row(day, value, chunk):
+        at = lambda d: dt.datetime(2024, 6, d, tzinfo=dt.timezone.utc)
+        return ("N1", "aqt", None, "pm25", at(day), value, 10, 0.1, "ug m-3", at(chunk), at(20))
+    folder = tempfile.mkdtemp(prefix="stream-made-up-")
+    for k, rows in enumerate([[row(5, -50.0, 4), row(9, 5.0, 7)], [row(5, 5.0, 3)]]):
+        spark.createDataFrame(rows, SCHEMAS["bins"]).coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))
+    for keep, episodes_left in ((1, 1), (2, 0)):
+        got = episodes.stream_fault_episodes(spark, _stream(spark, _subset(folder, keep), "bins"),
+                                             tempfile.mkdtemp(prefix="stream-"))
+        assert got.count() == episodes_left
