@@ -5,11 +5,9 @@ that share a timestamp are averaged into one sample, wind speed and direction
 are paired into vector components, counters are differenced into reset-safe
 increments, and everything is summarised per fixed-width bin.
 
-Shuffle plan of :func:`bin_statistics`: one exchange keyed by ``(node, ts)``
-averages duplicates and pairs wind in the same step; rain rows alone take a
-second, small exchange keyed by ``(node, day)`` for their ordered step; the
-bin aggregate then runs with map-side partial aggregation so only one row per
-node, channel and bin crosses the last exchange. No ordered window is ever
+Shuffle plan of :func:`bin_statistics`: one exchange keyed by node and bin
+averages duplicates, pairs wind and summarises the bins; rain rows alone take
+further, small exchanges for their ordered step. No ordered window is ever
 partitioned by node alone, so a node that holds a large share of all rows
 still spreads over many tasks.
 """
@@ -170,47 +168,48 @@ def bin_statistics(obs: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     sample, with ``std`` null. A bin whose rows are all unusable keeps a row
     with ``n = 0``.
 
-    Compact long rows cross one exchange keyed by ``(node, ts)``. Averaging
-    duplicates and pairing wind then need no further exchange; the channel is
-    taken from the aggregate so that branch filters stay above it and every
-    branch reuses that single exchange (one scan of the raw table).
+    Compact long rows cross one exchange keyed by ``(node, bin_ts)``. Averaging
+    duplicates, pairing wind and summarising the bins then need no further
+    exchange; the channel is taken from the aggregate so that branch filters
+    stay above it and every branch reuses that single exchange (one scan of the
+    raw table). Channels of different branches never meet in one bin row, so
+    each branch is summarised before the union.
     """
     table = archive_channels()
     raw_names = [raw for _, raw, _, _ in table]
     ids = F.create_map(*[v for i, raw in enumerate(raw_names, 1) for v in (F.lit(raw), F.lit(i))])
     insts = F.array(*[F.lit(i) for i, _, _, _ in table])
     chans = F.array(*[F.lit(c) for _, _, c, _ in table])
-    rd = readings(obs, raw_names).select("node", "ts", "name", "x")
-    dedup = (rd.repartition("node", "ts")
-             .groupBy("node", "ts", "name")
+    rd = readings(obs, raw_names).select("node", floor_bin("ts", seconds).alias("bin_ts"), "ts", "name", "x")
+    dedup = (rd.repartition("node", "bin_ts")
+             .groupBy("node", "bin_ts", "ts", "name")
              .agg(F.avg("x").alias("x"), F.max(F.element_at(ids, F.col("name"))).alias("__id"))
-             .select("node", "ts", "x",
+             .select("node", "bin_ts", "ts", "x",
                      F.element_at(insts, F.col("__id")).alias("instrument"),
                      F.element_at(chans, F.col("__id")).alias("channel")))
     series = ["node", "instrument", "channel"]
     scalar = (dedup.where(~F.col("channel").isin("rain", "wind_dir"))
               .withColumn("step", null_double()))
     pairs = (dedup.where(F.col("channel").isin("wind_speed", "wind_dir"))
-             .groupBy("node", "ts")
+             .groupBy("node", "bin_ts", "ts")
              .agg(F.max(F.when(F.col("channel") == "wind_speed", F.col("x"))).alias("s"),
                   F.max(F.when(F.col("channel") == "wind_dir", F.col("x"))).alias("d"))
              .where(F.col("s").isNotNull() & F.col("d").isNotNull()))
     wind = pairs.select(
-        "node", "ts", F.lit("wxt").alias("instrument"),
+        "node", "bin_ts", F.lit("wxt").alias("instrument"),
         F.inline(F.array(
             F.struct(F.lit("u").alias("channel"), u_component("s", "d").alias("x")),
             F.struct(F.lit("v").alias("channel"), v_component("s", "d").alias("x")))),
         null_double().alias("step"))
     rain = counter_steps(dedup.where(F.col("channel") == "rain"), series)
-    cols = ["node", "ts", "instrument", "channel", "x", "step"]
-    union = scalar.select(cols).unionByName(wind.select(cols)).unionByName(rain.select(cols))
-    return summarise_bins(union, series, seconds)
+    return (summarise_bins(scalar, series).unionByName(summarise_bins(wind, series))
+            .unionByName(summarise_bins(rain, series)))
 
 
-def summarise_bins(long: DataFrame, series: Sequence[str], seconds: int) -> DataFrame:
-    """Bin aggregate of samples ``x`` (and counter ``step``) per series."""
+def summarise_bins(long: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Aggregate of samples ``x`` (and counter ``step``) per series and ``bin_ts``."""
     is_rain = F.col("channel") == "rain"
-    return (long.groupBy(*series, floor_bin("ts", seconds).alias("bin_ts"))
+    return (long.groupBy(*series, "bin_ts")
             .agg(F.avg("x").alias("__avg"), F.count("x").alias("n"),
                  F.stddev_samp("x").alias("__sd"), F.sum("step").alias("__steps"))
             .select(*series, "bin_ts",

@@ -50,3 +50,10 @@ def test_no_cross_join_or_row_python_in_any_job(spark, data_root):
         if hits:
             found[name] = hits
     assert found == {}
+
+
+def test_flagship_summarises_bins_where_they_were_shuffled(spark, sf001):
+    plan = _plan(binning_jobs.bin_statistics(spark, sf001))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # Only the rain branch is shuffled again for its bins.
+    assert sum("channel" in line for line in shuffles) == 1
