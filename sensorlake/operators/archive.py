@@ -96,9 +96,11 @@ def densify(resolved: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     null mean and SD, except ``rain`` whose increment is 0."""
     spans = resolved.groupBy("node", "instrument").agg(
         F.min("bin_ts").alias("first"), F.max("bin_ts").alias("last"))
-    grid = bin_grid(spans, ["node", "instrument"], seconds)
-    chans = resolved.select("instrument", "channel").distinct()
-    full = grid.join(chans, "instrument")
+    # The channel names of each instrument travel with the grid rows, which a
+    # join on the instrument would gather in as many tasks as there are instruments.
+    chans = resolved.groupBy("instrument").agg(F.collect_set("channel").alias("__channels"))
+    full = (bin_grid(spans.join(chans, "instrument"), ["node", "instrument", "__channels"], seconds)
+            .withColumn("channel", F.explode("__channels")).drop("__channels"))
     have = resolved.select(*BIN_KEY, "mean", "n", "std")
     out = full.join(have, BIN_KEY, "left")
     missing = F.col("n").isNull()

@@ -31,13 +31,14 @@ def registered_devices(sites: DataFrame, instrument: str | None = None) -> DataF
     return dev
 
 
-def long_samples(rd: DataFrame, keys: Sequence[str], ts: str = "ts") -> DataFrame:
-    """One sample per (keys, ts, name): the mean of the values sharing it.
+def binned_samples(rd: DataFrame, seconds: int) -> DataFrame:
+    """One sample per (node, ts, name), the mean of the values sharing it, with its bin.
 
-    The exchange is keyed by ``(keys, ts)`` only, so channels reported at the
-    same time stay together and can be paired without another exchange."""
-    return (rd.select(*keys, ts, "name", "x").repartition(*keys, ts)
-            .groupBy(*keys, ts, "name").agg(F.avg("x").alias("x")))
+    The exchange is keyed by node and bin, so pairing the channels of one time
+    and summarising the bins need no further exchange of samples."""
+    return (rd.select("node", floor_bin("ts", seconds).alias("bin_ts"), "ts", "name", "x")
+            .repartition("node", "bin_ts")
+            .groupBy("node", "bin_ts", "ts", "name").agg(F.avg("x").alias("x")))
 
 
 def earliest_value(rows: DataFrame, keys: Sequence[str], column: str, ts: str = "ts",
@@ -63,19 +64,19 @@ def weather_view(obs: DataFrame, sites: DataFrame, start: str | None, end: str |
     counter and wind direction is the from-direction of the mean vector."""
     rd = in_range(readings(obs, C.names(C.WXT)), start, end).join(
         capable_nodes(sites, "has_wxt"), "node", "left_semi")
-    smp = long_samples(rd, ["node"])
+    smp = binned_samples(rd, seconds)
     # Pairing reads every sample through conditional aggregates: a filter on
     # the name here would be pushed into a second scan of the raw table.
-    wind = (smp.groupBy("node", "ts")
+    wind = (smp.groupBy("node", "bin_ts", "ts")
             .agg(F.max(F.when(F.col("name") == "wxt.wind.speed", F.col("x"))).alias("s"),
                  F.max(F.when(F.col("name") == "wxt.wind.direction", F.col("x"))).alias("d"))
             .where(F.col("s").isNotNull() & F.col("d").isNotNull())
-            .select("node", "ts", F.lit("__u").alias("name"), u_component("s", "d").alias("x"),
+            .select("node", "bin_ts", "ts", F.lit("__u").alias("name"), u_component("s", "d").alias("x"),
                     v_component("s", "d").alias("__v")))
     scalar = smp.withColumn("__v", F.lit(None).cast("double"))
     table = [(raw, col, u) for raw, col, u in C.WXT if col != "wind_dir"]
     binned = (scalar.unionByName(wind)
-              .groupBy("node", floor_bin("ts", seconds).alias("bin_ts"))
+              .groupBy("node", "bin_ts")
               .agg(*_mean_columns(table),
                    F.avg(F.when(F.col("name") == "__u", F.col("x"))).alias("__u"),
                    F.avg("__v").alias("__vm"), F.min("ts").alias("__t0")))
@@ -91,8 +92,8 @@ def air_quality_view(obs: DataFrame, sites: DataFrame, start: str | None, end: s
     """Ten air-quality channels as bin means per capable node (stored units)."""
     rd = in_range(readings(obs, C.names(C.AQT)), start, end).join(
         capable_nodes(sites, "has_aqt"), "node", "left_semi")
-    smp = long_samples(rd, ["node"])
-    binned = (smp.groupBy("node", floor_bin("ts", seconds).alias("bin_ts"))
+    smp = binned_samples(rd, seconds)
+    binned = (smp.groupBy("node", "bin_ts")
               .agg(*_mean_columns(C.AQT), F.min("ts").alias("__t0")))
     first = binned.groupBy("node").agg(F.min("__t0").alias("__first"))
     sensor = earliest_value(rd, ["node"], "sensor", first=first)
@@ -106,8 +107,8 @@ def ambient_view(obs: DataFrame, sites: DataFrame, start: str | None, end: str |
     the ambient sensor model (other sensors reuse the names)."""
     rd = in_range(readings(obs, C.names(C.AMBIENT), sensor=C.AMBIENT_SENSOR), start, end).join(
         capable_nodes(sites, "has_bme680"), "node", "left_semi")
-    smp = long_samples(rd, ["node"])
-    return (smp.groupBy("node", floor_bin("ts", seconds).alias("bin_ts"))
+    smp = binned_samples(rd, seconds)
+    return (smp.groupBy("node", "bin_ts")
             .agg(*_mean_columns(C.AMBIENT)))
 
 
