@@ -16,14 +16,19 @@ def _bigrams(text):
 
 
 def brute(text):
-    grams, found = _bigrams(text), {}
+    grams, every, found, owner = _bigrams(text), [], {}, {}
     for name, template in TEMPLATES:
         t = _bigrams(template)
         for i in range(max(1, len(grams) - len(t) + 1)):
             passage = set(grams[i:i + len(t)])
-            dice = 2 * len(passage & set(t)) / (len(passage) + len(set(t)))
-            if dice >= THRESHOLD:
-                found[name] = max(found.get(name, 0), round(dice, 9))
+            shared, both = len(passage & set(t)), len(passage) + len(set(t))
+            if 2 * shared / both >= THRESHOLD:
+                at = [j for j in range(i, min(i + len(t), len(grams))) if grams[j] in t]
+                every.append((both - 3 * shared, -2 * shared / both, i, name, range(at[0], at[-1] + 2)))
+    for _, dice, _, name, words in sorted(every, key=lambda x: x[:4]):
+        if all(owner.get(w, name) == name for w in words):
+            owner.update(dict.fromkeys(words, name))
+            found[name] = max(found.get(name, 0), round(-dice, 9))
     return found
 
 
@@ -49,6 +54,17 @@ def test_changed_wordings(spark):
     assert result(spark.createDataFrame([], "doc_id long, text string")) == []
 
 
+def test_licences_that_share_wording(spark):
+    """Every wording names its own licence alone, also with a word changed, and two licences in one text are both found."""
+    rows = [(i, f"Copyright someone. {text} And more.") for i, (_, text) in enumerate(TEMPLATES)]
+    long = [(100 + i, text.replace("software", "program", 1)) for i, (_, text) in enumerate(TEMPLATES) if len(text) > 600]
+    text = {name: text for name, text in TEMPLATES}
+    both = [(200, text["LGPL-3.0"] + " x " + text["GPL-3.0"] + " y " + text["LGPL-3.0"])]
+    got = dict(result(spark.createDataFrame(rows + long + both, "doc_id long, text string")))
+    assert all([n for n, _ in got[str(i)]] == [TEMPLATES[i % 100][0]] for i, _ in rows + long)
+    assert got["200"] == [("GPL-3.0", 1.0), ("LGPL-3.0", 1.0)]
+
+
 def test_documents(documents):
     rows = [(r.doc_id, r.text) for r in documents.select("doc_id", "text").collect() if "icense" in r.text]
     got = dict(result(documents))
