@@ -4,6 +4,10 @@ A page becomes a list of text blocks without hierarchy. Each block is described
 its number of words and its link density, those of the blocks before and after it,
 and whether it lies in a part of the page that is named as content or as something
 else. A decision tree trained on the labelled blocks below tells text from the rest.
+
+Names mislead where they stand on an element around the text itself, such as
+``content-sidebar-wrap`` or a form around the whole page. Such wrappers are found by
+the text they hold and read as unnamed, so words and links decide in them.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -31,6 +36,9 @@ LABELLED = [
     (-1, 1, 1.0, 1, 1.0, 1, 1.0, 0), (-1, 9, 0.0, 1, 1.0, 10, 0.0, 0), (-1, 12, 0.0, 90, 0.0, 0, 0.0, 0),
     (-1, 70, 0.0, 5, 0.0, 60, 0.0, 0), (-1, 30, 0.1, 12, 0.0, 33, 0.0, 0), (-1, 4, 0.5, 0, 0.0, 2, 1.0, 0),
     (-1, 150, 0.0, 6, 0.0, 3, 0.0, 0), (-1, 20, 0.0, 200, 0.0, 25, 0.0, 0), (-1, 2, 0.0, 2, 0.0, 6, 0.0, 0),
+    (0, 1, 1.0, 0, 0.0, 1, 1.0, 0), (0, 1, 1.0, 1, 1.0, 80, 0.0, 0), (0, 2, 1.0, 0, 0.0, 60, 0.0, 0),
+    (0, 50, 0.0, 1, 1.0, 50, 0.0, 1), (0, 30, 0.0, 1, 1.0, 2, 1.0, 1), (0, 45, 0.0, 3, 1.0, 0, 0.0, 1), (0, 24, 0.1, 6, 0.9, 30, 0.0, 1),
+    (0, 25, 0.9, 50, 0.0, 50, 0.0, 0), (0, 1, 1.0, 50, 0.0, 1, 1.0, 0), (0, 60, 0.8, 0, 0.0, 0, 0.0, 0), (0, 12, 1.0, 40, 0.0, 0, 0.0, 0),
     (0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 3, 1.0, 2, 1.0, 70, 0.0, 0), (0, 4, 0.0, 2, 1.0, 3, 1.0, 0),
     (0, 18, 0.9, 20, 0.8, 15, 0.9, 0), (0, 40, 0.7, 10, 0.5, 60, 0.0, 0), (0, 6, 0.0, 5, 0.0, 4, 0.0, 0),
     (0, 5, 0.2, 0, 0.0, 3, 1.0, 0), (0, 8, 0.0, 6, 0.5, 0, 0.0, 0), (0, 3, 0.0, 1, 1.0, 2, 0.0, 0),
@@ -44,7 +52,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 UNSEEN = frozenset("script style noscript template head title textarea select option button iframe object svg math canvas".split())
 CONTENT = frozenset("article main".split())
-OTHER = frozenset("nav footer aside form menu dialog".split())
+OTHER = frozenset("nav footer aside menu dialog".split())
+FORM = "<form>"
+#: Least words and most link density of a block of running text.
+RUNNING_WORDS, RUNNING_LINKS = 20, 0.3
 #: Words in class, id and role that name a part of a page which is not its text.
 OTHER_NAMES = re.compile(
     r"(?i)(?<![a-z])(ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|discussion|footer|login|menu|modal|"
@@ -52,22 +63,44 @@ OTHER_NAMES = re.compile(
     r"subscribe|toolbar|widgets?)(?![a-z])")
 
 
+class Place(NamedTuple):
+    """Where a block lies: part of the page (-2 where a tag says that it is not text), and whether it is unseen.
+
+    ``names`` are those of the nearest element named as something else, ``around`` the
+    place of that element, ``depth`` the number of such elements, and ``article`` the
+    number of the main or article element between it and the block, if any.
+    ``inside`` tells whether such elements lie in a main or article element themselves.
+    """
+
+    part: int = 0
+    unseen: bool = False
+    names: frozenset[str] = frozenset()
+    around: Place | None = None
+    depth: int = 0
+    article: int = 0
+    inside: bool = False
+
+
 class Blocks(HTMLParser):
-    """Text blocks of one page as ``[text, words, linked words, part]``."""
+    """Text blocks of one page as ``[text, words, linked words, part]``; elements named in ``wrappers`` count as unnamed."""
 
-    def __init__(self):
+    def __init__(self, wrappers: frozenset[str] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.blocks, self.text, self.linked = [], [], 0
-        self.open: list[tuple[str, int, bool]] = []
+        self.wrappers = wrappers
+        self.blocks, self.places, self.text, self.linked = [], [], [], 0
+        self.open: list[tuple[str, Place]] = []
         self.count = Counter()
+        self.articles = 0
 
-    def _state(self) -> tuple[int, bool]:
-        return self.open[-1][1:] if self.open else (0, False)
+    def _place(self) -> Place:
+        return self.open[-1][1] if self.open else Place()
 
     def _flush(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.blocks.append((" ".join(words), len(words), min(1.0, self.linked / len(words)), self._state()[0]))
+            place = self._place()
+            self.blocks.append((" ".join(words), len(words), min(1.0, self.linked / len(words)), max(-1, place.part)))
+            self.places.append(place)
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -77,13 +110,23 @@ class Blocks(HTMLParser):
             self._flush()
         if tag in VOID:
             return
-        part, unseen = self._state()
+        place = self._place()
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if tag in OTHER or tag == "header" and part == 0 or named and tag != "body" and OTHER_NAMES.search(named):
-            part = -1
-        elif tag in CONTENT and part == 0:
-            part = 1
-        self.open.append((tag, part, unseen or tag in UNSEEN))
+        names = {n for n in named.split() if OTHER_NAMES.search(n)} if tag != "body" and OTHER_NAMES.search(named) else set()
+        if tag == "form":
+            names.add(FORM)
+        if place.part == -2 or tag in OTHER or tag == "header" and place.part == 0:
+            place = place._replace(part=-2)
+        elif names - self.wrappers:
+            place = Place(-1, place.unseen, frozenset(names), place, place.depth + 1, inside=place.inside or place.part == 1)
+        elif names:
+            place = place._replace(part=min(0, place.part))
+        elif tag in CONTENT and place.part == -1:
+            self.articles += 1
+            place = place._replace(article=self.articles)
+        elif tag in CONTENT:
+            place = place._replace(part=1)
+        self.open.append((tag, place._replace(unseen=True) if tag in UNSEEN else place))
         self.count[tag] += 1
 
     def handle_endtag(self, tag):
@@ -91,13 +134,13 @@ class Blocks(HTMLParser):
             self._flush()
         if self.count[tag]:
             while True:
-                top = self.open.pop()[0]
+                top, _ = self.open.pop()
                 self.count[top] -= 1
                 if top == tag:
                     break
 
     def handle_data(self, data):
-        if not self._state()[1]:
+        if not self._place().unseen:
             self.text.append(data)
             if self.count["a"]:
                 self.linked += len(data.split())
@@ -107,6 +150,39 @@ class Blocks(HTMLParser):
         self._flush()
         return self.blocks
 
+    def misleading(self) -> frozenset[str]:
+        """Names of the elements around the page's text, where it lies in parts named as something else.
+
+        These are the elements around a main or article element with more text than
+        all such elements outside named parts. Without one, they are those around the
+        running text if there is none elsewhere, or less of it than in a form.
+        """
+        own, elsewhere, articles, running = 0, 0, Counter(), Counter()
+        for (_, words, links, part), place in zip(self.blocks, self.places):
+            plain, long = words * (1 - links), words >= RUNNING_WORDS and links <= RUNNING_LINKS
+            own += plain * (part == 1)
+            elsewhere += plain * (long and part >= 0)
+            if place.part == -1 and place.article:
+                articles[place.article] += plain
+            if place.part == -1 and long:
+                running[id(place.around), place.names] += plain
+        places = {p.article: p for p in self.places if p.part == -1}
+        found = max(articles, key=articles.get, default=None)
+        if found and articles[found] > own:
+            return _names(places[found])
+        held = {(id(p.around), p.names): p for p in self.places if p.part == -1}
+        outer = [k for k in running if (not elsewhere or held[k].names == {FORM} and held[k].depth == 1 and running[k] > elsewhere)
+                 and (not own or held[k].inside)]
+        return _names(held[min(outer, key=lambda k: (held[k].depth, -running[k]))]) if outer else frozenset()
+
+
+def _names(place: Place) -> frozenset[str]:
+    found = set()
+    while place and place.names:
+        found |= place.names
+        place = place.around
+    return frozenset(found)
+
 
 def grow_tree(rows: list[tuple]):
     """A decision tree by Gini impurity: a label, or (feature, limit, tree up to it, tree beyond it)."""
@@ -143,6 +219,10 @@ def main_text(html: str | None, tree) -> str:
     page = Blocks()
     page.feed(html or "")
     blocks = page.finish()
+    if wrappers := page.misleading():
+        page = Blocks(wrappers)
+        page.feed(html)
+        blocks = page.finish()
     around = [("", 0, 0.0, 0), *blocks, ("", 0, 0.0, 0)]
     return " ".join(text for (_, *before, _), (text, words, links, part), (_, *after, _) in zip(around, blocks, around[2:])
                     if is_text(tree, (part, words, links, *before, *after)))

@@ -26,6 +26,27 @@ def test_made_up_page():
     assert LONG.strip() in M.main_text(bare, tree) and "boots" not in M.main_text(bare, tree)
 
 
+def test_wrappers_with_misleading_names():
+    """Made-up pages whose text lies in elements named after what stands beside it, or in a form around the page."""
+    tree = M.grow_tree(M.LABELLED)
+    body = PAGE[PAGE.index("<header>"):PAGE.index("</body>")]
+    want = M.main_text(PAGE, tree)
+    article = f"<article><h1>High water</h1><p>{LONG}</p><p>Yes.</p></article>"
+    aside = f"<div class='sidebar'><p>{LONG[:85]}</p></div>"
+    for start, end in (("<div class='content-sidebar-wrap'>", "</div>"), ("<form id='page'>", "</form>"),
+                       ("<form><div class='share-enabled comments-open'>", "</div></form>")):
+        assert M.main_text(start + body + end, tree) == want
+        for main in ("{}", "<main>{}</main>", "<main><p>Short lead.</p></main>{}"):
+            got = M.main_text(start + main.format(article) + aside + end, tree)
+            assert got.endswith(f"High water {LONG}Yes.")
+        plain = f"<ul><li><a href=/a>A</a><li><a href=/b>B</a></ul><div><p>{LONG}</p><p>{LONG}</p></div>"
+        assert M.main_text(start + plain + aside + end, tree) == f"{LONG}{LONG}".strip()
+        assert M.main_text(f"<main><h1>High water</h1>{start}<p>{LONG}</p>{end}</main>", tree) == f"High water {LONG}".strip()
+    nested = "<div class=ad><form>" * 30_000 + f"<p>{LONG}</p>"
+    assert M.main_text(nested, tree) == LONG.strip()
+    assert M.main_text(f"<article>Short.</article><div class='ad'>{LONG}</div><footer><p>{LONG}</p></footer>", tree) == "Short."
+
+
 def test_page_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     got = {r.page_id: r for r in M.extract_text(pages).collect()}
