@@ -21,7 +21,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sensorlake.llm.grams import ALPHANUMERIC, runs, words
+from sensorlake.llm.grams import ALPHANUMERIC, words
+from sensorlake.llm.near_duplicates import near_duplicates
 from sensorlake.llm.storage import saved
 
 #: Labelled rows used for training, and words kept of them, at most.
@@ -102,40 +103,44 @@ def _bags(texts: pa.Array, vocabulary: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words with counts, and the smallest five-word shingle, which near copies mostly share."""
+    """Distinct words of every example with their counts."""
     for batch in batches:
-        least, found, counts = [], [], []
+        found, counts = [], []
         for part in words(batch.column("text"), ALPHANUMERIC):
-            every = runs(part.hashes, 5).view(np.int64)
             for a, b in zip(part.first[:-1], part.first[1:]):
                 word, n = np.unique(part.hashes[a:b], return_counts=True)
-                least.append(int(every[a:b - 4].min()) if b - a > 4 else int(part.hashes[a:b].sum().view(np.int64)))
                 found.append(word.view(np.int64))
                 counts.append(n)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("toxic"), pa.array(least, pa.int64()),
+            [batch.column("doc_id"), batch.column("text_key"), batch.column("toxic"),
              pa.array(found, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))],
-            names=["doc_id", "toxic", "least", "words", "counts"])
+            names=["doc_id", "text_key", "toxic", "words", "counts"])
 
 
 def train(documents: DataFrame, labels: DataFrame) -> BlockIndex:
     """An index of at most ``EXAMPLES`` rows of ``labels`` (``doc_id, toxic``).
 
-    The sample is the rows with the smallest hash of ``doc_id``. Of near copies
-    one example stays, so a family of copies does not vouch for its own words.
+    The sample is the rows with the smallest hash of ``doc_id``. Of near copies with
+    the same label one example stays, so a family of copies does not vouch for its own
+    words; texts without words count as copies.
     Without labels of both kinds the vocabulary is empty and every score is the
     toxic share.
     """
     chosen = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(
         F.max("toxic").cast("long").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
-    examples = documents.select("doc_id", "text").join(chosen, "doc_id").select(F.col("doc_id").cast("long"), "toxic", "text")
+    examples = saved(documents.select("doc_id", "text").join(chosen, "doc_id").select(
+        F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "toxic", "text"), "examples")
+    copies = near_duplicates(examples).select(
+        "doc_id", "text_key", F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("component")).distinct()
+    first = F.struct("doc_id", "text_key")
     bags = saved(examples.mapInArrow(
-        _words_of, "doc_id long, toxic long, least long, words array<long>, counts array<long>"
-    ).groupBy("least").agg(F.min_by(F.struct("doc_id", "toxic", "words", "counts"), F.struct("doc_id", "toxic")).alias("x")
-                           ).select("least", "x.*"), "labelled")
+        _words_of, "doc_id long, text_key long, toxic long, words array<long>, counts array<long>"
+    ).join(copies, ["doc_id", "text_key"]).groupBy("component", "toxic").agg(
+        F.min_by(F.struct("doc_id", "text_key", "words", "counts"), first).alias("x")
+    ).select(F.xxhash64("x.doc_id", "x.text_key").alias("example"), "x.doc_id", "toxic", "x.words", "x.counts"), "labelled")
     n, bad = (float(x or 0) for x in bags.agg(F.count("*"), F.sum("toxic")).first())
-    terms = bags.select("least", "doc_id", "toxic", F.explode(F.arrays_zip("words", "counts")).alias("t")).select(
-        F.col("least").alias("example"), "doc_id", "toxic", F.col("t.words").alias("word"), F.col("t.counts").alias("n"))
+    terms = bags.select("example", "doc_id", "toxic", F.explode(F.arrays_zip("words", "counts")).alias("t")).select(
+        "example", "doc_id", "toxic", F.col("t.words").alias("word"), F.col("t.counts").alias("n"))
     part = lambda seen, of: F.when(seen > 0, seen * F.log(seen / of)).otherwise(0.0)
     share = bad / n if n else 0.0
     held = terms.groupBy("word").agg(F.count("*").cast("double").alias("all"), F.sum("toxic").cast("double").alias("bad"))

@@ -48,6 +48,18 @@ def test_held_out_documents(spark):
     assert got[9001].score == got[9002].score == got[None].score < 0.1
 
 
+def test_only_near_copies_with_one_label_are_merged(spark):
+    """Made-up texts with a shared header, and one family of near copies with both labels."""
+    rng = random.Random(3)
+    text = lambda n: " ".join(f"w{rng.randrange(5000)}" for _ in range(n))
+    header, family = text(40), text(80)
+    rows = [(i, f"{header} {text(40)}" + " zork" * (i % 2), i % 2) for i in range(200)]
+    rows += [(1000 + i, f"{family} zork end{i}", int(i > 5)) for i in range(12)]
+    documents = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    index = T.train(documents, spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int"))
+    assert sorted(index.ids.tolist()) == [*range(1, 200, 2), 1000, 1006]
+
+
 def test_empty_tables(spark):
     documents = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
