@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder of Parquet tables: ``documents``, ``pages``,
-``benchmark`` and ``labels``.
+``benchmark``, ``labels`` and ``conversations``.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensorlake.llm import (
-    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, repeated_passages, toxicity, url_rules,
-    warc)
+    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, prefix_trie, repeated_passages, toxicity,
+    url_rules, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +79,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archived(_table(spark, data_dir, "pages")).select(
         "page_id", "payload_bytes", F.coalesce(F.sha2("payload", 256), "payload_digest").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of conversations, with how many share it and what that saves."""
+    return prefix_trie.prefix_trie(_table(spark, data_dir, "conversations"))
