@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensorlake.llm import (
-    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, prefix_trie, repeated_passages, toxicity,
-    url_rules, warc)
+    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, prefix_trie, repeated_passages,
+    slack_packing, toxicity, url_rules, warc)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct opening of conversations, with how many share it and what that saves."""
     return prefix_trie.prefix_trie(_table(spark, data_dir, "conversations"))
+
+
+def padding_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces in windows of 4,096 tokens or a power of two, cut where that saves padding."""
+    return slack_packing.pack_windows(_table(spark, data_dir, "documents"), packing.default_vocabulary())
