@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` is a folder of Parquet tables: ``documents``, ``pages``,
-``benchmark``, ``labels`` and ``conversations``.
+``benchmark``, ``labels``, ``conversations`` and ``embeddings``.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensorlake.llm import (
-    contamination, exact_duplicates, licences, main_text, near_duplicates, packing, prefix_trie, repeated_passages,
+    contamination, exact_duplicates, hard_negatives, licences, main_text, near_duplicates, packing, prefix_trie, repeated_passages,
     slack_packing, toxicity, url_rules, warc)
 
 
@@ -89,3 +89,8 @@ def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
 def padding_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces in windows of 4,096 tokens or a power of two, cut where that saves padding."""
     return slack_packing.pack_windows(_table(spark, data_dir, "documents"), packing.default_vocabulary())
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, for training a retrieval model."""
+    return hard_negatives.hard_negatives(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
