@@ -14,17 +14,18 @@ def _col(c: str | Column) -> Column:
 
 
 def to_number(text: str | Column) -> Column:
-    """Trimmed text read as a double; null when it does not parse."""
-    return _trycast(_col(text))
+    """Trimmed text read as a double; null when it does not parse.
 
-
-def _trycast(c: Column) -> Column:
-    return F.trim(c).try_cast("double")
+    Casting alone would also read Java literals: ``5d`` and ``5f`` as 5, ``0x1p3`` as 8.
+    """
+    t = F.lower(F.trim(_col(text)))
+    literal = t.endswith("d") | (t.endswith("f") & ~t.endswith("inf")) | t.contains("x")
+    return F.when(~literal, t.try_cast("double"))
 
 
 def reading(text: str | Column, sentinel: float = SENTINEL) -> Column:
     """A usable measurement: parsed, with NaN and the sentinel made null."""
-    x = _trycast(_col(text))
+    x = to_number(text)
     return F.when(F.isnan(x) | (x == F.lit(sentinel)), F.lit(None).cast("double")).otherwise(x)
 
 

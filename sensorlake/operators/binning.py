@@ -85,7 +85,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: st
     Plan: one exchange on (series, UTC day). The de-duplication, the ordered
     scan within each day, the per-day last value and the patch join all reuse
     it; only the small table of day-last values is shuffled again, to carry
-    each day's last value into the next non-empty day. So one long, hot series
+    the last value of all earlier days into each day. So one long, hot series
     never lands in a single task, and raw rows cross the network once. The
     series key is carried as non-null copies (null keys group with the empty
     string) so the patch join is a plain equi-join on the existing
@@ -108,7 +108,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: st
     # filter here would be pushed into the scan and split the shared input.
     last = d.groupBy(*ks, day).agg(
         F.max_by(col, F.when(F.col(col).isNotNull(), F.col(ts))).alias("__plast"))
-    carry = last.select(*ks, day, F.lag("__plast").over(Window.partitionBy(*ks).orderBy(day)).alias("__pc"))
+    # Buckets without any value pass on what came before them.
+    earlier = Window.partitionBy(*ks).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    carry = last.select(*ks, day, F.last("__plast", ignorenulls=True).over(earlier).alias("__pc"))
     j = d.join(carry, [*ks, day], "left")
     return j.withColumn(out, F.coalesce("__pin", "__pc")).drop(day, "__pin", "__pc", *ks)
 

@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.values import to_number
+
 DIRECTIONS = ["n", "s", "e", "w"]
 
 
@@ -23,7 +25,7 @@ def sheet_cells(sheet_rows: DataFrame) -> DataFrame:
 
 def _reading(j: int) -> Column:
     """Cell ``j`` as a number; null where it is none, ``nan`` included."""
-    value = F.trim(_cell(j)).try_cast("double")
+    value = to_number(_cell(j))
     return F.when(~F.isnan(value), value)
 
 

@@ -206,3 +206,19 @@ def test_find_dataset_fails_without_match(spark):
     assert r["idx"] == 1
     with pytest.raises(LookupError):
         published.find_dataset(cat, ["radar"])
+
+
+@pytest.mark.parametrize("empty", [60, 5 * 60, 36 * 60])
+def test_rain_is_kept_across_time_without_usable_readings(spark, empty):
+    rows = [(0, "N1", "wxt.rain.accumulation", "5"), (empty + 90, "N1", "wxt.rain.accumulation", "6")]
+    rows += [(m, "N1", "wxt.rain.accumulation", "-9999.9") for m in range(10, empty + 85, 15)]
+    bins = binning.bin_statistics(obs(spark, rows)).agg(F.sum("mean")).first()[0]
+    increments = binning.counter_increments(obs(spark, rows)).agg(F.sum("rain_mm")).first()[0]
+    assert (bins, increments) == (1.0, 1.0)
+
+
+def test_only_plain_numbers_are_readings(spark):
+    texts = ["5", " 5.5 ", "-1e3", ".5", "5d", "5F", "0x1p3", "1.2.3", "nan", "NaN", "-9999.9", "", "ERR", "d", None]
+    rows = [(i, "N1", "wxt.env.temp", text) for i, text in enumerate(texts)]
+    found = [r["value"] for r in binning.clean_observations(obs(spark, rows)).orderBy("ts").collect()]
+    assert found == [5.0, 5.5, -1000.0, 0.5] + [None] * 11
