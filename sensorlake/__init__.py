@@ -9,4 +9,4 @@ Every operator is a ``DataFrame -> DataFrame`` function that processes all
 nodes of a network in one lazy plan; nothing is collected to the driver.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

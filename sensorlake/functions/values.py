@@ -17,16 +17,15 @@ def to_number(text: str | Column) -> Column:
     """Trimmed text read as a double; null when it does not parse.
 
     Casting alone would also read Java literals: ``5d`` and ``5f`` as 5, ``0x1p3`` as 8.
+    Each step names the text once, since optimised plans repeat what is named twice.
     """
-    t = F.lower(F.trim(_col(text)))
-    literal = t.endswith("d") | (t.endswith("f") & ~t.endswith("inf")) | t.contains("x")
-    return F.when(~literal, t.try_cast("double"))
+    kept = F.replace(F.lower(F.trim(_col(text))), F.lit("inf"), F.lit("INF"))
+    return F.translate(kept, "dfx", "???").try_cast("double")
 
 
 def reading(text: str | Column, sentinel: float = SENTINEL) -> Column:
     """A usable measurement: parsed, with NaN and the sentinel made null."""
-    x = to_number(text)
-    return F.when(F.isnan(x) | (x == F.lit(sentinel)), F.lit(None).cast("double")).otherwise(x)
+    return F.nullif(F.nanvl(to_number(text), F.lit(None).cast("double")), F.lit(sentinel))
 
 
 def is_valid(text: str | Column, sentinel: float = SENTINEL) -> Column:

@@ -4,7 +4,8 @@ densifying sparse bins, and the incremental chunked backfill that writes it.
 Layout written by :func:`backfill` below an archive folder::
 
     bins/instrument=<i>/day=<yyyy-mm-dd>/   bin rows, each with the build that wrote it
-    ledger/                                 one row per finished node, instrument and chunk, written last
+    ledger/                                 one row per finished node, instrument and chunk, written last;
+                                            with no rows and no bins where a rebuild found none
     provenance/                             one row per node, instrument and run
     warnings/                               expected channels missing from a chunk
 """
@@ -181,7 +182,7 @@ def _capable(sites: DataFrame, instruments: Sequence[str], nodes: Sequence[str]
 
 
 def _pending(capable: DataFrame, ledger: DataFrame, chunks: list[tuple]) -> DataFrame:
-    """Each capable series with the chunks (by number) that no ledger row covers whole."""
+    """Each capable series with the chunks (by number) that no ledger row in ``ledger`` covers whole."""
     edges = F.array(*[F.struct(F.lit(i).alias("chunk"), _at(c0).alias("c0"), _at(c1).alias("c1"))
                       for i, (c0, c1) in enumerate(chunks)])
     planned = capable.select("node", "instrument", F.inline(edges))
@@ -209,7 +210,7 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
              start: str, end: str, chunk_days: int = 3,
              instruments: Sequence[str] = ARCHIVE_INSTRUMENTS,
              nodes: Sequence[str] | None = None, max_chunks: int | None = None,
-             seconds: int = FIVE_MINUTES, rebuild: bool = False) -> list[tuple]:
+             seconds: int = FIVE_MINUTES, rebuild: bool | str = False) -> list[tuple]:
     """Build the archive for ``[start, end)`` chunk by chunk, skipping what the
     ledger records as finished. Returns the (chunk start, instrument) pairs
     for which this run wrote rows.
@@ -218,9 +219,13 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
     a longer range or a node that reports late builds exactly what is missing;
     a series without rows in a chunk stays pending. Bins are only ever appended,
     under a build name, and count once the ledger names that build: a stopped
-    run leaves nothing that readers see. ``rebuild`` builds finished chunks
-    again, for input that changed; it needs an ``end`` at midnight, since the
-    newest build replaces whole days.
+    run leaves nothing that readers see.
+
+    ``rebuild`` builds finished chunks again, for input that changed; it needs an
+    ``end`` at midnight, since the newest build replaces whole days. A series that
+    has no rows any more is recorded as empty, so its old bins no longer count; a
+    later backfill still tries it again. Given a name, a rebuild that was stopped
+    goes on under that name with the chunks it had not finished.
 
     Rain steps use the previous valid sample even when it lies before the chunk.
     Earlier rain readings are read once per run; after that each chunk hands its
@@ -242,13 +247,14 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
     chunks = plan_chunks(t0, t1, chunk_days)
     if not chunks:
         return []
+    run_id = rebuild if isinstance(rebuild, str) else uuid.uuid4().hex
+    attempt = uuid.uuid4().hex
     ledger = read_ledger(spark, archive)
-    pending = _pending(_capable(sites, instruments, nodes), ledger.limit(0) if rebuild else ledger,
-                       chunks).checkpoint()
+    done = F.col("run_id") == run_id if rebuild else F.col("rows") > 0
+    pending = _pending(_capable(sites, instruments, nodes), ledger.where(done), chunks).checkpoint()
     numbers = sorted(r["chunk"] for r in pending.select("chunk").distinct().collect())
     obs = obs.select(RAW_COLUMNS)
     of_run = _of_nodes(obs, pending)
-    run_id = uuid.uuid4().hex
     finished: list[tuple] = []
     carried, carried_to = None, None
     for number in numbers:
@@ -262,13 +268,16 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
                 earlier = earlier.where(F.col("ts") >= _at(carried_to)).unionByName(carried)
             carried, carried_to = last_rain(earlier).checkpoint(), c0
         rows = _of_nodes(obs, series).where((F.col("ts") >= _at(c0)) & (F.col("ts") < _at(c1)))
-        build = f"{run_id}-{c0:%Y%m%d}"
+        build = f"{attempt}-{c0:%Y%m%d}"
         _write_bins(rows if carried is None else rows.unionByName(carried), series, archive, build, c0, seconds)
-        done = _finished_series(spark, archive, build, c0, c1).checkpoint()
+        done = _finished_series(spark, archive, build, c0, c1)
+        if rebuild:
+            done = series.join(done, ["node", "instrument"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
+        done = done.checkpoint()
         present = sorted(r["instrument"] for r in done.select("instrument").distinct().collect())
         if not present:
             continue
-        _write_warnings(rows, series, archive, run_id, c0, c1)
+        _write_warnings(spark, rows, series, archive, run_id, c0, c1)
         (done.select("node", "instrument", _at(c0).alias("chunk_start"), _at(c1).alias("chunk_end"),
                      "rows", "first_bin", "last_bin", F.lit(build).alias("build"),
                      F.lit(run_id).alias("run_id"), _at(t0).alias("run_start"), _at(t1).alias("run_end"),
@@ -279,6 +288,21 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
     return finished
 
 
+def rebuild_days(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str, start: str, end: str,
+                 name: str | None = None, nodes: Sequence[str] | None = None) -> DataFrame:
+    """Build the whole days of ``[start, end)`` again from ``obs``, and return their rows.
+
+    For late telemetry and corrections: readings that were withdrawn take their bins with
+    them, and all other days stay as they were, the first rain step behind the range
+    included. Readers see each rebuilt chunk at once, when it is finished. With the same
+    ``name``, a stopped rebuild goes on where it stopped and a finished one is not repeated.
+    """
+    if _parse(start).time() != dt.time(0):
+        raise ValueError("a rebuild must start at midnight UTC")
+    backfill(spark, obs, sites, archive, start, end, nodes=nodes, rebuild=name or uuid.uuid4().hex)
+    return read_archive(spark, archive, start, end)
+
+
 def _write_bins(rows, series, archive, build, c0, seconds) -> None:
     units = F.create_map(*[v for (i, ch), u in UNITS.items()
                            for v in (F.lit(f"{i}/{ch}"), F.lit(u))])
@@ -292,6 +316,8 @@ def _write_bins(rows, series, archive, build, c0, seconds) -> None:
 
 def _finished_series(spark, archive, build, c0, c1) -> DataFrame:
     """The series that a build wrote, with their row counts and spans."""
+    if not _exists(spark, f"{archive}/bins"):
+        return spark.createDataFrame([], "node string, instrument string, rows bigint, first_bin timestamp, last_bin timestamp")
     return (spark.read.schema(BINS_SCHEMA).parquet(f"{archive}/bins")
             .where(F.col("day").between(F.lit(c0.date()), F.lit(c1.date())) & (F.col("build") == build))
             .groupBy("node", "instrument")
@@ -299,14 +325,16 @@ def _finished_series(spark, archive, build, c0, c1) -> DataFrame:
                  F.max("bin_ts").alias("last_bin")))
 
 
-def _write_warnings(rows, series, archive, run_id, c0, c1) -> None:
+def _write_warnings(spark, rows, series, archive, run_id, c0, c1) -> None:
     from sensorlake.operators.coverage import missing_channels_in
     (missing_channels_in(rows, c0, (c1 - c0).total_seconds() / 86400)
      .where(F.size("missing") > 0)
      .join(series, ["node", "instrument"], "left_semi")
      .withColumn("run_id", F.lit(run_id))
-     .write.mode("append").parquet(f"{archive}/warnings"))
-    log.warning("expected channels missing from chunk %s are listed in %s/warnings", c0, archive)
+     .withColumn("chunk", _at(c0)).write.mode("append").parquet(f"{archive}/warnings"))
+    found = spark.read.parquet(f"{archive}/warnings").where((F.col("run_id") == run_id) & (F.col("chunk") == _at(c0)))
+    if not found.isEmpty():
+        log.warning("expected channels missing from chunk %s are listed in %s/warnings", c0, archive)
 
 
 def _write_provenance(spark, sites, archive) -> None:

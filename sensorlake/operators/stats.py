@@ -32,13 +32,14 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     in ``probs`` (plus ``min`` and ``max`` with ``with_range``); keys without
     values are absent.
 
-    Distinct values are counted in one exchange by key and range, which all later
-    steps reuse. What else is shuffled is one row per range.
+    Repeated values are counted before the one exchange that holds all of them, and
+    every later step reuses it. What else is shuffled is one row per range, and the
+    values of the wanted ranges.
     """
     x = F.col(value)
     hist = (df.where(x.isNotNull())
             .select(*keys, value_range(x).alias("__range"), x.alias("__x"))
-            .repartition(*keys, "__range").groupBy(*keys, "__range", "__x").agg(F.count("*").alias("__c")))
+            .groupBy(*keys, "__range", "__x").agg(F.count("*").alias("__c")))
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     ranges = (hist.groupBy(*keys, "__range")
@@ -55,7 +56,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     wanted = ranges.where(held).select(
         *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)], F.col("__range").alias("__wanted"),
         "__below", "__n", "__min", "__max")
-    same = F.col("__range") == F.col("__wanted")
+    # Null-safe, so that no filter is inferred for one use of the shared exchange alone.
+    same = F.col("__range").eqNullSafe(F.col("__wanted"))
     for i, k in enumerate(keys):
         same = same & F.col(k).eqNullSafe(F.col(f"__k{i}"))
     upto = Window.partitionBy(*keys, "__range").orderBy("__x").rowsBetween(Window.unboundedPreceding, 0)

@@ -28,20 +28,33 @@ def densify_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.densify_bins(table(spark, data_dir, "bins"))
 
 
+def _archive_folder(spark: SparkSession, data_dir: str) -> str:
+    """Keyed by input folder and library version: a rerun resumes the same
+    archive, while a new version never serves bins built by an old one."""
+    key = hashlib.sha1(f"{data_dir}|{__version__}".encode()).hexdigest()[:12]
+    return f"{shared_dir(spark).rstrip('/')}/sensorlake-archive-{key}"
+
+
 def build_binned_archive(spark: SparkSession, data_dir: str, rebuild: bool = False) -> DataFrame:
     """Run (or resume) the backfill into an archive folder below the shared
     folder, keyed by the input folder, and return the archive's rows. With
     ``rebuild``, finished chunks are built again from the folder's present rows."""
-    # Keyed by input folder and library version: a rerun resumes the same
-    # archive, while a new version never serves bins built by an old one.
-    key = hashlib.sha1(f"{data_dir}|{__version__}".encode()).hexdigest()[:12]
-    archive = f"{shared_dir(spark).rstrip('/')}/sensorlake-archive-{key}"
+    archive = _archive_folder(spark, data_dir)
     obs = table(spark, data_dir, "observations")
     sites = table(spark, data_dir, "sites")
     A.backfill(spark, obs, sites, archive, PERIOD_START, PERIOD_END, rebuild=rebuild)
     return A.read_archive(spark, archive, PERIOD_START, PERIOD_END)
 
 
+def rebuild_archive_days(spark: SparkSession, data_dir: str, start: str = "2025-06-07T00:00:00Z",
+                         end: str = "2025-06-10T00:00:00Z") -> DataFrame:
+    """Build finished days of the archive again from the folder's present rows, and return those days."""
+    build_binned_archive(spark, data_dir)
+    rebuilt = A.rebuild_days(spark, table(spark, data_dir, "observations"), table(spark, data_dir, "sites"),
+                             _archive_folder(spark, data_dir), start, end)
+    return rebuilt.select("node", "instrument", "channel", "bin_ts", "mean", "n", "std")
+
+
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_flags(resolved_bins(spark, data_dir, channels=Q.BOUNDS))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake.operators.health import resolve_roster
 from sensorlake.plans.common import AS_OF, prepare, table
 from sensorlake.session import run_folder
-from sensorlake.streaming import bins, counters, episodes, liveness
+from sensorlake.streaming import bins, episodes, liveness
 from sensorlake.streaming.sources import read_stream
 
 
@@ -20,8 +20,8 @@ def stream_bin_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_counter_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return counters.stream_counter_increments(spark, read_stream(spark, data_dir, "observations"),
-                                              run_folder(spark, "stream-counters"))
+    return bins.stream_counter_increments(spark, read_stream(spark, data_dir, "observations"),
+                                          run_folder(spark, "stream-counters"))
 
 
 def stream_fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

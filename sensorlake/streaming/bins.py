@@ -1,39 +1,96 @@
-"""Continuous 5-minute bin statistics with late-row recovery."""
+"""Continuous 5-minute bin statistics and counter increments, late rows included."""
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.timebins import utc_date
-from sensorlake.operators.binning import FIVE_MINUTES, bin_statistics, readings, samples
-from sensorlake.operators.channels import archive_channels
-from sensorlake.streaming.sources import exists
+from sensorlake.operators.binning import COUNTER_NAMES, FIVE_MINUTES, readings
+from sensorlake.operators.channels import archive_channels, lookup
+from sensorlake.streaming.state import land_summaries, latest_summaries
 
-RAIN = "wxt.rain.accumulation"
-DAY_US = 86_400_000_000
-BINS_SCHEMA = ("node string, instrument string, channel string, bin_ts timestamp, mean double, n bigint, "
-               "std double, day date")
-RAIN_SCHEMA = "node string, last_x double, last_ts timestamp, day date"
+HOUR_US = 3_600_000_000
+SPEED, DIRECTION = "wxt.wind.speed", "wxt.wind.direction"
+#: One entry per reading time of a channel: the sum and number of its valid values.
+SAMPLE = np.dtype([("name", "i2"), ("us", "i8"), ("sum", "f8"), ("n", "i4")])
+SUMMARY = ("node string, name string, bin_us long, mean double, n long, std double, "
+           "first double, last double, rise double")
 
 
-def _clock(spark: SparkSession, out: str, before: int | None = None):
-    """(newest event time seen, emission bound) of the latest committed batch, in
-    microseconds since 1970, which no clock zone can shift."""
-    path = f"{out}/clock"
-    if not exists(spark, path):
-        return None, None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    row = df.orderBy(F.col("batch_id").desc()).limit(1).collect()
-    return (row[0]["max_us"], row[0]["bound_us"]) if row else (None, None)
+def _merged(kept: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """Samples by name and time, readings at the same time in one."""
+    rows = np.concatenate([kept, new])
+    rows = rows[np.lexsort((rows["us"], rows["name"]))]
+    starts = np.flatnonzero(np.r_[True, (np.diff(rows["name"]) != 0) | (np.diff(rows["us"]) != 0)])
+    out = rows[starts].copy()
+    for part in ("sum", "n"):
+        out[part] = np.add.reduceat(rows[part], starts)
+    return out
 
 
-def _utc_day(micros: int) -> dt.date:
-    return dt.date(1970, 1, 1) + dt.timedelta(days=micros // DAY_US)
+def _summaries(name: str, us: np.ndarray, x: np.ndarray, width: int) -> Iterator[tuple]:
+    """Per bin of ordered samples: mean, count, SD, first and last value, and the sum of rises between them."""
+    edges = us - us % width
+    starts = np.flatnonzero(np.r_[True, np.diff(edges) != 0])
+    for start, end in zip(starts, [*starts[1:], len(us)]):
+        valid = x[start:end][~np.isnan(x[start:end])]
+        if not len(valid):
+            yield name, edges[start], None, 0, None, None, None, None
+            continue
+        spread = valid.std(ddof=1) if len(valid) > 1 else None
+        yield name, edges[start], valid.mean(), len(valid), spread, valid[0], valid[-1], np.diff(valid).clip(0).sum()
+
+
+def _summariser(names: Sequence[str], width: int):
+    number = {name: i for i, name in enumerate(names)}
+
+    def summarise(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        frame = pd.concat(list(frames))
+        new = np.zeros(len(frame), SAMPLE)
+        new["name"], new["us"] = frame.name.map(number), frame.us
+        new["sum"], new["n"] = frame.x.fillna(0), frame.x.notna()
+        kept = np.frombuffer(bytes(state.get[0]), SAMPLE) if state.exists else new[:0]
+        samples = _merged(kept, new)
+        state.update((samples.tobytes(),))
+        samples = samples[np.isin(samples["us"] // width, new["us"] // width)]
+        x = np.where(samples["n"] > 0, samples["sum"] / np.maximum(samples["n"], 1), np.nan)
+        rows, series = [], {}
+        for i in np.unique(samples["name"]):
+            of = samples["name"] == i
+            series[names[i]] = samples["us"][of], x[of]
+            rows += _summaries(names[i], *series[names[i]], width)
+        if SPEED in series and DIRECTION in series:
+            (s_us, speed), (d_us, direction) = ((us[~np.isnan(v)], v[~np.isnan(v)]) for us, v in (series[SPEED], series[DIRECTION]))
+            us, i, j = np.intersect1d(s_us, d_us, assume_unique=True, return_indices=True)
+            if len(us):
+                angle = np.radians(direction[j])
+                rows += _summaries("u", us, -speed[i] * np.sin(angle), width)
+                rows += _summaries("v", us, -speed[i] * np.cos(angle), width)
+        out = pd.DataFrame(rows, columns=["name", "bin_us", "mean", "n", "std", "first", "last", "rise"])
+        out.insert(0, "node", key[0])
+        yield out
+
+    return summarise
+
+
+def _run(spark: SparkSession, stream: DataFrame, names: Sequence[str], out: str, seconds: int,
+         lateness_s: int, finish: bool) -> DataFrame:
+    """Newest summary of every bin, with ``rise`` counted from the last valid value of earlier bins."""
+    rows = readings(stream, names).select(
+        "node", F.floor(F.unix_micros("ts") / F.lit(HOUR_US)).alias("hour"), "name", F.unix_micros("ts").alias("us"), "x")
+    land_summaries(rows, ["node", "hour"], _summariser(list(names), seconds * 1_000_000), SUMMARY, out)
+    bins = latest_summaries(spark, out, ["node", "name", "bin_us"], SUMMARY)
+    earlier = Window.partitionBy("node", "name").orderBy("bin_us").rowsBetween(Window.unboundedPreceding, -1)
+    step = F.greatest(F.col("first") - F.last("last", ignorenulls=True).over(earlier), F.lit(0.0))
+    bins = bins.withColumn("rise", F.coalesce("rise", F.lit(0.0)) + F.coalesce(step, F.lit(0.0)))
+    if not finish:
+        newest = bins.agg(F.max("bin_us")).first()[0]
+        bins = bins.where(F.col("bin_us") <= F.lit(newest) - lateness_s * 1_000_000)
+    return bins.withColumn("bin_ts", F.timestamp_micros("bin_us"))
 
 
 def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
@@ -41,62 +98,31 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
                      finish: bool = True) -> DataFrame:
     """Run the stream to completion (available data) and return the bins.
 
-    Every micro-batch lands its archived-channel rows in ``out/raw`` under
-    its batch id, partitioned by UTC day. The emission bound is the newest
-    event time seen less ``lateness_s``; ``out/bins`` holds only bins that
-    end at or before it. Each batch rebuilds, from all landed rows, the days
-    from the earliest one it touched (a row behind the bound re-aggregates
-    bins already emitted, and a late rain reading changes the next sample's
-    step) or from the previous bound, whichever is earlier, and replaces
-    those day partitions. Only landed days from that day on are read: the
-    rain counter's previous sample comes from ``out/rain_last``, one row per
-    node and day. With ``finish`` (the input is complete) the remaining
-    bins are flushed after the run; without it a later run resumes from the
-    checkpoint. Batch-id keyed landing, the versioned clock and partition
-    overwrites make a replayed batch idempotent.
+    The state holds the samples of each node and hour, 22 bytes each, so a row behind
+    the lateness bound still reaches its bin, and no landed row is ever read again. With
+    ``finish`` (the input is complete) all bins are returned; without it only those at
+    least ``lateness_s`` older than the newest, and a later run resumes from the checkpoint.
+    """
+    table = archive_channels()
+    bins = _run(spark, stream, [raw for _, raw, _, _ in table], out, seconds, lateness_s, finish)
+    wind = F.col("name").isin("u", "v")
+    instrument, channel = ({raw: row[i] for row in table for raw in [row[1]]} for i in (0, 2))
+    named = bins.where(F.col("name") != DIRECTION).select(
+        "node", F.when(wind, F.lit("wxt")).otherwise(lookup(instrument, "name")).alias("instrument"),
+        F.when(wind, F.col("name")).otherwise(lookup(channel, "name")).alias("channel"), "bin_ts", "mean", "n", "std", "rise")
+    rain = F.col("channel") == "rain"
+    return named.select("node", "instrument", "channel", "bin_ts", F.when(rain, F.col("rise")).otherwise(F.col("mean")).alias("mean"),
+                        "n", F.when(~rain, F.col("std")).alias("std"))
+
+
+def stream_counter_increments(spark: SparkSession, stream: DataFrame, out: str,
+                              lateness_s: int = 3 * 86_400, seconds: int = FIVE_MINUTES,
+                              finish: bool = True) -> DataFrame:
+    """Run the stream to completion and return the rise of each counter per bin.
+
+    State, late rows and ``finish`` are as in :func:`stream_bin_stats`. A summary knows the
+    first and last value of its bin, so a reading that arrives late changes its own bin's
+    summary, and the step into the next bin follows from both.
     """
-    names = [raw for _, raw, _, _ in archive_channels()]
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-
-    def rebuild(lo: dt.date, bound: int | None) -> None:
-        raw = spark.read.parquet(f"{out}/raw").where(F.col("day") >= F.lit(lo))
-        window = raw.select("ts", "node", "name", "value")
-        if exists(spark, f"{out}/rain_last"):
-            before = spark.read.schema(RAIN_SCHEMA).parquet(f"{out}/rain_last").where(F.col("day") < F.lit(lo))
-            carry = (before.groupBy("node").agg(F.max_by("last_x", "last_ts").alias("x"),
-                                                 F.max("last_ts").alias("ts"))
-                     .select("ts", "node", F.lit(RAIN).alias("name"), F.col("x").cast("string").alias("value")))
-            window = window.unionByName(carry)
-        closed = F.lit(True) if bound is None else F.unix_micros("bin_ts") + seconds * 1_000_000 <= bound
-        (bin_statistics(window, seconds).withColumn("day", utc_date("bin_ts"))
-         .where((F.col("day") >= F.lit(lo)) & closed)
-         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/bins"))
-        (samples(readings(raw, [RAIN]), ["node", "name"]).where(F.col("x").isNotNull())
-         .groupBy("node", utc_date("ts").alias("day"))
-         .agg(F.max_by("x", "ts").alias("last_x"), F.max("ts").alias("last_ts"))
-         .write.mode("overwrite").partitionBy("day").parquet(f"{out}/rain_last"))
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        rows = (batch.where(F.col("name").isin(names)).select("ts", "node", "name", "value")
-                .withColumn("day", utc_date("ts")))
-        stats = rows.agg(F.min("day").alias("lo"), F.max(F.unix_micros("ts")).alias("hi")).first()
-        if stats["lo"] is None:
-            return
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{out}/raw/batch_id={batch_id}")
-        seen, old_bound = _clock(spark, out, batch_id)
-        newest = max(stats["hi"], seen) if seen is not None else stats["hi"]
-        bound = newest - lateness_s * 1_000_000
-        lo = stats["lo"] if old_bound is None else min(stats["lo"], _utc_day(old_bound))
-        rebuild(lo, bound)
-        (spark.createDataFrame([(batch_id, newest, bound)], "batch_id bigint, max_us bigint, bound_us bigint")
-         .write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}"))
-
-    q = (stream.writeStream.foreachBatch(land)
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    seen, bound = _clock(spark, out)
-    if seen is None:
-        return spark.createDataFrame([], BINS_SCHEMA).drop("day")
-    if finish:
-        rebuild(_utc_day(bound), None)
-    return spark.read.schema(BINS_SCHEMA).parquet(f"{out}/bins").drop("day")
+    bins = _run(spark, stream, COUNTER_NAMES, out, seconds, lateness_s, finish)
+    return bins.where("n > 0").select("node", "name", "bin_ts", F.col("rise").alias("rain_mm"), F.col("n").alias("samples"))

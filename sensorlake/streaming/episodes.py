@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.operators.archive import resolve_repeats
-from sensorlake.operators.quality import BOUNDS, fault_episodes
-from sensorlake.streaming.sources import exists
+from sensorlake.functions.timebins import day_index
+from sensorlake.operators.quality import BOUNDS, FLAG_CLASSES, bounded_value, flag_columns
+from sensorlake.streaming.state import land_summaries, latest_summaries
 
-EPISODES = "node string, channel string, class string, start_ts timestamp, end_ts timestamp, n_bins bigint"
+#: A bin's row and what decides between repeats of it: the earliest chunk, then the earliest build.
+KEPT = ["bin_us", "chunk_us", "built_us", "n", "mean", "std", "flags"]
+SERIES_DAY = ["node", "instrument", "channel", "day"]
+#: A stretch of flagged bins within one day; without a class, the newest bin seen that day.
+STRETCH = ("node string, instrument string, channel string, day long, class string, "
+           "start_us long, end_us long, n_bins long")
 
 
 def bounds_table(spark: SparkSession) -> DataFrame:
@@ -19,69 +28,59 @@ def bounds_table(spark: SparkSession) -> DataFrame:
         "units string, factor double")
 
 
-def _latest(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """Rows of the newest committed version (batch id) of a versioned table."""
-    if not exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if before is not None:
-        df = df.where(F.col("batch_id") < before)
-    v = df.agg(F.max("batch_id")).first()[0]
-    return None if v is None else df.where(F.col("batch_id") == v).drop("batch_id")
+def _summariser(max_gap_s: int):
+    def summarise(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        new = pd.concat(list(frames))[KEPT].to_numpy(float)
+        kept = np.frombuffer(bytes(state.get[0])).reshape(-1, len(KEPT)) if state.exists else new[:0]
+        rows = np.concatenate([kept, new])
+        rows = rows[np.lexsort(rows.T[5::-1])]
+        rows = rows[np.r_[True, np.diff(rows[:, 0]) != 0]]
+        state.update((rows.tobytes(),))
+        newest = int(rows[-1, 0])
+        found = [(None, newest, newest, 0)]
+        for bit, name in enumerate(FLAG_CLASSES):
+            us = rows[rows[:, 6].astype(int) >> bit & 1 > 0, 0].astype(np.int64)
+            if len(us):
+                cuts = np.flatnonzero(np.diff(us) > max_gap_s * 1_000_000) + 1
+                found += [(name, part[0], part[-1], len(part)) for part in np.split(us, cuts)]
+        out = pd.DataFrame(found, columns=["class", "start_us", "end_us", "n_bins"])
+        for i, name in enumerate(SERIES_DAY):
+            out.insert(i, name, key[i])
+        yield out
+
+    return summarise
 
 
 def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str, max_gap_s: int = 3600,
                           finish: bool = True) -> DataFrame:
     """Run the bin stream to completion and return the episodes.
 
-    The stream is joined to the static bounds table (only bounded channels
-    flow on) and landed under its batch id. An episode is closed once the
-    newest bin seen is more than ``max_gap_s`` after its last flagged bin;
-    only closed episodes are written to ``out/episodes``. Each batch rebuilds,
-    from all landed rows, the nodes it touched and the nodes that still had open
-    episodes, and lists them in ``out/rebuilt``: of each node, only the episodes
-    of its last rebuild count, so one that a late row withdraws is gone. The
-    newest bin time and the nodes with open episodes are kept as versioned
-    state. With ``finish`` the open episodes are flushed after the run.
+    The stream is joined to the static bounds table, so only bounded channels flow on. The
+    state holds each series' bins by day, repeats resolved; a batch lands the flagged
+    stretches of the days it touches. Stretches at most ``max_gap_s`` apart are one episode,
+    so a late bin may start, extend, join, split or withdraw episodes of any age. An episode
+    is closed once the newest bin seen is more than ``max_gap_s`` after its end; with
+    ``finish`` open ones are returned too.
     """
-    bounded = stream.join(F.broadcast(bounds_table(spark).select("channel")), "channel")
-
-    def rebuild(nodes: DataFrame, horizon: int | None, batch_id: int) -> None:
-        landed = spark.read.parquet(f"{out}/landed").join(nodes, ["node"], "left_semi")
-        eps = fault_episodes(resolve_repeats(landed), max_gap_s)
-        closed = F.lit(True) if horizon is None else F.unix_micros("end_ts") + max_gap_s * 1_000_000 < horizon
-        eps.where(closed).write.mode("overwrite").parquet(f"{out}/episodes/batch_id={batch_id}")
-        nodes.write.mode("overwrite").parquet(f"{out}/rebuilt/batch_id={batch_id}")
-        if horizon is not None:
-            (eps.where(~closed).select("node").distinct()
-             .write.mode("overwrite").parquet(f"{out}/open/batch_id={batch_id}"))
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        newest = batch.agg(F.max(F.unix_micros("bin_ts"))).first()[0]
-        if newest is None:
-            return
-        batch.write.mode("overwrite").parquet(f"{out}/landed/batch_id={batch_id}")
-        clock = _latest(spark, f"{out}/clock", batch_id)
-        if clock is not None:
-            newest = max(newest, clock.first()["newest"])
-        nodes = batch.select("node").distinct()
-        still_open = _latest(spark, f"{out}/open", batch_id)
-        if still_open is not None:
-            nodes = nodes.unionByName(still_open.select("node")).distinct()
-        rebuild(nodes, newest, batch_id)
-        (spark.createDataFrame([(batch_id, newest)], "batch_id bigint, newest bigint")
-         .write.mode("overwrite").parquet(f"{out}/clock/batch_id={batch_id}"))
-
-    q = (bounded.writeStream.foreachBatch(land)
-         .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
-    if not exists(spark, f"{out}/clock"):
-        return spark.createDataFrame([], EPISODES)
-    still_open = _latest(spark, f"{out}/open")
-    if finish and still_open is not None:
-        last = spark.read.parquet(f"{out}/clock").agg(F.max("batch_id")).first()[0]
-        rebuild(still_open.select("node"), None, last + 1)
-    rebuilt = spark.read.schema("node string, batch_id bigint").parquet(f"{out}/rebuilt")
-    newest = rebuilt.groupBy("node").agg(F.max("batch_id").alias("batch_id"))
-    return (spark.read.schema(f"{EPISODES}, batch_id bigint").parquet(f"{out}/episodes")
-            .join(newest, ["node", "batch_id"], "left_semi").drop("batch_id"))
+    flags = flag_columns(bounded_value())
+    bits = sum((flags[name].cast("int") * F.lit(1 << i) for i, name in enumerate(FLAG_CLASSES)), F.lit(0))
+    # Times within float precision: a null comes after all others.
+    us = lambda c: F.unix_micros(c).cast("double")
+    rows = stream.join(F.broadcast(bounds_table(spark).select("channel")), "channel").select(
+        "node", "instrument", "channel", day_index("bin_ts").alias("day"), F.unix_micros("bin_ts").alias("bin_us"),
+        us("chunk_start").alias("chunk_us"), us("built_at").alias("built_us"), "n", "mean", "std", bits.alias("flags"))
+    land_summaries(rows, SERIES_DAY, _summariser(max_gap_s), STRETCH, out)
+    stretches = latest_summaries(spark, out, SERIES_DAY, STRETCH)
+    keys = ["node", "channel", "class"]
+    order = Window.partitionBy(*keys).orderBy("start_us", "end_us")
+    gap = F.col("start_us") - F.max("end_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    episodes = (stretches.where("class is not null")
+                .withColumn("new", F.when(gap <= max_gap_s * 1_000_000, 0).otherwise(1))
+                .withColumn("episode", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy(*keys, "episode").agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
+                                               F.sum("n_bins").alias("n_bins")))
+    if not finish:
+        newest = stretches.agg(F.max("end_us")).first()[0]
+        episodes = episodes.where(F.col("end_us") + max_gap_s * 1_000_000 < F.lit(newest))
+    return episodes.select(*keys, F.timestamp_micros("start_us").alias("start_ts"),
+                           F.timestamp_micros("end_us").alias("end_ts"), "n_bins")

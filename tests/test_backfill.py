@@ -131,3 +131,53 @@ def test_bins_without_a_ledger_row_do_not_count(spark, tables, two_nodes):
     assert bins_of(spark, out) == before
     with pytest.raises(ValueError):
         archive.backfill(spark, obs, sites, out, "2025-06-01", "2025-06-01T12:00:00Z", rebuild=True)
+
+
+def test_rebuilt_days_lose_withdrawn_readings_and_others_stay(spark, tables, two_nodes):
+    sites = tables[1].where(F.col("node").isin(two_nodes))
+    a, b = two_nodes
+    out = tempfile.mkdtemp(prefix="archive-")
+    obs = made_up(spark, two_nodes, range(1, 8))
+    archive.backfill(spark, obs, sites, out, "2025-06-01", "2025-06-08")
+    before = bins_of(spark, out)
+    archive.rebuild_days(spark, obs, sites, out, "2025-06-03", "2025-06-05")
+    assert bins_of(spark, out) == before
+
+    # One node's readings of two days are withdrawn, and the other reports a corrected temperature.
+    left = obs.where(f"node != '{a}' or day(ts) not in (3, 4)").withColumn(
+        "value", F.expr(f"if(node = '{b}' and name = 'wxt.env.temp' and day(ts) in (2, 4), '20', value)"))
+    rebuilt = archive.rebuild_days(spark, left, sites, out, "2025-06-03", "2025-06-05")
+    assert {(r["node"], r["bin_ts"].day) for r in rebuilt.collect()} == {(b, 3), (b, 4)}
+    after = bins_of(spark, out)
+    outside = lambda rows: [r for r in rows if r["bin_ts"].day not in (3, 4)]
+    assert outside(after) == outside(before)
+    assert {r["mean"] for r in after if r["channel"] == "temp" and r["bin_ts"].day == 4} == {20.0}
+    archive.rebuild_days(spark, left, sites, out, "2025-06-03", "2025-06-05")
+    assert bins_of(spark, out) == after
+    # The withdrawn days are built again once readings are back.
+    archive.backfill(spark, obs, sites, out, "2025-06-03", "2025-06-05", rebuild=True)
+    assert [r for r in bins_of(spark, out) if r["node"] == a] == [r for r in before if r["node"] == a]
+    runs = spark.read.parquet(f"{out}/provenance")
+    assert runs.count() == runs.select("node", "instrument", "run_id").distinct().count()
+
+
+def test_stopped_rebuild_goes_on(spark, tables, two_nodes):
+    sites = tables[1].where(F.col("node").isin(two_nodes))
+    out, whole = tempfile.mkdtemp(prefix="archive-"), tempfile.mkdtemp(prefix="archive-")
+    obs = made_up(spark, two_nodes, range(1, 8))
+    late = obs.where("day(ts) != 2 and name = 'wxt.rain.accumulation'").withColumn("value", F.expr("string(value * 3)"))
+    for folder in (out, whole):
+        archive.backfill(spark, obs, sites, folder, "2025-06-01", "2025-06-08")
+    done = archive.backfill(spark, late, sites, out, "2025-06-01", "2025-06-07", max_chunks=1, rebuild="tripled")
+    assert {c.day for c, _ in done} == {1}
+    # Bins of a chunk that the stopped run had not recorded do not count.
+    (spark.read.parquet(f"{out}/bins").where("day(bin_ts) = 5").withColumn("build", F.lit("tripled-20250604"))
+     .write.mode("append").partitionBy("instrument", "day").parquet(f"{out}/bins"))
+    ledger = spark.read.parquet(f"{out}/ledger").count()
+    archive.rebuild_days(spark, late, sites, out, "2025-06-01", "2025-06-07", name="tripled")
+    assert {r["chunk_start"].day for r in spark.read.parquet(f"{out}/ledger").collect()[ledger:]} <= {1, 4}
+    archive.rebuild_days(spark, late, sites, whole, "2025-06-01", "2025-06-07")
+    assert bins_of(spark, out) == bins_of(spark, whole)
+    finished = spark.read.parquet(f"{out}/ledger").count()
+    archive.rebuild_days(spark, late, sites, out, "2025-06-01", "2025-06-07", name="tripled")
+    assert spark.read.parquet(f"{out}/ledger").count() == finished

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sensorlake.operators import binning, quality
 from sensorlake.operators.archive import resolve_repeats
 from sensorlake.sources.tables import SCHEMAS, read_table
-from sensorlake.streaming import bins, counters, episodes
+from sensorlake.streaming import bins, episodes
 
 PARTS = 4
 
@@ -65,12 +65,12 @@ def test_bins_stream_in_batches_equals_batch(spark, sf001, split_obs):
     got = bins.stream_bin_stats(spark, _stream(spark, split_obs, "observations"), out)
     want = binning.bin_statistics(read_table(spark, sf001, "observations"))
     _same(got, want, ["node", "instrument", "channel", "bin_ts"])
-    assert spark.read.parquet(f"{out}/raw").select("batch_id").distinct().count() == PARTS
+    assert spark.read.parquet(f"{out}/summaries").select("batch_id").distinct().count() == PARTS
 
 
 def test_counter_stream_in_batches_equals_batch(spark, sf001, split_obs):
     out = tempfile.mkdtemp(prefix="stream-counters-")
-    got = counters.stream_counter_increments(spark, _stream(spark, split_obs, "observations"), out,
+    got = bins.stream_counter_increments(spark, _stream(spark, split_obs, "observations"), out,
                                              lateness_s=3 * 86400)
     want = binning.counter_increments(read_table(spark, sf001, "observations"))
     _same(got, want, ["node", "name", "bin_ts"])
@@ -97,15 +97,15 @@ def test_restart_from_checkpoint_changes_nothing(spark, sf001, split_obs):
     out_b = tempfile.mkdtemp(prefix="stream-bins-")
     out_c = tempfile.mkdtemp(prefix="stream-counters-")
     bins.stream_bin_stats(spark, _stream(spark, half, "observations"), out_b, finish=False)
-    counters.stream_counter_increments(spark, _stream(spark, half, "observations"), out_c, finish=False)
+    bins.stream_counter_increments(spark, _stream(spark, half, "observations"), out_c, finish=False)
     for k in range(PARTS // 2, PARTS):
         os.symlink(os.path.join(split_obs, f"part{k}"), os.path.join(half, f"part{k}"))
     got_b = bins.stream_bin_stats(spark, _stream(spark, half, "observations"), out_b)
-    got_c = counters.stream_counter_increments(spark, _stream(spark, half, "observations"), out_c)
+    got_c = bins.stream_counter_increments(spark, _stream(spark, half, "observations"), out_c)
     obs = read_table(spark, sf001, "observations")
     _same(got_b, binning.bin_statistics(obs), ["node", "instrument", "channel", "bin_ts"])
     _same(got_c, binning.counter_increments(obs), ["node", "name", "bin_ts"])
-    assert spark.read.parquet(f"{out_b}/raw").select("batch_id").distinct().count() == PARTS
+    assert spark.read.parquet(f"{out_b}/summaries").select("batch_id").distinct().count() == PARTS
 
 
 def _batches(spark, *batches):
@@ -139,7 +139,7 @@ def test_counter_stream_places_rain_later_than_the_bound(spark):
     rain = "wxt.rain.accumulation"
     folder = _batches(spark, [(1, 0, rain, "1"), (5, 0, rain, "5"), (12, 0, rain, "5")], [(3, 0, rain, "4")],
                       [(13, 0, rain, "6")])
-    got = counters.stream_counter_increments(spark, _stream(spark, folder, "observations"),
+    got = bins.stream_counter_increments(spark, _stream(spark, folder, "observations"),
                                              tempfile.mkdtemp(prefix="stream-"))
     want = binning.counter_increments(spark.read.parquet(f"{folder}/*"))
     _same(got, want, ["node", "name", "bin_ts"])
@@ -158,3 +158,35 @@ def test_episode_stream_withdraws_an_episode(spark):
         got = episodes.stream_fault_episodes(spark, _stream(spark, _subset(folder, keep), "bins"),
                                              tempfile.mkdtemp(prefix="stream-"))
         assert got.count() == episodes_left
+
+
+def test_late_rows_touch_their_own_bins_alone(spark):
+    temp, rain = "wxt.env.temp", "wxt.rain.accumulation"
+    folder = _batches(spark, [(day, hour, name, str(day)) for day in range(1, 13) for hour in range(24) for name in (temp, rain)],
+                      [(2, 5, temp, "9"), (2, 5, rain, "9")])
+    out = tempfile.mkdtemp(prefix="stream-")
+    early = bins.stream_bin_stats(spark, _stream(spark, _subset(folder, 1), "observations"), tempfile.mkdtemp(prefix="stream-"),
+                                  finish=False)
+    assert early.agg(F.max("bin_ts")).first()[0] == dt.datetime(2025, 6, 9, 23)
+    got = bins.stream_bin_stats(spark, _stream(spark, folder, "observations"), out)
+    _same(got, binning.bin_statistics(spark.read.parquet(f"{folder}/*")), ["node", "instrument", "channel", "bin_ts"])
+    landed = {r["batch_id"]: r["count"] for r in spark.read.parquet(f"{out}/summaries").groupBy("batch_id").count().collect()}
+    assert landed == {0: 12 * 24 * 2, 1: 2}
+
+
+def test_late_bins_join_split_and_extend_episodes(spark):
+    # Made-up bins around midnight: minutes after 23:00, value, day of the chunk that wrote the row.
+    def row(minute, value, chunk):
+        at = dt.datetime(2024, 6, 5, 23, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+        day = lambda d: dt.datetime(2024, 6, d, tzinfo=dt.timezone.utc)
+        return ("N1", "aqt", None, "pm25", at, value, 10, 0.1, "ug m-3", day(chunk), day(20))
+    folder = tempfile.mkdtemp(prefix="stream-made-up-")
+    batches = [[row(0, -50.0, 4), row(100, -50.0, 4), row(300, -50.0, 4), row(340, -50.0, 4), row(380, -50.0, 4)],
+               [row(50, -50.0, 4)], [row(340, 5.0, 3)], [row(430, -50.0, 4)]]
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, SCHEMAS["bins"]).coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))
+    for keep, sizes in ((1, [1, 1, 3]), (2, [3, 3]), (3, [3, 1, 1]), (4, [3, 1, 2])):
+        some = _subset(folder, keep)
+        got = episodes.stream_fault_episodes(spark, _stream(spark, some, "bins"), tempfile.mkdtemp(prefix="stream-"))
+        _same(got, quality.fault_episodes(resolve_repeats(spark.read.parquet(f"{some}/*"))), ["node", "channel", "class", "start_ts"])
+        assert [r["n_bins"] for r in got.orderBy("start_ts").collect()] == sizes
