@@ -403,3 +403,7 @@ WHERE bs.bin_ts >= TIMESTAMPTZ '2025-06-01 00:00:00+00' AND bs.bin_ts < TIMESTAM
 
 
 BUILD_BINNED_ARCHIVE_SQL = _build_archive_sql()
+REBUILD_ARCHIVE_DAYS_SQL = f"""
+SELECT node, instrument, channel, bin_ts, mean, n, std FROM ({BUILD_BINNED_ARCHIVE_SQL})
+WHERE bin_ts >= TIMESTAMPTZ '2025-06-07 00:00:00+00' AND bin_ts < TIMESTAMPTZ '2025-06-10 00:00:00+00'
+"""

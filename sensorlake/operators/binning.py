@@ -77,9 +77,10 @@ def pivot_samples(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
 
 
 def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: str = "prev",
-                  distinct: bool = False, bucket_s: int = 86_400) -> DataFrame:
+                  distinct: bool = False, bucket_s: int = 86_400, also: dict[str, str] | None = None) -> DataFrame:
     """Add ``out``: the previous non-null ``col`` in ``ts`` order per series
-    ``keys`` (null before the first). With ``distinct``, identical rows are
+    ``keys`` (null before the first), and the same for further columns given in
+    ``also`` with their output names. With ``distinct``, identical rows are
     reduced to one first (pass only the keys, ``ts`` and ``col``).
 
     Plan: one exchange on (series, UTC day). The de-duplication, the ordered
@@ -93,7 +94,7 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: st
     time bucket (a UTC day by default); a narrower bucket splits an extremely
     dense series into more tasks at the cost of a larger carry table.
     """
-    day = "__pday"
+    day, columns = "__pday", list(({col: out} | (also or {})).items())
     ks = [f"__pk{i}" for i in range(len(keys))]
     d = df.select("*", *[F.coalesce(F.col(k).cast("string"), F.lit("")).alias(kk) for k, kk in zip(keys, ks)],
                   F.floor(F.unix_micros(ts) / F.lit(bucket_s * 1_000_000)).cast("long").alias(day)
@@ -103,16 +104,17 @@ def with_previous(df: DataFrame, keys: Sequence[str], ts: str, col: str, out: st
         # keys, ts and col), so the reduction stays a hash aggregate.
         d = d.dropDuplicates()
     w = Window.partitionBy(*ks, day).orderBy(ts).rowsBetween(Window.unboundedPreceding, -1)
-    d = d.withColumn("__pin", F.last(col, ignorenulls=True).over(w))
+    d = d.select("*", *[F.last(c, ignorenulls=True).over(w).alias(f"__pin{i}") for i, (c, _) in enumerate(columns)])
     # The ordering is null for rows without a value, so max_by skips them; a
     # filter here would be pushed into the scan and split the shared input.
-    last = d.groupBy(*ks, day).agg(
-        F.max_by(col, F.when(F.col(col).isNotNull(), F.col(ts))).alias("__plast"))
+    last = d.groupBy(*ks, day).agg(*[
+        F.max_by(c, F.when(F.col(c).isNotNull(), F.col(ts))).alias(f"__plast{i}") for i, (c, _) in enumerate(columns)])
     # Buckets without any value pass on what came before them.
     earlier = Window.partitionBy(*ks).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
-    carry = last.select(*ks, day, F.last("__plast", ignorenulls=True).over(earlier).alias("__pc"))
+    carry = last.select(*ks, day, *[
+        F.last(f"__plast{i}", ignorenulls=True).over(earlier).alias(f"__pc{i}") for i in range(len(columns))])
     j = d.join(carry, [*ks, day], "left")
-    return j.withColumn(out, F.coalesce("__pin", "__pc")).drop(day, "__pin", "__pc", *ks)
+    return j.select(*df.columns, *[F.coalesce(f"__pin{i}", f"__pc{i}").alias(name) for i, (_, name) in enumerate(columns)])
 
 
 # Counters can report at 12 Hz; hourly buckets keep one bucket of a dense

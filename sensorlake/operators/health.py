@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from sensorlake.functions.timebins import utc_date
 from sensorlake.functions.values import reading
 from sensorlake.operators import channels as C
+from sensorlake.operators.series import ROLE_ORDER
 from sensorlake.operators.stats import exact_quantiles
 
 # Canary channel per sensor: key, raw name, registry flag, required sensor
@@ -156,6 +157,35 @@ def network_status(sites: DataFrame, obs: DataFrame, as_of: str, probe_n: int =
     return grid.select("node", "site", "sensor", status.cast("int").alias("status"))
 
 
+HOST_STATES = {0: "inactive", 1: "down", 2: "lagging", 3: "fresh"}
+SENSOR_STATES = {-1: "not_configured", 0: "silent", 1: "reporting"}
+
+
+def network_health_report(liveness: DataFrame, status: DataFrame, sites: DataFrame) -> DataFrame:
+    """Hosts and sensors of every node in reading order, numbered from 1 per node.
+
+    ``liveness`` and ``status`` are the results of :func:`host_liveness` and
+    :func:`network_status`. Hosts come first, by role in ``ROLE_ORDER``, then other roles
+    alphabetically, and equal roles by serial number; sensors follow in the order of
+    ``CANARIES``. Hosts down or lagging and silent sensors need attention."""
+    state = lambda code, names: F.element_at(F.create_map(*[F.lit(x) for item in names.items() for x in item]), F.col(code))
+    hosts = liveness.select(
+        "vsn", F.lit("host").alias("kind"), F.col("role").alias("item"), "serial_no", state("code", HOST_STATES).alias("state"),
+        "age_min", "from_cache")
+    sensors = status.select(
+        F.col("node").alias("vsn"), F.lit("sensor").alias("kind"), F.col("sensor").alias("item"),
+        state("status", SENSOR_STATES).alias("state"))
+    place = F.array_position(F.array(*[F.lit(x) for x in [*ROLE_ORDER, *[c[0] for c in CANARIES]]]), F.col("item"))
+    is_sensor = F.col("kind") == "sensor"
+    known = F.when(is_sensor | (place <= len(ROLE_ORDER)), F.nullif(place, F.lit(0)))
+    order = Window.partitionBy("vsn").orderBy(
+        is_sensor, known.asc_nulls_last(), F.col("item").asc_nulls_last(), "serial_no", "state", "age_min", "from_cache")
+    return (hosts.unionByName(sensors, allowMissingColumns=True).withColumn("position", F.row_number().over(order))
+            .join(sites.select(F.col("node").alias("vsn"), "site"), "vsn", "left")
+            .select("vsn", "site", "position", "kind", "item", "serial_no", "state", "age_min", "from_cache",
+                    F.col("state").isin("down", "lagging", "silent").alias("attention")))
+
+
 def daily_uptime(sites: DataFrame, obs: DataFrame, first_day: str, last_day: str,
                  probe_n: int = 3) -> DataFrame:
     """Per configured (node, sensor) and UTC day: up when one of the day's
@@ -344,3 +374,16 @@ m AS (SELECT node, day, avg(x) FILTER (WHERE src = 'a') AS a_mean, avg(x) FILTER
       FROM k WHERE rk <= 20 GROUP BY node, day)
 SELECT node, day, a_mean, b_mean, a_mean - b_mean AS diff, abs(a_mean - b_mean) > 5 AS disagree FROM m
 """
+
+NETWORK_HEALTH_REPORT_SQL = f"""
+WITH h AS ({HOST_LIVENESS_SQL}), n AS ({NETWORK_STATUS_SQL}),
+place(item, rank) AS (VALUES {", ".join(f"('{x}', {i})" for i, x in enumerate([*ROLE_ORDER, *[c[0] for c in CANARIES]]))}),
+r AS (SELECT vsn, 'host' AS kind, role AS item, serial_no, age_min, from_cache,
+        CASE code WHEN 0 THEN 'inactive' WHEN 1 THEN 'down' WHEN 2 THEN 'lagging' ELSE 'fresh' END AS state FROM h
+      UNION ALL SELECT node, 'sensor', sensor, NULL, NULL, NULL,
+        CASE status WHEN -1 THEN 'not_configured' WHEN 0 THEN 'silent' ELSE 'reporting' END FROM n)
+SELECT r.vsn, s.site, CAST(row_number() OVER (PARTITION BY r.vsn ORDER BY r.kind, place.rank NULLS LAST, r.item NULLS LAST,
+    r.serial_no, r.state, r.age_min NULLS FIRST, r.from_cache NULLS FIRST) AS INTEGER) AS position,
+  r.kind, r.item, r.serial_no, r.state, r.age_min, r.from_cache, r.state IN ('down', 'lagging', 'silent') AS attention
+FROM r LEFT JOIN place ON place.item = r.item AND (r.kind = 'sensor') = (place.rank >= {len(ROLE_ORDER)}) LEFT JOIN sites s ON s.node = r.vsn
+"""

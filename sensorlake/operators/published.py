@@ -3,6 +3,7 @@ audits, and reconciliation of published series against raw readings."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,6 +13,7 @@ from sensorlake.functions.timebins import floor_bin, seconds_between
 from sensorlake.functions.wind import angle_difference, from_direction, sector, u_component, v_component
 from sensorlake.operators.binning import readings, two_stage_mean, with_previous
 from sensorlake.operators.ozone import class_lower_edge
+from sensorlake.session import shared_dir
 
 WIND_CLASSES_MS = [0.0, 1.0, 2.0, 3.0, 5.0, 8.0, 12.0]
 PUBLISHED_VARIABLES = ["temperature", "dewpoint", "wetbulb", "humidity", "pressure", "rainfall",
@@ -175,6 +177,59 @@ def audit_metadata(attrs: DataFrame, published: DataFrame) -> DataFrame:
             .distinct())
 
 
+def repair_metadata(attrs: DataFrame) -> DataFrame:
+    """Variable attributes with gaps filled from sibling files: the same variable in other
+    files of the dataset.
+
+    A missing name becomes the siblings' most frequent one. Units stay when they are
+    plausible, which is to be present and, for quantities in ``METADATA_RULES``, allowed
+    there; otherwise the siblings' most frequent units that are plausible for this row
+    take their place, or null. Ties go to the text first in code-point order. Nothing is
+    converted. ``changed`` compares with the attributes as they were, padding included.
+    """
+    own = ["units", "standard_name", "long_name"]
+    text = lambda c: F.when(F.trim(c) != "", F.trim(c))
+    rows = distinct_attrs(attrs).select("dataset", "file", "variable", *own, *[text(c).alias(f"own_{c}") for c in own])
+    series = ["dataset", "variable"]
+
+    def winner(votes: DataFrame, keys: list[str], name: str) -> DataFrame:
+        return votes.groupBy(*keys).agg(F.min(F.struct(-F.col("votes"), F.col("text"))).alias("best")).select(
+            *keys, F.col("best.text").alias(name))
+
+    def votes(name: str) -> DataFrame:
+        return rows.where(F.col(name).isNotNull()).groupBy(*series, F.col(name).alias("text")).agg(F.count("*").alias("votes"))
+
+    for name in ("standard_name", "long_name"):
+        rows_named = winner(votes(f"own_{name}"), series, f"sibling_{name}")
+        rows = rows.join(rows_named, series, "left").withColumn(f"new_{name}", F.coalesce(f"own_{name}", f"sibling_{name}"))
+    allowed = F.create_map(*[v for name, units, _, _ in METADATA_RULES for v in (F.lit(name), F.array(*map(F.lit, units)))])
+    plausible = lambda units: F.coalesce(F.array_contains(F.try_element_at(allowed, F.col("new_standard_name")), F.lower(units)),
+                                         F.lit(True)) & units.isNotNull()
+    # Siblings may disagree on the quantity, so units are chosen for each quantity named.
+    quantities = rows.select(*series, "new_standard_name").distinct()
+    choices = quantities.join(votes("own_units"), series).where(plausible(F.col("text")))
+    chosen = winner(choices, [*series, "new_standard_name"], "sibling_units").select(
+        *[F.col(c).alias(f"of_{c}") for c in series], F.col("new_standard_name").alias("quantity"), "sibling_units")
+    same = F.col("new_standard_name").eqNullSafe(F.col("quantity"))
+    for c in series:
+        same = same & (F.col(c) == F.col(f"of_{c}"))
+    rows = rows.join(chosen, same, "left").withColumn(
+        "new_units", F.when(plausible(F.col("own_units")), F.col("own_units")).otherwise(F.col("sibling_units")))
+    changed = F.lit(False)
+    for c in own:
+        changed = changed | ~F.col(f"new_{c}").eqNullSafe(F.col(c))
+    return rows.select("dataset", "file", "variable", *[F.col(f"new_{c}").alias(c) for c in own], changed.alias("changed"))
+
+
+def write_repaired_metadata(spark: SparkSession, attrs: DataFrame, out: str) -> DataFrame:
+    """Write the repaired attributes as a new copy below ``out`` that says it is derived, and return it."""
+    path = f"{out}/{uuid.uuid4().hex}"
+    repaired = repair_metadata(attrs)
+    (repaired.withColumn("status", F.lit("derived")).withColumn("derived_at", F.current_timestamp())
+     .write.parquet(path))
+    return spark.read.parquet(path).select(repaired.columns)
+
+
 def defect_rollup(audit: DataFrame, attrs: DataFrame) -> DataFrame:
     aff = audit.groupBy("dataset", "variable", "defect").agg(
         F.count_distinct("file").alias("files_affected"))
@@ -222,10 +277,22 @@ def published_rain_increments(published: DataFrame, max_gap_s: float = 60.0) ->
 # ---------------------------------------------------------------------------
 # Reconciliation of published series with raw readings
 
-def site_samples(obs: DataFrame, sites: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Deduplicated raw samples of the published sites' nodes, by site."""
-    nodes = sites.select("node", "site")
-    rd = readings(obs, names).join(nodes, "node")
+#: Up to this many nodes of published sites are sent to every executor.
+NODES_BROADCAST = 100_000
+
+
+def site_samples(obs: DataFrame, sites: DataFrame, published: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Deduplicated raw samples of the published sites' nodes, by site.
+
+    Rows of other nodes, or far from any published time of the site, are dropped as
+    they are read, before anything is shuffled."""
+    shared_dir(obs.sparkSession)
+    margin = F.expr("INTERVAL 1 MINUTE")
+    spans = published.groupBy("site").agg((F.min("ts") - margin).alias("__first"), (F.max("ts") + margin).alias("__last"))
+    nodes = sites.select("node", "site").join(spans, "site").checkpoint()
+    if nodes.count() <= NODES_BROADCAST:
+        nodes = F.broadcast(nodes)
+    rd = readings(obs, names).join(nodes, "node").where(F.col("ts").between(F.col("__first"), F.col("__last")))
     return rd.groupBy("site", "name", "ts").agg(F.avg("x").alias("x"))
 
 
@@ -270,7 +337,7 @@ COMPARISONS = [
 
 def reconcile_published(published: DataFrame, obs: DataFrame, sites: DataFrame,
                         atol: float = 0.02, rtol: float = 1e-5) -> DataFrame:
-    smp = site_samples(obs, sites, ["wxt.env.temp", "wxt.wind.speed", "wxt.wind.direction"])
+    smp = site_samples(obs, sites, published, ["wxt.env.temp", "wxt.wind.speed", "wxt.wind.direction"])
     cand = raw_recipes(smp, wind_sample_pairs(smp))
     pub = published_once(published)
     plist = pub.select("site", F.col("ts").alias("bin_ts"), F.inline(F.array(*[
@@ -286,33 +353,32 @@ def reconcile_published(published: DataFrame, obs: DataFrame, sites: DataFrame,
         F.bool_and(err <= F.lit(atol) + F.lit(rtol) * F.abs("c")).alias("all_close"))
 
 
-def alignment_sweep(published: DataFrame, obs: DataFrame, sites: DataFrame,
-                    seconds: int = 10, offsets: int = 10) -> DataFrame:
-    """Largest temperature error under both closures, both labels and each
-    phase shift; every raw sample is expanded once per convention."""
-    smp = site_samples(obs, sites, ["wxt.env.temp"]).where(F.col("x").isNotNull())
-    conv = F.array(*[F.struct(F.lit(c).alias("closed"), F.lit(l).alias("label"), F.lit(o).alias("offset_s"))
-                     for c in ("left", "right") for l in ("left", "right") for o in range(offsets)])
-    e = smp.select("site", "ts", "x", F.inline(conv))
-    us = F.unix_micros("ts") - F.col("offset_s").cast("long") * F.lit(1_000_000)
-    width = F.lit(seconds * 1_000_000)
-    left_edge = us - F.pmod(us, width)
-    right_edge = us + F.pmod(-us, width)
-    edge = F.when(F.col("closed") == "left", left_edge).otherwise(right_edge - width)
-    label = F.when(F.col("label") == "left", edge).otherwise(edge + width) + \
-        F.col("offset_s").cast("long") * F.lit(1_000_000)
-    blocks = (e.groupBy("site", "closed", "label", "offset_s", F.timestamp_micros(label).alias("ts"))
-              .agg(F.avg("x").alias("c")))
-    pub = published_once(published).select("site", "ts", F.col("temperature").alias("p")) \
-        .where(F.col("p").isNotNull())
-    j = blocks.join(pub, ["site", "ts"])
-    return j.groupBy("site", "closed", "label", "offset_s").agg(
-        F.count("*").alias("n"), F.max(F.abs(F.col("p") - F.col("c"))).alias("max_abs_err")).select(
-        "site", "closed", "label", F.col("offset_s").cast("int"), "n", "max_abs_err")
+def alignment_sweep(published: DataFrame, obs: DataFrame, sites: DataFrame, seconds: int = 10) -> DataFrame:
+    """Largest temperature error under both closures, both labels and every phase
+    shift by whole seconds.
+
+    Samples are first summed per second, once with each closure. A published time
+    labels one block per convention, whose seconds and phase follow from the time."""
+    smp = site_samples(obs, sites, published, ["wxt.env.temp"]).where(F.col("x").isNotNull())
+    us, second = F.unix_micros("ts"), F.lit(1_000_000)
+    closed = F.array(F.struct(F.lit("left").alias("closed"), F.floor(us / second).alias("second")),
+                     F.struct(F.lit("right").alias("closed"), (F.ceil(us / second) - 1).alias("second")))
+    sums = (smp.select("site", "x", F.inline(closed)).groupBy("site", "second", "closed")
+            .agg(F.sum("x").alias("sum"), F.count("*").alias("count")))
+    start = F.floor(us / second)
+    blocks = F.array(F.struct(F.lit("left").alias("label"), start.alias("edge")),
+                     F.struct(F.lit("right").alias("label"), (start - seconds).alias("edge")))
+    wanted = (published_once(published).where(F.col("temperature").isNotNull() & (us % second == 0))
+              .select("site", "ts", "temperature", F.inline(blocks))
+              .select("*", F.explode(F.sequence("edge", F.col("edge") + seconds - 1)).alias("second")))
+    blocks = (wanted.join(sums, ["site", "second"]).groupBy("site", "ts", "closed", "label", "edge", "temperature")
+              .agg((F.sum("sum") / F.sum("count")).alias("mean")))
+    return blocks.groupBy("site", "closed", "label", F.pmod("edge", F.lit(seconds)).cast("int").alias("offset_s")).agg(
+        F.count("*").alias("n"), F.max(F.abs(F.col("temperature") - F.col("mean"))).alias("max_abs_err"))
 
 
 def circular_error(published: DataFrame, obs: DataFrame, sites: DataFrame, seconds: int = 10) -> DataFrame:
-    smp = site_samples(obs, sites, ["wxt.wind.speed", "wxt.wind.direction"])
+    smp = site_samples(obs, sites, published, ["wxt.wind.speed", "wxt.wind.direction"])
     vec = (wind_sample_pairs(smp).groupBy("site", floor_bin("ts", seconds).alias("ts"))
            .agg(F.avg("u").alias("u"), F.avg("v").alias("v"))
            .select("site", "ts", from_direction("u", "v").alias("b")))
@@ -343,7 +409,7 @@ def lag_scan(published: DataFrame, obs: DataFrame, sites: DataFrame, max_lag: in
     of the paired, null-free table. Rows get global numbers per site (see
     :func:`global_row_numbers`) and each lag is an equi-join on
     (site, row number), so no task holds a site's whole series."""
-    smp = site_samples(obs, sites, ["wxt.env.temp"]).where(F.col("x").isNotNull())
+    smp = site_samples(obs, sites, published, ["wxt.env.temp"]).where(F.col("x").isNotNull())
     c = smp.groupBy("site", floor_bin("ts", seconds).alias("ts")).agg(F.avg("x").alias("c"))
     p = published_once(published).select("site", "ts", F.col("temperature").alias("p"))
     pairs = global_row_numbers(p.join(c, ["site", "ts"]).where(F.col("p").isNotNull()), ["site"], "ts")
@@ -551,3 +617,24 @@ j AS (SELECT a.site, lags.k, abs(a.p - b.c) AS e FROM pr a CROSS JOIN lags
 SELECT site, CAST(k AS INTEGER) AS lag, count(*) AS n, avg(e) AS mean_abs_err, max(e) AS max_abs_err
 FROM j GROUP BY site, k
 """
+
+REPAIR_METADATA_SQL = f"""
+WITH a AS (SELECT DISTINCT dataset, file, variable, units, standard_name, long_name, nullif(trim(units), '') AS u,
+             nullif(trim(standard_name), '') AS s, nullif(trim(long_name), '') AS l FROM variable_attrs),
+b AS (SELECT a.*,
+        coalesce(s, (SELECT c.s FROM a c WHERE c.dataset = a.dataset AND c.variable = a.variable AND c.s IS NOT NULL
+                     GROUP BY c.s ORDER BY count(*) DESC, c.s LIMIT 1)) AS s2,
+        coalesce(l, (SELECT c.l FROM a c WHERE c.dataset = a.dataset AND c.variable = a.variable AND c.l IS NOT NULL
+                     GROUP BY c.l ORDER BY count(*) DESC, c.l LIMIT 1)) AS l2 FROM a),
+rule(name, allowed) AS (VALUES {", ".join(f"('{name}', {units})" for name, units, _, _ in METADATA_RULES)}),
+r AS (SELECT b.*, rule.allowed FROM b LEFT JOIN rule ON rule.name = b.s2),
+votes AS (SELECT r.file, r.variable, c.u, count(*) AS n FROM r JOIN a c ON c.dataset = r.dataset AND c.variable = r.variable
+          WHERE c.u IS NOT NULL AND (r.allowed IS NULL OR list_contains(r.allowed, lower(c.u))) GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY file, variable ORDER BY n DESC, u) AS rank FROM votes),
+e AS (SELECT r.*, CASE WHEN r.u IS NOT NULL AND (r.allowed IS NULL OR list_contains(r.allowed, lower(r.u))) THEN r.u
+                       ELSE best.u END AS u2
+      FROM r LEFT JOIN best ON best.file = r.file AND best.variable = r.variable AND best.rank = 1)
+SELECT dataset, file, variable, u2 AS units, s2 AS standard_name, l2 AS long_name,
+  u2 IS DISTINCT FROM units OR s2 IS DISTINCT FROM standard_name OR l2 IS DISTINCT FROM long_name AS changed
+FROM e
+"""

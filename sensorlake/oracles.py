@@ -4,7 +4,7 @@ gathers them for tests and tooling."""
 
 from __future__ import annotations
 
-from sensorlake.operators.archive import BUILD_BINNED_ARCHIVE_SQL
+from sensorlake.operators.archive import BUILD_BINNED_ARCHIVE_SQL, REBUILD_ARCHIVE_DAYS_SQL
 from sensorlake.operators.binning import (
     BIN_STATISTICS_SQL,
     CLEAN_OBSERVATIONS_SQL,
@@ -44,12 +44,14 @@ from sensorlake.operators.health import (
     DAILY_UPTIME_SQL,
     FLATTEN_MANIFESTS_SQL,
     HOST_COUNTS_SQL,
+    NETWORK_HEALTH_REPORT_SQL,
     HOST_LIVENESS_SQL,
     NETWORK_STATUS_SQL,
     PROBE_DIAGNOSTICS_SQL,
     RESOLVE_ROSTER_SQL,
     SENSOR_AGREEMENT_SQL,
 )
+from sensorlake.operators.methods import METHOD_DIFFERENCE_REPORT_SQL
 from sensorlake.operators.ozone import (
     DAYPART_WIND_ROSE_SQL,
     EVENT_CONTEXT_SQL,
@@ -80,6 +82,7 @@ from sensorlake.operators.published import (
     LAG_SCAN_SQL,
     PUBLISHED_RAIN_INCREMENTS_SQL,
     RECONCILE_PUBLISHED_SQL,
+    REPAIR_METADATA_SQL,
     SCHEMA_DRIFT_SQL,
     FIND_DATASET_SQL,
     FLATTEN_CATALOG_SQL,
@@ -107,6 +110,7 @@ from sensorlake.operators.instruments import (
     SOIL_LOGGER_VIEW_SQL,
     WEATHER_VIEW_SQL,
 )
+from sensorlake.operators.releases import RELEASE_STANDARD_ARCHIVE_SQL
 from sensorlake.operators.surveys import SURVEY_SQL
 from sensorlake.sources.registry import REGISTER_SITES_SQL
 
@@ -187,6 +191,11 @@ ORACLE_SQL: dict[str, str] = {
     "read_archive_slice": READ_ARCHIVE_SLICE_SQL,
     "find_dataset": FIND_DATASET_SQL,
     "build_binned_archive": BUILD_BINNED_ARCHIVE_SQL,
+    "rebuild_archive_days": REBUILD_ARCHIVE_DAYS_SQL,
+    "release_standard_archive": RELEASE_STANDARD_ARCHIVE_SQL,
+    "network_health_report": NETWORK_HEALTH_REPORT_SQL,
+    "method_difference_report": METHOD_DIFFERENCE_REPORT_SQL,
+    "repair_published_metadata": REPAIR_METADATA_SQL,
     "published_rain_increments": PUBLISHED_RAIN_INCREMENTS_SQL,
     "audit_metadata": AUDIT_METADATA_SQL,
     "defect_rollup": DEFECT_ROLLUP_SQL,

@@ -11,6 +11,7 @@ from sensorlake import __version__
 from sensorlake.operators import archive as A
 from sensorlake.operators import coverage as CV
 from sensorlake.operators import quality as Q
+from sensorlake.operators import releases as R
 from sensorlake.plans.common import PERIOD_END, PERIOD_START, resolved_bins, table
 from sensorlake.session import shared_dir
 
@@ -55,6 +56,14 @@ def rebuild_archive_days(spark: SparkSession, data_dir: str, start: str = "2025-
     return rebuilt.select("node", "instrument", "channel", "bin_ts", "mean", "n", "std")
 
 
+def release_standard_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the archived bins as standardised data below the shared folder, and return the release."""
+    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    out = f"{shared_dir(spark).rstrip('/')}/sensorlake-release-{key}"
+    R.publish(spark, R.standard_rows(resolved_bins(spark, data_dir), table(spark, data_dir, "sites")), out)
+    return R.read_release(spark, out)
+
+
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_flags(resolved_bins(spark, data_dir, channels=Q.BOUNDS))
 

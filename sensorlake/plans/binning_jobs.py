@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlake.operators import binning
+from sensorlake.operators import binning, methods
 from sensorlake.plans.common import table
 
 
@@ -41,3 +41,8 @@ def two_stage_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = table(spark, data_dir, "observations")
     smp = binning.samples(binning.readings(obs, RAW_PAIR), ["node", "name"])
     return binning.two_stage_mean(smp, ["node", "name"], 1, 10)
+
+
+def method_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What plain averaging of wind directions and plain differencing of rain counters cost per node."""
+    return methods.method_difference_report(table(spark, data_dir, "observations"))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import coverage as CV
 from sensorlake.operators import health as H
+from sensorlake.operators.series import order_report
 from sensorlake.plans.common import AS_OF, PERIOD_END, PERIOD_START, table
+from sensorlake.session import run_folder
 
 FIRST_DAY, LAST_DAY = "2025-06-01", "2025-06-14"
 
@@ -35,6 +37,14 @@ def network_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.network_status(*_t(spark, data_dir, "sites", "observations"), AS_OF)
 
 
+def network_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ordered report on all hosts and sensors below the shared folder, and return it in that order."""
+    report = H.network_health_report(host_liveness(spark, data_dir), network_status(spark, data_dir), table(spark, data_dir, "sites"))
+    out = run_folder(spark, "health-report")
+    order_report(report, ["vsn", "position"]).write.parquet(out)
+    return order_report(spark.read.parquet(out), ["vsn", "position"])
+
+
 def daily_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.daily_uptime(*_t(spark, data_dir, "sites", "observations"), FIRST_DAY, LAST_DAY)
 

@@ -64,6 +64,12 @@ def precip_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                     "stations", "sites"))
 
 
+def clean_gauge_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly optical-gauge rain with sun-caused false rain flagged and removed."""
+    return P.clean_gauge_record(period_accumulation(spark, data_dir), ingest_airport_reports(spark, data_dir),
+                                nearest_reporting_station(spark, data_dir), _t(spark, data_dir, "sites"))
+
+
 def light_rain_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.light_rain_hour_histogram(period_accumulation(spark, data_dir))
 
@@ -112,6 +118,13 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.schema_drift(_t(spark, data_dir, "variable_attrs"))
 
 
+def repair_published_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the variable attributes with gaps filled from sibling files as a derived copy, and return it."""
+    key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
+    out = f"{shared_dir(spark).rstrip('/')}/sensorlake-derived-metadata-{key}"
+    return PB.write_repaired_metadata(spark, _t(spark, data_dir, "variable_attrs"), out)
+
+
 def published_rain_increments(spark: SparkSession, data_dir: str) -> DataFrame:
     return PB.published_rain_increments(_t(spark, data_dir, "published_weather"))
 
