@@ -23,6 +23,7 @@ from sensorlake.functions.timebins import ceil_bin, floor_bin
 from sensorlake.functions.values import reading
 from sensorlake.functions.wind import from_direction, u_component, v_component, vector_speed
 from sensorlake.operators.channels import WXT, archive_channels, lookup
+from sensorlake.operators.series import resample_mean
 
 FIVE_MINUTES = 300
 
@@ -296,6 +297,17 @@ def two_stage_mean(smp: DataFrame, keys: Sequence[str], inner: float = 1,
             .agg(F.avg("__m").alias("value"), F.count("__m").alias("seconds")))
 
 
+def hourly_channel_means(obs: DataFrame) -> DataFrame:
+    """Plain hourly mean and number of valid samples of every sensor channel.
+
+    A series is one node, sensor, serial and name. All channels are treated alike: wind
+    directions are averaged as numbers and counters stay counters."""
+    series = ["node", "sensor", "serial", "name"]
+    rows = obs.where(F.col("sensor").isNotNull()).withColumn("mean", reading("value")).where(F.col("mean").isNotNull())
+    hours = resample_mean(samples(rows, series, x="mean"), series, "ts", ["mean"], 3_600, counts=True)
+    return hours.select(*series, F.col("bin_ts").alias("hour"), "mean", F.col("n_mean").alias("n"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their
 # names): independent statements of what the jobs above return.
@@ -399,3 +411,9 @@ one AS (SELECT node, name, epoch_us(ts) // 1000000 AS sec, avg(x) AS m FROM s
 SELECT node, name, to_timestamp((sec // 10) * 10) AS bin_ts, avg(m) AS value, count(m) AS seconds
 FROM one GROUP BY node, name, bin_ts
 """
+
+HOURLY_CHANNEL_MEANS_SQL = f"""
+WITH s AS (SELECT node, sensor, serial, name, ts, avg({_PARSED}) AS x FROM observations WHERE sensor IS NOT NULL GROUP BY ALL)
+SELECT node, sensor, serial, name, to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour, avg(x) AS mean, count(x) AS n
+FROM s WHERE x IS NOT NULL GROUP BY ALL
+"""

@@ -62,6 +62,22 @@ def missing_devices(sites: DataFrame, obs: DataFrame) -> DataFrame:
     return dev.join(seen, ["node", "serial"], "left_anti")
 
 
+def deployed_on(day: str) -> tuple[Column, Column]:
+    """Whether the row's ``instrument`` was deployed on ``day`` by its ``deployments`` (null when
+    unknown), and the entries of that instrument."""
+    entries = F.filter("deployments", lambda d: d["instrument"] == F.col("instrument"))
+    t = F.col(day)
+    active = F.exists(entries, lambda d: d["start_date"].isNotNull() & (d["start_date"] <= t)
+                      & (d["end_date"].isNull() | (t <= d["end_date"])))
+    unknown = F.exists(entries, lambda d: d["start_date"].isNull())
+    deployed = (F.when(F.coalesce(F.size("deployments"), F.lit(0)) <= 0, F.lit(None).cast("boolean"))
+                .when(F.size(entries) == 0, F.lit(False))
+                .when(active, F.lit(True))
+                .when(unknown, F.lit(None).cast("boolean"))
+                .otherwise(F.lit(False)))
+    return deployed, entries
+
+
 def deployment_status(sites: DataFrame, first_day: str, last_day: str,
                       instruments: Sequence[str] = tuple(C.INSTRUMENTS)) -> DataFrame:
     """Three-valued deployment status per node, instrument and day, and the
@@ -72,16 +88,7 @@ def deployment_status(sites: DataFrame, first_day: str, last_day: str,
         F.explode(F.array(*[F.lit(i) for i in instruments])).alias("instrument"),
     ).select("*", F.explode(F.sequence(F.lit(first_day).cast("date"),
                                        F.lit(last_day).cast("date"))).alias("day"))
-    entries = F.filter("deployments", lambda d: d["instrument"] == F.col("instrument"))
-    t = F.col("day")
-    active = F.exists(entries, lambda d: d["start_date"].isNotNull() & (d["start_date"] <= t)
-                      & (d["end_date"].isNull() | (t <= d["end_date"])))
-    unknown = F.exists(entries, lambda d: d["start_date"].isNull())
-    deployed = (F.when(F.coalesce(F.size("deployments"), F.lit(0)) <= 0, F.lit(None).cast("boolean"))
-                .when(F.size(entries) == 0, F.lit(False))
-                .when(active, F.lit(True))
-                .when(unknown, F.lit(None).cast("boolean"))
-                .otherwise(F.lit(False)))
+    deployed, entries = deployed_on("day")
     start = F.array_min(F.transform(F.filter(entries, lambda d: d["start_date"].isNotNull()),
                                     lambda d: d["start_date"]))
     return grid.select("node", "instrument", "day", deployed.alias("deployed"),
@@ -154,6 +161,30 @@ def subsystem_coverage(resolved: DataFrame) -> DataFrame:
         (F.col("present_bins") - F.col("dropped_bins")).alias("kept_bins"))
 
 
+def daily_coverage(resolved: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per day, how much of the weather, particle and gas record of a node is there, beside
+    whether its instrument was deployed. The expected number of bins follows from the series'
+    median step; series with fewer than three times are left out."""
+    is_pm, is_gas = F.col("channel").isin(list(PM_CHANNELS)), F.col("channel").isin(list(GAS_CHANNELS))
+    air, valid = F.col("instrument") == "aqt", F.col("n") > 0
+    present = resolved.groupBy("node", "bin_ts").agg(
+        F.bool_or((F.col("instrument") == "wxt") & valid).alias("wxt"), F.bool_or(air & is_gas & valid).alias("aqt_gas"),
+        (F.bool_or(air & is_pm & valid) & (F.count_if(air & is_pm & (F.col("mean") == 0)) < len(PM_CHANNELS))).alias("aqt_pm"))
+    times = present.select("node", "bin_ts", F.explode(F.array_compact(F.array(*[
+        F.when(F.col(c), F.lit(c)) for c in ("wxt", "aqt_pm", "aqt_gas")]))).alias("subsystem"))
+    series = ["node", "subsystem"]
+    steps = times.withColumn("step", seconds_between("bin_ts", F.lag("bin_ts").over(Window.partitionBy(*series).orderBy("bin_ts"))))
+    per = (steps.groupBy(*series).agg(F.count("*").alias("times"), F.median("step").alias("step_s"),
+                                      F.min("bin_ts").alias("first"), F.max("bin_ts").alias("last")).where("times >= 3"))
+    days = per.select(*series, "step_s", F.explode(F.sequence(utc_date("first"), utc_date("last"))).alias("day"))
+    counts = times.groupBy(*series, utc_date("bin_ts").alias("day")).agg(F.count("*").alias("present"))
+    rows = (days.join(counts, [*series, "day"], "left").withColumn("present", F.coalesce("present", F.lit(0)))
+            .withColumn("instrument", F.substring("subsystem", 1, 3))
+            .join(sites.select("node", "deployments", F.lit(True).alias("registered")), "node", "left"))
+    return rows.select(*series, "day", "present", "step_s", (F.col("present") * F.col("step_s") / 86_400).alias("coverage"),
+                       F.when(F.col("registered"), deployed_on("day")[0]).alias("deployed"))
+
+
 def sampling_regime(resolved: DataFrame, channel: str = "temp", dense: int = 100) -> DataFrame:
     """Samples per bin of one channel: overall and dense medians, empty
     bins and the last dense bin, which dates a cadence change."""
@@ -434,3 +465,26 @@ WITH dev AS (SELECT node, e.instrument AS instrument, e.serial AS serial, e.labe
 SELECT node, instrument, serial, label FROM dev
 WHERE k = 1 AND NOT EXISTS (SELECT 1 FROM observations o WHERE o.node = dev.node AND o.serial = dev.serial)
 """
+
+DAILY_COVERAGE_SQL = f"""
+WITH b AS ({_RESOLVED}),
+p AS (SELECT node, bin_ts, coalesce(bool_or(instrument = 'wxt' AND n > 0), false) AS wxt,
+        coalesce(bool_or(instrument = 'aqt' AND n > 0 AND channel IN ('co', 'no', 'no2', 'o3', 'temp', 'humidity', 'pressure')), false) AS gas,
+        coalesce(bool_or(instrument = 'aqt' AND n > 0 AND channel LIKE 'pm%'), false)
+          AND count(*) FILTER (instrument = 'aqt' AND channel LIKE 'pm%' AND mean = 0) < 3 AS pm FROM b GROUP BY ALL),
+t AS (SELECT node, 'wxt' AS subsystem, 'wxt' AS instrument, bin_ts FROM p WHERE wxt
+      UNION ALL SELECT node, 'aqt_gas', 'aqt', bin_ts FROM p WHERE gas UNION ALL SELECT node, 'aqt_pm', 'aqt', bin_ts FROM p WHERE pm),
+k AS (SELECT *, (epoch_us(bin_ts) - epoch_us(lag(bin_ts) OVER (PARTITION BY node, subsystem ORDER BY bin_ts))) / 1e6 AS step FROM t),
+s AS (SELECT node, subsystem, instrument, median(step) AS step_s, min(bin_ts) AS f, max(bin_ts) AS l FROM k GROUP BY ALL HAVING count(*) >= 3),
+d AS (SELECT node, subsystem, instrument, step_s, CAST(unnest(generate_series(CAST(f AS DATE), CAST(l AS DATE), INTERVAL 1 DAY)) AS DATE) AS day FROM s),
+c AS (SELECT node, subsystem, CAST(bin_ts AS DATE) AS day, count(*) AS present FROM t GROUP BY ALL),
+e AS (SELECT d.*, coalesce(c.present, 0) AS present, x.deployments,
+        list_filter(coalesce(x.deployments, []), lambda y: y.instrument = d.instrument) AS ent
+      FROM d LEFT JOIN c ON c.node = d.node AND c.subsystem = d.subsystem AND c.day = d.day LEFT JOIN sites x ON x.node = d.node)
+SELECT node, subsystem, day, present, step_s, present * step_s / 86400 AS coverage,
+  CASE WHEN len(coalesce(deployments, [])) = 0 THEN NULL WHEN len(ent) = 0 THEN false
+       WHEN len(list_filter(ent, lambda y: y.start_date IS NOT NULL AND y.start_date <= day AND (y.end_date IS NULL OR day <= y.end_date))) > 0
+         THEN true
+       WHEN len(list_filter(ent, lambda y: y.start_date IS NULL)) > 0 THEN NULL ELSE false END AS deployed
+FROM e
+"""

@@ -38,6 +38,18 @@ def sap_flux(sap: DataFrame, params: dict | None = None) -> DataFrame:
     return sap.select("node", "serial", "ts", "inner", *[c.alias(k) for k, c in cols.items()])
 
 
+def daily_tree_water_use(sap: DataFrame, vpd: DataFrame, seconds: int = 1800, tz: str = LOCAL_TZ) -> DataFrame:
+    """Water drawn by each metered tree per local day, in kg, and the day's mean vapour
+    pressure deficit over the same half hours. Missing half hours add nothing."""
+    kg_h = sap_flux_columns("inner", **SAP_DEFAULTS)["kg_h"]
+    flow = (sap.groupBy("node", "serial", "label", floor_bin("ts", seconds).alias("bin_ts")).agg(F.avg(kg_h).alias("kg_h"))
+            .where(F.col("kg_h").isNotNull()))
+    air = vpd.groupBy("node", floor_bin("bin_ts", seconds).alias("bin_ts")).agg(F.avg("vpd_hpa").alias("vpd"))
+    return (flow.join(air, ["node", "bin_ts"], "left")
+            .groupBy("node", "serial", "label", F.to_date(local_wall_time("bin_ts", tz)).alias("day"))
+            .agg(F.count("*").alias("bins"), (F.sum("kg_h") * (seconds / 3600)).alias("water_kg"), F.avg("vpd").alias("mean_vpd_hpa")))
+
+
 def diel_grid(sap: DataFrame, seconds: int = 1800, tz: str = LOCAL_TZ) -> DataFrame:
     b = (sap.groupBy("node", "serial", floor_bin("ts", seconds).alias("bin_ts"))
          .agg(F.avg("inner").alias("m")).where(F.col("m").isNotNull()))
@@ -162,6 +174,16 @@ f AS (SELECT node, serial, ts, "inner", 1.7304 * "inner" - 0.0013 * "inner" * "i
       FROM s)
 SELECT node, serial, ts, "inner", vc, vc * 0.55 * ((1200 + 4182 * 1.0) / 4182.0) AS vs,
   vc * 0.55 * ((1200 + 4182 * 1.0) / 4182.0) * 100.0 / 1000.0 AS kg_h FROM f
+"""
+    out["daily_tree_water_use"] = f"""
+WITH f AS (SELECT node, serial, to_timestamp((epoch_us(ts) // 1800000000) * 1800) AS bin_ts, avg(kg_h) AS kg_h
+           FROM ({out["sap_flux"]}) GROUP BY ALL),
+l AS (SELECT node, serial, min(label) AS label FROM ({SAP_PROBE_VIEW_SQL}) GROUP BY ALL),
+v AS (SELECT node, to_timestamp((epoch_us(bin_ts) // 1800000000) * 1800) AS bin_ts, avg({vpd}) AS vpd FROM ({WEATHER_VIEW_SQL}) GROUP BY ALL)
+SELECT f.node, f.serial, l.label, CAST(timezone('America/Chicago', f.bin_ts) AS DATE) AS day, count(*) AS bins,
+  sum(f.kg_h) * 0.5 AS water_kg, avg(v.vpd) AS mean_vpd_hpa
+FROM f JOIN l ON l.node = f.node AND l.serial = f.serial LEFT JOIN v ON v.node = f.node AND v.bin_ts = f.bin_ts
+WHERE f.kg_h IS NOT NULL GROUP BY ALL
 """
     out["net_radiation"] = f"""
 SELECT node, serial, ts, (in_shortwave - out_shortwave) + (in_longwave - out_longwave) AS net_w_m2

@@ -70,6 +70,31 @@ def pairing_counts(resolved: DataFrame, year: int = 2024, tz: str = LOCAL_TZ) ->
         F.coalesce("paired", F.lit(0)).cast("long").alias("paired"))
 
 
+def gas_calendar_grid(resolved: DataFrame, year: int = 2024, tz: str = LOCAL_TZ, min_n: int = 2) -> DataFrame:
+    """Hourly ozone and nitrogen dioxide by local day and hour, with colour limits per node
+    and gas: the 2nd and 98th percentile of its hourly means."""
+    local = local_wall_time("bin_ts", tz)
+    hours = (resolved.where((F.col("instrument") == "aqt") & F.col("channel").isin("o3", "no2") & (F.col("n") >= min_n))
+             .where(F.year(local) == year)
+             .groupBy("node", F.col("channel").alias("gas"), F.to_date(local).alias("day"), F.hour(local).alias("hour"))
+             .agg(F.avg(ppb_clipped(F.col("mean"))).alias("mean_ppb")).where(F.col("mean_ppb").isNotNull()))
+    of_gas = Window.partitionBy("node", "gas")  # at most one row per hour of the year
+    return hours.select("node", "gas", "day", "hour", "mean_ppb", F.percentile("mean_ppb", F.lit(0.02)).over(of_gas).alias("lo_ppb"),
+                        F.percentile("mean_ppb", F.lit(0.98)).over(of_gas).alias("hi_ppb"))
+
+
+def pairing_diagnosis(resolved: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Why a pairing of air quality and wind is thin: joined and paired bins per node and
+    local year beside the time span of both sides. Nodes without a joined bin keep one row."""
+    years = joined_pairs(resolved, tz).groupBy("node", F.year("local_ts").alias("year")).agg(
+        F.count("*").alias("joined"), F.count("wdir").alias("paired"))
+    span = lambda side: [f(F.when(F.col("instrument") == side, F.col("bin_ts"))).alias(f"{side}_{end}")
+                         for f, end in ((F.min, "first"), (F.max, "last"))]
+    return (resolved.groupBy("node").agg(*span("aqt"), *span("wxt")).join(years, "node", "left")
+            .select("node", "year", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("joined", "paired")],
+                    "aqt_first", "aqt_last", "wxt_first", "wxt_last"))
+
+
 def _mean_if_enough(col: str, w: Window, min_count: int) -> Column:
     return F.when(F.count(col).over(w) >= min_count, F.avg(col).over(w))
 
@@ -273,3 +298,20 @@ s AS (SELECT node, pollutant, CAST(floor(fmod(fmod(wdir + 11.25, 360) + 360, 360
 c AS (SELECT node, pollutant, sector, class_lo, count(*) AS rows FROM s GROUP BY ALL)
 SELECT *, 100.0 * rows / sum(rows) OVER (PARTITION BY node, pollutant) AS pct FROM c
 """
+
+GAS_CALENDAR_GRID_SQL = f"""
+WITH h AS (SELECT node, channel AS gas, CAST(timezone('America/Chicago', bin_ts) AS DATE) AS day,
+             CAST(hour(timezone('America/Chicago', bin_ts)) AS INTEGER) AS hour, avg(greatest(mean * 1000, 0)) AS mean_ppb
+           FROM ({_RESOLVED_SQL}) WHERE instrument = 'aqt' AND channel IN ('o3', 'no2') AND n >= 2 AND mean IS NOT NULL
+             AND year(timezone('America/Chicago', bin_ts)) = 2024 GROUP BY ALL)
+SELECT *, quantile_cont(mean_ppb, 0.02) OVER (PARTITION BY node, gas) AS lo_ppb,
+  quantile_cont(mean_ppb, 0.98) OVER (PARTITION BY node, gas) AS hi_ppb FROM h
+"""
+
+PAIRING_DIAGNOSIS_SQL = "WITH" + _SIDES_CTE + """,
+s AS (SELECT node, min(bin_ts) FILTER (instrument = 'aqt') AS aqt_first, max(bin_ts) FILTER (instrument = 'aqt') AS aqt_last,
+        min(bin_ts) FILTER (instrument = 'wxt') AS wxt_first, max(bin_ts) FILTER (instrument = 'wxt') AS wxt_last FROM bins GROUP BY node),
+y AS (SELECT node, CAST(year(local_ts) AS INTEGER) AS year, count(*) AS joined, count(wdir) AS paired FROM joined GROUP BY ALL)
+SELECT s.node, y.year, coalesce(y.joined, 0) AS joined, coalesce(y.paired, 0) AS paired, s.* EXCLUDE (node)
+FROM s LEFT JOIN y ON s.node = y.node
+"""

@@ -12,11 +12,12 @@ from sensorlake.functions.timebins import floor_bin, local_wall_time
 
 
 def resample_mean(df: DataFrame, keys: Sequence[str], ts: str, values: Sequence[str],
-                  seconds: int) -> DataFrame:
+                  seconds: int, counts: bool = False) -> DataFrame:
     """Null-skipping mean of each value column in left-closed, left-labelled
-    bins of ``seconds`` per key (empty bins are absent)."""
+    bins of ``seconds`` per key (empty bins are absent), with ``counts`` also
+    the number of values as ``n_<column>``."""
     return df.groupBy(*keys, floor_bin(ts, seconds).alias("bin_ts")).agg(
-        *[F.avg(v).alias(v) for v in values])
+        *[F.avg(v).alias(v) for v in values], *[F.count(v).alias(f"n_{v}") for v in values if counts])
 
 
 def head_tail(df: DataFrame, keys: Sequence[str], ts: str, n: int, newest: bool = False) -> DataFrame:

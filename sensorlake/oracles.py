@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from sensorlake.operators.archive import BUILD_BINNED_ARCHIVE_SQL, REBUILD_ARCHIVE_DAYS_SQL
 from sensorlake.operators.binning import (
+    HOURLY_CHANNEL_MEANS_SQL,
     BIN_STATISTICS_SQL,
     CLEAN_OBSERVATIONS_SQL,
     COUNTER_INCREMENTS_SQL,
@@ -15,6 +16,7 @@ from sensorlake.operators.binning import (
     WIDE_OBSERVATIONS_SQL,
 )
 from sensorlake.operators.climatology import (
+    RAIN_EVENTS_SQL,
     ANNUAL_DRIFT_SQL,
     CLASSIFY_LABELS_SQL,
     COMMON_WINDOW_MEANS_SQL,
@@ -27,6 +29,7 @@ from sensorlake.operators.climatology import (
     YEAR_OVERLAY_SQL,
 )
 from sensorlake.operators.coverage import (
+    DAILY_COVERAGE_SQL,
     COVERAGE_FRACTION_SQL,
     DEPLOYMENT_STATUS_SQL,
     DESCRIBE_SERIES_SQL,
@@ -53,6 +56,8 @@ from sensorlake.operators.health import (
 )
 from sensorlake.operators.methods import METHOD_DIFFERENCE_REPORT_SQL
 from sensorlake.operators.ozone import (
+    PAIRING_DIAGNOSIS_SQL,
+    GAS_CALENDAR_GRID_SQL,
     DAYPART_WIND_ROSE_SQL,
     EVENT_CONTEXT_SQL,
     PAIR_AQT_WXT_SQL,
@@ -63,6 +68,7 @@ from sensorlake.operators.ozone import (
     TOP_OZONE_DAYS_SQL,
 )
 from sensorlake.operators.precip import (
+    PRECIP_OVERVIEW_SQL,
     COUNTER_RATE_SQL,
     INGEST_AIRPORT_REPORTS_SQL,
     INGEST_DAILY_GAUGES_SQL,
@@ -112,6 +118,7 @@ from sensorlake.operators.instruments import (
 )
 from sensorlake.operators.releases import RELEASE_STANDARD_ARCHIVE_SQL
 from sensorlake.operators.surveys import SURVEY_SQL
+from sensorlake.sources.observations import RAW_RECORD_EXTRACT_SQL
 from sensorlake.sources.registry import REGISTER_SITES_SQL
 
 ORACLE_SQL: dict[str, str] = {
@@ -190,6 +197,13 @@ ORACLE_SQL: dict[str, str] = {
     "classify_labels": CLASSIFY_LABELS_SQL,
     "read_archive_slice": READ_ARCHIVE_SLICE_SQL,
     "find_dataset": FIND_DATASET_SQL,
+    "raw_record_extract": RAW_RECORD_EXTRACT_SQL,
+    "hourly_channel_means": HOURLY_CHANNEL_MEANS_SQL,
+    "rain_events": RAIN_EVENTS_SQL,
+    "gas_calendar_grid": GAS_CALENDAR_GRID_SQL,
+    "pairing_diagnosis": PAIRING_DIAGNOSIS_SQL,
+    "daily_coverage": DAILY_COVERAGE_SQL,
+    "precip_overview": PRECIP_OVERVIEW_SQL,
     "build_binned_archive": BUILD_BINNED_ARCHIVE_SQL,
     "rebuild_archive_days": REBUILD_ARCHIVE_DAYS_SQL,
     "release_standard_archive": RELEASE_STANDARD_ARCHIVE_SQL,

@@ -112,3 +112,8 @@ def sampling_regime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coverage_vs_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return CV.coverage_vs_plan(resolved_bins(spark, data_dir), table(spark, data_dir, "sites"))
+
+
+def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily coverage of each archived subsystem beside its deployment status."""
+    return CV.daily_coverage(resolved_bins(spark, data_dir), table(spark, data_dir, "sites"))

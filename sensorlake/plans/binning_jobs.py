@@ -46,3 +46,8 @@ def two_stage_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What plain averaging of wind directions and plain differencing of rain counters cost per node."""
     return methods.method_difference_report(table(spark, data_dir, "observations"))
+
+
+def hourly_channel_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain hourly means of every raw sensor channel."""
+    return binning.hourly_channel_means(table(spark, data_dir, "observations"))

@@ -94,3 +94,18 @@ def approx_robust_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.classify_labels(table(spark, data_dir, "bins"), table(spark, data_dir, "sheet_rows"))
+
+
+def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every storm in the archive with its total, peak intensity and gaps."""
+    return K.rain_events(resolved_bins(spark, data_dir, "wxt", ["rain"]))
+
+
+def gas_calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ozone and nitrogen dioxide of the study year by local day and hour."""
+    return O.gas_calendar_grid(resolved_bins(spark, data_dir, "aqt", ["o3", "no2"], **STUDY_PERIOD))
+
+
+def pairing_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined and paired bins of air quality and wind per node and year, with both time spans."""
+    return O.pairing_diagnosis(resolved_bins(spark, data_dir))

@@ -70,6 +70,12 @@ def clean_gauge_record(spark: SparkSession, data_dir: str) -> DataFrame:
                                 nearest_reporting_station(spark, data_dir), _t(spark, data_dir, "sites"))
 
 
+def precip_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rain of gauge, weather station and nearest airport side by side."""
+    return P.precip_overview(period_accumulation(spark, data_dir), ingest_airport_reports(spark, data_dir),
+                             nearest_reporting_station(spark, data_dir), _t(spark, data_dir, "sites"))
+
+
 def light_rain_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.light_rain_hour_histogram(period_accumulation(spark, data_dir))
 
@@ -168,6 +174,11 @@ def sap_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.sap_flux(_sap(spark, data_dir))
 
 
+def daily_tree_water_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water drawn by each metered tree per local day, beside the vapour pressure deficit."""
+    return E.daily_tree_water_use(_sap(spark, data_dir), vpd_from_weather(spark, data_dir))
+
+
 def diel_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.diel_grid(_sap(spark, data_dir))
 

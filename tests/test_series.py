@@ -5,10 +5,13 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorlake.operators import series
+from sensorlake.sources import observations
 from sensorlake.sources.observations import name_filter, scan_observations
 
 T0 = dt.datetime(2025, 6, 1)
@@ -66,3 +69,11 @@ def test_scan_observations_filters(spark, sf001):
 def test_name_filter_regex(spark):
     df = spark.createDataFrame([("env.raingauge.rint",), ("env.raingauge.total_acc",), ("env.temperature",)], "name string")
     assert df.where(name_filter(["env.raingauge.(rint|event_acc)"])).count() == 1
+
+
+def test_raw_record_rejects_unknown_instruments_and_empty_ranges(spark, sf001):
+    sites = spark.createDataFrame([], "node string, has_aqt boolean")
+    path = os.path.join(sf001, "observations.parquet")
+    for instrument, end in (("radar", "2025-06-02T00:00:00Z"), ("aqt", "2025-06-01T00:00:00Z")):
+        with pytest.raises(ValueError):
+            observations.raw_record(spark, path, sites, instrument, "2025-06-01T00:00:00Z", end)
