@@ -63,6 +63,12 @@ OTHER_NAMES = re.compile(
     r"subscribe|toolbar|widgets?)(?![a-z])")
 
 
+#: Where a tag, comment or declaration starts, and a whole one, quotes ignored.
+MARKUP = re.compile(r"<[a-zA-Z/!?]")
+WHOLE_MARKUP = re.compile(r"<[a-zA-Z/!?][^>]*>")
+UNQUOTED = str.maketrans("\"'", "  ")
+
+
 class Place(NamedTuple):
     """Where a block lies: part of the page (-2 where a tag says that it is not text), and whether it is unseen.
 
@@ -145,7 +151,23 @@ class Blocks(HTMLParser):
             if self.count["a"]:
                 self.linked += len(data.split())
 
+    def parse_html_declaration(self, i):
+        """Sections such as ``<![if IE]>`` are comments to a browser, whatever their keyword."""
+        return self.parse_bogus_comment(i) if self.rawdata.startswith("<![", i) else super().parse_html_declaration(i)
+
     def finish(self) -> list[tuple]:
+        """All blocks. Markup that has no end takes the rest of the page, as in a browser; if only a
+        quote was left open, its tag ends at the next ``>``. Either way the page is read twice at most."""
+        for again in (True, False):
+            rest = self.rawdata
+            if not MARKUP.match(rest):
+                break
+            self.rawdata = ""
+            if again and not rest.startswith("<!--"):
+                end = rest.rfind(">") + 1
+                unfinished = MARKUP.search(rest, end)
+                self.feed(WHOLE_MARKUP.sub(lambda m: m[0].translate(UNQUOTED), rest[:end])
+                          + rest[end:unfinished.start() if unfinished else None])
         self.close()
         self._flush()
         return self.blocks

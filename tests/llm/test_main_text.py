@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from sensorlake.llm import main_text as M
 
@@ -47,6 +48,21 @@ def test_wrappers_with_misleading_names():
     assert M.main_text(f"<article>Short.</article><div class='ad'>{LONG}</div><footer><p>{LONG}</p></footer>", tree) == "Short."
 
 
+def test_broken_markup():
+    """Made-up pages with markup that is unknown or has no end."""
+    tree = M.grow_tree(M.LABELLED)
+    for mark in ("<![ ]>", "<![foo[x]]>", "<![endif]-->", "<![CDATA[x]]>", "<!x>", "<?x>", "<!>", "</>", "<![if !IE]>"):
+        assert M.main_text(f"<article>{mark}<p>{LONG}</p>{mark}</article>", tree).startswith(LONG.strip()), mark
+    page = f"<article><p>{LONG}</p>"
+    for open_end in ("<a ", "<a href='x", "<!-- ", "<![", "</a", "<a b=\"", "<"):
+        assert M.main_text(page + open_end, tree).rstrip("< ") == LONG.strip(), open_end
+        began = time.perf_counter()
+        assert M.main_text(page + open_end * 100_000, tree).startswith(LONG.strip())
+        assert time.perf_counter() - began < 10, open_end
+    quote = f"<article><a href='x>one</a><p class=\"lead\">{LONG}</p><p>It\"s here</p></article>"
+    assert M.main_text(quote, tree) == f"one {LONG}It\"s here"
+
+
 def test_page_table(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     got = {r.page_id: r for r in M.extract_text(pages).collect()}
