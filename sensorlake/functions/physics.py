@@ -53,6 +53,19 @@ def net_radiation(sw_in: str | Column, sw_out: str | Column,
     return (_col(sw_in) - _col(sw_out)) + (_col(lw_in) - _col(lw_out))
 
 
+def heat_index(temp_f: Column, humidity: Column) -> Column:
+    """Apparent temperature in shade in degrees Fahrenheit, by the National Weather Service's
+    regression with its two adjustments, or its simple formula below 80 degrees."""
+    t, r = temp_f, humidity
+    simple = (t + F.lit(0.5) * (t + 61 + F.lit(1.2) * (t - 68) + F.lit(0.094) * r)) / 2
+    full = (F.lit(-42.379) + F.lit(2.04901523) * t + F.lit(10.14333127) * r - F.lit(0.22475541) * t * r
+            - F.lit(0.00683783) * t * t - F.lit(0.05481717) * r * r + F.lit(0.00122874) * t * t * r
+            + F.lit(0.00085282) * t * r * r - F.lit(0.00000199) * t * t * r * r)
+    dry = F.when((r < 13) & t.between(80, 112), (13 - r) / 4 * F.sqrt((17 - F.abs(t - 95)) / 17)).otherwise(0.0)
+    damp = F.when((r > 85) & t.between(80, 87), (r - 85) / 10 * (87 - t) / 5).otherwise(0.0)
+    return F.when(simple < 80, simple).otherwise(full - dry + damp)
+
+
 def haversine_km(lat1: str | Column, lon1: str | Column, lat2: str | Column,
                  lon2: str | Column, radius_km: float = 6371.0) -> Column:
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))

@@ -188,6 +188,23 @@ def daypart_wind_rose(pairs: DataFrame) -> DataFrame:
         "node", "daypart", "sector", "speed_class", "rows", "pct")
 
 
+def lake_breeze_days(pairs: DataFrame, least_kn: float = 2.0, onshore: tuple[float, float] = (45.0, 135.0)) -> DataFrame:
+    """Days on which the wind turns onshore from morning (local hours 6 to 11) to afternoon (12 to
+    17), with the ozone of both. A breeze day has less than half of its morning rows onshore and at
+    least half of its afternoon rows; it is unknown without rows in either part. Calms don't count."""
+    rows = season(pairs).where(F.col("wspd_kn") >= least_kn).withColumn("part", F.floor(F.hour("local_ts") / 6)).where("part in (1, 2)")
+    aggs = []
+    for name, part in (("morning", 1), ("afternoon", 2)):
+        of = lambda x: F.when(F.col("part") == part, x)
+        aggs += [F.count(of(F.lit(1))).alias(f"{name}_rows"), F.avg(of(F.col("wdir").between(*onshore).cast("int"))).alias(f"{name}_onshore"),
+                 F.avg(of(F.col("o3"))).alias(f"{name}_o3")]
+    breeze = (F.col("morning_onshore") < 0.5) & (F.col("afternoon_onshore") >= 0.5)
+    known = F.col("morning_onshore").isNotNull() & F.col("afternoon_onshore").isNotNull()
+    return rows.groupBy("node", F.to_date("local_ts").alias("day")).agg(*aggs).select(
+        "node", "day", "morning_rows", "afternoon_rows", "morning_onshore", "afternoon_onshore", F.when(known, breeze).alias("lake_breeze"),
+        "morning_o3", "afternoon_o3")
+
+
 def pollutant_rose(pairs: DataFrame) -> DataFrame:
     s = _pollutants(season(pairs)).where(F.col("value").isNotNull())
     df = s.select("node", "pollutant", sector("wdir", centred=True).alias("sector"),
@@ -315,3 +332,13 @@ y AS (SELECT node, CAST(year(local_ts) AS INTEGER) AS year, count(*) AS joined,
 SELECT s.node, y.year, coalesce(y.joined, 0) AS joined, coalesce(y.paired, 0) AS paired, s.* EXCLUDE (node)
 FROM s LEFT JOIN y ON s.node = y.node
 """
+
+LAKE_BREEZE_DAYS_SQL = "WITH" + _SIDES_CTE + """,
+d AS (SELECT node, CAST(local_ts AS DATE) AS day, hour(local_ts) // 6 AS part, o3, CASE WHEN wdir BETWEEN 45 AND 135 THEN 1.0 ELSE 0.0 END AS onshore
+      FROM season WHERE wspd_kn >= 2 AND hour(local_ts) BETWEEN 6 AND 17),
+g AS (SELECT node, day, count(*) FILTER (part = 1) AS morning_rows, count(*) FILTER (part = 2) AS afternoon_rows,
+        avg(onshore) FILTER (part = 1) AS morning_onshore, avg(onshore) FILTER (part = 2) AS afternoon_onshore,
+        avg(o3) FILTER (part = 1) AS morning_o3, avg(o3) FILTER (part = 2) AS afternoon_o3 FROM d GROUP BY ALL)
+SELECT *, CASE WHEN morning_onshore IS NOT NULL AND afternoon_onshore IS NOT NULL THEN morning_onshore < 0.5 AND afternoon_onshore >= 0.5 END AS lake_breeze
+FROM g
+"""

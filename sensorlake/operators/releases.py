@@ -1,19 +1,21 @@
-"""The archive released as standardised data: reporting units, a quality class for every
-value, coordinates and provenance.
+"""Data released for others: the archive with reporting units, a quality class for every value,
+coordinates and provenance, and the step that publishes a release at once.
 
 Layout below a release folder::
 
     <release>/data/site=<s>/instrument=<i>/   the released rows
-    <release>/provenance/                     one row per site and instrument
+    <release>/provenance/                     one row per site and instrument, or per site
     current/                                  names of finished releases; readers take the newest
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorlake.operators.binning import FIVE_MINUTES
 from sensorlake.operators.climatology import STANDARDIZE_UNITS_SQL, reporting_units
@@ -48,23 +50,23 @@ def standard_rows(resolved: DataFrame, sites: DataFrame) -> DataFrame:
                     F.when(usable, value).alias("value"), units.alias("units"), "n", "qc"))
 
 
-def publish(spark: SparkSession, rows: DataFrame, out: str) -> str:
-    """Write ``rows`` as a new release below ``out`` and return its name.
+def publish(spark: SparkSession, rows: DataFrame, out: str, source: str, by: Sequence[str] = ("site", "instrument"),
+            ts: str = "bin_ts", seconds: int = FIVE_MINUTES) -> str:
+    """Write ``rows``, taken from ``source``, as a new release below ``out`` and return its name.
 
     The release is written aside, read again and counted. Only then does its name join
     ``current``, so readers see all of it or the release before."""
     release, written = uuid.uuid4().hex, Observation()
     path = f"{out}/{release}"
-    # A month of a site and instrument per task: few files, and no site in one task alone.
+    # A month of a partition per task: few files, and no site in one task alone.
     (rows.observe(written, F.count(F.lit(1)).alias("rows"))
-     .repartition("site", "instrument", F.trunc("bin_ts", "month"))
-     .write.partitionBy("site", "instrument").parquet(f"{path}/data"))
-    back = spark.read.schema(ROWS).parquet(f"{path}/data")
-    (back.groupBy("site", "instrument").agg(
+     .repartition(*by, F.trunc(ts, "month")).write.partitionBy(*by).parquet(f"{path}/data"))
+    back = spark.read.schema(rows.schema).parquet(f"{path}/data")
+    (back.groupBy(*by).agg(
         F.min(F.struct("node", "lat", "lon")).alias("place"), F.count("*").alias("rows"),
-        F.min("bin_ts").alias("first_bin"), F.max("bin_ts").alias("last_bin"))
-     .select("site", "instrument", "place.lat", "place.lon", F.lit(FIVE_MINUTES).alias("bin_seconds"), F.lit("left").alias("label"),
-             "first_bin", "last_bin", "rows", F.current_timestamp().alias("generated_at"))
+        F.min(ts).alias("first_bin"), F.max(ts).alias("last_bin"))
+     .select(*by, "place.lat", "place.lon", F.lit(seconds).alias("bin_seconds"), F.lit("left").alias("label"),
+             F.lit(source).alias("source"), "first_bin", "last_bin", "rows", F.current_timestamp().alias("generated_at"))
      .write.parquet(f"{path}/provenance"))
     found = spark.read.parquet(f"{path}/provenance").agg(F.sum("rows")).first()[0] or 0
     if found != written.get["rows"]:
@@ -74,13 +76,13 @@ def publish(spark: SparkSession, rows: DataFrame, out: str) -> str:
     return release
 
 
-def read_release(spark: SparkSession, out: str) -> DataFrame:
+def read_release(spark: SparkSession, out: str, schema: str | StructType = ROWS) -> DataFrame:
     """The newest finished release; empty before the first."""
     if not exists(spark, f"{out}/current"):
-        return spark.createDataFrame([], ROWS)
+        return spark.createDataFrame([], schema)
     newest = spark.read.parquet(f"{out}/current").orderBy(F.desc("released_at"), "release").first()["release"]
-    columns = spark.createDataFrame([], ROWS).columns
-    return spark.read.schema(ROWS).parquet(f"{out}/{newest}/data").select(columns)
+    columns = spark.createDataFrame([], schema).columns
+    return spark.read.schema(schema).parquet(f"{out}/{newest}/data").select(columns)
 
 
 RELEASE_STANDARD_ARCHIVE_SQL = f"""

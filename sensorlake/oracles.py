@@ -54,8 +54,11 @@ from sensorlake.operators.health import (
     RESOLVE_ROSTER_SQL,
     SENSOR_AGREEMENT_SQL,
 )
+from sensorlake.operators.heat import HEAT_ISLAND_PROFILE_SQL, HEAT_STRESS_DAYS_SQL
+from sensorlake.operators.hourly import AIR_QUALITY_INDEX_DAYS_SQL, FILL_ARCHIVE_GAPS_SQL, HOURLY_SITE_RECORD_SQL
 from sensorlake.operators.methods import METHOD_DIFFERENCE_REPORT_SQL
 from sensorlake.operators.ozone import (
+    LAKE_BREEZE_DAYS_SQL,
     PAIRING_DIAGNOSIS_SQL,
     GAS_CALENDAR_GRID_SQL,
     DAYPART_WIND_ROSE_SQL,
@@ -204,6 +207,12 @@ ORACLE_SQL: dict[str, str] = {
     "pairing_diagnosis": PAIRING_DIAGNOSIS_SQL,
     "daily_coverage": DAILY_COVERAGE_SQL,
     "precip_overview": PRECIP_OVERVIEW_SQL,
+    "heat_stress_days": HEAT_STRESS_DAYS_SQL,
+    "lake_breeze_days": LAKE_BREEZE_DAYS_SQL,
+    "heat_island_profile": HEAT_ISLAND_PROFILE_SQL,
+    "air_quality_index_days": AIR_QUALITY_INDEX_DAYS_SQL,
+    "hourly_site_record": HOURLY_SITE_RECORD_SQL,
+    "fill_archive_gaps": FILL_ARCHIVE_GAPS_SQL,
     "build_binned_archive": BUILD_BINNED_ARCHIVE_SQL,
     "rebuild_archive_days": REBUILD_ARCHIVE_DAYS_SQL,
     "release_standard_archive": RELEASE_STANDARD_ARCHIVE_SQL,

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorlake import __version__
 from sensorlake.operators import archive as A
 from sensorlake.operators import coverage as CV
+from sensorlake.operators import hourly as HR
 from sensorlake.operators import quality as Q
 from sensorlake.operators import releases as R
 from sensorlake.plans.common import PERIOD_END, PERIOD_START, resolved_bins, table
@@ -60,10 +61,15 @@ def release_standard_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Release the archived bins as standardised data below the shared folder, and return the release."""
     key = hashlib.sha1(data_dir.encode()).hexdigest()[:12]
     out = f"{shared_dir(spark).rstrip('/')}/sensorlake-release-{key}"
-    R.publish(spark, R.standard_rows(resolved_bins(spark, data_dir), table(spark, data_dir, "sites")), out)
+    R.publish(spark, R.standard_rows(resolved_bins(spark, data_dir), table(spark, data_dir, "sites")), out, "bins")
     return R.read_release(spark, out)
 
 
+def fill_archive_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly archive series without gaps, every value labelled with where it comes from."""
+    return HR.fill_archive_gaps(R.standard_rows(resolved_bins(spark, data_dir), table(spark, data_dir, "sites")))
+
+
 def quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.quality_flags(resolved_bins(spark, data_dir, channels=Q.BOUNDS))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlake.operators import climatology as K
+from sensorlake.operators import heat
 from sensorlake.operators import ozone as O
 from sensorlake.operators.quality import mask_faults
 from sensorlake.plans.common import resolved_bins, table
@@ -109,3 +110,13 @@ def gas_calendar_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def pairing_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined and paired bins of air quality and wind per node and year, with both time spans."""
     return O.pairing_diagnosis(resolved_bins(spark, data_dir))
+
+
+def lake_breeze_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the ozone season on which the wind turns onshore, with the ozone beside it."""
+    return O.lake_breeze_days(_pairs(spark, data_dir))
+
+
+def heat_stress_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest heat index and hours above each warning level per node and day."""
+    return heat.heat_stress_days(resolved_bins(spark, data_dir, "wxt", ["temp", "humidity"]))

@@ -12,6 +12,7 @@ from sensorlake.operators import instruments as I
 from sensorlake.operators import precip as P
 from sensorlake.operators import published as PB
 from sensorlake.operators import surveys as S
+from sensorlake.operators import heat, hourly, releases
 from sensorlake.plans.common import PERIOD_END, PERIOD_START, table
 from sensorlake.session import shared_dir
 from sensorlake.sources.registry import register_sites as _register_sites
@@ -258,3 +259,27 @@ def calibration_residual_summary(spark: SparkSession, data_dir: str) -> DataFram
 
 def center_survey_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.center_survey_series(S.survey_table(_t(spark, data_dir, "sheet_rows")))
+
+
+# --- the network hour by hour -------------------------------------------------
+
+RECORD_START, RECORD_END = "2026-05-02T00:00:00Z", "2026-05-06T00:00:00Z"
+
+
+def heat_island_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer each node is than its nearest airport, by local hour."""
+    reports = P.ingest_airport_reports(_t(spark, data_dir, "airport_reports").distinct())
+    return heat.heat_island_profile(_weather(spark, data_dir), reports, nearest_reporting_station(spark, data_dir), _t(spark, data_dir, "sites"))
+
+
+def air_quality_index_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily public air-quality report of every node."""
+    return hourly.air_quality_index_days(_t(spark, data_dir, "network_readings"))
+
+
+def hourly_site_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the hourly record of all sites below the shared folder, and return it."""
+    rows = hourly.hourly_site_record(*_t(spark, data_dir, "network_readings", "sites"), RECORD_START, RECORD_END)
+    out = f"{shared_dir(spark).rstrip('/')}/sensorlake-hourly-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+    releases.publish(spark, rows, out, "network_readings", by=["site"], ts="hour", seconds=3_600)
+    return releases.read_release(spark, out, rows.schema)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
+    "network_readings": "node string, ts timestamp, name string, value string, sensor string",
     "observations": (
         "ts timestamp, node string, name string, value string, sensor string, "
         "serial string, host string, plugin string, meta map<string,string>"

@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["observations", "bins", "sites", "manifests", "stations", "airport_reports",
-          "daily_gauges", "published_weather", "variable_attrs", "catalog", "sheet_rows"]
+          "daily_gauges", "published_weather", "variable_attrs", "catalog", "sheet_rows", "network_readings"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:

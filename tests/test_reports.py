@@ -101,12 +101,12 @@ def test_readers_never_see_half_a_release(spark, places):
     out = tempfile.mkdtemp(prefix="release-")
     assert releases.read_release(spark, out).count() == 0
     first = releases.standard_rows(bins(spark, [("N1", "aqt", "o3", 0.03, 9), ("N2", "aqt", "o3", 0.03, 9)]), places)
-    releases.publish(spark, first, out)
+    releases.publish(spark, first, out, "made up")
     broken = first.withColumn("n", F.when(F.col("node") == "N2", F.raise_error(F.lit("lost"))).otherwise(F.col("n")).cast("long"))
     with pytest.raises(Exception, match="lost"):
-        releases.publish(spark, broken, out)
+        releases.publish(spark, broken, out, "made up")
     assert releases.read_release(spark, out).exceptAll(first).count() == 0 and releases.read_release(spark, out).count() == 2
-    releases.publish(spark, first.where("node = 'N1'"), out)
+    releases.publish(spark, first.where("node = 'N1'"), out, "made up")
     assert [r["node"] for r in releases.read_release(spark, out).collect()] == ["N1"]
 
 
