@@ -121,6 +121,7 @@ from sensorlake.operators.instruments import (
 )
 from sensorlake.operators.releases import RELEASE_STANDARD_ARCHIVE_SQL
 from sensorlake.operators.surveys import SURVEY_SQL
+from sensorlake.operators.temperature import NEIGHBOUR_CHECK_SQL, TEMPERATURE_MAP_SQL
 from sensorlake.sources.observations import RAW_RECORD_EXTRACT_SQL
 from sensorlake.sources.registry import REGISTER_SITES_SQL
 
@@ -210,6 +211,8 @@ ORACLE_SQL: dict[str, str] = {
     "heat_stress_days": HEAT_STRESS_DAYS_SQL,
     "lake_breeze_days": LAKE_BREEZE_DAYS_SQL,
     "heat_island_profile": HEAT_ISLAND_PROFILE_SQL,
+    "neighbour_check": NEIGHBOUR_CHECK_SQL,
+    "temperature_map": TEMPERATURE_MAP_SQL,
     "air_quality_index_days": AIR_QUALITY_INDEX_DAYS_SQL,
     "hourly_site_record": HOURLY_SITE_RECORD_SQL,
     "fill_archive_gaps": FILL_ARCHIVE_GAPS_SQL,

@@ -12,7 +12,7 @@ from sensorlake.operators import instruments as I
 from sensorlake.operators import precip as P
 from sensorlake.operators import published as PB
 from sensorlake.operators import surveys as S
-from sensorlake.operators import heat, hourly, releases
+from sensorlake.operators import heat, hourly, releases, temperature
 from sensorlake.plans.common import PERIOD_END, PERIOD_START, table
 from sensorlake.session import shared_dir
 from sensorlake.sources.registry import register_sites as _register_sites
@@ -272,6 +272,16 @@ def heat_island_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return heat.heat_island_profile(_weather(spark, data_dir), reports, nearest_reporting_station(spark, data_dir), _t(spark, data_dir, "sites"))
 
 
+def neighbour_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Badly placed or drifting thermometers: every hour against the nearest stations."""
+    return temperature.neighbour_check(*_t(spark, data_dir, "network_readings", "sites"))
+
+
+def temperature_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperature map of the city from stations that agree with their neighbours."""
+    return temperature.temperature_map(neighbour_check(spark, data_dir), _t(spark, data_dir, "sites"))
+
+
 def air_quality_index_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily public air-quality report of every node."""
     return hourly.air_quality_index_days(_t(spark, data_dir, "network_readings"))
