@@ -15,6 +15,16 @@ def _bigrams(text):
     return list(zip(w, w[1:]))
 
 
+#: Words before the numbers of list items, which are no versions.
+BEFORE_ITEMS = {"met", "disclaimer", "distribution", "organization"}
+
+
+def right_version(template, passage, follows):
+    needed = {(a, b) for a, b in template if b.isdigit() and a not in BEFORE_ITEMS}
+    whole = {b for a, b in needed if a == "version" or (b, "clause") in template} - {a for a, b in needed if a.isdigit()}
+    return needed <= passage and not any(a in whole and b in set("123456789") for a, b in passage | follows)
+
+
 def brute(text):
     grams, every, found, owner = _bigrams(text), [], {}, {}
     for name, template in TEMPLATES:
@@ -22,7 +32,7 @@ def brute(text):
         for i in range(max(1, len(grams) - len(t) + 1)):
             passage = set(grams[i:i + len(t)])
             shared, both = len(passage & set(t)), len(passage) + len(set(t))
-            if 2 * shared / both >= THRESHOLD:
+            if 2 * shared / both >= THRESHOLD and right_version(set(t), passage, set(grams[i + len(t):i + len(t) + 1])):
                 at = [j for j in range(i, min(i + len(t), len(grams))) if grams[j] in t]
                 every.append((both - 3 * shared, -2 * shared / both, i, name, range(at[0], at[-1] + 2)))
     for _, dice, _, name, words in sorted(every, key=lambda x: x[:4]):
@@ -57,12 +67,32 @@ def test_changed_wordings(spark):
 def test_licences_that_share_wording(spark):
     """Every wording names its own licence alone, also with a word changed, and two licences in one text are both found."""
     rows = [(i, f"Copyright someone. {text} And more.") for i, (_, text) in enumerate(TEMPLATES)]
-    long = [(100 + i, text.replace("software", "program", 1)) for i, (_, text) in enumerate(TEMPLATES) if len(text) > 600]
+    long = [(1000 + i, text.replace("software", "program", 1)) for i, (_, text) in enumerate(TEMPLATES) if len(text) > 600]
     text = {name: text for name, text in TEMPLATES}
-    both = [(200, text["LGPL-3.0"] + " x " + text["GPL-3.0"] + " y " + text["LGPL-3.0"])]
+    both = [(2000, text["LGPL-3.0"] + " x " + text["GPL-3.0"] + " y " + text["LGPL-3.0"])]
     got = dict(result(spark.createDataFrame(rows + long + both, "doc_id long, text string")))
-    assert all([n for n, _ in got[str(i)]] == [TEMPLATES[i % 100][0]] for i, _ in rows + long)
-    assert got["200"] == [("GPL-3.0", 1.0), ("LGPL-3.0", 1.0)]
+    assert all([n for n, _ in got[str(i)]] == [TEMPLATES[i % 1000][0]] for i, _ in rows + long)
+    assert got["2000"] == [("GPL-3.0", 1.0), ("LGPL-3.0", 1.0)]
+
+
+def test_versions_and_close_relatives(spark):
+    """Made-up notices of licences that differ from others by a number, a word or a missing clause."""
+    gnu = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation{}"
+    later = "; either version {}, or (at your option) any later version."
+    texts = {
+        "GPL-1.0": gnu.format("General Public License", later.format("1")),
+        "GPL-2.0": gnu.format("General Public License version 2", "."),
+        "LGPL-2.0": gnu.format("Library General Public License", later.format("2 of the License")),
+        "LGPL-2.1": gnu.format("Lesser General Public License", later.format("2.1 of the License")),
+        "CC-BY-3.0": "This work is licensed under a Creative Commons Attribution 3.0 License.",
+        "CC-BY-SA-2.5": "Licensed under CC BY-SA 2.5",
+        "BSD-4-Clause": "Licensed under the BSD 4-Clause License",
+        "MIT-0": dict(TEMPLATES)["MIT-0"], "MIT": [t for n, t in TEMPLATES if n == "MIT"][-1],
+        None: "Licensed under the Apache License, Version 1.1",
+    }
+    rows = [(i, f"Made up. {t} End.") for i, t in enumerate(texts.values())]
+    got = dict(result(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert {i: [n for n, _ in got[str(i)]] for i, _ in rows} == {i: [n] if n else [] for i, n in enumerate(texts)}
 
 
 def test_documents(documents):
