@@ -24,6 +24,7 @@ Columns other than ``doc_id`` and ``text`` are not read.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -227,9 +228,21 @@ _RANGE = "anchor long, stretch long, at long, n long"
 
 
 def _merge_bucket(table: pa.Table) -> pa.Table:
-    """Ranges of repeated windows in the different stretches of one bucket."""
+    """Ranges of repeated windows in the different stretches of one bucket.
+
+    Only stretches with one anchor share windows, so a bucket that got more than its share of
+    anchors is merged in parts of whole anchors. One anchor is at most ``CROWDED`` short stretches."""
     distinct = dict(zip(zip(table["anchor"].to_pylist(), table["stretch"].to_pylist()), table["piece"].to_pylist()))
-    out = [(*key, int(a), int(n)) for key, found in zip(distinct, repeated_windows(list(distinct.values())))
+    parts, size = [{}], 0
+    for _, same in groupby(sorted(distinct), key=lambda key: key[0]):
+        same = {key: distinct[key] for key in same}
+        more = sum(map(len, same.values()))
+        if size + more > BUCKET_BYTES:
+            parts.append({})
+            size = 0
+        parts[-1] |= same
+        size += more
+    out = [(*key, int(a), int(n)) for part in parts for key, found in zip(part, repeated_windows(list(part.values())))
            for a, n in zip(*_runs(found))]
     columns = zip(*out) if out else [[]] * 4
     return pa.table([pa.array(c, pa.int64()) for c in columns], ["anchor", "stretch", "at", "n"])

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorlake.llm import repeated_passages as R
@@ -59,6 +61,20 @@ def test_merged_transforms_find_every_repeated_window(shard_bytes):
     assert [found.tolist() for found in R.repeated_windows(texts, shard_bytes)] == want
 
 
+def test_overfull_bucket_is_merged_in_parts(monkeypatch):
+    """A bucket far beyond its size gives what it gives as a whole."""
+    rows = []
+    for text in made_up_texts():
+        raw = np.frombuffer((text or "").encode(), np.uint8)
+        for anchors, stretch, start, windows in R.stretches(raw):
+            rows += [(int(a) >> 1, int(s) >> 1, raw[i:i + n + R.SIZE - 1].tobytes()) for a, s, i, n in zip(anchors, stretch, start, windows)]
+    table = pa.table([pa.array(c) for c in zip(*rows)], ["anchor", "stretch", "piece"])
+    ranges = lambda: sorted(map(tuple, zip(*R._merge_bucket(table).to_pydict().values())))
+    whole = ranges()
+    monkeypatch.setattr(R, "BUCKET_BYTES", 2_000)
+    assert len(whole) > 10 and ranges() == whole
+
+
 def test_blocks_of_a_long_text_agree(monkeypatch, spark):
     monkeypatch.setattr(R, "BLOCK", 500)
     texts = made_up_texts()
