@@ -59,6 +59,19 @@ def samples(df: DataFrame, keys: Sequence[str], ts: str = "ts", x: str = "x") ->
     return df.groupBy(*keys, ts).agg(F.avg(x).alias(x))
 
 
+def by_bin(rd: DataFrame, bin_ts: Column) -> DataFrame:
+    """Readings with their bin, shuffled by node and bin: averaging repeats, pairing the channels
+    of one time and summarising the bins need no further exchange."""
+    return rd.select("node", bin_ts.alias("bin_ts"), "ts", "name", "x").repartition("node", "bin_ts")
+
+
+def binned_samples(rd: DataFrame, bin_ts: int | Column) -> DataFrame:
+    """One sample per (node, ts, name), the mean of the values sharing it, with its bin (a
+    column, or a length in seconds)."""
+    rows = by_bin(rd, floor_bin("ts", bin_ts) if isinstance(bin_ts, int) else bin_ts)
+    return rows.groupBy("node", "bin_ts", "ts", "name").agg(F.avg("x").alias("x"))
+
+
 def pivot_samples(df: DataFrame, keys: Sequence[str], columns: dict[str, str],
                   ts: str = "ts", presence: bool = False,
                   extra: Sequence[Column] = ()) -> DataFrame:
@@ -241,11 +254,11 @@ def counter_increments(obs: DataFrame, names: Sequence[str] = COUNTER_NAMES,
                     F.coalesce("rain_mm", F.lit(0.0)).alias("rain_mm"), "samples"))
 
 
-def wind_pairs(obs: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
-    """Speed and direction samples at one (node, ts), with u and v where both
+def wind_pairs(obs: DataFrame, seconds: int) -> DataFrame:
+    """Speed and direction samples at one (node, ts) with their bin, and u and v where both
     are valid."""
     cols = {"wxt.wind.speed": "speed", "wxt.wind.direction": "direction"}
-    wide = pivot_samples(readings(obs, list(cols)), list(keys), cols)
+    wide = pivot_samples(by_bin(readings(obs, list(cols)), floor_bin("ts", seconds)), ["node", "bin_ts"], cols)
     both = F.col("speed").isNotNull() & F.col("direction").isNotNull()
     return (wide.withColumn("u", F.when(both, u_component("speed", "direction")))
             .withColumn("v", F.when(both, v_component("speed", "direction"))))
@@ -254,8 +267,8 @@ def wind_pairs(obs: DataFrame, keys: Sequence[str] = ("node",)) -> DataFrame:
 def vector_wind_bins(obs: DataFrame, seconds: int = FIVE_MINUTES) -> DataFrame:
     """Vector-averaged wind per node and bin: mean components, pair count,
     vector speed, from-direction and scalar mean speed."""
-    return (wind_pairs(obs)
-            .groupBy("node", floor_bin("ts", seconds).alias("bin_ts"))
+    return (wind_pairs(obs, seconds)
+            .groupBy("node", "bin_ts")
             .agg(F.avg("u").alias("u_mean"), F.avg("v").alias("v_mean"),
                  F.count("u").alias("pairs"), F.avg("speed").alias("scalar_speed"))
             .where(F.col("pairs") > 0)
@@ -278,22 +291,26 @@ def block_bin(ts: str, seconds: float, closed: str = "left", label: str = "left"
     return edge + shift if label == "right" else edge - shift
 
 
-def block_stats(smp: DataFrame, keys: Sequence[str], seconds: float,
-                closed: str = "left", label: str = "left", offset_s: float = 0) -> DataFrame:
-    """Mean, maximum, count and first valid value per block of valid samples."""
-    return (smp.where(F.col("x").isNotNull())
-            .groupBy(*keys, block_bin("ts", seconds, closed, label, offset_s).alias("bin_ts"))
+def block_stats(rd: DataFrame, seconds: float, closed: str = "left", label: str = "left", offset_s: float = 0) -> DataFrame:
+    """Mean, maximum, count and first valid value per node, name and block of readings."""
+    return (binned_samples(rd, block_bin("ts", seconds, closed, label, offset_s)).where(F.col("x").isNotNull())
+            .groupBy("node", "name", "bin_ts")
             .agg(F.avg("x").alias("mean"), F.max("x").alias("max"),
                  F.count("x").alias("count"), F.min_by("x", "ts").alias("first")))
 
 
 def two_stage_mean(smp: DataFrame, keys: Sequence[str], inner: float = 1,
                    outer: float = 10) -> DataFrame:
-    """Unweighted mean of inner-bin means within each outer bin."""
+    """Unweighted mean of inner-bin means within each outer bin.
+
+    ``outer`` is a multiple of ``inner``. Samples that already carry their outer bin as
+    ``bin_ts`` (see :func:`binned_samples`) are not shuffled again."""
+    if "bin_ts" not in smp.columns:
+        smp = smp.withColumn("bin_ts", floor_bin("ts", outer))
     first = (smp.where(F.col("x").isNotNull())
-             .groupBy(*keys, floor_bin("ts", inner).alias("__inner"))
+             .groupBy(*keys, "bin_ts", floor_bin("ts", inner).alias("__inner"))
              .agg(F.avg("x").alias("__m")))
-    return (first.groupBy(*keys, floor_bin("__inner", outer).alias("bin_ts"))
+    return (first.groupBy(*keys, "bin_ts")
             .agg(F.avg("__m").alias("value"), F.count("__m").alias("seconds")))
 
 

@@ -12,7 +12,7 @@ from sensorlake.functions.timebins import floor_bin, utc_date
 from sensorlake.functions.values import is_valid
 from sensorlake.functions.wind import from_direction, u_component, v_component
 from sensorlake.operators import channels as C
-from sensorlake.operators.binning import FIVE_MINUTES, in_range, pivot_samples, readings
+from sensorlake.operators.binning import FIVE_MINUTES, binned_samples, in_range, pivot_samples, readings
 from sensorlake.operators.series import head_tail
 
 
@@ -31,16 +31,6 @@ def registered_devices(sites: DataFrame, instrument: str | None = None) -> DataF
     return dev
 
 
-def binned_samples(rd: DataFrame, seconds: int) -> DataFrame:
-    """One sample per (node, ts, name), the mean of the values sharing it, with its bin.
-
-    The exchange is keyed by node and bin, so pairing the channels of one time
-    and summarising the bins need no further exchange of samples."""
-    return (rd.select("node", floor_bin("ts", seconds).alias("bin_ts"), "ts", "name", "x")
-            .repartition("node", "bin_ts")
-            .groupBy("node", "bin_ts", "ts", "name").agg(F.avg("x").alias("x")))
-
-
 def earliest_value(rows: DataFrame, keys: Sequence[str], column: str, ts: str = "ts",
                    first: DataFrame | None = None) -> DataFrame:
     """``column`` of the earliest row per key (smallest value on ties).

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.functions.physics import haversine_km
 from sensorlake.functions.timebins import floor_bin
-from sensorlake.operators.binning import _PARSED, readings
-from sensorlake.operators.instruments import binned_samples
+from sensorlake.operators.binning import _PARSED, binned_samples, readings
 from sensorlake.session import shared_dir
 
 TEMPERATURE = "wxt.env.temp"

@@ -33,14 +33,12 @@ RAW_PAIR = ("wxt.env.temp", "wxt.wind.speed")
 
 def right_closed_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = table(spark, data_dir, "observations")
-    smp = binning.samples(binning.readings(obs, RAW_PAIR), ["node", "name"])
-    return binning.block_stats(smp, ["node", "name"], 10, closed="right", label="right")
+    return binning.block_stats(binning.readings(obs, RAW_PAIR), 10, closed="right", label="right")
 
 
 def two_stage_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     obs = table(spark, data_dir, "observations")
-    smp = binning.samples(binning.readings(obs, RAW_PAIR), ["node", "name"])
-    return binning.two_stage_mean(smp, ["node", "name"], 1, 10)
+    return binning.two_stage_mean(binning.binned_samples(binning.readings(obs, RAW_PAIR), 10), ["node", "name"], 1, 10)
 
 
 def method_difference_report(spark: SparkSession, data_dir: str) -> DataFrame:

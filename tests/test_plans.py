@@ -57,3 +57,8 @@ def test_flagship_summarises_bins_where_they_were_shuffled(spark, sf001):
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     # Only the rain branch is shuffled again for its bins.
     assert sum("channel" in line for line in shuffles) == 1
+
+
+def test_raw_samples_are_shuffled_once(spark, sf001):
+    for job in (binning_jobs.vector_wind_bins, binning_jobs.right_closed_resample, binning_jobs.two_stage_mean):
+        assert _plan(job(spark, sf001)).count("Exchange hashpartitioning") == 1, job.__name__
