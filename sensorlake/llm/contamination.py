@@ -13,53 +13,69 @@ document nor a passage that many documents share gathers anything in one place.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F
 
 from sensorlake.llm.grams import ALPHANUMERIC, runs, words
 from sensorlake.llm.storage import saved
 
 WINDOW, SHINGLE = 10, 3
-BLOCK_BYTES = 32 << 20
+#: Text of one block. A Python worker takes about 35 times as much for its index.
+BLOCK_BYTES = 16 << 20
 
 
 class WindowIndex:
-    """Windows of one block of items, keyed by their rarest shingle."""
+    """Distinct windows of one block of items, sorted by their rarest shingle.
+
+    Windows are places in the items' words, so the index takes a few numbers a word."""
 
     def __init__(self, items: pa.Table):
-        found: dict[bytes, set[str]] = defaultdict(set)
-        ids = items.column("item_id").to_pylist()
-        for part in words(items.column("text"), ALPHANUMERIC):
-            for row, (a, b) in enumerate(zip(part.first[:-1], part.first[1:]), part.lo):
-                for i in range(a, max(b - WINDOW + 1, min(a + 1, b))):
-                    found[part.hashes[i:min(b, i + WINDOW)].tobytes()].add(ids[row])
-        self.items = [sorted(x) for x in found.values()]
-        by_size: dict[int, list[int]] = defaultdict(list)
-        windows = [np.frombuffer(x, np.uint64) for x in found]
-        for i, window in enumerate(windows):
-            by_size[len(window)].append(i)
-        self.groups = [self._group(np.array(at), np.stack([windows[i] for i in at])) for at in by_size.values()]
-
-    @staticmethod
-    def _group(at: np.ndarray, grid: np.ndarray):
-        """Windows of one length, sorted by their rarest shingle."""
-        n, length = grid.shape
-        size = min(SHINGLE, length)
-        shingles = np.stack([runs(row, size) for row in grid])
+        ids = pa.array(items.column("item_id").to_pylist(), pa.string()).dictionary_encode()
+        self.names, item = ids.dictionary.to_pylist(), ids.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        parts = list(words(items.column("text"), ALPHANUMERIC))
+        self.words = np.concatenate([np.empty(0, np.uint64), *(part.hashes for part in parts)])
+        n_words = np.concatenate([np.empty(0, np.int64), *(np.diff(part.first) for part in parts)]).astype(np.int64)
+        stop = np.cumsum(n_words)
+        self.groups, self.owners, self.ends = [], np.empty(0, np.int64), np.zeros(1, np.int64)
+        for length in range(1, WINDOW + 1):
+            whole = np.flatnonzero(n_words == length)
+            start = stop[whole] - length
+            if length == WINDOW:
+                whole = np.repeat(np.arange(len(n_words)), np.maximum(n_words - WINDOW + 1, 0))
+                start = np.flatnonzero(np.arange(len(self.words)) + WINDOW <= np.repeat(stop, n_words))
+            if len(start):
+                self._add(length, start, item[whole])
+
+    def _add(self, length: int, start: np.ndarray, item: np.ndarray) -> None:
+        """Windows of one length: each distinct one once, with the items that have it."""
+        _, first, which = np.unique(runs(self.words, length)[start], return_index=True, return_inverse=True)
+        pairs = np.unique(which * len(self.names) + item)
+        known = len(self.ends) - 1
+        self.ends = np.concatenate([self.ends, len(self.owners) + np.cumsum(np.bincount(pairs // len(self.names)))])
+        self.owners = np.concatenate([self.owners, pairs % len(self.names)])
+        start, size = start[first], min(SHINGLE, length)
+        shingles = runs(self.words, size)
         _, where, counts = np.unique(shingles, return_inverse=True, return_counts=True)
-        place = counts[where].reshape(shingles.shape).argmin(axis=1)
-        key = shingles[np.arange(n), place]
+        counts = counts[where]
+        place = np.zeros(len(start), np.int64)
+        for j in range(1, length - size + 1):
+            place[counts[start + j] < counts[start + place]] = j
+        key = shingles[start + place]
         order = np.argsort(key, kind="stable")
-        return size, length, key[order], place[order], grid[order], at[order]
+        self.groups.append((size, length, key[order], place[order], start[order], order + known))
+
+    def items(self, window: int) -> list[str]:
+        return [self.names[i] for i in self.owners[self.ends[window]:self.ends[window + 1]]]
 
     def matches(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
         """Start, window and length of every occurrence in one run of words."""
         shingles = {}
-        for size, length, keys, places, grid, at in self.groups:
+        for size, length, keys, places, starts, at in self.groups:
             if size not in shingles:
                 shingles[size] = runs(hashes, size)
             here = shingles[size]
@@ -75,17 +91,23 @@ class WindowIndex:
             start, which = start[fits], which[fits]
             same = np.ones(len(start), bool)
             for j in range(length):
-                same[same] = hashes[start[same] + j] == grid[which[same], j]
+                same[same] = hashes[start[same] + j] == self.words[starts[which[same]] + j]
             yield start[same], at[which[same]], length
 
 
+@lru_cache(maxsize=1)
+def _index(block: Broadcast) -> WindowIndex:
+    """The index of a block, built once in each Python worker and kept for its next tasks."""
+    return WindowIndex(block.value)
+
+
 FOUND = "n_words long, n_hit long, hits binary, items array<string>"
 
 
 def _scanner(block, carried: list[str]):
     """Adds one block's hits to those of earlier blocks, which arrive as bits per word."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = WindowIndex(block.value)
+        index = _index(block)
         for batch in batches:
             earlier = zip(batch.column("hits").to_pylist(), batch.column("items").to_pylist()) \
                 if "hits" in batch.schema.names else None
@@ -123,7 +145,7 @@ def _by_row(index: WindowIndex, part):
         edge = np.zeros(b - a + 1, int)
         np.add.at(edge, start[i:j] - a, 1)
         np.add.at(edge, start[i:j] - a + length[i:j], -1)
-        return np.cumsum(edge[:-1]) > 0, {x for w in np.unique(window[i:j]) for x in index.items[w]}
+        return np.cumsum(edge[:-1]) > 0, {x for w in np.unique(window[i:j]) for x in index.items(w)}
     return of
 
 
