@@ -5,6 +5,9 @@ archive, so what a lost or repeated task leaves behind is never read. Reading is
 splittable: a task scans a byte range for the gzip magic number, decodes the first
 bytes of each candidate to see that a WARC header begins there, and owns the
 records that start inside its range, reading the last one to its end.
+
+Archives of other writers read alike, if they too compress each record by itself, as
+the format recommends.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from urllib.parse import quote
 
 import pandas as pd
 from pyarrow import fs
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sensorlake.llm.storage import saved
 from sensorlake.session import run_folder
@@ -128,21 +131,41 @@ def records(file, start: int, end: int) -> Iterator[bytes]:
             at += 1
 
 
-READ = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
+READ = ("page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, "
+        "record_id string, refers_to_id string")
 
 
 def _parsed(record: bytes) -> tuple:
     head, _, block = record.partition(b"\r\n\r\n")
-    fields = dict(re.findall(r"^([\w-]+): ?(.*?)\r?$", head.decode(), re.M))
-    http, _, payload = block[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
-    return (number("WARC-Record-ID"), fields["WARC-Target-URI"], fields["WARC-Type"], number("WARC-Refers-To"),
-            int(re.search(rb"Content-Length: (\d+)", http)[1]), fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-            None if fields["WARC-Type"] == "revisit" else payload)
+    fields = {name.lower(): value.strip() for name, value in re.findall(r"^([\w-]+):(.*?)\r?$", head.decode(errors="replace"), re.M)}
+    kind, payload, size = fields.get("warc-type"), block[:int(fields.get("content-length", len(block)))], None
+    if fields.get("content-type", "").startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+        size = re.search(rb"^Content-Length:\s*(\d+)", http, re.I | re.M)
+    if kind == "revisit":
+        payload, size = None, int(size[1]) if size else None
+    else:
+        size = len(payload)
+    of = lambda name: value.strip("<>") if (value := fields.get(name)) is not None else None
+    number = lambda name: int(m[1]) if (m := re.fullmatch(r"urn:page:(-?\d+)", of(name) or "")) else None
+    digest = fields.get("warc-payload-digest")
+    return (number("warc-record-id"), of("warc-target-uri"), kind, number("warc-refers-to"), size,
+            digest and digest.removeprefix("sha256:"), payload, of("warc-record-id"), of("warc-refers-to"))
+
+
+def archive_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Existing archive files as ``path, bytes``, by a path or pattern that Spark can list; none is opened."""
+    files = spark.read.format("binaryFile").load(pattern)
+    return files.select(F.regexp_replace("path", "^file:/+", "file:///").alias("path"), F.col("length").alias("bytes"))
 
 
 def read_archive(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """All records of ``files`` (``path, bytes``); a revisit has no payload of its own."""
+    """All records of ``files`` (``path, bytes``), those about the crawl included.
+
+    ``page_id`` and ``refers_to`` are known for archives of :func:`write_archive`; others name their
+    records by ``record_id`` and ``refers_to_id``. The payload is what follows the HTTP header, as
+    stored, or the whole block without one. A revisit has no payload of its own, and its size is
+    null where its HTTP header doesn't tell. Digests other than SHA-256 keep their algorithm's name."""
     splits = files.where("bytes > 0").select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
 
@@ -164,7 +187,7 @@ def read_archive(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     out = pd.DataFrame(rows, columns=[c.split()[0] for c in READ.split(", ")])
-    return out.astype({"page_id": "Int64", "refers_to": "Int64"})
+    return out.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
 
 def archived(pages: DataFrame) -> DataFrame:

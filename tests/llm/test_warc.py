@@ -53,5 +53,30 @@ def test_magic_numbers_inside_records_are_no_records():
         assert got == [gzip.decompress(m) for m in members]
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    """A made-up crawl: records about it, HTTP headers without a length, other digests and names in other cases."""
+    def record(fields, block):
+        head = "".join(f"{k}: {v}\r\n" for k, v in [*fields.items(), ("Content-Length", len(block))])
+        return gzip.compress(b"WARC/1.0\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    http = {"Content-Type": "application/http; msgtype=response"}
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join([
+        record({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:uuid:0>", "Content-Type": "application/warc-fields"}, b"software: made-up\r\n"),
+        record({"WARC-Type": "request", "WARC-Record-ID": "<urn:uuid:1>", "WARC-Target-URI": "<http://a.example/>",
+                "Content-Type": "application/http; msgtype=request"}, b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n"),
+        record({"warc-type": "response", "WARC-Record-ID": "<urn:uuid:2>", "WARC-Target-URI": "http://a.example/",
+                "WARC-Payload-Digest": "sha1:ABC", **http}, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>caf\xe9</p>"),
+        record({"WARC-Type": "revisit", "WARC-Record-ID": "<urn:uuid:3>", "WARC-Refers-To": "<urn:uuid:2>",
+                "WARC-Target-URI": "http://b.example/", **http}, b"HTTP/1.1 200 OK\r\n\r\n"),
+        record({"WARC-Type": "resource", "WARC-Record-ID": "<urn:uuid:4>", "WARC-Target-URI": "file:///x", "Content-Type": "text/plain"}, b"a\r\n\r\nb")]))
+    for split_bytes in (100, W.SPLIT_BYTES):
+        got = W.read_archive(W.archive_files(spark, str(tmp_path)), split_bytes).orderBy("record_id").collect()
+        assert [(r.record_type, r.url, r.payload_bytes, r.payload_digest, r.payload and bytes(r.payload), r.refers_to_id) for r in got] == [
+            ("warcinfo", None, 19, None, b"software: made-up\r\n", None), ("request", "http://a.example/", 0, None, b"", None),
+            ("response", "http://a.example/", 11, "sha1:ABC", b"<p>caf\xe9</p>", None),
+            ("revisit", "http://b.example/", None, None, None, "urn:uuid:2"), ("resource", "file:///x", 6, None, b"a\r\n\r\nb", None)]
+        assert all(r.page_id is None and r.refers_to is None for r in got)
+
+
 def test_empty_table(spark):
     assert W.archived(spark.createDataFrame([], SCHEMA)).collect() == []
