@@ -29,6 +29,8 @@ from sensorlake.session import run_folder
 
 REVISIT_BYTES = 100
 SPLIT_BYTES = 8 << 20
+#: Beyond this many splits, a task reads several.
+MOST_TASKS = 20_000
 STEP = 16 << 10
 MAGIC = b"\x1f\x8b\x08"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -182,7 +184,9 @@ def read_archive(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
                             rows = []
                     yield _frame(rows)
 
-    return splits.repartition("path", "start").mapInPandas(read, READ)
+    # A list of splits is tiny, whatever it stands for: without a number Spark would give it to one task.
+    tasks = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return splits.repartition(min(int(tasks), MOST_TASKS)).mapInPandas(read, READ)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
