@@ -15,9 +15,14 @@ def _as_pattern(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream table ``name`` below ``root`` in file (arrival) order."""
-    return (spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", max_files)
+#: Input of one micro-batch. Each batch also costs a fixed time for every partition of the
+#: state, so many small files are taken together.
+BATCH_BYTES = 1 << 30
+
+
+def read_stream(spark: SparkSession, root: str, name: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream table ``name`` below ``root`` in file (arrival) order, about ``max_bytes`` a batch."""
+    return (spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
             .parquet(_as_pattern(table_path(root, name))))
 
 

@@ -16,6 +16,7 @@ from sensorlake.operators import binning, quality
 from sensorlake.operators.archive import resolve_repeats
 from sensorlake.sources.tables import SCHEMAS, read_table
 from sensorlake.streaming import bins, episodes
+from sensorlake.streaming.sources import read_stream
 
 PARTS = 4
 
@@ -190,3 +191,13 @@ def test_late_bins_join_split_and_extend_episodes(spark):
         got = episodes.stream_fault_episodes(spark, _stream(spark, some, "bins"), tempfile.mkdtemp(prefix="stream-"))
         _same(got, quality.fault_episodes(resolve_repeats(spark.read.parquet(f"{some}/*"))), ["node", "channel", "class", "start_ts"])
         assert [r["n_bins"] for r in got.orderBy("start_ts").collect()] == sizes
+
+
+def test_small_files_share_a_batch(spark):
+    # Made-up readings: twelve files of one row each.
+    root, folder = tempfile.mkdtemp(prefix="stream-root-"), _batches(spark, [(1, h, "wxt.rain.accumulation", str(h)) for h in range(12)])
+    spark.read.parquet(f"{folder}/*").repartition(12).write.parquet(f"{root}/observations.parquet")
+    out = tempfile.mkdtemp(prefix="stream-")
+    got = bins.stream_counter_increments(spark, read_stream(spark, root, "observations"), out)
+    assert got.agg(F.sum("rain_mm")).first()[0] == 11.0
+    assert spark.read.parquet(f"{out}/summaries").select("batch_id").distinct().count() == 1
