@@ -2,87 +2,55 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sensorlake.functions.wind import u_component, v_component
 from sensorlake.operators.binning import COUNTER_NAMES, FIVE_MINUTES, readings
 from sensorlake.operators.channels import archive_channels, lookup
 from sensorlake.streaming.state import land_summaries, latest_summaries
 
-HOUR_US = 3_600_000_000
 SPEED, DIRECTION = "wxt.wind.speed", "wxt.wind.direction"
-#: One entry per reading time of a channel: the sum and number of its valid values.
-SAMPLE = np.dtype([("name", "i2"), ("us", "i8"), ("sum", "f8"), ("n", "i4")])
 SUMMARY = ("node string, name string, bin_us long, mean double, n long, std double, "
            "first double, last double, rise double")
 
 
-def _merged(kept: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """Samples by name and time, readings at the same time in one."""
-    rows = np.concatenate([kept, new])
-    rows = rows[np.lexsort((rows["us"], rows["name"]))]
-    starts = np.flatnonzero(np.r_[True, (np.diff(rows["name"]) != 0) | (np.diff(rows["us"]) != 0)])
-    out = rows[starts].copy()
-    for part in ("sum", "n"):
-        out[part] = np.add.reduceat(rows[part], starts)
-    return out
-
-
-def _summaries(name: str, us: np.ndarray, x: np.ndarray, width: int) -> Iterator[tuple]:
-    """Per bin of ordered samples: mean, count, SD, first and last value, and the sum of rises between them."""
-    edges = us - us % width
-    starts = np.flatnonzero(np.r_[True, np.diff(edges) != 0])
-    for start, end in zip(starts, [*starts[1:], len(us)]):
-        valid = x[start:end][~np.isnan(x[start:end])]
-        if not len(valid):
-            yield name, edges[start], None, 0, None, None, None, None
-            continue
-        spread = valid.std(ddof=1) if len(valid) > 1 else None
-        yield name, edges[start], valid.mean(), len(valid), spread, valid[0], valid[-1], np.diff(valid).clip(0).sum()
-
-
-def _summariser(names: Sequence[str], width: int):
-    number = {name: i for i, name in enumerate(names)}
-
-    def summarise(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        frame = pd.concat(list(frames))
-        new = np.zeros(len(frame), SAMPLE)
-        new["name"], new["us"] = frame.name.map(number), frame.us
-        new["sum"], new["n"] = frame.x.fillna(0), frame.x.notna()
-        kept = np.frombuffer(bytes(state.get[0]), SAMPLE) if state.exists else new[:0]
-        samples = _merged(kept, new)
-        state.update((samples.tobytes(),))
-        samples = samples[np.isin(samples["us"] // width, new["us"] // width)]
-        x = np.where(samples["n"] > 0, samples["sum"] / np.maximum(samples["n"], 1), np.nan)
-        rows, series = [], {}
-        for i in np.unique(samples["name"]):
-            of = samples["name"] == i
-            series[names[i]] = samples["us"][of], x[of]
-            rows += _summaries(names[i], *series[names[i]], width)
-        if SPEED in series and DIRECTION in series:
-            (s_us, speed), (d_us, direction) = ((us[~np.isnan(v)], v[~np.isnan(v)]) for us, v in (series[SPEED], series[DIRECTION]))
-            us, i, j = np.intersect1d(s_us, d_us, assume_unique=True, return_indices=True)
-            if len(us):
-                angle = np.radians(direction[j])
-                rows += _summaries("u", us, -speed[i] * np.sin(angle), width)
-                rows += _summaries("v", us, -speed[i] * np.cos(angle), width)
-        out = pd.DataFrame(rows, columns=["name", "bin_us", "mean", "n", "std", "first", "last", "rise"])
-        out.insert(0, "node", key[0])
-        yield out
-
-    return summarise
+def _with_wind(samples: DataFrame) -> DataFrame:
+    """Samples, and the components ``u`` and ``v`` of the times with both speed and direction."""
+    speed, direction = (F.max(F.when(F.col("name") == name, F.col("x"))) for name in (SPEED, DIRECTION))
+    times = samples.groupBy("node", "bin_us", "us").agg(
+        F.collect_list(F.struct("name", "x")).alias("channels"), speed.alias("speed"), direction.alias("direction"))
+    wind = F.array(*[F.struct(F.lit(name).alias("name"), component("speed", "direction").alias("x"))
+                     for name, component in (("u", u_component), ("v", v_component))])
+    return times.select("node", "bin_us", "us", F.inline(F.concat("channels", F.filter(wind, lambda w: w.x.isNotNull()))))
+
+
+def _summaries(bins: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per channel and bin: mean, count, SD, first and last value, and the sum of rises between them."""
+    samples = (bins.select("node", "bin_us", F.inline("readings"))
+               .groupBy("node", "bin_us", "us", F.element_at(F.array(*map(F.lit, names)), F.col("name") + 1).alias("name"))
+               .agg(F.avg("x").alias("x")))
+    if SPEED in names and DIRECTION in names:
+        samples = _with_wind(samples)
+    before = Window.partitionBy("node", "bin_us", "name").orderBy("us").rowsBetween(Window.unboundedPreceding, -1)
+    valid = F.when(F.col("x").isNotNull(), F.col("us"))
+    return (samples.withColumn("step", F.col("x") - F.last("x", ignorenulls=True).over(before))
+            .groupBy("node", "name", "bin_us")
+            .agg(F.avg("x").alias("mean"), F.count("x").alias("n"), F.stddev_samp("x").alias("std"),
+                 F.min_by("x", valid).alias("first"), F.max_by("x", valid).alias("last"),
+                 F.sum(F.when(F.col("step") > 0, F.col("step")).otherwise(0.0)).alias("rise")))
 
 
 def _run(spark: SparkSession, stream: DataFrame, names: Sequence[str], out: str, seconds: int,
          lateness_s: int, finish: bool) -> DataFrame:
     """Newest summary of every bin, with ``rise`` counted from the last valid value of earlier bins."""
-    rows = readings(stream, names).select(
-        "node", F.floor(F.unix_micros("ts") / F.lit(HOUR_US)).alias("hour"), "name", F.unix_micros("ts").alias("us"), "x")
-    land_summaries(rows, ["node", "hour"], _summariser(list(names), seconds * 1_000_000), SUMMARY, out)
+    us, width = F.unix_micros("ts"), F.lit(seconds * 1_000_000)
+    number = lookup({name: i for i, name in enumerate(names)}, "name")
+    kept = (readings(stream, names).select("node", (us - F.pmod(us, width)).alias("bin_us"), number.alias("name"), us.alias("us"), "x")
+            .groupBy("node", "bin_us").agg(F.collect_list(F.struct("name", "us", "x")).alias("readings")))
+    land_summaries(kept, lambda changed: _summaries(changed, names), out)
     bins = latest_summaries(spark, out, ["node", "name", "bin_us"], SUMMARY)
     earlier = Window.partitionBy("node", "name").orderBy("bin_us").rowsBetween(Window.unboundedPreceding, -1)
     step = F.greatest(F.col("first") - F.last("last", ignorenulls=True).over(earlier), F.lit(0.0))
@@ -98,8 +66,8 @@ def stream_bin_stats(spark: SparkSession, stream: DataFrame, out: str,
                      finish: bool = True) -> DataFrame:
     """Run the stream to completion (available data) and return the bins.
 
-    The state holds the samples of each node and hour, 22 bytes each, so a row behind
-    the lateness bound still reaches its bin, and no landed row is ever read again. With
+    The state holds the readings of each node and bin, so a row behind the lateness
+    bound still reaches its bin, and no landed row is ever read again. With
     ``finish`` (the input is complete) all bins are returned; without it only those at
     least ``lateness_s`` older than the newest, and a later run resumes from the checkpoint.
     """

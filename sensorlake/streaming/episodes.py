@@ -2,23 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlake.functions.timebins import day_index
-from sensorlake.operators.quality import BOUNDS, FLAG_CLASSES, bounded_value, flag_columns
+from sensorlake.operators.quality import BOUNDS, fault_episodes
 from sensorlake.streaming.state import land_summaries, latest_summaries
 
-#: A bin's row and what decides between repeats of it: the earliest chunk, then the earliest build.
-KEPT = ["bin_us", "chunk_us", "built_us", "n", "mean", "std", "flags"]
-SERIES_DAY = ["node", "instrument", "channel", "day"]
-#: A stretch of flagged bins within one day; without a class, the newest bin seen that day.
-STRETCH = ("node string, instrument string, channel string, day long, class string, "
-           "start_us long, end_us long, n_bins long")
+BIN = ["node", "instrument", "channel", "bin_ts"]
+#: What decides between repeats of a bin: the earliest chunk, then the earliest build.
+ORDER = ["chunk_start", "built_at", "n", "mean", "std"]
 
 
 def bounds_table(spark: SparkSession) -> DataFrame:
@@ -28,59 +20,24 @@ def bounds_table(spark: SparkSession) -> DataFrame:
         "units string, factor double")
 
 
-def _summariser(max_gap_s: int):
-    def summarise(key: tuple, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        new = pd.concat(list(frames))[KEPT].to_numpy(float)
-        kept = np.frombuffer(bytes(state.get[0])).reshape(-1, len(KEPT)) if state.exists else new[:0]
-        rows = np.concatenate([kept, new])
-        rows = rows[np.lexsort(rows.T[5::-1])]
-        rows = rows[np.r_[True, np.diff(rows[:, 0]) != 0]]
-        state.update((rows.tobytes(),))
-        newest = int(rows[-1, 0])
-        found = [(None, newest, newest, 0)]
-        for bit, name in enumerate(FLAG_CLASSES):
-            us = rows[rows[:, 6].astype(int) >> bit & 1 > 0, 0].astype(np.int64)
-            if len(us):
-                cuts = np.flatnonzero(np.diff(us) > max_gap_s * 1_000_000) + 1
-                found += [(name, part[0], part[-1], len(part)) for part in np.split(us, cuts)]
-        out = pd.DataFrame(found, columns=["class", "start_us", "end_us", "n_bins"])
-        for i, name in enumerate(SERIES_DAY):
-            out.insert(i, name, key[i])
-        yield out
-
-    return summarise
-
-
 def stream_fault_episodes(spark: SparkSession, stream: DataFrame, out: str, max_gap_s: int = 3600,
                           finish: bool = True) -> DataFrame:
     """Run the bin stream to completion and return the episodes.
 
     The stream is joined to the static bounds table, so only bounded channels flow on. The
-    state holds each series' bins by day, repeats resolved; a batch lands the flagged
-    stretches of the days it touches. Stretches at most ``max_gap_s`` apart are one episode,
-    so a late bin may start, extend, join, split or withdraw episodes of any age. An episode
-    is closed once the newest bin seen is more than ``max_gap_s`` after its end; with
-    ``finish`` open ones are returned too.
+    state holds the row that counts of each bin, repeats resolved; a batch lands the bins it
+    touches. Flagged bins at most ``max_gap_s`` apart are one episode, so a late bin may start,
+    extend, join, split or withdraw episodes of any age. An episode is closed once the newest
+    bin seen is more than ``max_gap_s`` after its end; with ``finish`` open ones are returned too.
     """
-    flags = flag_columns(bounded_value())
-    bits = sum((flags[name].cast("int") * F.lit(1 << i) for i, name in enumerate(FLAG_CLASSES)), F.lit(0))
-    # Times within float precision: a null comes after all others.
-    us = lambda c: F.unix_micros(c).cast("double")
-    rows = stream.join(F.broadcast(bounds_table(spark).select("channel")), "channel").select(
-        "node", "instrument", "channel", day_index("bin_ts").alias("day"), F.unix_micros("bin_ts").alias("bin_us"),
-        us("chunk_start").alias("chunk_us"), us("built_at").alias("built_us"), "n", "mean", "std", bits.alias("flags"))
-    land_summaries(rows, SERIES_DAY, _summariser(max_gap_s), STRETCH, out)
-    stretches = latest_summaries(spark, out, SERIES_DAY, STRETCH)
-    keys = ["node", "channel", "class"]
-    order = Window.partitionBy(*keys).orderBy("start_us", "end_us")
-    gap = F.col("start_us") - F.max("end_us").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    episodes = (stretches.where("class is not null")
-                .withColumn("new", F.when(gap <= max_gap_s * 1_000_000, 0).otherwise(1))
-                .withColumn("episode", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                .groupBy(*keys, "episode").agg(F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us"),
-                                               F.sum("n_bins").alias("n_bins")))
+    # A null comes after all values.
+    order = F.struct(*[part for c in ORDER for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    kept = (stream.join(F.broadcast(bounds_table(spark).select("channel")), "channel")
+            .groupBy(*BIN).agg(F.min(order).alias("first")))
+    land_summaries(kept, lambda changed: changed.select(*BIN, "first.mean"), out)
+    bins = latest_summaries(spark, out, BIN, "node string, instrument string, channel string, bin_ts timestamp, mean double")
+    episodes = fault_episodes(bins, max_gap_s)
     if not finish:
-        newest = stretches.agg(F.max("end_us")).first()[0]
-        episodes = episodes.where(F.col("end_us") + max_gap_s * 1_000_000 < F.lit(newest))
-    return episodes.select(*keys, F.timestamp_micros("start_us").alias("start_ts"),
-                           F.timestamp_micros("end_us").alias("end_ts"), "n_bins")
+        newest = F.lit(bins.agg(F.max("bin_ts")).first()[0])
+        episodes = episodes.where(F.unix_micros("end_ts") + max_gap_s * 1_000_000 < F.unix_micros(newest))
+    return episodes
