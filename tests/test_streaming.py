@@ -201,3 +201,10 @@ def test_small_files_share_a_batch(spark):
     got = bins.stream_counter_increments(spark, read_stream(spark, root, "observations"), out)
     assert got.agg(F.sum("rain_mm")).first()[0] == 11.0
     assert spark.read.parquet(f"{out}/summaries").select("batch_id").distinct().count() == 1
+
+
+def test_counter_readings_of_one_time_in_two_batches_are_averaged(spark):
+    rain = "wxt.rain.accumulation"
+    folder = _batches(spark, [(1, 0, rain, "1"), (1, 1, rain, "2"), (1, 2, rain, "9")], [(1, 1, rain, "4"), (1, 1, rain, "text")])
+    got = bins.stream_counter_increments(spark, _stream(spark, folder, "observations"), tempfile.mkdtemp(prefix="stream-"))
+    assert [(r["rain_mm"], r["samples"]) for r in got.orderBy("bin_ts").collect()] == [(0.0, 1), (2.0, 1), (6.0, 1)]
