@@ -208,3 +208,14 @@ def test_counter_readings_of_one_time_in_two_batches_are_averaged(spark):
     folder = _batches(spark, [(1, 0, rain, "1"), (1, 1, rain, "2"), (1, 2, rain, "9")], [(1, 1, rain, "4"), (1, 1, rain, "text")])
     got = bins.stream_counter_increments(spark, _stream(spark, folder, "observations"), tempfile.mkdtemp(prefix="stream-"))
     assert [(r["rain_mm"], r["samples"]) for r in got.orderBy("bin_ts").collect()] == [(0.0, 1), (2.0, 1), (6.0, 1)]
+
+
+def test_episode_stream_prefers_any_chunk_to_none(spark):
+    # Made-up bins: one copy without a chunk time, then one with it, and the reverse.
+    at = dt.datetime(2024, 6, 5, tzinfo=dt.timezone.utc)
+    row = lambda node, value, chunk: (node, "aqt", None, "pm25", at, value, 10, 0.1, "ug m-3", chunk, at)
+    folder = tempfile.mkdtemp(prefix="stream-made-up-")
+    for k, rows in enumerate([[row("N1", 5.0, None), row("N2", -50.0, at)], [row("N1", -50.0, at), row("N2", 5.0, None)]]):
+        spark.createDataFrame(rows, SCHEMAS["bins"]).coalesce(1).write.parquet(os.path.join(folder, f"part{k}"))
+    got = episodes.stream_fault_episodes(spark, _stream(spark, folder, "bins"), tempfile.mkdtemp(prefix="stream-"))
+    assert sorted(r["node"] for r in got.collect()) == ["N1", "N2"]
