@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ from sensorlake.session import shared_dir
 
 TEMPERATURE = "wxt.env.temp"
 EARTH_KM = 6_371.0
-#: Distances searched for neighbours, one after the other; the last one spans the globe.
-REACHES_KM = (10.0, 80.0, 640.0, 5_120.0, math.ceil(math.pi * EARTH_KM))
+#: Neighbours are searched within these distances, among so many of the nearest sites, one after
+#: the other; what is left then meets all stations of its hour.
+SEARCHES = ((10.0, 32), (80.0, 128), (640.0, 512), (5_120.0, 512))
 
 
 def _cell(lat: str, lon: str, km: float) -> list[Column]:
@@ -27,24 +26,30 @@ def _cell(lat: str, lon: str, km: float) -> list[Column]:
     return [F.floor(x * EARTH_KM / km) for x in (F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p))]
 
 
-def nearby_sites(sites: DataFrame, km: float) -> DataFrame:
-    """Pairs of different sites (``node``, ``other``) at most ``km`` apart, with their distance."""
+def nearby_sites(sites: DataFrame, km: float, most: int | None = None) -> DataFrame:
+    """Pairs of different sites (``node``, ``other``) at most ``km`` apart, with their distance.
+
+    With ``most``, only so many of the nearest to each node; equal distances go by node id."""
     around = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     own = sites.select("node", "lat", "lon", *[c.alias(a) for c, a in zip(_cell("lat", "lon", km), "xyz")])
     for axis in "xyz":
         own = own.withColumn("step", F.explode(around)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
     others = sites.select(F.col("node").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
                           *[c.alias(a) for c, a in zip(_cell("lat", "lon", km), "xyz")])
-    return (own.join(others, ["x", "y", "z"]).where(F.col("node") != F.col("other"))
-            .select("node", "other", haversine_km("lat", "lon", "lat2", "lon2", EARTH_KM).alias("km")).where(F.col("km") <= km))
+    pairs = (own.join(others, ["x", "y", "z"]).where(F.col("node") != F.col("other"))
+             .select("node", "other", haversine_km("lat", "lon", "lat2", "lon2", EARTH_KM).alias("km")).where(F.col("km") <= km))
+    if most is None:
+        return pairs
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("km", "other"))
+    return pairs.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
 
 
 def neighbour_check(obs: DataFrame, sites: DataFrame, k: int = 5, limit_c: float = 5.0) -> DataFrame:
     """Hourly temperature of each registered node against the median of its ``k`` nearest
     neighbours with a temperature in the same hour; ``suspect`` beyond ``limit_c`` degrees.
 
-    The search widens only for hours that still lack neighbours, so a dense network never
-    pairs all its stations. Equal distances go by node id. With fewer than ``k`` other
+    The search widens only for hours that still lack neighbours, and looks at a bounded number
+    of the nearest sites, so a dense network never pairs all its stations. Equal distances go by node id. With fewer than ``k`` other
     stations all of them count; without any, the comparison is null."""
     shared_dir(obs.sparkSession)
     temps = (binned_samples(readings(obs, [TEMPERATURE]).join(sites.select("node"), "node", "left_semi"), 3_600)
@@ -53,19 +58,28 @@ def neighbour_check(obs: DataFrame, sites: DataFrame, k: int = 5, limit_c: float
     stations = temps.groupBy("hour").agg(F.count("*").alias("stations"))
     todo = temps.join(stations, "hour").select("node", "hour", "temp_c", F.least(F.lit(k), F.col("stations") - 1).alias("wanted"))
     others = temps.select(F.col("node").alias("other"), "hour", F.col("temp_c").alias("c"))
+    places = sites.join(temps.select("node").distinct(), "node", "left_semi").select("node", "lat", "lon")
     nearest = Window.partitionBy("node", "hour").orderBy("km", "other")
-    done = None
-    for km in REACHES_KM:
-        found = (todo.select("node", "hour").join(nearby_sites(sites, km), "node").join(others, ["other", "hour"])
-                 .withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+
+    def compared(near: DataFrame) -> DataFrame:
+        found = (near.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
                  .groupBy("node", "hour").agg(F.count("*").cast("int").alias("neighbours"), F.max("km").alias("farthest_km"),
                                               F.median("c").alias("neighbour_c")))
-        tried = todo.join(found, ["node", "hour"], "left").fillna(0, ["neighbours"]).checkpoint()
+        return todo.join(found, ["node", "hour"], "left").fillna(0, ["neighbours"])
+
+    done = None
+    for km, most in SEARCHES:
+        tried = compared(todo.select("node", "hour").join(nearby_sites(places, km, most), "node").join(others, ["other", "hour"])).checkpoint()
         complete = tried.where(F.col("neighbours") >= F.col("wanted"))
         done = complete if done is None else done.unionByName(complete)
         todo = tried.where(F.col("neighbours") < F.col("wanted")).select("node", "hour", "temp_c", "wanted")
         if todo.isEmpty():
             break
+    else:
+        there = places.select(F.col("node").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
+        pairs = (todo.select("node", "hour").join(places, "node").join(others.join(there, "other"), "hour")
+                 .where(F.col("node") != F.col("other")))
+        done = done.unionByName(compared(pairs.withColumn("km", haversine_km("lat", "lon", "lat2", "lon2", EARTH_KM))))
     diff = F.col("temp_c") - F.col("neighbour_c")
     return done.select("node", "hour", "temp_c", "neighbours", "farthest_km", "neighbour_c", diff.alias("diff_c"),
                        (F.abs(diff) > limit_c).alias("suspect"))
