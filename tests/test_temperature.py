@@ -60,3 +60,13 @@ def test_map_of_equal_stations_is_flat_and_leaves_out_suspects(spark):
     assert len({(r["row"], r["col"]) for r in cells}) == len(cells) == 100
     assert {(r["temp_c"], r["stations"]) for r in cells} == {(20.1, 6)}
     assert temperature_map(neighbour_check(readings.limit(0), sites), sites).count() == 0
+
+
+def test_search_goes_past_silent_stations_and_looks_at_few_sites(spark):
+    # 700 stations at one place, of which hour 1 has the last three only, and a remote one.
+    places = {f"N{i:03}": (41.8, -87.7) for i in range(700)} | {"FAR": (-33.9, 151.2)}
+    temps = {(n, 0): "20" for n in places} | {(n, 1): t for n, t in (("N697", "1"), ("N698", "2"), ("N699", "4"), ("FAR", "9"))}
+    readings, sites = network(spark, temps, places)
+    assert nearby_sites(sites, 10.0, 32).groupBy("node").count().select("count").distinct().collect() == [(32,)]
+    found = {(r["node"], r["temp_c"]): (r["neighbours"], r["neighbour_c"]) for r in neighbour_check(readings, sites).collect()}
+    assert len(found) == 705 and found["N699", 4.0] == (3, 2.0) and found["FAR", 9.0] == (3, 2.0) and found["FAR", 20.0] == (5, 20.0)
