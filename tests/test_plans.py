@@ -4,7 +4,7 @@ adaptive execution every branch reads one shared exchange (one scan)."""
 
 from __future__ import annotations
 
-from sensorlake.plans import binning_jobs
+from sensorlake.plans import binning_jobs, common
 
 
 def _plan(df) -> str:
@@ -62,3 +62,14 @@ def test_flagship_summarises_bins_where_they_were_shuffled(spark, sf001):
 def test_raw_samples_are_shuffled_once(spark, sf001):
     for job in (binning_jobs.vector_wind_bins, binning_jobs.right_closed_resample, binning_jobs.two_stage_mean):
         assert _plan(job(spark, sf001)).count("Exchange hashpartitioning") == 1, job.__name__
+
+
+def test_tasks_stay_small_unless_the_session_has_its_own_size(spark):
+    before = spark.conf.get(common.TASK_SIZE_CONF, None)
+    try:
+        spark.conf.unset(common.TASK_SIZE_CONF)
+        assert common.prepare(spark).conf.get(common.TASK_SIZE_CONF) == "16m"
+        spark.conf.set(common.TASK_SIZE_CONF, "5m")
+        assert common.prepare(spark).conf.get(common.TASK_SIZE_CONF) == "5m"
+    finally:
+        spark.conf.unset(common.TASK_SIZE_CONF) if before is None else spark.conf.set(common.TASK_SIZE_CONF, before)
