@@ -117,6 +117,14 @@ def test_densify_fills_rain_with_zero(spark):
     assert got[("temp", gap)]["n"] == 0
 
 
+def test_densify_shuffles_no_missing_bins(spark):
+    data = [("N1", "wxt", None, "temp", t(m), 1.0, 5, 0.1, "u", t(0), t(1)) for m in (5, 60 * 24 * 3)]
+    out = archive.densify(archive.resolve_repeats(spark.createDataFrame(data, SCHEMAS["bins"])))
+    assert out.count() == 12 * 24 * 3 and out.where("n = 5").count() == 2
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate explode(sequence(")]
+
+
 def test_liveness_codes(spark):
     roster = spark.createDataFrame(
         [("N1", "rpi", "0ABC12345678", True, "bulk", t(0), False)],
