@@ -4,7 +4,7 @@ adaptive execution every branch reads one shared exchange (one scan)."""
 
 from __future__ import annotations
 
-from sensorlake.plans import binning_jobs, common
+from sensorlake.plans import binning_jobs, common, product_jobs
 
 
 def _plan(df) -> str:
@@ -73,3 +73,8 @@ def test_tasks_stay_small_unless_the_session_has_its_own_size(spark):
         assert common.prepare(spark).conf.get(common.TASK_SIZE_CONF) == "5m"
     finally:
         spark.conf.unset(common.TASK_SIZE_CONF) if before is None else spark.conf.set(common.TASK_SIZE_CONF, before)
+
+
+def test_weather_is_held_once_in_memory(spark, sf001):
+    plan = _plan(product_jobs.vpd_from_weather(spark, sf001))
+    assert sum("Exchange hashpartitioning" in line and "bin_ts" in line for line in plan.splitlines()) == 1
