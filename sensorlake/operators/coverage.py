@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from sensorlake.functions.timebins import floor_bin, seconds_between, utc_date
 from sensorlake.functions.values import reading, to_number
 from sensorlake.operators import channels as C
-from sensorlake.operators.binning import with_previous
 from sensorlake.operators.instruments import registered_devices
 from sensorlake.operators.stats import exact_quantiles
 
@@ -98,11 +97,16 @@ def deployment_status(sites: DataFrame, first_day: str, last_day: str,
 def infer_cadence(obs: DataFrame) -> DataFrame:
     """Median, min and max step between consecutive distinct timestamps of
     every raw (node, name) series with at least two distinct times."""
-    # Raw series can run at 12 Hz: hourly buckets bound each ordered task.
-    steps = (with_previous(obs.select("node", "name", "ts"), ["node", "name"], "ts", "ts", "prev_ts",
-                           distinct=True, bucket_s=3_600)
-             .where(F.col("prev_ts").isNotNull())
-             .select("node", "name", seconds_between("ts", "prev_ts").alias("step")))
+    # Raw series can run at 12 Hz: hourly buckets bound each ordered task. Steps from one
+    # bucket to the next come from the first and last time of each, so no row is joined.
+    series = ["node", "name"]
+    times = obs.select(*series, "ts", floor_bin("ts", 3_600).alias("hour")).repartition(*series, "hour")
+    within = times.withColumn("prev_ts", F.lag("ts").over(Window.partitionBy(*series, "hour").orderBy("ts")))
+    ends = times.groupBy(*series, "hour").agg(F.min("ts").alias("ts"), F.max("ts").alias("last"))
+    between = ends.withColumn("prev_ts", F.lag("last").over(Window.partitionBy(*series).orderBy("hour")))
+    # Repeated times have no step between them.
+    steps = (within.select(*series, "ts", "prev_ts").unionByName(between.select(*series, "ts", "prev_ts"))
+             .where(F.col("ts") > F.col("prev_ts")).select(*series, seconds_between("ts", "prev_ts").alias("step")))
     med = exact_quantiles(steps, ["node", "name"], "step", {"median_step_s": 0.5}, with_range=True)
     return med.select("node", "name", F.col("n").alias("steps"), "median_step_s",
                       F.col("min").alias("min_step_s"), F.col("max").alias("max_step_s"))

@@ -4,7 +4,7 @@ adaptive execution every branch reads one shared exchange (one scan)."""
 
 from __future__ import annotations
 
-from sensorlake.plans import binning_jobs, common, product_jobs
+from sensorlake.plans import binning_jobs, common, health_jobs, product_jobs
 
 
 def _plan(df) -> str:
@@ -78,3 +78,8 @@ def test_tasks_stay_small_unless_the_session_has_its_own_size(spark):
 def test_weather_is_held_once_in_memory(spark, sf001):
     plan = _plan(product_jobs.vpd_from_weather(spark, sf001))
     assert sum("Exchange hashpartitioning" in line and "bin_ts" in line for line in plan.splitlines()) == 1
+
+
+def test_cadence_joins_no_raw_rows(spark, sf001):
+    times = _plan(health_jobs.infer_cadence(spark, sf001))
+    assert "prev_ts" in times and "__pday" not in times and times.count("Join") == 1
