@@ -75,11 +75,21 @@ def test_tasks_stay_small_unless_the_session_has_its_own_size(spark):
         spark.conf.unset(common.TASK_SIZE_CONF) if before is None else spark.conf.set(common.TASK_SIZE_CONF, before)
 
 
+def _aggregates(df) -> list[str]:
+    return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+
+
 def test_weather_is_held_once_in_memory(spark, sf001):
     plan = _plan(product_jobs.vpd_from_weather(spark, sf001))
     assert sum("Exchange hashpartitioning" in line and "bin_ts" in line for line in plan.splitlines()) == 1
 
 
+def test_flagship_pairs_wind_without_a_step_for_repeats(spark, sf001):
+    repeats = [line for line in _aggregates(binning_jobs.bin_statistics(spark, sf001)) if "ts#" in line and "name#" in line.split("], [")[0]]
+    # Once for the scalar channels; the counter reads its samples twice.
+    assert len(repeats) == 3
+
+
 def test_cadence_joins_no_raw_rows(spark, sf001):
     times = _plan(health_jobs.infer_cadence(spark, sf001))
     assert "prev_ts" in times and "__pday" not in times and times.count("Join") == 1
