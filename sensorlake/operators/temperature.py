@@ -26,18 +26,37 @@ def _cell(lat: str, lon: str, km: float) -> list[Column]:
     return [F.floor(x * EARTH_KM / km) for x in (F.cos(p) * F.cos(q), F.cos(p) * F.sin(q), F.sin(p))]
 
 
-def nearby_sites(sites: DataFrame, km: float, most: int | None = None) -> DataFrame:
+def site_pairs(sites: DataFrame, km: float, most: int | None = None) -> DataFrame:
     """Pairs of different sites (``node``, ``other``) at most ``km`` apart, with their distance.
 
-    With ``most``, only so many of the nearest to each node; equal distances go by node id."""
+    With ``most``, a node in a dense part of the network looks less far, and at few of the sites
+    that share a place, but always at so many of its nearest (by distance, then node id)."""
+    reaches = [km] if most is None else [km / 2 ** i for i in range(6, -1, -1)]
+    cubes = F.explode(F.array(*[F.struct(F.lit(r).alias("reach"), *[c.alias(a) for c, a in zip(_cell("lat", "lon", r), "xyz")],
+                                         *[c.alias(a) for c, a in zip(_cell("lat", "lon", r / 2), "uvw")]) for r in reaches]))
+    placed = sites.select("node", "lat", "lon", cubes.alias("cube")).select("node", "lat", "lon", "cube.*")
+    own, others = placed, placed
+    if most is not None:
+        # All sites in one's own cube of half the edge are within reach.
+        crowd = F.count("*").over(Window.partitionBy("reach", "u", "v", "w"))
+        own = (placed.withColumn("crowd", crowd).where((F.col("crowd") > most) | (F.col("reach") == km))
+               .withColumn("rank", F.row_number().over(Window.partitionBy("node").orderBy("reach"))).where(F.col("rank") == 1))
+        same_place = F.row_number().over(Window.partitionBy("reach", "lat", "lon").orderBy("node"))
+        others = placed.withColumn("rank", same_place).where(F.col("rank") <= most + 1)
     around = F.array(*[F.lit(d) for d in (-1, 0, 1)])
-    own = sites.select("node", "lat", "lon", *[c.alias(a) for c, a in zip(_cell("lat", "lon", km), "xyz")])
+    own = own.select("node", "lat", "lon", "reach", *"xyz")
     for axis in "xyz":
         own = own.withColumn("step", F.explode(around)).withColumn(axis, F.col(axis) + F.col("step")).drop("step")
-    others = sites.select(F.col("node").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"),
-                          *[c.alias(a) for c, a in zip(_cell("lat", "lon", km), "xyz")])
-    pairs = (own.join(others, ["x", "y", "z"]).where(F.col("node") != F.col("other"))
-             .select("node", "other", haversine_km("lat", "lon", "lat2", "lon2", EARTH_KM).alias("km")).where(F.col("km") <= km))
+    others = others.select(F.col("node").alias("other"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"), "reach", *"xyz")
+    return (own.join(others, ["reach", *"xyz"]).where(F.col("node") != F.col("other"))
+            .withColumn("km", haversine_km("lat", "lon", "lat2", "lon2", EARTH_KM)).where(F.col("km") <= F.col("reach"))
+            .select("node", "other", "km"))
+
+
+def nearby_sites(sites: DataFrame, km: float, most: int | None = None) -> DataFrame:
+    """Pairs of different sites at most ``km`` apart; with ``most``, only so many of the nearest
+    to each node, where equal distances go by node id."""
+    pairs = site_pairs(sites, km, most)
     if most is None:
         return pairs
     rank = F.row_number().over(Window.partitionBy("node").orderBy("km", "other"))

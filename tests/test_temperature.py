@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
-from sensorlake.operators.temperature import nearby_sites, neighbour_check, temperature_map
+from sensorlake.operators.temperature import nearby_sites, neighbour_check, site_pairs, temperature_map
 
 NOON = dt.datetime(2025, 6, 1, 12, tzinfo=dt.timezone.utc)
 PLACES = {"A": (41.80, -87.70), "B": (41.81, -87.70), "C": (41.79, -87.70), "D": (41.80, -87.60), "E": (41.90, -87.70),
@@ -70,3 +71,17 @@ def test_search_goes_past_silent_stations_and_looks_at_few_sites(spark):
     assert nearby_sites(sites, 10.0, 32).groupBy("node").count().select("count").distinct().collect() == [(32,)]
     found = {(r["node"], r["temp_c"]): (r["neighbours"], r["neighbour_c"]) for r in neighbour_check(readings, sites).collect()}
     assert len(found) == 705 and found["N699", 4.0] == (3, 2.0) and found["FAR", 9.0] == (3, 2.0) and found["FAR", 20.0] == (5, 20.0)
+
+
+def test_dense_sites_look_at_few_others_and_find_the_nearest(spark):
+    # 400 stations within a few kilometres, 40 at one place and one far out.
+    draw = random.Random(5)
+    places = {f"N{i:03}": (41.8 + draw.uniform(0, 0.03), -87.7 + draw.uniform(0, 0.03)) for i in range(400)}
+    places |= {f"S{i:02}": (41.81, -87.69) for i in range(40)} | {"OUT": (41.86, -87.7)}
+    _, sites = network(spark, {("OUT", 0): "1"}, places)
+    near = {(r["node"], r["other"]) for r in nearby_sites(sites, 10.0, 3).collect()}
+    pairs = {}
+    for r in site_pairs(sites, 10.0).collect():
+        pairs.setdefault(r["node"], []).append((r["km"], r["other"]))
+    assert near == {(node, other) for node, found in pairs.items() for _, other in sorted(found)[:3]}
+    assert site_pairs(sites, 10.0, 3).count() < sum(map(len, pairs.values())) / 5
