@@ -14,7 +14,7 @@ TEMPERATURE = "wxt.env.temp"
 EARTH_KM = 6_371.0
 #: Neighbours are searched within these distances, among so many of the nearest sites, one after
 #: the other; what is left then meets all stations of its hour.
-SEARCHES = ((10.0, 32), (80.0, 128), (640.0, 512), (5_120.0, 512))
+SEARCHES = ((10.0, 8), (10.0, 32), (80.0, 128), (640.0, 512), (5_120.0, 512))
 
 
 def _cell(lat: str, lon: str, km: float) -> list[Column]:
