@@ -122,3 +122,20 @@ def test_hosts_come_before_sensors_in_reading_order(spark):
     assert [r["position"] for r in found] == [*range(1, 11), 1]
     assert found[1]["serial_no"] < found[2]["serial_no"]
     assert {r["state"] for r in found if r["attention"]} == {"down", "lagging", "silent"}
+
+
+def test_a_dense_station_network_is_searched_nearby_only(spark):
+    places = [("S%04d" % i, 41 + i % 60 / 61, -88 + i // 60 / 61) for i in range(3_600)]
+    stations = spark.createDataFrame([(s, "ASOS", s, lat, lon) for s, lat, lon in places] + [("R", "ASOS", "R", 41.0, -88.0), ("T", "ASOS", "T", None, None)],
+                                     SCHEMAS["stations"])
+    at = {"A": (41.333, -87.777), "B": (41.0, -88.0), "C": (-33.9, 151.2), "D": (41.5, -88.01)}
+    sites = spark.createDataFrame([(n, n, *p) for n, p in at.items()] + [("E", "E", None, None)], "node string, site string, lat double, lon double")
+    reports = stations.select("station", F.lit("20").alias("tmpc"))
+    found = {r["node"]: (r["station"], r["d2"]) for r in precip.nearest_reporting_station(sites, stations, reports).collect()}
+    squared = lambda a, b: (a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2
+    assert found.keys() == at.keys() and found["B"] == ("R", 0.0)
+    for node in "ACD":
+        d2, station = min((squared(p, at[node]), s) for s, *p in places)
+        assert found[node] == (station, pytest.approx(d2))
+    met = dict(precip.station_candidates(sites, stations).groupBy("node").count().collect())
+    assert max(met["A"], met["B"], met["D"]) < 200
