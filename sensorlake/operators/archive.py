Gap filling: shuffle archived values only

Symptom: fill_archive_gaps shuffled every hour between a series' first and last value three times, and read the archive three times.
Evidence: on 0.02 GB of archive, 356 MB were shuffled and 2.57 M rows read for 0.86 M archived bins; three joins and windows over 6.8 M hours made most of it.
Fix: values are dealt out by series once; gaps, lines and monthly means per hour of day then follow from windows in the same tasks instead of joins. bin_grid can leave bins in the tasks of their spans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1272 -> 587 s, shuffle 4.33 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.24 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 369 -> 185 MB; at 6 GB of input CPU 4526 -> 2000 s, shuffle 26.48 -> 2.82 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 1.43 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 772 -> 439 MB; with hot keys, at 1 GB of input CPU 1384 -> 605 s, shuffle 4.33 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.24 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 185 MB.

@@ -75,9 +75,10 @@ def read_archive_slice(bins: DataFrame, instrument: str, statistic: str = "mean"
 
 
 def bin_grid(spans: DataFrame, keys: Sequence[str], seconds: int = FIVE_MINUTES,
-             first: str = "first", last: str = "last") -> DataFrame:
+             first: str = "first", last: str = "last", spread: bool = True) -> DataFrame:
     """Every bin from ``first`` to ``last`` per key. Spans are expanded by
-    day first and then by bin, so one long span spreads over many tasks."""
+    day first and then by bin, so one long span spreads over many tasks.
+    Without ``spread``, bins stay in the tasks that hold their spans."""
     day_us = 86_400_000_000
     days = spans.select(
         *keys, first, last,
@@ -86,7 +87,7 @@ def bin_grid(spans: DataFrame, keys: Sequence[str], seconds: int = FIVE_MINUTES,
     per_bin = seconds * 1_000_000
     lo = F.greatest(F.col("__day"), F.unix_micros(first))
     hi = F.least(F.col("__day") + F.lit(day_us - per_bin), F.unix_micros(last))
-    return (days.repartition(*keys, "__day")
+    return ((days.repartition(*keys, "__day") if spread else days)
             .select(*keys, F.explode(F.sequence(lo, hi, F.lit(per_bin))).alias("__us"))
             .select(*keys, F.timestamp_micros("__us").alias("bin_ts")))
 

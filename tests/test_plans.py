@@ -4,7 +4,7 @@ adaptive execution every branch reads one shared exchange (one scan)."""
 
 from __future__ import annotations
 
-from sensorlake.plans import binning_jobs, common, health_jobs, product_jobs
+from sensorlake.plans import archive_jobs, binning_jobs, common, health_jobs, product_jobs
 
 
 def _plan(df) -> str:
@@ -93,3 +93,10 @@ def test_flagship_pairs_wind_without_a_step_for_repeats(spark, sf001):
 def test_cadence_joins_no_raw_rows(spark, sf001):
     times = _plan(health_jobs.infer_cadence(spark, sf001))
     assert "prev_ts" in times and "__pday" not in times and times.count("Join") == 1
+
+
+def test_gap_filling_shuffles_archived_values_only(spark, sf001):
+    plan = _plan(archive_jobs.fill_archive_gaps(spark, sf001))
+    # Once to resolve repeats and once by series; the hours between follow from there.
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Location: InMemoryFileIndex") == 2  # the archive and the sites

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from sensorlake.operators import health, methods, precip, published, releases
+from sensorlake.operators import health, hourly, methods, precip, published, releases
 from sensorlake.sources.tables import SCHEMAS
 
 UTC = dt.timezone.utc
@@ -139,3 +139,20 @@ def test_a_dense_station_network_is_searched_nearby_only(spark):
         assert found[node] == (station, pytest.approx(d2))
     met = dict(precip.station_candidates(sites, stations).groupBy("node").count().collect())
     assert max(met["A"], met["B"], met["D"]) < 200
+
+
+def test_filled_hours_of_odd_series(spark):
+    at = lambda day, hour, minute=0: dt.datetime(2024, 6, day, hour, minute, tzinfo=UTC)
+    n1 = [(at(1, 0), 1.0), (at(1, 0, 55), 3.0), (at(1, 0, 55), 5.0), (at(1, 4), 7.0), (at(2, 1), 9.0), (None, 99.0), (at(9, 0), None)]
+    rows = [("N1", "aqt", "o3", *x) for x in n1]
+    rows += [("N1", None, "o3", at(1, 0), 1.0), ("N1", None, "o3", at(1, 2), 1.0), ("N1", "aqt", None, at(1, 0), 1.0),
+             ("N2", "wxt", "rain", at(1, 0), 1.0), ("N2", "wxt", "temp", at(1, 23), 2.0)]
+    found = hourly.fill_archive_gaps(spark.createDataFrame(rows, "node string, instrument string, channel string, bin_ts timestamp, value double"))
+    of = {}
+    for r in found.where("channel IS NOT NULL").orderBy("hour").collect():
+        of.setdefault((r["node"], r["instrument"]), []).append((r["value"], r["source"]))
+    # Repeated rows count as often as they stand there; 20 hours are too many for a line, and only hour 0 was seen on another day.
+    assert of["N1", "aqt"] == [(3.0, "observed"), (4.0, "interpolated"), (5.0, "interpolated"), (6.0, "interpolated"), (7.0, "observed"),
+                               *[(None, "missing")] * 19, (3.0, "climatology"), (9.0, "observed")]
+    assert of["N1", None] == [(None, "missing")] * 3
+    assert of["N2", "wxt"] == [(2.0, "observed")] and len(of) == 3
