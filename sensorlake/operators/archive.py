Archive backfill: read each chunk twice instead of four times

Symptom: rebuild_archive_days, which builds the archive first, read the raw readings of every chunk four times: twice for its bins, once for missing channels and once for the next chunk's rain.
Evidence: over 0.01 GB, 15.6 M rows were read from 0.68 M readings, in 23 scans of the whole table. Filters on the finished bins reached the readings of some channels only, so rain could not share their shuffle.
Fix: the same filters now apply to the readings first, so all bins share one scan and shuffle. A digest of each chunk serves both the missing channels and the next chunk's rain.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 1303 s, shuffle 1.04 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 5.40 -> 3.32 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 443 -> 443 MB; at 6 GB of input CPU 4365 -> 4036 s, shuffle 6.30 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 32.35 -> 19.90 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 479 -> 479 MB; with hot keys, at 1 GB of input CPU 1367 -> 1310 s, shuffle 1.06 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.21 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 443 -> 443 MB.

@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sensorlake.functions.timebins import utc_date
+from sensorlake.functions.timebins import floor_bin, utc_date
+from sensorlake.functions.values import reading
 from sensorlake.operators import channels as C
 from sensorlake.operators.binning import FIVE_MINUTES, bin_statistics, readings, samples
 from sensorlake.session import shared_dir
@@ -223,6 +224,17 @@ def last_rain(rows: DataFrame) -> DataFrame:
             .select("ts", "node", "name", F.col("x").cast("string").alias("value")))
 
 
+def name_digest(rows: DataFrame) -> DataFrame:
+    """Each node's raw names with their first time in ``rows``, and for rain the newest valid
+    sample (``last_ts``, ``last_x``), repeats at its time averaged."""
+    x = F.when(F.col("name") == RAIN, reading("value"))
+    return (rows.select("node", "name", "ts", x.alias("x"))
+            .groupBy("node", "name", F.when(F.col("x").isNotNull(), F.col("ts")).alias("at"))
+            .agg(F.min("ts").alias("ts"), F.avg("x").alias("x"))
+            .groupBy("node", "name")
+            .agg(F.min("ts").alias("ts"), F.max("at").alias("last_ts"), F.max_by("x", "at").alias("last_x")))
+
+
 def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str,
              start: str, end: str, chunk_days: int = 3,
              instruments: Sequence[str] = ARCHIVE_INSTRUMENTS,
@@ -246,7 +258,9 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
 
     Rain steps use the previous valid sample even when it lies before the chunk.
     Earlier rain readings are read once per run; after that each chunk hands its
-    nodes' last samples to the next. ``max_chunks`` bounds the work of one run.
+    nodes' last samples to the next. A chunk's readings are read twice: for its bins,
+    and for a digest that serves both the warnings and the next chunk's rain.
+    ``max_chunks`` bounds the work of one run.
     """
     unknown = sorted(set(instruments) - set(ARCHIVE_INSTRUMENTS))
     if unknown:
@@ -273,20 +287,25 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
     obs = obs.select(RAW_COLUMNS)
     of_run = _of_nodes(obs, pending)
     finished: list[tuple] = []
-    carried, carried_to = None, None
+    # known holds each node's last rain before known_to, carried what the chunk at hand starts from.
+    carried, known, known_to = None, None, None
     for number in numbers:
         if max_chunks is not None and len({c for c, _ in finished}) >= max_chunks:
             break
         c0, c1 = chunks[number]
         series = pending.where(F.col("chunk") == number).select("node", "instrument")
         if "wxt" in instruments:
-            earlier = of_run.where(F.col("ts") < _at(c0))
-            if carried is not None:
-                earlier = earlier.where(F.col("ts") >= _at(carried_to)).unionByName(carried)
-            carried, carried_to = last_rain(earlier).checkpoint(), c0
+            earlier = known
+            if known_to != c0:
+                earlier = of_run.where(F.col("ts") < _at(c0))
+                if known is not None:
+                    earlier = earlier.where(F.col("ts") >= _at(known_to)).unionByName(known)
+            carried = last_rain(earlier).checkpoint()
+            known, known_to = carried, c0
         rows = _of_nodes(obs, series).where((F.col("ts") >= _at(c0)) & (F.col("ts") < _at(c1)))
         build = f"{attempt}-{c0:%Y%m%d}"
-        _write_bins(rows if carried is None else rows.unionByName(carried), series, archive, build, c0, seconds)
+        (_chunk_bins(rows if carried is None else rows.unionByName(carried), series, build, c0, seconds)
+         .write.mode("append").partitionBy("instrument", "day").parquet(f"{archive}/bins"))
         done = _finished_series(spark, archive, build, c0, c1)
         if rebuild:
             done = series.join(done, ["node", "instrument"], "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
@@ -294,7 +313,12 @@ def backfill(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive: str
         present = sorted(r["instrument"] for r in done.select("instrument").distinct().collect())
         if not present:
             continue
-        _write_warnings(spark, rows, series, archive, run_id, c0, c1)
+        digest = name_digest(of_run.where((F.col("ts") >= _at(c0)) & (F.col("ts") < _at(c1)))).checkpoint()
+        _write_warnings(spark, digest, series, archive, run_id, c0, c1)
+        if carried is not None:
+            newest = digest.where(F.col("last_ts").isNotNull()).select(
+                F.col("last_ts").alias("ts"), "node", "name", F.col("last_x").cast("string").alias("value"))
+            known, known_to = carried.unionByName(newest), c1
         (done.select("node", "instrument", _at(c0).alias("chunk_start"), _at(c1).alias("chunk_end"),
                      "rows", "first_bin", "last_bin", F.lit(build).alias("build"),
                      F.lit(run_id).alias("run_id"), _at(t0).alias("run_start"), _at(t1).alias("run_end"),
@@ -320,15 +344,17 @@ def rebuild_days(spark: SparkSession, obs: DataFrame, sites: DataFrame, archive:
     return read_archive(spark, archive, start, end)
 
 
-def _write_bins(rows, series, archive, build, c0, seconds) -> None:
+def _chunk_bins(rows, series, build, c0, seconds) -> DataFrame:
     units = F.create_map(*[v for (i, ch), u in UNITS.items()
                            for v in (F.lit(f"{i}/{ch}"), F.lit(u))])
-    (bin_statistics(rows, seconds).where(F.col("bin_ts") >= _at(c0))
-     .join(series, ["node", "instrument"], "left_semi")
-     .select("node", "channel", "bin_ts", "mean", "n", "std",
-             F.try_element_at(units, F.concat_ws("/", "instrument", "channel")).alias("units"),
-             F.lit(build).alias("build"), "instrument", utc_date("bin_ts").alias("day"))
-     .write.mode("append").partitionBy("instrument", "day").parquet(f"{archive}/bins"))
+    # Only rain looks back before the chunk. What the filter and the join below ask of nodes and bins is asked
+    # of the readings first: Spark would pass it on to some channels only, and read the rows again for rain.
+    rows = rows.where(F.col("node").isNotNull() & ((F.col("name") == RAIN) | (floor_bin("ts", seconds) >= _at(c0))))
+    return (bin_statistics(rows, seconds).where((F.col("channel") != "rain") | (F.col("bin_ts") >= _at(c0)))
+            .join(series, ["node", "instrument"], "left_semi")
+            .select("node", "channel", "bin_ts", "mean", "n", "std",
+                    F.try_element_at(units, F.concat_ws("/", "instrument", "channel")).alias("units"),
+                    F.lit(build).alias("build"), "instrument", utc_date("bin_ts").alias("day")))
 
 
 def _finished_series(spark, archive, build, c0, c1) -> DataFrame:

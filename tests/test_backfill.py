@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sensorlake.operators import archive
 from sensorlake.operators.binning import bin_statistics
+from sensorlake.operators.coverage import missing_channels_in
 from sensorlake.sources.tables import read_table
 
 START, END = "2025-06-01T00:00:00Z", "2025-06-15T00:00:00Z"
@@ -181,3 +182,37 @@ def test_stopped_rebuild_goes_on(spark, tables, two_nodes):
     finished = spark.read.parquet(f"{out}/ledger").count()
     archive.rebuild_days(spark, late, sites, out, "2025-06-01", "2025-06-07", name="tripled")
     assert spark.read.parquet(f"{out}/ledger").count() == finished
+
+
+def test_bins_of_a_chunk_read_its_rows_once(spark, tables):
+    obs, sites = tables
+    c0 = dt.datetime(2025, 6, 4, tzinfo=dt.timezone.utc)
+    series = archive._capable(sites, ["wxt", "aqt"], None).checkpoint()
+    rows = obs.select(archive.RAW_COLUMNS).where(F.col("ts") >= F.lit(c0))
+    carried = archive.last_rain(obs.where(F.col("ts") < F.lit(c0))).checkpoint()
+    bins = archive._chunk_bins(rows.unionByName(carried), series, "b", c0, 300)
+    assert bins.where(F.col("bin_ts") < F.lit(c0)).isEmpty()
+    shuffles = {line.split("plan_id=")[1] for line in _shuffled(bins) if "REPARTITION_BY_COL" in line and "bin_ts" in line}
+    assert len(shuffles) == 1
+
+
+def _shuffled(df) -> list[str]:
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_digest_stands_for_the_rows_of_a_chunk(spark):
+    at = lambda hour: dt.datetime(2025, 6, 4, hour, tzinfo=dt.timezone.utc)
+    rain = archive.RAIN
+    # Made-up readings: repeats, unusable values, rows without a node or name, and a node without usable rain.
+    rows = spark.createDataFrame(
+        [(at(1), "A", rain, "1"), (at(5), "A", rain, "2"), (at(5), "A", rain, "3"), (at(5), "A", rain, "junk"), (at(7), "A", rain, "-9999.9"),
+         (at(8), "A", rain, None), (at(2), "A", "aqt.env.temp", None), (at(3), "B", rain, "nan"), (at(4), "B", "wxt.heater", "1"),
+         (at(4), None, rain, "4"), (at(4), "C", None, "4")], "ts timestamp, node string, name string, value string")
+    digest = archive.name_digest(rows)
+    newest = {(r["node"], r["last_ts"], str(r["last_x"])) for r in digest.where("last_ts IS NOT NULL").collect()}
+    assert newest == {(r["node"], r["ts"], r["value"]) for r in archive.last_rain(rows).collect()}
+    assert {value for node, _, value in newest if node == "A"} == {"2.5"}
+    missing = lambda df: sorted(map(str, missing_channels_in(df, at(0), 3).collect()))
+    assert missing(digest) == missing(rows) and len(missing(rows)) == 4
