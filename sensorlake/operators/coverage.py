@@ -94,6 +94,10 @@ def deployment_status(sites: DataFrame, first_day: str, last_day: str,
                        start.alias("start_date"))
 
 
+#: Steps are whole microseconds, so even ranges 1 % wide hold few different steps of a dense series.
+STEP_RANGES = 100
+
+
 def infer_cadence(obs: DataFrame) -> DataFrame:
     """Median, min and max step between consecutive distinct timestamps of
     every raw (node, name) series with at least two distinct times."""
@@ -107,7 +111,7 @@ def infer_cadence(obs: DataFrame) -> DataFrame:
     # Repeated times have no step between them.
     steps = (within.select(*series, "ts", "prev_ts").unionByName(between.select(*series, "ts", "prev_ts"))
              .where(F.col("ts") > F.col("prev_ts")).select(*series, seconds_between("ts", "prev_ts").alias("step")))
-    med = exact_quantiles(steps, ["node", "name"], "step", {"median_step_s": 0.5}, with_range=True)
+    med = exact_quantiles(steps, ["node", "name"], "step", {"median_step_s": 0.5}, with_range=True, per_e=STEP_RANGES)
     return med.select("node", "name", F.col("n").alias("steps"), "median_step_s",
                       F.col("min").alias("min_step_s"), F.col("max").alias("max_step_s"))
 

@@ -20,25 +20,26 @@ RANGES = 20_000
 SMALLEST = 1e-6
 
 
-def value_range(x: Column) -> Column:
+def value_range(x: Column, per_e: int = RANGES) -> Column:
     """Number of the range that holds ``x``; it never falls as ``x`` rises."""
-    size = F.floor(F.log1p(F.abs(x) / F.lit(SMALLEST)) * F.lit(float(RANGES)))
+    size = F.floor(F.log1p(F.abs(x) / F.lit(SMALLEST)) * F.lit(float(per_e)))
     return F.when(x < 0, -size - 1).otherwise(size)
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str,
-                    probs: dict[str, float], with_range: bool = False) -> DataFrame:
+                    probs: dict[str, float], with_range: bool = False, per_e: int = RANGES) -> DataFrame:
     """One row per key with ``n`` (non-null values) and one column per name
     in ``probs`` (plus ``min`` and ``max`` with ``with_range``); keys without
     values are absent.
 
     Repeated values are counted before the one exchange that holds all of them, and
     every later step reuses it. What else is shuffled is one row per range, and the
-    values of the wanted ranges.
+    values of the wanted ranges. Fewer ranges per factor e (``per_e``) suit many small
+    groups, whose values would else have a range each.
     """
     x = F.col(value)
     hist = (df.where(x.isNotNull())
-            .select(*keys, value_range(x).alias("__range"), x.alias("__x"))
+            .select(*keys, value_range(x, per_e).alias("__range"), x.alias("__x"))
             .groupBy(*keys, "__range", "__x").agg(F.count("*").alias("__c")))
     whole = Window.partitionBy(*keys)
     before = whole.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)

@@ -95,6 +95,12 @@ def test_cadence_joins_no_raw_rows(spark, sf001):
     assert "prev_ts" in times and "__pday" not in times and times.count("Join") == 1
 
 
+def test_cadence_counts_steps_in_wide_ranges(spark, sf001):
+    # Narrow ones would hold about one step each in most series, and all would be shuffled again.
+    plan = _plan(health_jobs.infer_cadence(spark, sf001))
+    assert "* 100.0)" in plan and "* 20000.0)" not in plan
+
+
 def test_gap_filling_shuffles_archived_values_only(spark, sf001):
     plan = _plan(archive_jobs.fill_archive_gaps(spark, sf001))
     # Once to resolve repeats and once by series; the hours between follow from there.
